@@ -11,6 +11,7 @@ from trivane.operators.decisions.grid import CELL, NOISE
 from trivane.operators.decisions.model import DISCOUNT, normalize_transitions, saved_policy
 from trivane.operators.decisions.solvers import MAX_ROUNDS, MAX_SWEEPS, TOLERANCE
 from trivane.session import concurrently
+from trivane.sources.progress import Progress
 from trivane.sources.store import StoredTable, publish, publish_all
 
 
@@ -33,8 +34,8 @@ def solve_grids_by_values(
 
     Publishes the rounded ``<output>/policy`` and, as ``<output>/unconverged``, the grids that hit the limit.
     """
-    scenario = tiles.Scenario(noise, discount)
-    solved = tiles.solve_by_values(edits, [scenario], tolerance, max_sweeps, state_path=f"{output}/progress")
+    scenario, progress = tiles.Scenario(noise, discount), Progress.of(f"{output}/progress", edits)
+    solved = tiles.solve_by_values(edits, [scenario], tolerance, max_sweeps, progress=progress)
     sweeps = F.col("steps").alias("sweeps")
     unconverged = solved.filter(~F.col("converged")).select("grid_id", sweeps).distinct()
     publish_all(output, policy=grid.policy_table(solved), unconverged=unconverged)
@@ -53,8 +54,8 @@ def solve_grids_by_policies(
 
     ``<output>/grids`` gives each grid's rounds and whether its policy settled.
     """
-    scenario = tiles.Scenario(noise, discount)
-    solved = tiles.solve_by_policies(edits, [scenario], tolerance, max_rounds, state_path=f"{output}/progress")
+    scenario, progress = tiles.Scenario(noise, discount), Progress.of(f"{output}/progress", edits)
+    solved = tiles.solve_by_policies(edits, [scenario], tolerance, max_rounds, progress=progress)
     return publish_all(
         output,
         policy=solved.select(*CELL, "kind", "state_value", action_list("best_actions")),
@@ -71,8 +72,8 @@ def solve_by_values(
     initial_values: DataFrame | None = None,
 ) -> DataFrame:
     """Solve a transition table by value iteration and publish values and best actions as ``<output>/policy``."""
-    model = normalize_transitions(transitions)
-    solution = solvers.value_iteration(model, discount, tolerance, max_sweeps, initial_values, f"{output}/progress")
+    model, progress = normalize_transitions(transitions), Progress.of(f"{output}/progress", transitions, initial_values)
+    solution = solvers.value_iteration(model, discount, tolerance, max_sweeps, initial_values, progress)
     outcome = {"sweeps": F.lit(solution.iterations), "converged": F.lit(solution.converged)}
     return publish(solution.with_policy().withColumns(outcome), f"{output}/policy")
 
@@ -88,8 +89,8 @@ def solve_by_policies(
 
     Its notes give the rounds run and whether the policy settled.
     """
-    model = normalize_transitions(transitions)
-    solution = solvers.policy_iteration(model, discount, tolerance, max_rounds, state_path=f"{output}/progress")
+    model, progress = normalize_transitions(transitions), Progress.of(f"{output}/progress", transitions)
+    solution = solvers.policy_iteration(model, discount, tolerance, max_rounds, progress=progress)
     return publish(solution.with_policy(), f"{output}/policy", rounds=solution.iterations, settled=solution.converged)
 
 
@@ -101,8 +102,8 @@ def trace_values(
     max_sweeps: int = MAX_SWEEPS,
 ) -> DataFrame:
     """Keep the values after every sweep of value iteration in ``<output>/trace``, which a rerun continues."""
-    model = normalize_transitions(transitions)
-    return solvers.iteration_trace(model, discount, tolerance, max_sweeps, f"{output}/trace")
+    model, progress = normalize_transitions(transitions), Progress.of(f"{output}/trace", transitions)
+    return solvers.iteration_trace(model, discount, tolerance, max_sweeps, progress)
 
 
 def measure_regret(
@@ -119,10 +120,11 @@ def measure_regret(
     """
     limits = discount, tolerance, max_sweeps
     model, policy = normalize_transitions(transitions), saved_policy(transitions, checkpoint)
+    inputs = Progress.of(output, transitions, checkpoint).inputs
     optimal, followed = concurrently(
         transitions.sparkSession,
-        lambda: solvers.value_iteration(model, *limits, state_path=f"{output}/optimal"),
-        lambda: solvers.policy_evaluation(transitions, policy, *limits, state_path=f"{output}/followed"),
+        lambda: solvers.value_iteration(model, *limits, progress=Progress(f"{output}/optimal", inputs)),
+        lambda: solvers.policy_evaluation(transitions, policy, *limits, Progress(f"{output}/followed", inputs)),
     )
     return (
         optimal.values.withColumnRenamed("state_value", "optimal_value")

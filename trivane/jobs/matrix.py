@@ -16,7 +16,7 @@ from trivane.operators.matrix.panel import STUDY_INDICATORS, STUDY_REGION, STUDY
 from trivane.operators.matrix.pca import PcaModel
 from trivane.session import concurrently, materialize
 from trivane.sources.csv import MatrixCsv, csv_sink
-from trivane.sources.progress import saved_progress, task_identity
+from trivane.sources.progress import Progress, digest
 from trivane.sources.store import StoredTable, publish, publish_all, published
 from trivane.sources.tables import local_frame
 
@@ -50,7 +50,8 @@ def impute_matrix(
     Its notes give the rank, the rounds run and whether they converged. A stopped run resumes from
     ``<output>/progress``.
     """
-    result = impute_pca(matrix, matrix.columns[1:], ncp, method, max_rounds, state_path=f"{output}/progress")
+    progress = Progress.of(f"{output}/progress", matrix)
+    result = impute_pca(matrix, matrix.columns[1:], ncp, method, max_rounds, progress=progress)
     return publish(result.table, f"{output}/completed", ncp=result.ncp, **asdict(result.convergence))
 
 
@@ -135,13 +136,13 @@ def prepare_study(
     A matrix that was saved for the same pivot is read back instead of being imputed again.
     """
     pivot = pivot_study(panel, countries, output, region, year, indicators)
-    task = task_identity(pivot, columns=pivot.columns)
+    source = digest(pivot)
     saved = MatrixCsv(panel.sparkSession, f"{output}/matrix")
-    if saved_progress(saved, task):
+    if saved.notes.get("pivot") == source:
         return saved.read()
     result = impute_pca(pivot, panels.short_names(indicators))
     completed = result.table.withColumn("ncp", F.lit(result.ncp))
-    return csv_sink(completed, saved.path, "country_name", task=task, **asdict(result.convergence))
+    return csv_sink(completed, saved.path, "country_name", pivot=source, **asdict(result.convergence))
 
 
 def report_study(

@@ -1,7 +1,7 @@
 """Value iteration, policy evaluation and policy iteration on transition tables of any size.
 
 Several sweeps are chained into one Spark job, whose result is stored: that cuts the lineage, survives
-the loss of executors and, given a ``state_path``, lets a stopped run resume. Each sweep reports its
+the loss of executors and, given a ``progress``, lets a stopped run resume. Each sweep reports its
 largest change as an observed metric, so the stopping rule holds to the sweep at no extra pass.
 """
 
@@ -18,9 +18,9 @@ from trivane.functions.actions import TIE, action_list
 from trivane.functions.cleaning import or_zero
 from trivane.operators.decisions.backup import Backup
 from trivane.operators.decisions.model import DISCOUNT, follow_policy, greedy_policy, q_values
-from trivane.session import materialize, work_folder
-from trivane.sources.progress import saved_progress, task_identity
-from trivane.sources.store import Draft, StoredTable, published
+from trivane.session import materialize
+from trivane.sources.progress import Progress, StateTable
+from trivane.sources.store import Draft, published
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def value_iteration(
     tolerance: float = TOLERANCE,
     max_sweeps: int = MAX_SWEEPS,
     initial: DataFrame | None = None,
-    state_path: str | None = None,
+    progress: Progress | None = None,
     partitions: int | None = None,
 ) -> Solution:
     """Set all states together to their best action value until none changes by ``tolerance`` or more.
@@ -62,7 +62,7 @@ def value_iteration(
     """
     with Backup(model, discount, partitions) as backup:
         start = None if initial is None else materialize(initial.select("state_id", "state_value"))
-        run = _ValueSweeps(backup, tolerance, start, state_path, keep_all=False)
+        run = _ValueSweeps(backup, tolerance, start, progress, keep_all=False)
         run.settle(max_sweeps)
     return _solution(backup, run.table.path, len(run.changes), run.converged)
 
@@ -72,15 +72,15 @@ def iteration_trace(
     discount: float = DISCOUNT,
     tolerance: float = TOLERANCE,
     max_sweeps: int = MAX_SWEEPS,
-    state_path: str | None = None,
+    progress: Progress | None = None,
 ) -> DataFrame:
     """The values after every sweep of value iteration, with the sweep's largest change.
 
-    The table at ``state_path`` is the trace, with the changes in its notes; a rerun adds to it only
+    The table of the ``progress`` is the trace, with the changes in its notes; a rerun adds to it only
     the sweeps that it lacks.
     """
     with Backup(model, discount) as backup:
-        run = _ValueSweeps(backup, tolerance, None, state_path, keep_all=True)
+        run = _ValueSweeps(backup, tolerance, None, progress, keep_all=True)
         run.settle(max_sweeps)
     max_change = F.element_at(F.lit(run.changes), F.col("sweep_no"))
     return published(model.sparkSession, run.table.path).withColumn("max_change", max_change)
@@ -92,10 +92,10 @@ def policy_evaluation(
     discount: float = DISCOUNT,
     tolerance: float = TOLERANCE,
     max_sweeps: int = MAX_EVALUATION_SWEEPS,
-    state_path: str | None = None,
+    progress: Progress | None = None,
 ) -> Solution:
     """What it is worth in each state to mix the actions of ``policy`` equally."""
-    return value_iteration(follow_policy(transitions, policy), discount, tolerance, max_sweeps, state_path=state_path)
+    return value_iteration(follow_policy(transitions, policy), discount, tolerance, max_sweeps, progress=progress)
 
 
 def policy_iteration(
@@ -104,7 +104,7 @@ def policy_iteration(
     tolerance: float = TOLERANCE,
     max_rounds: int = MAX_ROUNDS,
     evaluation_sweeps: int = SWEEPS_PER_JOB,
-    state_path: str | None = None,
+    progress: Progress | None = None,
     partitions: int | None = None,
 ) -> Solution:
     """Alternate evaluation and improvement, starting from equal use of all actions.
@@ -115,12 +115,9 @@ def policy_iteration(
     It is held as the ``basis``, the values on which it is greedy, so the links never need rebuilding.
     """
     require_positive(max_rounds=max_rounds, evaluation_sweeps=evaluation_sweeps)
-    path = state_path or work_folder(model.sparkSession, "policy-iteration")
     with Backup(model, discount, partitions) as backup:
-        table = StoredTable(backup.session, path)
-        task = task_identity(backup.model, discount=discount, tolerance=tolerance, sweeps=evaluation_sweeps)
-        saved = saved_progress(table, task)
-        rounds, settled = saved.get("rounds", 0), saved.get("settled", False)
+        table = StateTable(backup.session, progress, discount=discount, tolerance=tolerance, sweeps=evaluation_sweeps)
+        rounds, settled = table.saved.get("rounds", 0), table.saved.get("settled", False)
         sweep = backup.sweeper({"q": _GAIN, "basis_q": "{reward} + {weight} * basis"}, ["state_value", "basis"])
         while not settled and rounds < max_rounds:
             if rounds:
@@ -137,9 +134,9 @@ def policy_iteration(
             is_restless = F.col("differs") | (F.abs(F.col("state_value") - F.col("basis")) >= tolerance)
             draft = table.draft(improved.observe(unrest, F.count_if(is_restless).alias("states")))
             rounds, settled = rounds + 1, unrest.get["states"] == 0
-            table.commit(draft, table.parts, task=task, rounds=rounds, settled=settled)
+            table.commit(draft, table.parts, rounds=rounds, settled=settled)
     log.info("policy iteration ran %d rounds; settled: %s", rounds, settled)
-    return _solution(backup, path, rounds, settled)
+    return _solution(backup, table.path, rounds, settled)
 
 
 def require_positive(**limits: int) -> None:
@@ -157,14 +154,14 @@ def _solution(backup: Backup, path: str, iterations: int, converged: bool) -> So
 class _ValueSweeps:
     """A run of value iteration, stored either as its latest values or, with ``keep_all``, as a trace."""
 
-    def __init__(self, backup: Backup, tolerance: float, start: DataFrame | None, path: str | None, keep_all: bool):
+    def __init__(
+        self, backup: Backup, tolerance: float, start: DataFrame | None, progress: Progress | None, keep_all: bool
+    ):
         self._backup, self._tolerance, self._start, self._keep_all = backup, tolerance, start, keep_all
         self._sweep = backup.sweeper({"q": _GAIN}, ["state_value"])
         self._largest_change = F.expr("coalesce(max(abs(state_value - basis)), 0D) AS change")
-        settings = {"discount": backup.discount, "tolerance": tolerance, "trace": keep_all}
-        self._task = task_identity(backup.model, start=None if start is None else task_identity(start), **settings)
-        self.table = StoredTable(backup.session, path or work_folder(backup.session, "value-iteration"))
-        self.changes: list[float] = saved_progress(self.table, self._task).get("changes", [])
+        self.table = StateTable(backup.session, progress, discount=backup.discount, tolerance=tolerance, trace=keep_all)
+        self.changes: list[float] = self.table.saved.get("changes", [])
 
     @property
     def converged(self) -> bool:
@@ -179,7 +176,7 @@ class _ValueSweeps:
                 draft, changes = self._draft(needed)
             dropped = () if self._keep_all and self.changes else self.table.parts
             self.changes = [*self.changes, *changes]
-            self.table.commit(draft, dropped, task=self._task, changes=self.changes)
+            self.table.commit(draft, dropped, changes=self.changes)
         log.info("value iteration ran %d sweeps; converged: %s", len(self.changes), self.converged)
 
     def _sweeps_to_try(self) -> int:

@@ -9,7 +9,7 @@ and their learners are averaged (iterative parameter mixing; McDonald, Hall and
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,8 @@ from trivane.operators.experience import frames as logs
 from trivane.operators.experience.learning import LEARNING_DISCOUNT, TARGET_RATE
 from trivane.operators.experience.steps import GOAL_STEPS
 from trivane.operators.relational import lookup_join, weighted_mean, with_group_aggregates
-from trivane.session import materialize, work_folder
-from trivane.sources.progress import saved_progress, task_identity
-from trivane.sources.store import StoredTable
+from trivane.session import materialize
+from trivane.sources.progress import Progress, StateTable
 
 # Adam's decay of the first and second moments, and its guard against division by zero.
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
@@ -65,26 +64,25 @@ class DqnSettings:
 
 @dataclass(frozen=True)
 class Training:
-    """``networks`` has a row per run and unit of the online and target network; ``progress`` one per batch."""
+    """``networks`` has a row per run and unit of the online and target network; ``curve`` one per batch."""
 
     networks: DataFrame
-    progress: DataFrame
+    curve: DataFrame
 
 
-def train_networks(frames: DataFrame, settings: DqnSettings, state_path: str | None = None) -> Training:
+def train_networks(frames: DataFrame, settings: DqnSettings, progress: Progress | None = None) -> Training:
     """Replay each run batch by batch, up to the first batch with an episode beyond the goal."""
     spark = frames.sparkSession
     lessons = materialize(_frames_until_goal(frames, settings))
     plan = materialize(_staged_segments(lessons, settings.max_stages))
     stage_sizes = dict(plan.groupBy("stage_no").count().collect()) or {0: 0}
-    table = StoredTable(spark, state_path or work_folder(spark, "dqn"), F.col("stage_no"))
-    task = task_identity(lessons, settings=repr(settings))
+    table = StateTable(spark, progress, F.col("stage_no"), **asdict(settings))
 
     def train(segment: pa.Table, start: pa.Table) -> pa.Table:
         return _train_segment(segment, start.to_pylist()[0], settings)
 
     replayed = lessons.withColumn("segment_no", F.explode(F.array("segment_no", F.col("segment_no") + 1)))
-    for stage_no in range(saved_progress(table, task).get("stages", 0), len(stage_sizes)):
+    for stage_no in range(table.saved.get("stages", 0), len(stage_sizes)):
         due = plan.filter(F.col("stage_no") == stage_no)
         if stage_no:
             starts = lookup_join(due, _mixed_learners(table.read([str(stage_no - 1)])), ["run_id"])
@@ -94,14 +92,13 @@ def train_networks(frames: DataFrame, settings: DqnSettings, state_path: str | N
         tasks = max(spark.sparkContext.defaultParallelism, stage_sizes[stage_no] // _SEGMENTS_PER_TASK)
         segments = replayed.join(due, _SEGMENT, "left_semi").repartition(tasks, *_SEGMENT).groupBy(*_SEGMENT)
         paired = segments.cogroup(starts.repartition(tasks, *_SEGMENT).groupBy(*_SEGMENT))
-        stale = () if stage_no else table.parts
-        table.replace_parts(paired.applyInArrow(train, _RESULT_SCHEMA), stale, task=task, stages=stage_no + 1)
+        table.replace_parts(paired.applyInArrow(train, _RESULT_SCHEMA), stages=stage_no + 1)
 
     results = table.read()
     last = with_group_aggregates(results, ["run_id"], last_stage=F.max("stage_no"))
     learners = _mixed_learners(last.filter(F.col("stage_no") == F.col("last_stage")))
-    at_goal = F.col("best_steps") > settings.goal_steps
-    return Training(_units(learners, settings), results.select("run_id", F.inline("batches")).withColumn("at_goal", at_goal))
+    curve = results.select("run_id", F.inline("batches"))
+    return Training(_units(learners, settings), curve.withColumn("at_goal", F.col("best_steps") > settings.goal_steps))
 
 
 def _frames_until_goal(frames: DataFrame, settings: DqnSettings) -> DataFrame:

@@ -28,9 +28,7 @@ from trivane.functions.vectors import as_vector, finite_tests, from_matrix, map_
 from trivane.operators.matrix.moments import merged_moments, partial_moments, vector_moments
 from trivane.operators.matrix.pca import principal_axes, require_variation
 from trivane.operators.matrix.profile import column_scaling
-from trivane.session import work_folder
-from trivane.sources.progress import saved_progress, task_identity
-from trivane.sources.store import StoredTable
+from trivane.sources.progress import Progress, StateTable
 from trivane.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
@@ -70,14 +68,14 @@ def impute_pca(
     method: str = "em",
     max_rounds: int = MAX_ROUNDS,
     tolerance: float = TOLERANCE,
-    state_path: str | None = None,
+    progress: Progress | None = None,
     max_pattern_cells: int = MAX_PATTERN_CELLS,
 ) -> Imputation:
     """Fill the null and non-finite cells from ``ncp`` components; observed cells never change.
 
     Without ``ncp``, :func:`estimate_ncp`'s rule chooses it; 0 fills with column means. The method
     ``regularized`` shrinks each component by the noise that the discarded ones indicate. Filled values
-    are not clipped. Given a ``state_path``, a stopped run resumes after its last saved round.
+    are not clipped. Given a ``progress``, a stopped run resumes after its last saved round.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, not {method!r}")
@@ -86,12 +84,7 @@ def impute_pca(
     completion = _mean_filled(rows, variables, max_pattern_cells)
     if ncp is None:
         ncp = next(rank for rank, _, _, chosen in _rank_scores(completion) if chosen)
-    table, task = None, None
-    if state_path:
-        table = StoredTable(rows.sparkSession, state_path)
-        settings = {"ncp": ncp, "method": method, "tolerance": tolerance, "by_row": completion.by_row}
-        task = task_identity(rows, variables=list(variables), **settings)
-    completion, convergence = _converge(completion, ncp, method, max_rounds, tolerance, table, task)
+    completion, convergence = _converge(completion, ncp, method, max_rounds, tolerance, progress)
     log.info("imputed at rank %d: %s", ncp, convergence)
 
     known = finite_tests(variables)
@@ -291,20 +284,18 @@ def _converge(
     method: str,
     max_rounds: int = MAX_ROUNDS,
     tolerance: float = TOLERANCE,
-    table: StoredTable | None = None,
-    task: dict | None = None,
+    progress: Progress | None = None,
 ) -> tuple[_Completion, Convergence]:
     """Run rounds until the residuals settle.
 
     Rounds over rows are each saved. Rounds over patterns take far less time than a save, so they are
     saved every few seconds and on the way out, also when that is an interruption.
     """
-    spark = completion.rows.sparkSession
-    state = Convergence()
-    if table is not None and saved_progress(table, task):
-        completion, state = completion.restored(table.read()), Convergence(**table.notes["convergence"])
-    if table is None and completion.by_row:
-        table = StoredTable(spark, work_folder(spark, "imputation"))
+    settings = {"variables": list(completion.variables), "ncp": ncp, "method": method, "tolerance": tolerance}
+    table = StateTable(completion.rows.sparkSession, progress, by_row=completion.by_row, **settings)
+    state = Convergence(**table.saved.get("convergence", {}))
+    if state.rounds:
+        completion = completion.restored(table.read())
     saved, saved_at = state, time.monotonic()
     try:
         while not state.converged and state.rounds < max_rounds:
@@ -312,12 +303,12 @@ def _converge(
             rss = completion.rss(fit)
             settled = state.rss is not None and abs(rss - state.rss) < tolerance * state.rss
             completion, state = completion.refilled(fit), Convergence(state.rounds + 1, rss, settled)
-            if table is not None and (completion.by_row or time.monotonic() - saved_at > _SECONDS_BETWEEN_SAVES):
-                stored = table.replace(completion.state(), task=task, convergence=asdict(state))
+            if completion.by_row or (progress and time.monotonic() - saved_at > _SECONDS_BETWEEN_SAVES):
+                stored = table.replace(completion.state(), convergence=asdict(state))
                 completion, saved, saved_at = completion.restored(stored), state, time.monotonic()
     finally:
-        if table is not None and not completion.by_row and saved != state:
-            table.replace(completion.state(), task=task, convergence=asdict(state))
+        if progress and not completion.by_row and saved != state:
+            table.replace(completion.state(), convergence=asdict(state))
     return completion, state
 
 

@@ -1,31 +1,53 @@
-"""Saved progress of iterative jobs."""
+"""Saved progress of iterative jobs, which is resumed only by a run with the same inputs and settings."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from trivane.sources.store import StoredTable
+from trivane.functions.cleaning import quoted
+from trivane.session import work_folder
+from trivane.sources.store import Draft, StoredTable
 
 
-def task_identity(rows: DataFrame, **settings: Any) -> dict[str, Any]:
-    """Describe a computation by its settings and a digest of its input, whatever the row order.
+def digest(rows: DataFrame) -> str:
+    """A fingerprint of a table's columns and rows that ignores their order and partitioning."""
+    fields = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in rows.columns)
+    row_hash = F.expr(f"xxhash64({fields})").cast("decimal(28,0)")
+    count, total = rows.agg(F.count("*"), F.sum(row_hash)).collect()[0]
+    return f"{','.join(rows.columns)}:{count}:{total}"
 
-    Doubles enter the digest in single precision, because sums that Spark computes twice may differ
-    in their last bits.
-    """
-    fields = [
-        rows[index].cast("float") if field.dataType == DoubleType() else rows[index]
-        for index, field in enumerate(rows.schema)
-    ]
-    row_hash = F.xxhash64(*fields, *[field.isNull() for field in fields])
-    count, digest = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).collect()[0]
-    return {"rows": count, "digest": str(digest), **settings}
 
+@dataclass(frozen=True)
+class Progress:
+    """Where a run saves its state, and the digests of the inputs that the state follows from."""
 
-def saved_progress(table: StoredTable, task: dict[str, Any]) -> dict[str, Any]:
-    """The notes that ``task`` last saved in ``table``; empty if it holds other work or none."""
-    return table.notes if table.notes.get("task") == task else {}
+    path: str
+    inputs: tuple[str, ...]
+
+    @classmethod
+    def of(cls, path: str, *inputs: DataFrame | None) -> Progress:
+        """Pass the tables as they were read: sums that Spark computes twice may differ in their last bits."""
+        return cls(path, tuple(digest(rows) for rows in inputs if rows is not None))
+
+
+class StateTable(StoredTable):
+    """The state of one run. Without a ``progress`` it lies in a work folder and only cuts the lineage."""
+
+    def __init__(self, spark: SparkSession, progress: Progress | None, part: Column | None = None, **settings: Any):
+        super().__init__(spark, progress.path if progress else work_folder(spark, "state"), part)
+        self._run = json.dumps({"inputs": progress and progress.inputs, **settings}, sort_keys=True)
+
+    @property
+    def saved(self) -> dict[str, Any]:
+        """The notes that this run last committed; empty if the table holds another run's state, or none."""
+        return self.notes if self.notes.get("run") == self._run else {}
+
+    def commit(self, draft: Draft, dropped: Iterable[str], **notes: Any) -> None:
+        """A run's first commit also drops whatever another run has left."""
+        super().commit(draft, dropped if self.saved else self.parts, run=self._run, **notes)
