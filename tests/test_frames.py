@@ -151,8 +151,8 @@ def test_the_fitted_policy_sees_failures_coming_in_held_out_frames(spark, data_d
     trained = jobs.fit_pole_policy(plans.read_frames(spark, data_dir), output)
     held_out = binned.score_frames(plans.read_frames(spark, small_data_dir), published(spark, f"{output}/model"))
     for scores, folder in ((trained, data_dir), (held_out, small_data_dir)):
-        sound = connect(folder).sql(f"WITH {FRAMES} SELECT run_id, frame_no, action_no, outcome.done FROM frames WHERE sound")
-        table = scores.toPandas().merge(sound.df(), how="outer", validate="1:1")
+        sound = f"WITH {FRAMES} SELECT run_id, frame_no, action_no, outcome.done FROM frames WHERE sound"
+        table = scores.toPandas().merge(connect(folder).sql(sound).df(), how="outer", validate="1:1")
         taken = table.q_right.where(table.action_no == 1, table.q_left)
         assert table.notna().all().all()
         assert 5 < taken[~table.done].mean() < 100

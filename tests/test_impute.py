@@ -31,7 +31,8 @@ def planted():
 
 @pytest.fixture(scope="module")
 def gappy(frame, planted):
-    return frame(SCHEMA, [(n, *[None if n % 2 and np.isnan(x) else x for x in row]) for n, row in enumerate(planted[1])])
+    rows = [(n, *[None if n % 2 and np.isnan(x) else x for x in row]) for n, row in enumerate(planted[1])]
+    return frame(SCHEMA, rows)
 
 
 def completed_rows(labels, matrix, filled):
@@ -65,7 +66,7 @@ def test_a_run_continues_from_its_saved_round(gappy, planted, output, commits, m
     commits.made.clear()
     result = impute.impute_pca(gappy, NAMES, 2, "regularized", max_rounds=3, **settings)
     filled, rss, _ = brute_force.impute(planted[1], 2, shrink=True, max_rounds=3)
-    assert [notes["convergence"]["rounds"] for notes in commits.to("output")] == [3]
+    assert [notes["rounds"] for notes in commits.to("output")] == [3]
     assert (result.convergence.rss, result.convergence.converged) == (pytest.approx(rss), False)
     assert_same_rows(result.table, completed_rows(range(150), planted[1], filled), 1e-7)
 

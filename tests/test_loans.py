@@ -74,19 +74,25 @@ def portfolio(exports):
     ],
 )
 def test_account_status(exports, rule, statuses):
-    assessed = book.enrich_loans(*exports, early_rule=rule)
+    assessed = book.enrich_loans(book.parse_dates(exports[0]), exports[1], early_rule=rule)
     assert_same_rows(assessed.select("loan_id", "account_status"), enumerate(statuses, 1))
 
 
 def test_unknown_rules_and_dimensions_are_rejected(exports, portfolio):
     with pytest.raises(ValueError, match="early_rule"):
-        book.enrich_loans(*exports, early_rule="lenient")
-    with pytest.raises(ValueError, match="unknown dimensions"):
+        Portfolio.from_exports(*exports, early_rule="lenient")
+    with pytest.raises(ValueError, match="colour"):
         reports.status_by_segment(portfolio, ["colour"])
-    with pytest.raises(ValueError, match="clients can be counted"):
+    with pytest.raises(ValueError, match="times_rescheduled"):
         reports.clients_by_segment(portfolio, ["times_rescheduled"])
 
 
+def test_missing_dates_are_not_unreadable(frame):
+    rows = [loan(1, "a", "", "NA", None, "2020-02-29"), loan(2, "a", "na", "2020-01-01", "2019-02-29", " ")]
+    checked = book.parse_and_check_dates(frame("fact_repayment", rows))
+    assert_same_rows(checked.select("loan_id", "bad_fields"), [(1, None), (2, "start_date,paid_date,deleted_date")])
+
+
 def test_clients_are_cleaned(exports):
     expected = [
         ("a", "Corporation", "1 - 10", 1, "Retail"),
@@ -140,7 +146,8 @@ def test_repeats_on_both_sides_multiply_without_being_paired(spark, frame):
 def test_month_ends_follow_a_loan_through_its_life(frame, exports):
     life = loan(1, "a", "2018-06-10", "2019-02-28", "2019-04-01", "2019-06-30", repaid=(500, 5))
     prepaid = loan(2, "a", "2019-03-31", "2019-06-01", "2019-04-30", "2019-07-01", repaid=(500, 5))
-    history = risk.status_by_month_end(frame("fact_repayment", [life, prepaid]), exports[1], JANUARY, dt.date(2019, 7, 1))
+    loans = frame("fact_repayment", [life, prepaid, loan(3, "a", "soon", "2019-02-28")])
+    history = risk.status_by_month_end(loans, exports[1], JANUARY, dt.date(2019, 7, 1))
     expected = [(1, "On time", 1), (2, "Late", 1), (3, "Late", 1), (3, "On time", 1), (4, "Late", 1), (4, "Early", 1)]
     expected += [(5, "Late", 1), (5, "Early", 1), (6, "Late", 1), (6, "On time", 1), (7, "Late", 2)]
     assert_same_rows(history.select(F.month("as_of"), "account_status", "loans"), expected)
@@ -188,9 +195,10 @@ def test_failing_rows_are_published_with_their_checks(spark, frame, exports, out
     rows = [LOAN_ROWS[0], LOAN_ROWS[7], LOAN_ROWS[7], loan(11, None, "soon", "NA", owed=(0, 1))]
     summary = jobs.check_loan_inputs(frame("fact_repayment", rows), exports[1], output)
     assert {row.check_name: row.failed_rows for row in summary.collect()}["repeated_client"] == 0
-    expected = [(8, ["repeated_loan", "unknown_size", "missing_amount"])] * 2
-    expected.append((11, ["no_client", "unreadable_date", "no_term", "nonpositive_principal"]))
-    assert_same_rows(published(spark, f"{output}/failing_loans").select("loan_id", "failed_checks"), expected)
+    expected = [(8, "2020-05-01", name) for name in ("repeated_loan", "unknown_size", "missing_amount")] * 2
+    expected += [(11, "soon", name) for name in ("no_client", "unreadable_date", "no_term", "nonpositive_principal")]
+    failing = published(spark, f"{output}/failing_loans")
+    assert_same_rows(failing.select("loan_id", "start_date", "check_name"), expected)
 
 
 def test_ingest_quarantines_unreadable_dates_with_their_text(spark, tmp_path, output):
@@ -213,7 +221,8 @@ def test_the_loan_book_reports_what_it_could_not_use(spark, tmp_path, output):
     rebuilt = jobs.build_loan_book(spark, str(loans_csv), str(clients_csv), output, as_of=dt.date(2019, 6, 1))
     expected = [(loan_id, industry, "On time") for loan_id in (1, 2) for industry in ("Food,\nDrink", None)]
     assert_same_rows(rebuilt.select("loan_id", "industry", "account_status"), expected)
-    notes = {"as_of": "2019-06-01", "rows_with_unreadable_dates": 1, "rows_without_client": 1}
+    assert_same_rows(rebuilt.select("loan_id", "bad_fields").dropna(), [(2, "start_date,paid_date")] * 2)
+    notes = {"as_of": "2019-06-01", "rows_with_unreadable_dates": 2, "rows_without_client": 1}
     assert StoredTable(spark, f"{output}/loan_book").notes == notes
 
     clients_csv.write_text("client_uuid,company_type,industry\na,,Food\n")
@@ -275,7 +284,8 @@ def test_client_sketches_stay_small_and_ignore_repeats(spark):
 
 def test_rate_quartiles_are_close_in_rank(spark, data_dir):
     priced = "industry IS NOT NULL AND current_interest IS NOT NULL AND principal > 0 AND term > 0"
-    rates = dict(connect(data_dir).sql(f"{LOANS} SELECT industry, list(rate) FROM book WHERE {priced} GROUP BY 1").fetchall())
+    listed = connect(data_dir).sql(f"{LOANS} SELECT industry, list(rate) FROM book WHERE {priced} GROUP BY industry")
+    rates = dict(listed.fetchall())
     found = plans.approx_rate_quantiles(spark, data_dir).collect()
     assert {row.industry: row.loans for row in found} == {industry: len(own) for industry, own in rates.items()}
     for row in found:

@@ -114,7 +114,8 @@ def test_client_profiles(spark, data_dir):
     )
     table = profiles.df().set_index("client_uuid").astype(float)
     scores = brute_force.standardised(table.to_numpy()) @ brute_force.components(table.to_numpy())[1]
-    assert_same_rows(plans.client_profile_pca(spark, data_dir), [(name, *row[:2]) for name, row in zip(table.index, scores)])
+    expected = [(name, *row[:2]) for name, row in zip(table.index, scores)]
+    assert_same_rows(plans.client_profile_pca(spark, data_dir), expected)
 
 
 def test_spectrum_of_wide_vectors(spark, data_dir, embeddings):
@@ -139,7 +140,8 @@ def assert_leading(found, vectors, count):
     directions = cells.pivot(index="dim_no", columns="component", values="loading").to_numpy()
     variances = cells.groupby("component").score_variance.first().to_numpy()
     np.testing.assert_allclose(directions.T @ directions, np.eye(count), atol=1e-9)
-    np.testing.assert_allclose((brute_force.standardised(vectors) @ directions).var(axis=0, ddof=1), variances, atol=1e-9)
+    scores = brute_force.standardised(vectors) @ directions
+    np.testing.assert_allclose(scores.var(axis=0, ddof=1), variances, atol=1e-9)
     assert (directions.max(axis=0) >= -directions.min(axis=0)).all()
     assert (np.diff(variances) <= 0).all()
     assert variances.sum() >= 0.995 * brute_force.components(vectors)[0][:count].sum()

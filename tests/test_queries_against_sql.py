@@ -19,8 +19,10 @@ from trivane.plans import (
 SQL_FORMS = {
     loans.client_dimension_clean: loans_sql.CLEAN_CLIENTS_SQL,
     loans.loan_terms: loans_sql.LOAN_TERMS_SQL,
+    loans.enrich_loans: loans_sql.ENRICHED_LOANS_SQL,
     loans.loan_input_checks: loans_sql.LOAN_INPUT_CHECKS_SQL,
     loans.portfolio_dashboard_refresh: loans_sql.DASHBOARD_FIGURES_SQL,
+    loans.portfolio_report: loans_sql.INDUSTRY_STATUS_FIGURES_SQL,
     loans.total_origination: loans_sql.TOTAL_ORIGINATION_SQL,
     loans.origination_per_client: loans_sql.ORIGINATION_PER_CLIENT_SQL,
     loans.monthly_interest_rate: loans_sql.MONTHLY_INTEREST_RATE_SQL,

@@ -20,7 +20,6 @@ def test_only_exact_valid_dates_are_read(frame):
     bad = ["2019-02-29", "2019-1-01", " 2019-01-01", "2019-01-01\n", "2019-01-01 10:00", "2019-01", "0000-01-01"]
     texts = ["2020-02-29", "", "NA", None, *bad]
     assert evaluate(frame, "string", cleaning.parse_date, texts) == [dt.date(2020, 2, 29), *[None] * 10]
-    assert evaluate(frame, "string", cleaning.is_unreadable_date, texts) == [False] * 4 + [True] * 7
 
 
 def test_the_first_true_branch_wins(frame):
@@ -31,7 +30,7 @@ def test_the_first_true_branch_wins(frame):
 
 
 def test_full_vectors_have_the_right_number_of_finite_values(frame):
-    vectors = [[1.0, 2.0], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, math.inf], None]
+    vectors = [[1.0, 2.0], [1.0], [1.0, 2.0, 3.0], None, *[[1.0, odd] for odd in (None, math.nan, -math.inf, math.inf)]]
     assert evaluate(frame, "array<float>", lambda value: is_full_vector(value, 2), vectors) == [True] + [False] * 7
 
 

@@ -1,14 +1,16 @@
+import os
 from types import SimpleNamespace
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from trivane.session import concurrently, materialize, shared_folder, sibling_session
+from trivane.session import concurrently, materialize, shared_folder, short_lived_work_folders, sibling_session
 
 
 def session_like(master, setting):
     context = Mock(master=master, **{"getCheckpointDir.return_value": None})
-    context.setCheckpointDir.side_effect = lambda path: context.configure_mock(**{"getCheckpointDir.return_value": path})
+    context.setCheckpointDir.side_effect = lambda path: context.getCheckpointDir.configure_mock(return_value=path)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
 
 
@@ -34,6 +36,13 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_short_lived_work_folders_go_and_others_stay(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_work_folders(spark):
+        passing = materialize(spark.range(1))
+    assert [os.path.exists(urlparse(rows.inputFiles()[0]).path) for rows in (lasting, passing)] == [True, False]
+
+
 def test_a_sibling_session_inherits_settings_and_keeps_its_own(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     sibling = sibling_session(spark, {"spark.sql.shuffle.partitions": "3"})

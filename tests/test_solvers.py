@@ -83,13 +83,13 @@ def test_other_inputs_do_not_resume_and_may_bring_starting_values(frame, output)
     assert_same_rows(result, [(*row, 2, False) for row in solved_rows(LOOP, max_sweeps=2, start=start)[0]])
 
 
-def test_a_trace_is_continued_without_repeating_a_sweep(frame, output):
+def test_a_trace_is_continued_without_repeating_a_sweep(spark, frame, output):
     jobs.trace_values(frame("mdp_transitions", LOOP), output, max_sweeps=2)
-    written = StoredTable(frame("q_checkpoint", []).sparkSession, f"{output}/trace").locations()
+    written = StoredTable(spark, f"{output}/trace").locations()
     trace = jobs.trace_values(frame("mdp_transitions", LOOP), output, max_sweeps=4)
     expected = [(n, state, value) for n in range(1, 5) for state, value, _ in solved_rows(LOOP, max_sweeps=n)[0]]
     assert_same_rows(trace.drop("max_change"), expected)
-    assert StoredTable(trace.sparkSession, f"{output}/trace").locations()[:1] == written
+    assert StoredTable(spark, f"{output}/trace").locations()[:1] == written
 
 
 def test_policy_iteration_resumes_and_finds_the_optimum(spark, small_data_dir, output, commits):
@@ -107,6 +107,17 @@ def test_policy_iteration_resumes_and_finds_the_optimum(spark, small_data_dir, o
         assert set(map(int, row.best_actions.split(","))) <= set(brute_force.ties(q[row.state_id], 2e-4))
 
 
+def test_the_trace_of_policy_iteration_round_by_round(frame, output):
+    rows = random_transitions([0, 1, 2])
+    process = brute_force.table_process(rows)
+    policy, values, expected = {state: sorted(actions) for state, actions in process.items()}, {}, []
+    for round_no in (1, 2, 3):
+        values, q, _ = brute_force.solve(process, 0.9, 0, solvers.SWEEPS_PER_JOB, policy, values)
+        before, policy = policy, {state: brute_force.ties(q[state]) for state in q}
+        expected += [(round_no, state, values[state], policy[state] != before[state]) for state in q]
+    assert_same_rows(jobs.trace_policies(frame("mdp_transitions", rows), output, max_rounds=3), expected)
+
+
 def test_a_state_without_a_policy_mixes_all_its_actions(frame):
     rows = random_transitions([0, 1, 2])
     process = brute_force.table_process(rows)

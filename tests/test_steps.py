@@ -36,7 +36,8 @@ def test_steps_are_numbered_through_gaps_and_past_the_end(frame):
 
 
 def test_episodes_are_scored_up_to_their_end(frame):
-    assert_same_rows(steps.episode_returns(frame("agent_steps", LOG)), [(1, 2, 1.0, True, 1, 2), (2, 2, 2.0, False, 3, 4)])
+    expected = [(1, 2, 1.0, True, 1, 2), (2, 2, 2.0, False, 3, 4)]
+    assert_same_rows(steps.episode_returns(frame("agent_steps", LOG)), expected)
 
 
 def test_only_a_pause_beyond_the_gap_splits_a_session_in_any_time_zone(frame, configure):
@@ -48,7 +49,8 @@ def test_only_a_pause_beyond_the_gap_splits_a_session_in_any_time_zone(frame, co
 
 
 def test_mismatch_with_the_model(frame):
-    model = frame("mdp_transitions", [(1, 0, 2, 0.2, 0.0, False), (1, 0, None, 0.6, 0.0, False), (2, 0, 7, 1.0, 0.0, False)])
+    outcomes = [(1, 0, 2, 0.2, 0.0, False), (1, 0, None, 0.6, 0.0, False), (2, 0, 7, 1.0, 0.0, False)]
+    model = frame("mdp_transitions", outcomes)
     expected = [(1, 0, 2, 0.75, 0), (2, 0, 1, 1.0, 1), (3, 0, 1, None, 1)]
     assert_same_rows(steps.model_log_mismatch(frame("agent_steps", LOG), model), expected)
 
@@ -98,7 +100,8 @@ def test_exploration_with_large_and_tied_values(frame, frame_no, epsilon):
 
 
 def test_a_trained_agent_gets_most_of_the_way_from_random_to_optimal(spark, data_dir, output):
-    rows = jobs.train_and_test(plans.read_steps(spark, data_dir), plans.read_transitions(spark, data_dir), output).collect()
+    inputs = plans.read_steps(spark, data_dir), plans.read_transitions(spark, data_dir)
+    rows = jobs.train_and_test(*inputs, output).collect()
     process = brute_force.table_process(connect(data_dir).table("mdp_transitions").fetchall())
     tested = brute_force.solve(process, tolerance=1e-7, policy={row.state_id: [row.action_no] for row in rows})[0]
     assert {row.state_id: row.tested_value for row in rows} == pytest.approx(tested, abs=1e-3)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from trivane.operators.relational import grouped_total
+from trivane.sources.keyed import KeyedTable
 from trivane.sources.progress import Progress, StateTable
 from trivane.sources.store import StoredTable, publish, publish_all, published
 
@@ -41,21 +42,35 @@ def test_a_second_writer_cannot_overwrite_a_version(spark, frame, output):
 
 
 def test_changes_rewrite_only_the_parts_they_touch(spark, frame, output):
-    table = StoredTable.by_id_range(spark, output, "id", ids_per_range=10)
+    table = KeyedTable(spark, output, ["id"], ids_per_range=10)
     table.replace(frame(PAIRS, [(1, 1), (2, 2), (11, 11), (-25, 25)]))
     untouched = table.locations(["1"])
-    table.upsert(frame(PAIRS, [(2, 200), (31, 31)]), ["id"])
+    table.upsert(frame(PAIRS, [(2, 200), (31, 31)]))
     table.merge(frame(PAIRS, [(1, 5)]), lambda rows: grouped_total(rows, ["id"], ["amount"]))
     table.append(frame(PAIRS, [(32, 32)]))
     assert table.locations(["1"]) == untouched
     assert_same_rows(published(spark, output), [(1, 6), (2, 200), (11, 11), (-25, 25), (31, 31), (32, 32)])
-    assert_same_rows(table.read_matching(frame(PAIRS, [(2, 0), (2, 0), (99, 0)]), ["id"]), [(2, 200)])
+    assert_same_rows(table.read_matching(frame(PAIRS, [(2, 0), (2, 0), (99, 0)])), [(2, 200)])
+
+
+def test_rows_of_many_parts_are_gathered_into_few_files(spark, output):
+    stored = KeyedTable(spark, output, ["id"], ids_per_range=10).replace(spark.range(200).repartition(6))
+    assert (stored.count(), len(stored.inputFiles())) == (200, 20)
+
+
+def test_appends_are_compacted(spark, output, monkeypatch):
+    monkeypatch.setattr("trivane.sources.store.MAX_FOLDERS_PER_PART", 2)
+    table = StoredTable(spark, output)
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    assert len(table.locations()) == 1
+    assert_same_rows(table.read(), [(0,), (1,), (2,)])
 
 
 def test_a_merge_can_empty_a_part(spark, frame, output):
-    table = StoredTable.by_id_range(spark, output, "id", ids_per_range=10)
+    table = KeyedTable(spark, output, ["id"], ids_per_range=10)
     table.replace(frame(PAIRS, [(1, 1)]))
-    table.merge(frame(PAIRS, [(2, 2)]), lambda rows: rows.filter("amount > 5"))
+    table.merge(frame(PAIRS, [(1, 2)]), lambda rows: rows.filter("amount > 5"))
     assert table.parts == []
     assert table.read().collect() == []
     assert table.read().columns == ["id", "amount"]
@@ -80,12 +95,13 @@ def test_tables_are_published_side_by_side(spark, frame, output):
 
 
 def test_progress_belongs_to_one_input_and_its_settings(spark, frame, output):
-    def state(rows, rate=0.5):
-        return StateTable(spark, Progress.of(output, frame(PAIRS, rows)), rate=rate)
+    def state(rows, rate=0.5, limit=5):
+        return StateTable(spark, Progress.of(output, frame(PAIRS, rows)), limit=limit, rate=rate)
 
     rows = [(1, None), (2, 5), (2, 5)]
-    state(rows).append(frame(PAIRS, [(7, 7)]), done=3)
-    assert state(rows[::-1]).saved["done"] == 3
+    state(rows).append(frame(PAIRS, [(7, 7)]), rounds=3)
+    assert state(rows[::-1]).saved == {"rounds": 3}
+    assert not state(rows, limit=2).saved
     assert not state(rows, rate=0.6).saved
     assert not state([(None, 1), *rows[1:]]).saved
     state(rows[:1]).append(frame(PAIRS, [(8, 8)]))

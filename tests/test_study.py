@@ -119,7 +119,8 @@ def test_spectra_by_region_and_year(spark, data_dir):
             complete = pivoted(data_dir, region, year).dropna()
             if len(complete) >= 10 and (complete.nunique() > 1).all():
                 values = brute_force.components(complete.to_numpy())[0]
-                expected += [(region, year, k + 1, len(complete), values[k], values[: k + 1].sum() / 9) for k in range(3)]
+                shares = np.cumsum(values) / 9
+                expected += [(region, year, k + 1, len(complete), values[k], shares[k]) for k in range(3)]
     assert_same_rows(plans.pca_by_region_year(spark, data_dir), expected)
 
 

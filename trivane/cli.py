@@ -42,9 +42,11 @@ JOBS: tuple[Callable, ...] = (
     decisions.merge_grid_edits,
     decisions.solve_grids_by_values,
     decisions.solve_grids_by_policies,
+    decisions.score_route,
     decisions.solve_by_values,
     decisions.solve_by_policies,
     decisions.trace_values,
+    decisions.trace_policies,
     decisions.measure_regret,
     experience.plan_from_logs,
     experience.measure_td_errors,
@@ -106,8 +108,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of the stored inputs")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how much of the result to print")
         for name, parameter in _options(job).items():
-            required = parameter.default is parameter.empty
-            presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
+            optional = {"default": parameter.default, "help": "default: %(default)s"}
+            presence = {"required": True} if parameter.default is parameter.empty else optional
             command.add_argument(f"--{name.replace('_', '-')}", **_OPTION_KINDS[_kind(parameter)], **presence)
     return parser
 

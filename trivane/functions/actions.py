@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Action values that lie this close are tied; exact equality would depend on the order of summation.
 TIE = 1e-9
 
-# The grid actions 0 to 3, up, right, down and left: their moves in x and y, and their arrows.
+# The grid actions 0 to 3, up, right, down and left: their moves in x and y, letters and arrows.
 MOVES = ((0, 1), (1, 0), (0, -1), (-1, 0))
+LETTERS = "urdl"
 ARROWS = ("↑", "→", "↓", "←")
 NO_ARROW = "."
 

@@ -60,9 +60,13 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value.cast("double"))
 
 
+def is_given(text: Column) -> Column:
+    """Not true for null, empty text and ``NA``; text is neither trimmed nor case-folded."""
+    return ~text.isin("", MISSING_TEXT)
+
+
 def missing_as_null(text: Column) -> Column:
-    """Null for empty text and ``NA``; other text is neither trimmed nor case-folded."""
-    return F.when(~text.isin("", MISSING_TEXT), text)
+    return F.when(is_given(text), text)
 
 
 def fill_category(text: Column, label: str = MISSING_TEXT) -> Column:
@@ -85,10 +89,5 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def is_unreadable_date(text: Column) -> Column:
-    """Whether there is text that is neither a mark for missing nor a date."""
-    return missing_as_null(text).isNotNull() & parse_date(text).isNull()
-
-
 def first_word(text: Column) -> Column:
     return F.substring_index(text, " ", 1)

@@ -11,13 +11,14 @@ from trivane.operators.decisions.grid import CELL, NOISE
 from trivane.operators.decisions.model import DISCOUNT, normalize_transitions, saved_policy
 from trivane.operators.decisions.solvers import MAX_ROUNDS, MAX_SWEEPS, TOLERANCE
 from trivane.session import concurrently
+from trivane.sources.keyed import KeyedTable
 from trivane.sources.progress import Progress
-from trivane.sources.store import StoredTable, publish, publish_all
+from trivane.sources.store import publish, publish_all
 
 
 def merge_grid_edits(edits: DataFrame, output: str) -> DataFrame:
     """Merge cell edits, in any order, into ``<output>/cells`` and return all grids' current states."""
-    cells = StoredTable.by_id_range(edits.sparkSession, f"{output}/cells", "grid_id", ids_per_range=1 << 16)
+    cells = KeyedTable(edits.sparkSession, f"{output}/cells", CELL, ids_per_range=1 << 16)
     cells.merge(edits, grid.current_cells)
     return grid.grid_states(cells.read())
 
@@ -63,6 +64,12 @@ def solve_grids_by_policies(
     )["policy"]
 
 
+def score_route(edits: DataFrame, output: str, route: str, noise: float = NOISE) -> DataFrame:
+    """Publish as ``<output>/route_scores`` what a list of moves, such as ``uurd``, yields from every cell."""
+    transitions = grid.grid_transitions(grid.current_cells(edits), noise)
+    return publish(grid.route_scores(transitions, route), f"{output}/route_scores", route=route, noise=noise)
+
+
 def solve_by_values(
     transitions: DataFrame,
     output: str,
@@ -106,6 +113,18 @@ def trace_values(
     return solvers.iteration_trace(model, discount, tolerance, max_sweeps, progress)
 
 
+def trace_policies(
+    transitions: DataFrame,
+    output: str,
+    discount: float = DISCOUNT,
+    tolerance: float = TOLERANCE,
+    max_rounds: int = MAX_ROUNDS,
+) -> DataFrame:
+    """Keep the values after every round of policy iteration in ``<output>/trace``, which a rerun continues."""
+    model, progress = normalize_transitions(transitions), Progress.of(f"{output}/trace", transitions)
+    return solvers.policy_iteration_trace(model, discount, tolerance, max_rounds, progress=progress)
+
+
 def measure_regret(
     transitions: DataFrame,
     checkpoint: DataFrame,
@@ -114,20 +133,18 @@ def measure_regret(
     tolerance: float = TOLERANCE,
     max_sweeps: int = MAX_SWEEPS,
 ) -> DataFrame:
-    """Compare, state by state, the optimal value with that of an agent's saved policy.
-
-    The two runs go side by side and are kept in ``<output>/optimal`` and ``<output>/followed``.
-    """
+    """Publish as ``<output>/regret`` each state's optimal value beside that of an agent's saved policy."""
     limits = discount, tolerance, max_sweeps
     model, policy = normalize_transitions(transitions), saved_policy(transitions, checkpoint)
-    inputs = Progress.of(output, transitions, checkpoint).inputs
+    progress = Progress.of(f"{output}/progress", transitions, checkpoint)
     optimal, followed = concurrently(
         transitions.sparkSession,
-        lambda: solvers.value_iteration(model, *limits, progress=Progress(f"{output}/optimal", inputs)),
-        lambda: solvers.policy_evaluation(transitions, policy, *limits, Progress(f"{output}/followed", inputs)),
+        lambda: solvers.value_iteration(model, *limits, progress=progress.within("optimal")),
+        lambda: solvers.policy_evaluation(transitions, policy, *limits, progress.within("followed")),
     )
-    return (
+    compared = (
         optimal.values.withColumnRenamed("state_value", "optimal_value")
         .join(followed.values.withColumnRenamed("state_value", "policy_value"), "state_id")
         .withColumn("regret", F.col("optimal_value") - F.col("policy_value"))
     )
+    return publish(compared, f"{output}/regret")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from trivane.functions.cleaning import or_zero
 from trivane.operators.loans import checks, dashboard, reports, sketches, updates
-from trivane.operators.loans.book import EXPORT_DATE, enrich_loans, parse_dates, unreadable_dates
+from trivane.operators.loans.book import EXPORT_DATE, enrich_loans, parse_and_check_dates
 from trivane.operators.loans.portfolio import VOLUME, Portfolio
 from trivane.operators.relational import grouped_total
 from trivane.session import materialize
 from trivane.sources.csv import cast_text, csv_scan, csv_scan_text
+from trivane.sources.keyed import KeyedTable
 from trivane.sources.schemas import SCHEMAS
 from trivane.sources.store import StoredTable, publish, published
 
@@ -29,11 +30,10 @@ def ingest_repayments(spark: SparkSession, repayments_csv: str, output: str, mul
     """
     schema = SCHEMAS["fact_repayment"]
     text = csv_scan_text(spark, repayments_csv, schema, multi_line)
+    typed = parse_and_check_dates(cast_text(text.withColumn("text", F.struct(*text.columns)), schema))
     is_bad = F.col("bad_fields").isNotNull()
-    marked = text.withColumn("bad_fields", unreadable_dates())
-    marked = marked.withColumn("original_text", F.when(is_bad, F.struct(*text.columns)))
     table = StoredTable(spark, f"{output}/repayments", F.when(is_bad, "quarantined").otherwise("accepted"))
-    return table.replace(parse_dates(cast_text(marked, schema)))
+    return table.replace(typed.withColumn("original_text", F.when(is_bad, F.col("text"))).drop("text"))
 
 
 def build_loan_book(
@@ -47,21 +47,21 @@ def build_loan_book(
 ) -> DataFrame:
     """Clean and join the two exports, assess every loan on the report date and publish the loan book.
 
-    The notes of ``<output>/loan_book`` count the export's rows with an unreadable date and those without
-    a client. Both are counted in the pass that writes the book.
+    A row of ``<output>/loan_book`` names its unreadable dates in ``bad_fields``. The table's notes count
+    those rows and the loans that were left out for want of a client, in the pass that writes it.
     """
     repayments = csv_scan(spark, repayments_csv, SCHEMAS["fact_repayment"], multi_line)
     clients = csv_scan(spark, clients_csv, SCHEMAS["dim_client"], multi_line)
-    read, joined = Observation(), Observation()
-    marked = repayments.withColumn("bad_fields", unreadable_dates())
-    marked = marked.observe(read, F.count("bad_fields").alias("rows_with_unreadable_dates"))
-    orphan = F.col("company_type").isNull()
-    loans = enrich_loans(marked, clients, as_of, early_rule, how="left")
-    book = loans.observe(joined, F.count_if(orphan).alias("rows_without_client")).filter(~orphan)
-
+    loans = enrich_loans(parse_and_check_dates(repayments), clients, as_of, early_rule, how="left")
+    has_client, faults = F.col("company_type").isNotNull(), Observation()
+    counted = loans.observe(
+        faults,
+        F.count("bad_fields").alias("rows_with_unreadable_dates"),
+        F.count_if(~has_client).alias("rows_without_client"),
+    )
     table = StoredTable(spark, f"{output}/loan_book")
-    draft = table.draft(book)
-    table.commit(draft, table.parts, as_of=as_of.isoformat(), **read.get, **joined.get)
+    draft = table.draft(counted.filter(has_client))
+    table.commit(draft, table.parts, as_of=as_of.isoformat(), **faults.get)
     log.info("published the loan book: %s", table.notes)
     return table.read()
 
@@ -96,8 +96,7 @@ def summarise_active_clients(repayments: DataFrame, clients: DataFrame, output:
 
 def store_export(repayments: DataFrame, output: str) -> DataFrame:
     """Start ``<output>/loans``, the table that updates are merged into, from the export."""
-    loans = updates.newest_versions(updates.export_versions(repayments))
-    return _stored_loans(repayments.sparkSession, output).replace(loans)
+    return _stored_loans(repayments.sparkSession, output).replace(updates.export_versions(repayments.distinct()))
 
 
 def merge_updates(delivery: DataFrame, output: str) -> DataFrame:
@@ -115,24 +114,23 @@ def refresh_origination(delivery: DataFrame, clients: DataFrame, output: str) ->
     or after a stop between the two commits, it is first rebuilt from the stored loans.
     """
     spark = delivery.sparkSession
-    loans, report = _stored_loans(spark, output), StoredTable(spark, f"{output}/origination")
+    loans = _stored_loans(spark, output)
+    report = KeyedTable(spark, f"{output}/origination", ["start_month"], ids_per_range=None)
     if report.notes.get("loans_version") != loans.version:
         rebuilt = reports.total_origination(Portfolio.from_exports(loans.read(), clients))
         report.replace(rebuilt, loans_version=loans.version)
 
     delivered = updates.update_versions(delivery)
-    before = loans.read_matching(delivered, ["loan_id"])
+    before = loans.read_matching(delivered)
     after = updates.newest_versions(before.unionByName(delivered))
     changes = materialize(updates.origination_changes(before, after, clients))
-    touched = report.read().join(changes.select("start_month"), "start_month", "left_semi")
-    months = grouped_total(touched.unionByName(changes), ["start_month"], VOLUME)
     loans.merge(delivered, updates.newest_versions)
-    report.upsert(months, ["start_month"], loans_version=loans.version)
+    report.merge(changes, lambda months: grouped_total(months, report.keys, VOLUME), loans_version=loans.version)
 
     renamed = {name: f"{name}_change" for name in VOLUME}
     result = report.read().join(changes.withColumnsRenamed(renamed), "start_month", "left")
     return result.withColumns({name: or_zero(name) for name in renamed.values()})
 
 
-def _stored_loans(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable.by_id_range(spark, f"{output}/loans", "loan_id")
+def _stored_loans(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/loans", ["loan_id"])

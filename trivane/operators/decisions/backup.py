@@ -5,8 +5,8 @@ not change between sweeps is done once:
 
 * Outcomes are merged into one *link* per state and successor, with the actions side by side as
   columns, so that a sweep is a single aggregation with a single shuffle.
-* Links are partitioned by successor, checkpointed and cached. A sweep leaves its values in the same
-  layout, so the join of the next one moves nothing.
+* Links are stored, partitioned by successor and cached; lost ones are read again. A sweep
+  leaves its values in the same layout, so the join of the next one moves nothing.
 * The links to a hub, a state that more than a partition's share of outcomes lead to, are salted over
   all partitions, and the hub's value is copied to each.
 """
@@ -26,11 +26,13 @@ MAX_ACTIONS_PER_LINK = 8
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 2_000_000
 
-# Adaptive execution would forget the links' layout, and replan a chain of sweeps after every stage.
+# Adaptive execution would replan a whole chain of sweeps after every stage. The other settings spare
+# work that grows with the length of the chain.
 _SWEEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -48,9 +50,12 @@ class Backup:
         self._lanes = min(action_span, MAX_ACTIONS_PER_LINK)
         self._keys = ["state_id"] if action_span == self._lanes else ["state_id", "action_group"]
         self._partitions = partitions or _partition_count(rows, spark.sparkContext.defaultParallelism)
-        self.session = sibling_session(spark, {**_SWEEP_SETTINGS, "spark.sql.shuffle.partitions": str(self._partitions)})
+        settings = {**_SWEEP_SETTINGS, "spark.sql.shuffle.partitions": str(self._partitions)}
+        self.session = sibling_session(spark, settings)
         self.hubs = self._find_hubs(rows)
-        self.links = self._build_links(lowest or 0).checkpoint().persist()
+        self._join_keys = ["target", "salt"] if self.hubs else ["target"]
+        # Starting from a stored copy keeps the links' plan, which every sweep repeats, short.
+        self.links = materialize(self._build_links(lowest or 0)).repartition(*self._join_keys).persist()
 
     def __enter__(self) -> Backup:
         return self
@@ -77,14 +82,13 @@ class Backup:
         totals = [F.expr(f"array({', '.join(per_lane)}) AS {name}") for name, per_lane in sums.items()]
         totals += [F.expr(f"max(if(state_id = target, {name}, NULL)) AS {name}") for name in carried]
         keys = [F.col(key) for key in self._keys]
-        join_keys = ["target", "salt"] if self.hubs else "target"
 
         def sweep(values: DataFrame) -> DataFrame:
             successors = values.withColumnRenamed("state_id", "target")
             if self.hubs:
                 last_salt = F.when(F.col("target").isin(self.hubs), self._partitions - 1).otherwise(0)
                 successors = successors.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-            backed_up = self.links.join(successors.hint("shuffle_hash"), join_keys).groupBy(*keys).agg(*totals)
+            backed_up = self.links.join(successors.hint("shuffle_hash"), self._join_keys).groupBy(*keys).agg(*totals)
             return backed_up if len(keys) == 1 else _join_action_groups(backed_up, list(gains), carried)
 
         return sweep
@@ -112,9 +116,9 @@ class Backup:
         outcomes = onward.unionByName(own).withColumn("action_group", F.expr(f"{place} DIV {self._lanes}"))
         links = outcomes.groupBy(*self._keys, "target").agg(*lanes)
         if not self.hubs:
-            return links.repartition(self._partitions, "target")
+            return links
         salt = F.when(F.col("target").isin(self.hubs), F.pmod(F.hash("state_id"), F.lit(self._partitions))).otherwise(0)
-        return links.withColumn("salt", salt).repartition(self._partitions, "target", "salt")
+        return links.withColumn("salt", salt)
 
 
 def _partition_count(rows: int, cores: int) -> int:

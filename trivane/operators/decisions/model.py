@@ -25,7 +25,8 @@ _SUM_TOLERANCE = 1e-6
 
 def clean_outcomes(rows: DataFrame) -> DataFrame:
     """Make a null reward 0, and drop the next state of a row that ends the episode."""
-    return rows.withColumns({"reward": or_zero("reward"), "next_state_id": F.when(~F.col("done"), F.col("next_state_id"))})
+    following = F.when(~F.col("done"), F.col("next_state_id"))
+    return rows.withColumns({"reward": or_zero("reward"), "next_state_id": following})
 
 
 def possible_outcomes(transitions: DataFrame) -> DataFrame:

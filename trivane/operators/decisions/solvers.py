@@ -18,6 +18,7 @@ from trivane.functions.actions import TIE, action_list
 from trivane.functions.cleaning import or_zero
 from trivane.operators.decisions.backup import Backup
 from trivane.operators.decisions.model import DISCOUNT, follow_policy, greedy_policy, q_values
+from trivane.operators.relational import melt_long
 from trivane.session import materialize
 from trivane.sources.progress import Progress, StateTable
 from trivane.sources.store import Draft, published
@@ -61,10 +62,8 @@ def value_iteration(
     States start at their ``state_value`` in ``initial``, or else at 0.
     """
     with Backup(model, discount, partitions) as backup:
-        start = None if initial is None else materialize(initial.select("state_id", "state_value"))
-        run = _ValueSweeps(backup, tolerance, start, progress, keep_all=False)
-        run.settle(max_sweeps)
-    return _solution(backup, run.table.path, len(run.changes), run.converged)
+        table = _settle_values(backup, tolerance, max_sweeps, initial, progress, keep_all=False)
+    return _solution(backup, table)
 
 
 def iteration_trace(
@@ -80,10 +79,9 @@ def iteration_trace(
     the sweeps that it lacks.
     """
     with Backup(model, discount) as backup:
-        run = _ValueSweeps(backup, tolerance, None, progress, keep_all=True)
-        run.settle(max_sweeps)
-    max_change = F.element_at(F.lit(run.changes), F.col("sweep_no"))
-    return published(model.sparkSession, run.table.path).withColumn("max_change", max_change)
+        table = _settle_values(backup, tolerance, max_sweeps, None, progress, keep_all=True)
+    max_change = F.element_at(F.lit(table.notes["changes"]), F.col("sweep_no")).alias("max_change")
+    return published(model.sparkSession, table.path).select("sweep_no", "state_id", "state_value", max_change)
 
 
 def policy_evaluation(
@@ -112,31 +110,24 @@ def policy_iteration(
     A round evaluates for ``evaluation_sweeps`` from the values of the round before (modified policy
     iteration; Puterman and Shin, 1978), since sweeps spent on a policy about to be replaced are wasted.
     The policy has settled when it does not change and its values move by less than ``tolerance``.
-    It is held as the ``basis``, the values on which it is greedy, so the links never need rebuilding.
     """
-    require_positive(max_rounds=max_rounds, evaluation_sweeps=evaluation_sweeps)
     with Backup(model, discount, partitions) as backup:
-        table = StateTable(backup.session, progress, discount=discount, tolerance=tolerance, sweeps=evaluation_sweeps)
-        rounds, settled = table.saved.get("rounds", 0), table.saved.get("settled", False)
-        sweep = backup.sweeper({"q": _GAIN, "basis_q": "{reward} + {weight} * basis"}, ["state_value", "basis"])
-        while not settled and rounds < max_rounds:
-            if rounds:
-                values, in_policy = table.read(), f"basis_q[i] >= array_max(basis_q) - {TIE}"
-            else:
-                values, in_policy = backup.states().selectExpr("*", "0D AS state_value", "0D AS basis"), "x IS NOT NULL"
-            chosen = f"filter(q, (x, i) -> {in_policy})"
-            evaluated = f"aggregate({chosen}, 0D, (total, x) -> total + x) / size({chosen})"
-            for _ in range(evaluation_sweeps - 1):
-                values = sweep(values).selectExpr("state_id", f"{evaluated} AS state_value", "basis")
-            differs = f"size(filter(q, (x, i) -> ({in_policy}) != (x >= array_max(q) - {TIE}))) > 0 AS differs"
-            improved = sweep(values).selectExpr("state_id", f"{evaluated} AS state_value", "state_value AS basis", differs)
-            unrest = Observation()
-            is_restless = F.col("differs") | (F.abs(F.col("state_value") - F.col("basis")) >= tolerance)
-            draft = table.draft(improved.observe(unrest, F.count_if(is_restless).alias("states")))
-            rounds, settled = rounds + 1, unrest.get["states"] == 0
-            table.commit(draft, table.parts, rounds=rounds, settled=settled)
-    log.info("policy iteration ran %d rounds; settled: %s", rounds, settled)
-    return _solution(backup, table.path, rounds, settled)
+        table = _improve_policy(backup, tolerance, max_rounds, evaluation_sweeps, progress, keep_all=False)
+    return _solution(backup, table)
+
+
+def policy_iteration_trace(
+    model: DataFrame,
+    discount: float = DISCOUNT,
+    tolerance: float = TOLERANCE,
+    max_rounds: int = MAX_ROUNDS,
+    evaluation_sweeps: int = SWEEPS_PER_JOB,
+    progress: Progress | None = None,
+) -> DataFrame:
+    """The values after every round of policy iteration, and whether the round ``changed`` a state's actions."""
+    with Backup(model, discount) as backup:
+        table = _improve_policy(backup, tolerance, max_rounds, evaluation_sweeps, progress, keep_all=True)
+    return published(model.sparkSession, table.path).drop("basis")
 
 
 def require_positive(**limits: int) -> None:
@@ -145,71 +136,102 @@ def require_positive(**limits: int) -> None:
             raise ValueError(f"{name} must be at least 1, not {limit}")
 
 
-def _solution(backup: Backup, path: str, iterations: int, converged: bool) -> Solution:
-    saved = published(backup.model.sparkSession, path)
+def _solution(backup: Backup, table: StateTable) -> Solution:
+    saved = published(backup.model.sparkSession, table.path)
     q = q_values(backup.model, saved.selectExpr("state_id", "basis AS state_value"), backup.discount)
-    return Solution(saved.select("state_id", "state_value"), q, iterations, converged)
-
-
-class _ValueSweeps:
-    """A run of value iteration, stored either as its latest values or, with ``keep_all``, as a trace."""
-
-    def __init__(
-        self, backup: Backup, tolerance: float, start: DataFrame | None, progress: Progress | None, keep_all: bool
-    ):
-        self._backup, self._tolerance, self._start, self._keep_all = backup, tolerance, start, keep_all
-        self._sweep = backup.sweeper({"q": _GAIN}, ["state_value"])
-        self._largest_change = F.expr("coalesce(max(abs(state_value - basis)), 0D) AS change")
-        self.table = StateTable(backup.session, progress, discount=backup.discount, tolerance=tolerance, trace=keep_all)
-        self.changes: list[float] = self.table.saved.get("changes", [])
-
-    @property
-    def converged(self) -> bool:
-        return bool(self.changes) and self.changes[-1] < self._tolerance
-
-    def settle(self, max_sweeps: int) -> None:
-        require_positive(max_sweeps=max_sweeps)
-        while not self.converged and len(self.changes) < max_sweeps:
-            draft, changes = self._draft(min(self._sweeps_to_try(), max_sweeps - len(self.changes)))
-            needed = next((count for count, change in enumerate(changes, 1) if change < self._tolerance), len(changes))
-            if needed < len(changes):
-                draft, changes = self._draft(needed)
-            dropped = () if self._keep_all and self.changes else self.table.parts
-            self.changes = [*self.changes, *changes]
-            self.table.commit(draft, dropped, changes=self.changes)
-        log.info("value iteration ran %d sweeps; converged: %s", len(self.changes), self.converged)
-
-    def _sweeps_to_try(self) -> int:
-        """Changes fall geometrically, so the last two tell when a full job would overshoot the stop."""
-        if len(self.changes) < 2 or not 0 < self._tolerance <= self.changes[-1] < self.changes[-2]:
-            return SWEEPS_PER_JOB
-        remaining = math.log(self._tolerance / self.changes[-1], self.changes[-1] / self.changes[-2])
-        return min(SWEEPS_PER_JOB, math.floor(remaining) + 1)
-
-    def _current_values(self) -> DataFrame:
-        if self.changes:
-            stored = self.table.read()
-            return stored.filter(F.col("sweep_no") == len(self.changes)) if self._keep_all else stored
-        if self._start is None:
-            return self._backup.states().withColumn("state_value", F.lit(0.0))
-        given = self._backup.states().join(self._backup.adopt(self._start), "state_id", "left")
-        return given.withColumn("state_value", or_zero("state_value"))
-
-    def _draft(self, sweeps: int) -> tuple[Draft, list[float]]:
-        """Run some sweeps in one job and return its uncommitted result with each sweep's largest change."""
-        values, history = self._current_values(), []
-        observations = [Observation() for _ in range(sweeps)]
-        for position, observation in enumerate(observations):
-            sweep = self._backup.sweeper({"q": _GAIN}, ["state_value", *history]) if history else self._sweep
-            columns = ["state_id", "array_max(q) AS state_value", "state_value AS basis", *history]
-            if self._keep_all:
-                history.append(f"after_{position}")
-                columns.append(f"array_max(q) AS {history[-1]}")
-            values = sweep(values).selectExpr(*columns).observe(observation, self._largest_change)
-        if self._keep_all:
-            rows = [
-                f"struct({number} AS sweep_no, state_id, {name} AS state_value)"
-                for number, name in enumerate(history, len(self.changes) + 1)
-            ]
-            values = values.selectExpr(f"inline(array({', '.join(rows)}))")
-        return self.table.draft(values), [observation.get["change"] for observation in observations]
+    return Solution(saved.select("state_id", "state_value"), q, table.notes["rounds"], table.notes["settled"])
+
+
+def _settle_values(
+    backup: Backup,
+    tolerance: float,
+    max_sweeps: int,
+    initial: DataFrame | None,
+    progress: Progress | None,
+    keep_all: bool,
+) -> StateTable:
+    """Store the last values with their ``basis``, those of the sweep before, or with ``keep_all`` a trace."""
+    require_positive(max_sweeps=max_sweeps)
+    settings = {"discount": backup.discount, "tolerance": tolerance, "trace": keep_all}
+    table = StateTable(backup.session, progress, limit=max_sweeps, **settings)
+    changes, settled = table.saved.get("changes", []), table.saved.get("settled", False)
+    while not settled and len(changes) < max_sweeps:
+        done = len(changes)
+        values = table.read() if done else _starting_values(backup, initial)
+        if done and keep_all:
+            values = values.filter(F.col("sweep_no") == done)
+        numbers = range(done + 1, min(done + _sweeps_to_try(changes, tolerance), max_sweeps) + 1)
+        draft, found = _draft_sweeps(backup, table, values, numbers, keep_all)
+        needed = next((count for count, change in enumerate(found, 1) if change < tolerance), len(found))
+        if needed < len(found):
+            draft, found = _draft_sweeps(backup, table, values, numbers[:needed], keep_all)
+        changes, settled = [*changes, *found], found[-1] < tolerance
+        table.commit(draft, () if keep_all else table.parts, rounds=len(changes), settled=settled, changes=changes)
+    log.info("value iteration ran %d sweeps; converged: %s", len(changes), settled)
+    return table
+
+
+def _starting_values(backup: Backup, initial: DataFrame | None) -> DataFrame:
+    if initial is None:
+        return backup.states().withColumn("state_value", F.lit(0.0))
+    given = backup.adopt(materialize(initial.select("state_id", "state_value")))
+    return backup.states().join(given, "state_id", "left").withColumn("state_value", or_zero("state_value"))
+
+
+def _sweeps_to_try(changes: list[float], tolerance: float) -> int:
+    """Changes fall geometrically, so the last two tell when a full job would overshoot the stop."""
+    if len(changes) < 2 or not 0 < tolerance <= changes[-1] < changes[-2]:
+        return SWEEPS_PER_JOB
+    return min(SWEEPS_PER_JOB, math.floor(math.log(tolerance / changes[-1], changes[-1] / changes[-2])) + 1)
+
+
+def _draft_sweeps(
+    backup: Backup, table: StateTable, values: DataFrame, numbers: range, keep_all: bool
+) -> tuple[Draft, list[float]]:
+    """Run the numbered sweeps in one job; return its uncommitted result and each sweep's largest change."""
+    largest_change = F.expr("coalesce(max(abs(state_value - basis)), 0D) AS change")
+    observations, history = [Observation() for _ in numbers], []
+    sweep = backup.sweeper({"q": _GAIN}, ["state_value"])
+    for number, observation in zip(numbers, observations):
+        values = sweep(values).selectExpr("state_id", "array_max(q) AS state_value", "state_value AS basis", *history)
+        values = values.observe(observation, largest_change)
+        if keep_all:
+            history.append(f"after_{number}")
+            values = values.selectExpr("*", f"state_value AS {history[-1]}")
+            sweep = backup.sweeper({"q": _GAIN}, ["state_value", *history])
+    if keep_all:
+        values = melt_long(values, ["state_id"], dict(zip(history, numbers)), "sweep_no", "state_value")
+    return table.draft(values), [observation.get["change"] for observation in observations]
+
+
+def _improve_policy(
+    backup: Backup, tolerance: float, max_rounds: int, sweeps: int, progress: Progress | None, keep_all: bool
+) -> StateTable:
+    """The policy is held as its ``basis``, the values on which it is greedy, so the links never change."""
+    require_positive(max_rounds=max_rounds, evaluation_sweeps=sweeps)
+    settings = {"discount": backup.discount, "tolerance": tolerance, "sweeps": sweeps, "trace": keep_all}
+    table = StateTable(backup.session, progress, limit=max_rounds, **settings)
+    rounds, settled = table.saved.get("rounds", 0), table.saved.get("settled", False)
+    sweep = backup.sweeper({"q": _GAIN, "basis_q": "{reward} + {weight} * basis"}, ["state_value", "basis"])
+    is_restless = F.col("changed") | (F.abs(F.col("state_value") - F.col("basis")) >= tolerance)
+    while not settled and rounds < max_rounds:
+        if rounds:
+            values = table.read().filter(F.col("round_no") == rounds)
+            in_policy = f"basis_q[i] >= array_max(basis_q) - {TIE}"
+        else:
+            values, in_policy = backup.states().selectExpr("*", "0D AS state_value", "0D AS basis"), "x IS NOT NULL"
+        rounds += 1
+        chosen = f"filter(q, (x, i) -> {in_policy})"
+        evaluated = f"aggregate({chosen}, 0D, (total, x) -> total + x) / size({chosen}) AS state_value"
+        changed = f"size(filter(q, (x, i) -> ({in_policy}) != (x >= array_max(q) - {TIE}))) > 0 AS changed"
+        for _ in range(sweeps - 1):
+            values = sweep(values).selectExpr("state_id", evaluated, "basis")
+        values = sweep(values).selectExpr(
+            f"{rounds} AS round_no", "state_id", evaluated, "state_value AS basis", changed
+        )
+        unrest = Observation()
+        draft = table.draft(values.observe(unrest, F.count_if(is_restless).alias("states")))
+        settled = unrest.get["states"] == 0
+        table.commit(draft, () if keep_all else table.parts, rounds=rounds, settled=settled)
+    log.info("policy iteration ran %d rounds; settled: %s", rounds, settled)
+    return table

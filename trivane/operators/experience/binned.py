@@ -25,31 +25,25 @@ from trivane.session import materialize
 EPISODE_STEPS = 500
 ROUNDS = 40
 
-# Bin edges for cart position, cart speed, pole angle and pole spin. The outermost ones of position and
-# angle lie just inside the limits at which an episode fails.
-BIN_EDGES = (
-    (-2.3, -1.5, 1.5, 2.3),
-    (-0.5, 0.5),
-    (-0.19, -0.15, -0.1, -0.05, 0.0, 0.05, 0.1, 0.15, 0.19),
-    (-1.5, -1.0, -0.5, -0.2, 0.0, 0.2, 0.5, 1.0, 1.5),
-)
+# (low, high, bins) for cart position, cart speed, pole angle and pole spin, each with a further bin on
+# either side. The ranges of position and angle end just inside the limits at which an episode fails.
+BINS = ((-2.3, 2.3, 3), (-0.5, 0.5, 1), (-0.19, 0.19, 8), (-1.6, 1.6, 8))
 
 _VALUE_NAMES = ("q_left", "q_right")
 
-Edges = Sequence[Sequence[float]]
+Bins = Sequence[tuple[float, float, int]]
 
 
-def cell_of(observation: str, edges: Edges) -> Column:
+def cell_of(observation: str, bins: Bins) -> Column:
     """The number of the cell that a full observation lies in."""
-    number = "0L"
-    for reading, limits in enumerate(edges):
-        position = " + ".join(f"int({observation}[{reading}] >= {limit}D)" for limit in limits)
-        number = f"({number}) * {len(limits) + 1} + {position or 0}"
-    return F.expr(number)
+    number = F.lit(0)
+    for reading, (low, high, count) in enumerate(bins):
+        number = number * (count + 2) + F.width_bucket(F.col(observation)[reading], F.lit(low), F.lit(high), count)
+    return number
 
 
 def fit_binned_q(
-    frames: DataFrame, rounds: int = ROUNDS, discount: float = LEARNING_DISCOUNT, edges: Edges = BIN_EDGES
+    frames: DataFrame, rounds: int = ROUNDS, discount: float = LEARNING_DISCOUNT, bins: Bins = BINS
 ) -> tuple[DataFrame, DataFrame]:
     """The model, with ``q_left`` and ``q_right`` per ``cell_no``, and each round's mean squared ``loss``.
 
@@ -61,9 +55,9 @@ def fit_binned_q(
     done, reward = F.col("outcome.done"), F.col("outcome.reward")
     moves = frames.filter(is_sound()).select(
         *FRAME,
-        cell_of("observation", edges).alias("state_id"),
+        cell_of("observation", bins).alias("state_id"),
         "action_no",
-        F.when(~done, cell_of("outcome.observation", edges)).alias("next_state_id"),
+        F.when(~done, cell_of("outcome.observation", bins)).alias("next_state_id"),
         done,
         reward,
         (reward * reward).alias("squared_reward"),
@@ -80,10 +74,10 @@ def fit_binned_q(
     return model, _round_losses(estimates, trace, rounds, discount)
 
 
-def score_frames(frames: DataFrame, model: DataFrame, edges: Edges = BIN_EDGES) -> DataFrame:
+def score_frames(frames: DataFrame, model: DataFrame, bins: Bins = BINS) -> DataFrame:
     """Each sound frame's action values under a binned model, and whether the frame ended in failure."""
     failed = holds(F.col("outcome.done") & (F.col("outcome.step_count") < EPISODE_STEPS)).alias("failed")
-    cells = frames.filter(is_sound()).select(*FRAME, cell_of("observation", edges).alias("cell_no"), failed)
+    cells = frames.filter(is_sound()).select(*FRAME, cell_of("observation", bins).alias("cell_no"), failed)
     valued = lookup_join(distinct_frames(cells), model, ["cell_no"]).fillna(0.0, list(_VALUE_NAMES))
     return valued.select(*FRAME, *_VALUE_NAMES, greedy_push().alias("greedy_action"), "failed")
 

@@ -19,10 +19,23 @@ from pyspark.sql import functions as F
 from trivane.functions.cleaning import holds, or_zero
 from trivane.functions.network import ValueNetwork, initial_parameters, layer_spans
 from trivane.functions.vectors import to_matrix
-from trivane.operators.experience import frames as logs
+from trivane.operators.experience.frames import (
+    ACTIONS,
+    BATCH_FRAMES,
+    BUFFER_FRAMES,
+    FRAME,
+    MINIBATCH_FRAMES,
+    MINIBATCHES,
+    READINGS,
+    SEED,
+    WARM_UP_FRAMES,
+    batch_number,
+    distinct_frames,
+    is_sound,
+)
 from trivane.operators.experience.learning import LEARNING_DISCOUNT, TARGET_RATE
 from trivane.operators.experience.steps import GOAL_STEPS
-from trivane.operators.relational import lookup_join, weighted_mean, with_group_aggregates
+from trivane.operators.relational import lookup_join, nested_aggregate, weighted_mean, with_group_aggregates
 from trivane.session import materialize
 from trivane.sources.progress import Progress, StateTable
 
@@ -44,18 +57,18 @@ class DqnSettings:
     learning_rate: float = 0.05
     discount: float = LEARNING_DISCOUNT
     target_rate: float = TARGET_RATE
-    batch_frames: int = logs.BATCH_FRAMES
-    warm_up_frames: int = logs.WARM_UP_FRAMES
-    buffer_frames: int = logs.BUFFER_FRAMES
-    minibatch_frames: int = logs.MINIBATCH_FRAMES
-    minibatches: int = logs.MINIBATCHES
+    batch_frames: int = BATCH_FRAMES
+    warm_up_frames: int = WARM_UP_FRAMES
+    buffer_frames: int = BUFFER_FRAMES
+    minibatch_frames: int = MINIBATCH_FRAMES
+    minibatches: int = MINIBATCHES
     goal_steps: int = GOAL_STEPS
-    seed: int = logs.SEED
+    seed: int = SEED
     max_stages: int = 16
 
     @property
     def sizes(self) -> tuple[int, ...]:
-        return logs.READINGS, *self.hidden_units, len(logs.ACTIONS)
+        return READINGS, *self.hidden_units, len(ACTIONS)
 
     @property
     def buffer_batches(self) -> int:
@@ -102,15 +115,15 @@ def train_networks(frames: DataFrame, settings: DqnSettings, progress: Progress
 
 
 def _frames_until_goal(frames: DataFrame, settings: DqnSettings) -> DataFrame:
-    batch_no, steps = logs.batch_number(settings.batch_frames), F.col("outcome.step_count")
+    batch_no, steps = batch_number(settings.batch_frames), F.col("outcome.step_count")
     stops = frames.filter(steps > settings.goal_steps).groupBy("run_id").agg(F.min(batch_no).alias("last_batch"))
     kept = lookup_join(frames, stops, ["run_id"]).filter(~holds(batch_no > F.col("last_batch")))
     facts = F.array(*[F.col(name).cast("double") for name in ("action_no", "outcome.reward", "outcome.done")])
-    return logs.distinct_frames(kept).select(
-        *logs.FRAME,
-        logs.batch_number(settings.batch_frames * settings.buffer_batches).alias("segment_no"),
+    return distinct_frames(kept).select(
+        *FRAME,
+        batch_number(settings.batch_frames * settings.buffer_batches).alias("segment_no"),
         or_zero(steps).alias("step_count"),
-        F.when(logs.is_sound(), F.concat("observation", "outcome.observation", facts)).alias("experience"),
+        F.when(is_sound(), F.concat("observation", "outcome.observation", facts)).alias("experience"),
     )
 
 
@@ -158,7 +171,7 @@ def _train_segment(segment: pa.Table, start: dict, settings: DqnSettings) -> pa.
 def _learn(learner: np.ndarray, minibatch: np.ndarray, settings: DqnSettings) -> float:
     """One Adam step on the temporal-difference loss and one soft target update, in place."""
     online, target, mean, square = learner[:-1].reshape(4, -1)
-    before, after, facts = np.hsplit(minibatch, [logs.READINGS, 2 * logs.READINGS])
+    before, after, facts = np.hsplit(minibatch, [READINGS, 2 * READINGS])
     actions, rewards, done = facts.T
     targets = rewards + settings.discount * (1 - done) * ValueNetwork(settings.sizes, target)(after).max(axis=1)
     loss, gradient = ValueNetwork(settings.sizes, online).loss_and_gradient(before, actions.astype(int), targets)
@@ -172,11 +185,17 @@ def _learn(learner: np.ndarray, minibatch: np.ndarray, settings: DqnSettings) ->
 
 
 def _mixed_learners(results: DataFrame) -> DataFrame:
-    """One learner per run: the mean of those of its segments, weighted by their batches."""
-    weighted = results.withColumn("weight", F.size("batches"))
-    numbers = weighted.select("run_id", "weight", F.posexplode("learner"))
-    means = numbers.groupBy("run_id", "pos").agg(weighted_mean(F.col("col"), F.col("weight")).alias("mean"))
-    return means.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("learner"))
+    """One learner per run: that of its only segment, or the mean of several weighted by their batches."""
+    counted = with_group_aggregates(results, ["run_id"], segments=F.count("*")).withColumn("weight", F.size("batches"))
+    numbers = counted.filter(F.col("segments") > 1).select("run_id", "weight", F.posexplode("learner"))
+    mixed = nested_aggregate(
+        numbers,
+        ["run_id"],
+        ["pos"],
+        {"mean": weighted_mean(F.col("col"), F.col("weight"))},
+        {"learner": F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]},
+    )
+    return counted.filter(F.col("segments") == 1).select("run_id", "learner").unionByName(mixed)
 
 
 def _units(learners: DataFrame, settings: DqnSettings) -> DataFrame:

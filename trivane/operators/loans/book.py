@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trivane.functions.cleaning import (
     fill_category,
     holds,
-    is_unreadable_date,
+    is_given,
     level_order,
     missing_as_null,
     or_zero,
@@ -49,7 +49,7 @@ def clean_clients(clients: DataFrame) -> DataFrame:
 
 def identified(clients: DataFrame) -> DataFrame:
     """The client rows that loans can join: an empty or ``NA`` identifier matches nothing."""
-    return clients.filter(missing_as_null(F.col("client_uuid")).isNotNull())
+    return clients.filter(is_given(F.col("client_uuid")))
 
 
 def client_listings(clients: DataFrame) -> DataFrame:
@@ -61,10 +61,12 @@ def parse_dates(repayments: DataFrame, columns: Sequence[str] = DATE_COLUMNS) ->
     return repayments.withColumns({name: parse_date(F.col(name)) for name in columns})
 
 
-def unreadable_dates() -> Column:
-    """The names of the still unparsed date columns that hold no date, joined by commas; null if none."""
-    names = [F.when(is_unreadable_date(F.col(name)), name) for name in DATE_COLUMNS]
-    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+def parse_and_check_dates(repayments: DataFrame) -> DataFrame:
+    """Parse the dates, and name in ``bad_fields`` the columns whose text was neither missing nor a date."""
+    given = {f"_has_{name}": is_given(F.col(name)) for name in DATE_COLUMNS}
+    unread = [F.when(F.col(flag) & F.col(name).isNull(), name) for flag, name in zip(given, DATE_COLUMNS)]
+    parsed = parse_dates(repayments.withColumns(given))
+    return parsed.withColumn("bad_fields", F.nullif(F.concat_ws(",", *unread), F.lit(""))).drop(*given)
 
 
 def due_late_flags(loans: DataFrame, as_of: dt.date | Column) -> DataFrame:
@@ -100,18 +102,13 @@ def assess_loans(loans: DataFrame, as_of: dt.date | Column, early_rule: str = "l
 
 
 def enrich_loans(
-    repayments: DataFrame,
-    clients: DataFrame,
-    as_of: dt.date = EXPORT_DATE,
-    early_rule: str = "literal",
-    how: str = "inner",
+    loans: DataFrame, clients: DataFrame, as_of: dt.date = EXPORT_DATE, early_rule: str = "literal", how: str = "inner"
 ) -> DataFrame:
-    """The loan book: one assessed loan for each matching pair of a repayment row and a client row.
+    """The loan book: an assessed row for each matching pair of a loan, with parsed dates, and a client row.
 
     Both sides reach the join without an earlier shuffle, so adaptive execution can split a hot client.
     """
-    loans = assess_loans(parse_dates(repayments), as_of, early_rule)
-    return loans.join(identified(clean_clients(clients)), "client_uuid", how)
+    return assess_loans(loans, as_of, early_rule).join(identified(clean_clients(clients)), "client_uuid", how)
 
 
 def loan_terms(repayments: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trivane.functions.cleaning import holds, or_zero, parse_date
-from trivane.operators.loans.book import AMOUNT_TYPE, clean_clients, identified, unreadable_dates
+from trivane.functions.cleaning import holds, or_zero
+from trivane.operators.loans.book import AMOUNT_TYPE, clean_clients, identified, parse_and_check_dates
 from trivane.operators.relational import complete_levels, grouped_total, lookup_join
 
 CHECKS = (
@@ -22,7 +22,7 @@ CHECKS = (
 
 
 def failing_loans(repayments: DataFrame, clients: DataFrame) -> DataFrame:
-    """The repayment rows that fail a check, as they are, with the names in ``failed_checks``."""
+    """The repayment rows as they are, once for each ``check_name`` that they fail."""
     repeats = grouped_total(repayments, ["loan_id"], [], count="copies").filter(F.col("copies") > 1)
     listed = identified(clean_clients(clients)).groupBy("client_uuid")
     matches = listed.agg(F.count("*").alias("listings"), F.count("company_size").alias("sized_listings"))
@@ -32,19 +32,19 @@ def failing_loans(repayments: DataFrame, clients: DataFrame) -> DataFrame:
         "no_client": F.col("listings").isNull(),
         "repeated_client": F.col("listings") > 1,
         "unknown_size": F.col("sized_listings") < F.col("listings"),
-        "unreadable_date": unreadable_dates().isNotNull(),
-        "no_term": ~holds(parse_date(F.col("current_due_date")) > parse_date(F.col("start_date"))),
+        "unreadable_date": F.col("bad_fields").isNotNull(),
+        "no_term": ~holds(F.col("current_due_date") > F.col("start_date")),
         "missing_amount": principal.isNull() | F.col("current_interest").isNull(),
         "nonpositive_principal": principal <= 0,
     }
     failed = F.array_compact(F.array(*[F.when(failures[name], name) for name in CHECKS]))
     described = lookup_join(lookup_join(repayments, repeats, ["loan_id"]), matches, ["client_uuid"])
-    return described.select(*repayments.columns, failed.alias("failed_checks")).filter(F.size("failed_checks") > 0)
+    parsed = parse_and_check_dates(described.withColumn("given", F.struct(*repayments.columns)))
+    return parsed.select("given.*", F.explode(failed).alias("check_name"))
 
 
 def check_summary(failing: DataFrame) -> DataFrame:
     """Failed rows and their principal per check, even at zero, from :func:`failing_loans`."""
     amount = or_zero("current_principal").cast(AMOUNT_TYPE)
-    failures = failing.select(F.explode("failed_checks").alias("check_name"), amount.alias("amount"))
-    counted = failures.withColumn("failed_rows", F.lit(1))
+    counted = failing.select("check_name", F.lit(1).alias("failed_rows"), amount.alias("amount"))
     return complete_levels(counted, [], [{"check_name": name} for name in CHECKS], ["failed_rows", "amount"])

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from trivane.functions.cleaning import level_order
 from trivane.operators.loans import reports
 from trivane.operators.loans.book import SIZE_LEVELS
-from trivane.operators.loans.portfolio import CLIENT_DIMENSIONS, DIMENSIONS, MEASURES, Portfolio
-from trivane.operators.relational import grouped_total
-from trivane.session import concurrently, materialize
+from trivane.operators.loans.portfolio import CLIENT_DIMENSIONS, DIMENSIONS, Portfolio
 
 
 class Request(NamedTuple):
@@ -92,20 +90,8 @@ def portfolio_report(portfolio: Portfolio, view_name: str, graph: str, measure:
 
 
 def dashboard_figures(portfolio: Portfolio) -> DataFrame:
-    """The figures of all requests.
-
-    The exports are read once, into a stored summary at the finest grain that any report needs, so
-    all figures describe the same loan book even if the exports change meanwhile.
-    """
-    spark = portfolio.loans.sparkSession
-    grain = ["client_uuid", "start_month", "account_status", "times_rescheduled"]
-    snapshot = Portfolio(
-        *concurrently(
-            spark,
-            lambda: materialize(grouped_total(portfolio.loans, grain, MEASURES)),
-            lambda: materialize(portfolio.clients),
-        )
-    )
+    """The figures of all requests, from one snapshot of the portfolio."""
+    snapshot = portfolio.snapshot()
     return reduce(DataFrame.unionByName, [_figures(snapshot, source, source.requests) for source in _SOURCES])
 
 

@@ -26,6 +26,7 @@ from trivane.operators.loans.book import (
     parse_dates,
 )
 from trivane.operators.relational import grouped_total, named
+from trivane.session import materialize
 
 CLIENT_DIMENSIONS = ("company_type", "industry", "company_size")
 DIMENSIONS = (*CLIENT_DIMENSIONS, "times_rescheduled")
@@ -35,6 +36,8 @@ RATE_SUMS = ("rate_sum", "weighted_rate_sum")
 DAY_SUMS = ("day_sum", "weighted_day_sum")
 MEASURES = (*VOLUME, *RATE_SUMS, *DAY_SUMS)
 
+_SEGMENT = ("dimension", "segment")
+
 
 def with_measures(loans: DataFrame) -> DataFrame:
     """Add each loan's share of the ``MEASURES``. An unknown rate or term counts as 0 and keeps its weight."""
@@ -66,29 +69,40 @@ class Portfolio:
 
     def per_client(self, keys: Sequence[str], measures: Sequence[str], **aggregates: Column) -> DataFrame:
         """Totals per known client and ``keys``, with further ``aggregates`` that repeats do not affect."""
-        sums = {name: F.sum(name) for name in measures}
-        own = self.loans.groupBy("client_uuid", *keys).agg(*named({**sums, **aggregates}))
-        return _times_listings(own.join(client_listings(self.clients), "client_uuid"), measures)
+        own = _per_client(self.loans, keys, measures, aggregates)
+        return times_listings(own.join(client_listings(self.clients), "client_uuid"), measures)
 
     def totals(self, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
         return grouped_total(self.per_client(keys, measures), keys, measures)
 
     def segment_totals(self, dimensions: Sequence[str], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        """Totals per ``dimension``, ``segment`` and ``keys``, for all dimensions in one pass.
-
-        Null segments are kept. If all dimensions describe the client, ``client_count`` is the number
-        of distinct clients behind each row.
-        """
-        unknown = set(dimensions) - set(DIMENSIONS)
-        if unknown:
-            raise ValueError(f"unknown dimensions {sorted(unknown)}; choose from {DIMENSIONS}")
+        """Totals per ``dimension``, ``segment`` and ``keys``, for all dimensions at once; null segments stay."""
+        _require_among(dimensions, DIMENSIONS)
         of_loan = [name for name in dimensions if name not in CLIENT_DIMENSIONS]
         own = grouped_total(self.loans, ["client_uuid", *keys, *of_loan], measures)
-        joined = _times_listings(own.join(self._segment_listings(dimensions), "client_uuid"), measures)
+        joined = times_listings(own.join(self._segment_listings(dimensions), "client_uuid"), measures)
         if of_loan:
             choices = [(F.col("dimension") == name, F.col(name).cast("string")) for name in of_loan]
             joined = joined.withColumn("segment", case_when(choices, F.col("segment")))
-        return grouped_total(joined, ["dimension", "segment", *keys], measures, None if of_loan else "client_count")
+        return grouped_total(joined, [*_SEGMENT, *keys], measures)
+
+    def segment_clients(self, dimensions: Sequence[str], keys: Sequence[str]) -> DataFrame:
+        """The ``client_count`` of distinct clients per ``dimension``, ``segment`` and ``keys``."""
+        _require_among(dimensions, CLIENT_DIMENSIONS)
+        active = self.loans.select("client_uuid", *keys).distinct()
+        members = active.join(self._segment_listings(dimensions), "client_uuid")
+        return grouped_total(members, [*_SEGMENT, *keys], [], count="client_count")
+
+    def snapshot(self) -> Portfolio:
+        """The portfolio joined once and stored, for reports by month, status and segment.
+
+        Each of them then reads this summary instead of the exports, and all describe the same loans
+        even if the exports change meanwhile.
+        """
+        clients = materialize(self.clients)
+        listed = grouped_total(identified(clients), ["client_uuid", *CLIENT_DIMENSIONS], [], count="listings")
+        own = grouped_total(self.loans, ["client_uuid", "start_month", "account_status", "times_rescheduled"], MEASURES)
+        return _Snapshot(materialize(times_listings(own.join(listed, "client_uuid"), MEASURES)), clients)
 
     def _segment_listings(self, dimensions: Sequence[str]) -> DataFrame:
         """Listings per client, dimension and segment; the segment of a loan's own dimension is left open."""
@@ -98,8 +112,35 @@ class Portfolio:
             for name, segment in segments.items()
         ]
         listed = identified(self.clients).select("client_uuid", F.inline(F.array(*pairs)))
-        return grouped_total(listed, ["client_uuid", "dimension", "segment"], [], count="listings")
+        return grouped_total(listed, ["client_uuid", *_SEGMENT], [], count="listings")
+
 
+class _Snapshot(Portfolio):
+    """A portfolio whose ``loans`` already carry their clients' segments and listings."""
+
+    def per_client(self, keys: Sequence[str], measures: Sequence[str], **aggregates: Column) -> DataFrame:
+        return _per_client(self.loans, keys, measures, aggregates)
 
-def _times_listings(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    def totals(self, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        return grouped_total(self.loans, keys, measures)
+
+    def segment_totals(self, dimensions: Sequence[str], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        _require_among(dimensions, DIMENSIONS)
+        as_text = {name: F.col(name).cast("string") for name in dimensions}
+        combined = self.totals([*dimensions, *keys], measures).withColumns(as_text)
+        separate = combined.unpivot([*keys, *measures], list(dimensions), *_SEGMENT)
+        return grouped_total(separate, [*_SEGMENT, *keys], measures)
+
+
+def times_listings(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.col(name) * F.col("listings") for name in measures}).drop("listings")
+
+
+def _per_client(loans: DataFrame, keys: Sequence[str], measures: Sequence[str], others: dict[str, Column]) -> DataFrame:
+    return loans.groupBy("client_uuid", *keys).agg(*named({name: F.sum(name) for name in measures} | others))
+
+
+def _require_among(dimensions: Sequence[str], choices: Sequence[str]) -> None:
+    unknown = sorted(set(dimensions) - set(choices))
+    if unknown:
+        raise ValueError(f"cannot segment this by {unknown}; choose from {choices}")

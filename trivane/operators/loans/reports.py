@@ -99,10 +99,8 @@ def clients_by_reschedules(portfolio: Portfolio) -> DataFrame:
 
 def clients_by_segment(portfolio: Portfolio, dimensions: Sequence[str] = CLIENT_DIMENSIONS) -> DataFrame:
     """Distinct borrowers per month and segment; a client listed in two segments counts in both."""
-    if not set(dimensions) <= set(CLIENT_DIMENSIONS):
-        raise ValueError(f"clients can be counted by {CLIENT_DIMENSIONS}, not by {list(dimensions)}")
-    totals = portfolio.dated().segment_totals(dimensions, ["start_month"], ["loans"])
-    return _listed_segments(totals, dimensions, ["start_month"], ["client_count"]).select(
+    counts = portfolio.dated().segment_clients(dimensions, ["start_month"])
+    return _listed_segments(counts, dimensions, ["start_month"], ["client_count"]).select(
         "dimension",
         "start_month",
         "segment",
@@ -113,8 +111,7 @@ def clients_by_segment(portfolio: Portfolio, dimensions: Sequence[str] = CLIENT_
 
 def status_overall(portfolio: Portfolio) -> DataFrame:
     """Amount and number of early, on-time and late loans, with their shares of the portfolio."""
-    totals = portfolio.totals(["account_status"], VOLUME)
-    return totals.withColumns({f"{name}_pct": share_of_total(name) for name in VOLUME})
+    return share_of_total(portfolio.totals(["account_status"], VOLUME), VOLUME)
 
 
 def status_by_segment(portfolio: Portfolio, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:

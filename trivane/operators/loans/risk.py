@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from trivane.functions.cleaning import holds, or_zero, percent, ratio
 from trivane.functions.loans import LATE, account_status
-from trivane.operators.loans.book import assess_loans, clean_clients, parse_dates
-from trivane.operators.loans.portfolio import VOLUME, Portfolio, with_measures
+from trivane.operators.loans.book import assess_loans, client_listings, parse_dates
+from trivane.operators.loans.portfolio import VOLUME, Portfolio, times_listings, with_measures
 from trivane.operators.ordered import sorted_sums
-from trivane.operators.relational import first_seen, grouped_total
+from trivane.operators.relational import first_seen, grouped_total, lookup_join
 
 PROFILE_VARIABLES = ("loans", "mean_principal", "mean_days", "mean_reschedules", "late_share")
 
+_STATUS_EVENTS = ("start", "current_due", "paid", "deleted")
+
 
 def early_rule_impact(portfolio: Portfolio) -> DataFrame:
     """Loans and amount per pair of the portfolio's status and the status under the intended rule."""
@@ -31,26 +33,20 @@ def status_by_month_end(repayments: DataFrame, clients: DataFrame, first: dt.dat
     history, and the spells are spread over their months after they have been summed.
     """
     first_month, last_month = (_month_number(F.lit(day)) for day in (first, last))
-    start = _month_number(F.col("start_date"))
-    opening = F.greatest(start, first_month)
-    events = ("current_due_date", "paid_date", "deleted_date")
-    changes = F.array(opening, *[F.greatest(opening, _month_number(F.col(name))) for name in events])
+    listed = lookup_join(with_measures(parse_dates(repayments)), client_listings(clients), ["client_uuid"], "inner")
+    events = {f"{name}_month_no": _month_number(F.col(f"{name}_date")) for name in _STATUS_EVENTS}
+    changes = F.array_distinct(F.array(*[F.greatest(event, "start_month_no", first_month) for event in events]))
+    month_before_next = [F.when(F.col(event) > F.col("from_month"), F.col(event) - 1) for event in events]
     spells = (
-        with_measures(parse_dates(repayments))
-        .filter(start.isNotNull())
-        .withColumn("changes", F.sort_array(F.array_distinct(changes)))
-        .select("*", F.posexplode("changes").alias("spell_no", "from_month"))
+        times_listings(listed, VOLUME)
+        .withColumns(events)
+        .withColumn("from_month", F.explode(F.when(F.col("start_month_no").isNotNull(), changes)))
         .filter(F.col("from_month") <= last_month)
-        .withColumns(
-            {
-                "to_month": F.least(F.get("changes", F.col("spell_no") + 1) - 1, last_month),
-                "as_of": _month_end(F.col("from_month")),
-            }
-        )
+        .withColumns({"to_month": F.least(*month_before_next, last_month), "as_of": _month_end(F.col("from_month"))})
     )
-    portfolio = Portfolio(assess_loans(_as_known_on(spells, F.col("as_of")), F.col("as_of")), clean_clients(clients))
+    assessed = assess_loans(_as_known_on(spells, F.col("as_of")), F.col("as_of"))
     months = (
-        portfolio.totals(["from_month", "to_month", "account_status"], VOLUME)
+        grouped_total(assessed, ["from_month", "to_month", "account_status"], VOLUME)
         .withColumn("month_no", F.explode(F.sequence("from_month", "to_month")))
         .withColumn("as_of", _month_end(F.col("month_no")))
     )

@@ -63,7 +63,8 @@ def status_migration(
         F.col("client_uuid").alias("new_client"),
         F.col("account_status").alias("new_status"),
     )
-    loans = latest_rows(both, ["loan_id"], VERSION_ORDER, old_client=F.max("old_client"), old_status=F.max("old_status"))
+    from_export = {name: F.max(name) for name in ("old_client", "old_status")}
+    loans = latest_rows(both, ["loan_id"], VERSION_ORDER, **from_export)
     moves = grouped_total(loans, ["old_client", "old_status", "new_client", "new_status"], [], count="loans")
     for side in ("old", "new"):
         known = client_listings(clients).withColumnRenamed("client_uuid", f"{side}_client")

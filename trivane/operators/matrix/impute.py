@@ -292,8 +292,8 @@ def _converge(
     saved every few seconds and on the way out, also when that is an interruption.
     """
     settings = {"variables": list(completion.variables), "ncp": ncp, "method": method, "tolerance": tolerance}
-    table = StateTable(completion.rows.sparkSession, progress, by_row=completion.by_row, **settings)
-    state = Convergence(**table.saved.get("convergence", {}))
+    table = StateTable(completion.rows.sparkSession, progress, limit=max_rounds, by_row=completion.by_row, **settings)
+    state = Convergence(**table.saved)
     if state.rounds:
         completion = completion.restored(table.read())
     saved, saved_at = state, time.monotonic()
@@ -304,11 +304,11 @@ def _converge(
             settled = state.rss is not None and abs(rss - state.rss) < tolerance * state.rss
             completion, state = completion.refilled(fit), Convergence(state.rounds + 1, rss, settled)
             if completion.by_row or (progress and time.monotonic() - saved_at > _SECONDS_BETWEEN_SAVES):
-                stored = table.replace(completion.state(), convergence=asdict(state))
+                stored = table.replace(completion.state(), **asdict(state))
                 completion, saved, saved_at = completion.restored(stored), state, time.monotonic()
     finally:
         if progress and not completion.by_row and saved != state:
-            table.replace(completion.state(), convergence=asdict(state))
+            table.replace(completion.state(), **asdict(state))
     return completion, state
 
 

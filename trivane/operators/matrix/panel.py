@@ -87,8 +87,8 @@ def indicator_matrix(readings: DataFrame, keys: Sequence[str], indicators: Seque
 
 def conflicting_cells(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The cells for which the panel holds different values, with the range of these."""
-    cells = readings.groupBy(*keys, "indicator").agg(F.min("reading").alias("lowest"), F.max("reading").alias("highest"))
-    return cells.filter(F.col("lowest") < F.col("highest"))
+    extremes = F.min("reading").alias("lowest"), F.max("reading").alias("highest")
+    return readings.groupBy(*keys, "indicator").agg(*extremes).filter(F.col("lowest") < F.col("highest"))
 
 
 def colliding_names(readings: DataFrame) -> DataFrame:
@@ -109,7 +109,8 @@ def indicator_coverage(panel: DataFrame, countries: DataFrame) -> DataFrame:
     located = attach_entities(reporting, countries).filter(F.col("region").isNotNull())
     totals = grouped_total(located, ["region", "indicator_name"], list(years), count="countries")
     sized = totals.withColumn("countries", F.max("countries").over(Window.partitionBy("region")))
-    long = melt_long(sized.filter(name.isNotNull()), ["region", "indicator_name", "countries"], years, "year_no", "reported")
+    indicators = sized.filter(name.isNotNull())
+    long = melt_long(indicators, ["region", "indicator_name", "countries"], years, "year_no", "reported")
     missing = percent(F.col("countries") - F.col("reported"), F.col("countries")).alias("missing_pct")
     report = long.select("region", "indicator_name", "year_no", "countries", "reported", missing)
     return sort_report(report, ["region", "year_no"], [-F.col("reported"), name], "rank_no")

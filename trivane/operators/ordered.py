@@ -50,7 +50,8 @@ def sorted_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], *
     """
     names = list(terms)
     by_range = rows.withColumns(terms).repartitionByRange(*keys, *order)
-    sliced = materialize(by_range.withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(by_range.withColumns({"_slice": F.spark_partition_id(), "_everything": F.lit(0)}))
+    keys = keys or ["_everything"]
     slices = _so_far(keys, ["_slice"])
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = grouped_total(sliced, [*keys, "_slice"], names).select(
@@ -59,7 +60,7 @@ def sorted_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], *
         *[(F.sum(name).over(slices) - F.col(name)).alias(f"_earlier_{name}") for name in names],
         *[F.sum(name).over(all_slices).alias(f"{name}_total") for name in names],
     )
-    return _continue_sums(sliced, earlier, [*keys, "_slice"], order, names).drop("_slice")
+    return _continue_sums(sliced, earlier, [*keys, "_slice"], order, names).drop("_slice", "_everything")
 
 
 def trailing_aggregates(

@@ -81,9 +81,12 @@ def share_of_group(measure: str, keys: Sequence[str]) -> Column:
     return percent(F.col(measure), F.sum(measure).over(Window.partitionBy(*keys)))
 
 
-def share_of_total(measure: str) -> Column:
-    """A report row's percentage of the whole report's total. For a handful of aggregated rows only."""
-    return share_of_group(measure, [])
+def share_of_total(report: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add each row's percentage of the totals as ``<measure>_pct``, to a report with a fixed handful of rows."""
+    totals = {f"_total_{name}": F.sum(name) for name in measures}
+    rows = report.agg(F.collect_list(F.struct("*")).alias("_rows"), *named(totals)).select(F.inline("_rows"), *totals)
+    shares = {f"{name}_pct": percent(F.col(name), F.col(total)) for name, total in zip(measures, totals)}
+    return rows.withColumns(shares).drop(*totals)
 
 
 def complete_levels(

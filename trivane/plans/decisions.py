@@ -13,6 +13,9 @@ from trivane.sources.tables import read_table
 
 SCENARIOS = [tiles.Scenario(noise, discount) for noise in (0.0, 0.2, 0.5) for discount in (0.5, 0.9)]
 
+# A detour: three cells up, four to the right and three down again.
+ROUTE = "uuurrrrddd"
+
 
 def read_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "grid_cells")
@@ -53,6 +56,16 @@ def grid_scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return swept.select("grid_id", *percentages, "mean_value", "changed_cells")
 
 
+def policy_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The solved grids as they are displayed: values to two places, and arrows."""
+    return grid.policy_table(tiles.solve_by_values(read_edits(spark, data_dir)))
+
+
+def grid_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected score of a fixed route from every cell, to set against the value of acting optimally."""
+    return jobs.score_route(read_edits(spark, data_dir), work_folder(spark, "route"), ROUTE)
+
+
 def transition_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of the transition table, to be looked at before it is solved."""
     return model.transition_checks(read_transitions(spark, data_dir))
@@ -101,6 +114,11 @@ def policy_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.solve_by_policies(read_transitions(spark, data_dir), work_folder(spark, "policies"))
 
 
+def policy_iteration_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values after every round of policy iteration, and the states in which the round changed the policy."""
+    return jobs.trace_policies(read_transitions(spark, data_dir), work_folder(spark, "trace"))
+
+
 def policy_regret(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the agent's saved policy loses against the optimal one in each state."""
     inputs = read_transitions(spark, data_dir), read_checkpoint(spark, data_dir)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from trivane.jobs import loans as jobs
-from trivane.operators.loans import book, reports, risk, sketches, updates
+from trivane.operators.loans import book, dashboard, reports, risk, sketches, updates
 from trivane.operators.loans.portfolio import Portfolio
 from trivane.session import work_folder
 from trivane.sources.tables import read_table
@@ -35,6 +35,12 @@ def loan_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.loan_terms(read_table(spark, data_dir, "fact_repayment"))
 
 
+def enrich_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole loan book, with its dates and amounts, straight from the stored tables."""
+    repayments, clients = read_exports(spark, data_dir)
+    return book.enrich_loans(book.parse_dates(repayments), clients)
+
+
 def loan_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows, and how much principal, the reports would drop, multiply or misread."""
     return jobs.check_loan_inputs(*read_exports(spark, data_dir), work_folder(spark, "loan-checks"))
@@ -45,6 +51,11 @@ def portfolio_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.refresh_dashboard(*read_exports(spark, data_dir), work_folder(spark, "dashboard"))
 
 
+def portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dashboard request, computed on demand and in chart order: each industry's status mix by amount."""
+    return dashboard.portfolio_report(read_portfolio(spark, data_dir), "status", "industry", "amount_pct")
+
+
 def total_origination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and number of loans started per month."""
     return reports.total_origination(read_portfolio(spark, data_dir))

@@ -81,6 +81,15 @@ SELECT loan_id, (current_due_date - start_date)::INT AS duration_days, duration_
        if(duration_days = 0, 0, current_interest::DOUBLE / nullif(current_principal * duration_years, 0)) AS annual_rate
 FROM parsed"""
 
+ENRICHED_LOANS_SQL = f"""{LOANS}
+SELECT client_uuid, loan_id, {", ".join(_DATES)}, current_principal, current_interest,
+       if(deleted_date IS NULL, coalesce(paid_principal, 0), 0) AS paid_principal,
+       if(deleted_date IS NULL, coalesce(paid_interest, 0), 0) AS paid_interest, times_rescheduled, is_due, is_late,
+       outstanding_principal::DECIMAL(20,2) AS outstanding_principal,
+       outstanding_interest::DECIMAL(20,2) AS outstanding_interest, balance::DECIMAL(20,2) AS total_outstanding,
+       account_status, start_month, company_type, company_size, size_order, industry
+FROM book"""
+
 LOAN_INPUT_CHECKS_SQL = f"""{LOANS},
 described AS (
     SELECT *, count(*) OVER (PARTITION BY loan_id) AS copies, {BAD_FIELDS} AS bad_fields,
@@ -205,6 +214,10 @@ DASHBOARD_FIGURES_SQL = " UNION ALL ".join(
     ]
 )
 
+INDUSTRY_STATUS_FIGURES_SQL = f"""
+SELECT * FROM ({DASHBOARD_FIGURES_SQL}) WHERE view_name = 'status' AND graph = 'industry' AND measure = 'amount_pct'
+"""
+
 EARLY_RULE_IMPACT_SQL = f"""{LOANS}
 SELECT account_status,
        CASE WHEN NOT is_due AND balance <= 0 THEN 'Early' WHEN account_status = 'Late' THEN 'Late' ELSE 'On time' END

@@ -19,15 +19,15 @@ WITH observations AS (
     FROM indicator_panel)
 """
 
+_AGREED_CELLS = [f"max(readings[1]) FILTER (word = '{word}' AND len(readings) = 1) {word.lower()}" for word in _WORDS]
+
 INDICATOR_PIVOT_SQL = f"""
 WITH cells AS (
     SELECT country_name, split_part(indicator_name, ' ', 1) AS word,
            list(DISTINCT y2019) FILTER (isfinite(y2019)) AS readings
     FROM indicator_panel JOIN country_meta USING (country_code)
     WHERE region = 'East Asia & Pacific' AND word IN {_WORDS} GROUP BY ALL)
-SELECT country_name,
-       {", ".join(f"max(readings[1]) FILTER (word = '{word}' AND len(readings) = 1) AS {word.lower()}" for word in _WORDS)}
-FROM cells GROUP BY country_name"""
+SELECT country_name, {", ".join(_AGREED_CELLS)} FROM cells GROUP BY country_name"""
 
 YEARLY_OBSERVATIONS_SQL = f"""{_OBSERVATIONS}
 SELECT o.country_code, indicator_code, year_no, reading, region, m.country_code IS NOT NULL AS in_meta

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,7 @@ DEFAULT_SETTINGS = {
 }
 
 _SCRATCH_NAME = f"trivane-{uuid.uuid4().hex}"
+_scratch = ContextVar("scratch", default=_SCRATCH_NAME)
 
 
 def build_session(
@@ -49,7 +52,7 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, and in which ``checkpoint()`` writes.
+    """The folder that every executor can reach.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session without that setting
     is given a temporary folder.
@@ -66,7 +69,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{_scratch.get()}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_work_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove, on the way out, the work folders that this thread makes inside the block."""
+    name = f"{_SCRATCH_NAME}/{uuid.uuid4().hex}"
+    token = _scratch.set(name)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        Folder(spark, shared_folder(spark)).remove(name)
 
 
 def release_work_folders(spark: SparkSession) -> None:

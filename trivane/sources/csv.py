@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from trivane.functions.cleaning import MISSING_TEXT, column, missing_as_null
+from trivane.functions.cleaning import MISSING_TEXT, column, is_given, missing_as_null
 from trivane.sources.store import StoredTable
 
 _DIALECT = {
@@ -39,12 +39,7 @@ def csv_scan_text(spark: SparkSession, path: str, schema: str, multi_line: bool
 
 def cast_text(rows: DataFrame, schema: str) -> DataFrame:
     """Give the fields of :func:`csv_scan_text` their declared types; text that does not fit fails."""
-    typed = {}
-    for field in StructType.fromDDL(schema):
-        text = missing_as_null(column(field.name))
-        complaint = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text))
-        typed[field.name] = F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), complaint))
-    return rows.withColumns(typed)
+    return rows.withColumns({field.name: _typed(field) for field in StructType.fromDDL(schema)})
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -71,6 +66,14 @@ def csv_sink(matrix: DataFrame, path: str, key: str, **notes: Any) -> DataFrame:
     return MatrixCsv(matrix.sparkSession, path).replace(_nan_as_null(ordered), **notes)
 
 
+def _typed(field: StructField) -> Column:
+    text = column(field.name)
+    if field.dataType == StringType():
+        return missing_as_null(text)
+    complaint = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text))
+    return F.when(is_given(text), F.coalesce(text.try_cast(field.dataType), complaint))
+
+
 def _nan_as_null(rows: DataFrame) -> DataFrame:
     doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
     return rows.withColumns({name: F.nanvl(column(name), F.lit(None)) for name in doubles})

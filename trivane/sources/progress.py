@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
@@ -16,7 +17,7 @@ from trivane.sources.store import Draft, StoredTable
 
 
 def digest(rows: DataFrame) -> str:
-    """A fingerprint of a table's columns and rows that ignores their order and partitioning."""
+    """A fingerprint of a table's columns and rows that ignores the order of the rows."""
     fields = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in rows.columns)
     row_hash = F.expr(f"xxhash64({fields})").cast("decimal(28,0)")
     count, total = rows.agg(F.count("*"), F.sum(row_hash)).collect()[0]
@@ -35,18 +36,35 @@ class Progress:
         """Pass the tables as they were read: sums that Spark computes twice may differ in their last bits."""
         return cls(path, tuple(digest(rows) for rows in inputs if rows is not None))
 
+    def within(self, name: str) -> Progress:
+        """For one of several runs that a job makes on the same inputs."""
+        return Progress(f"{self.path}/{name}", self.inputs)
+
 
 class StateTable(StoredTable):
-    """The state of one run. Without a ``progress`` it lies in a work folder and only cuts the lineage."""
+    """The state of one run. Without a ``progress`` it lies in a work folder and only cuts the lineage.
+
+    A run with a ``limit`` notes its number of ``rounds``. It continues a run that had a lower limit,
+    but not one that has gone beyond its own.
+    """
 
-    def __init__(self, spark: SparkSession, progress: Progress | None, part: Column | None = None, **settings: Any):
+    def __init__(
+        self,
+        spark: SparkSession,
+        progress: Progress | None,
+        part: Column | None = None,
+        limit: float = math.inf,
+        **settings: Any,
+    ):
         super().__init__(spark, progress.path if progress else work_folder(spark, "state"), part)
         self._run = json.dumps({"inputs": progress and progress.inputs, **settings}, sort_keys=True)
+        self._limit = limit
 
     @property
     def saved(self) -> dict[str, Any]:
         """The notes that this run last committed; empty if the table holds another run's state, or none."""
-        return self.notes if self.notes.get("run") == self._run else {}
+        is_own = self.notes.get("run") == self._run and self.notes.get("rounds", 0) <= self._limit
+        return {name: value for name, value in self.notes.items() if name != "run"} if is_own else {}
 
     def commit(self, draft: Draft, dropped: Iterable[str], **notes: Any) -> None:
         """A run's first commit also drops whatever another run has left."""

@@ -15,22 +15,21 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trivane.operators.relational import lookup_join
 from trivane.session import concurrently
 from trivane.sources.files import Folder
 
+MAX_FOLDERS_PER_PART = 64
+
 _PART = "part"
 _WHOLE = ""
-_RANGE_PARTS = 1024
 
 
 @dataclass(frozen=True)
@@ -45,28 +44,20 @@ class StoredTable:
     """The latest version of the table at ``path`` when opened, plus the changes made through it.
 
     ``part`` splits the rows into parts that are read and replaced separately. Its values are a
-    bounded set of integers or plain words, and never null. With many parts, ``rebalance`` gathers
-    their rows before a write, so that not every task leaves a small file in every part. Each version
-    carries ``notes``, small JSON values that are committed with the rows, such as the last batch applied.
+    bounded set of integers or plain words, and never null. Each version carries ``notes``, small JSON
+    values that are committed together with the rows, such as the last batch applied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part: Column | None = None, rebalance: bool = False):
+    def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._part = part
-        self._rebalance = rebalance
+        self.part = part
         self._log = Folder(spark, f"{self.path}/_versions")
         self._written: set[str] = set()
         versions = [name for name in self._log.names() if name.endswith(".json")]
         self._head = json.loads(self._log.read_text(versions[-1])) if versions else {}
         self._opened_at = self.version
 
-    @classmethod
-    def by_id_range(cls, spark: SparkSession, path: str, key: str, ids_per_range: int = 1 << 22) -> StoredTable:
-        """A table keyed by rising ids: neighbours share a part, so changes to recent rows touch few parts."""
-        id_range = F.expr(f"{key} DIV {ids_per_range}")
-        return cls(spark, path, F.pmod(id_range, F.lit(_RANGE_PARTS)), rebalance=True)
-
     @property
     def exists(self) -> bool:
         return bool(self._head)
@@ -100,14 +91,6 @@ class StoredTable:
         locations = self.locations(parts)
         return self._load(locations, schema) if locations else self.spark.createDataFrame([], schema).limit(0)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the parts that ``rows`` fall into."""
-        return self.read(self._parts_of(rows))
-
-    def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that have the keys of one of ``rows``; the keys must determine the part."""
-        return lookup_join(self.read_near(rows), rows.select(*keys).distinct(), keys, "left_semi")
-
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         self.commit(self.draft(rows), self.parts, **notes)
@@ -119,35 +102,23 @@ class StoredTable:
         self.commit(draft, {*draft.folders, *emptied}, **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self.commit(self.draft(rows), (), **notes)
+        """Add ``rows``; a part that many appends have scattered is gathered into the same new folder."""
+        scattered = [part for part, folders in self._folders.items() if len(folders) >= MAX_FOLDERS_PER_PART]
+        self.commit(self.draft(rows.unionByName(self.read(scattered)) if scattered else rows), scattered, **notes)
 
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Rewrite the parts that ``changes`` touch as ``resolve`` of their rows and the changes."""
-        if not self.exists:
-            self.replace(resolve(changes), **notes)
-            return
-        touched = self._parts_of(changes)
-        self.replace_parts(resolve(self.read(touched).unionByName(changes)), touched, **notes)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], **notes: Any) -> None:
-        """Put ``changes`` in the place of all stored rows that have one of their keys."""
-        if not self.exists:
-            self.replace(changes, **notes)
-            return
-        touched = self._parts_of(changes)
-        kept = lookup_join(self.read(touched), changes.select(*keys).distinct(), keys, "left_anti")
-        self.replace_parts(changes.unionByName(kept), touched, **notes)
+        """Rewrite the table as ``resolve`` of its rows and the ``changes`` together."""
+        self.replace(resolve(self.read().unionByName(changes) if self.exists else changes), **notes)
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` without showing them to readers yet."""
         root = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         location = f"{self.path}/{root}"
         self._written.add(root)
-        if self._part is None:
+        if self.part is None:
             self._save(rows.write, location)
             return Draft(rows.schema, {_WHOLE: [root]})
-        parted = rows.withColumn(_PART, self._part)
-        self._save((parted.hint("rebalance", _PART) if self._rebalance else parted).write.partitionBy(_PART), location)
+        self._save(rows.withColumn(_PART, self.part).write.partitionBy(_PART), location)
         names = [name for name in Folder(self.spark, location).names() if name.startswith(f"{_PART}=")]
         return Draft(rows.schema, {name.partition("=")[2]: [f"{root}/{name}"] for name in names})
 
@@ -177,11 +148,6 @@ class StoredTable:
     def _roots(self) -> set[str]:
         return {folder.partition("/")[0] for held in self._folders.values() for folder in held}
 
-    def _parts_of(self, rows: DataFrame) -> list[str]:
-        if self._part is None:
-            return [_WHOLE]
-        return [str(row[0]) for row in rows.select(self._part).distinct().collect()]
-
     def _tidy(self, in_use: set[str]) -> None:
         """Remove what this object wrote and the last two versions no longer use, and nothing else."""
         for root in self._written - in_use:

@@ -11,7 +11,7 @@ from trivane.operators.experience.frames import BUFFER_FRAMES, WARM_UP_FRAMES
 from trivane.operators.experience.steps import GOAL_STEPS, OUTCOME, SESSION_GAP_SECONDS
 from trivane.operators.relational import grouped_total
 from trivane.session import materialize
-from trivane.sources.store import StoredTable
+from trivane.sources.keyed import KeyedTable
 from trivane.streaming.runner import is_new, start_batches
 
 
@@ -28,14 +28,13 @@ def monitor_episodes(
     a batch replaces all sessions of the episodes that it mentions.
     """
     spark = arriving_steps.sparkSession
-    log = StoredTable.by_id_range(spark, f"{output}/steps", "episode_id")
-    sessions = StoredTable.by_id_range(spark, f"{output}/sessions", "episode_id")
+    log = KeyedTable(spark, f"{output}/steps", ["episode_id"])
+    sessions = KeyedTable(spark, f"{output}/sessions", ["episode_id"])
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         if is_new(batch_no, log):
             log.append(batch, batch_no=batch_no)
-        history = log.read_matching(batch, ["episode_id"])
-        sessions.upsert(materialize(steps.episode_sessions(history, gap_seconds, goal)), ["episode_id"])
+        sessions.upsert(materialize(steps.episode_sessions(log.read_matching(batch), gap_seconds, goal)))
 
     needed = arriving_steps.select("step_id", "logged_at", "episode_id", "reward", "done")
     return start_batches(needed, apply, output, interval)
@@ -47,8 +46,8 @@ def track_transitions(arriving_steps: DataFrame, output: str, interval: str | No
     ``<output>/counted`` holds the ids of the counted steps, so that a repeat is known however late it is.
     """
     spark = arriving_steps.sparkSession
-    counted = StoredTable.by_id_range(spark, f"{output}/counted", "step_id")
-    model = StoredTable.by_id_range(spark, f"{output}/transitions", "state_id")
+    counted = KeyedTable(spark, f"{output}/counted", ["step_id"])
+    model = KeyedTable(spark, f"{output}/transitions", PAIR)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         if not is_new(batch_no, counted):
@@ -57,9 +56,9 @@ def track_transitions(arriving_steps: DataFrame, output: str, interval: str | No
         if is_new(batch_no, model):
             counts = steps.outcome_counts(fresh)
             if model.exists:
-                earlier = model.read_matching(fresh, PAIR).select(*counts.columns)
+                earlier = model.read_matching(fresh).select(*counts.columns)
                 counts = grouped_total(counts.unionByName(earlier), OUTCOME, ["reward", "visits"])
-            model.upsert(steps.with_estimates(materialize(counts)), PAIR, batch_no=batch_no)
+            model.upsert(steps.with_estimates(materialize(counts)), batch_no=batch_no)
         counted.append(fresh.select("step_id").distinct(), batch_no=batch_no)
 
     return start_batches(arriving_steps, apply, output, interval)
@@ -78,11 +77,11 @@ def collect_frames(
     Merging drops repeats and the frames that have fallen out, so a replayed batch changes nothing.
     """
     spark = arriving_frames.sparkSession
-    buffer = StoredTable.by_id_range(spark, f"{output}/buffer", "run_id", ids_per_range=64)
-    status = StoredTable(spark, f"{output}/status")
+    buffer = KeyedTable(spark, f"{output}/buffer", ["run_id"], ids_per_range=64)
+    status = KeyedTable(spark, f"{output}/status", ["run_id"], ids_per_range=None)
 
     def apply(batch: DataFrame, _: int) -> None:
         buffer.merge(batch, lambda held: frames.replay_buffer(held, capacity))
-        status.upsert(frames.buffer_status(buffer.read_near(batch), warm_up, goal), ["run_id"])
+        status.upsert(frames.buffer_status(buffer.read_near(batch), warm_up, goal))
 
     return start_batches(arriving_frames, apply, output, interval)

@@ -14,6 +14,7 @@ from trivane.operators.loans.book import assess_loans, client_listings, parse_da
 from trivane.operators.loans.portfolio import VOLUME, Portfolio
 from trivane.operators.relational import grouped_total, latest_rows, lookup_join
 from trivane.session import materialize
+from trivane.sources.keyed import KeyedTable
 from trivane.sources.store import StoredTable, published
 from trivane.streaming.runner import is_new, start_batches
 
@@ -88,16 +89,13 @@ def track_loan_status(
     The newest version of a loan wins, so late and replayed updates do no harm. A loan without a known
     client stays in the table, hidden, because an older update must not bring it back.
     """
-    table = StoredTable.by_id_range(clients.sparkSession, f"{output}/status", "loan_id")
+    table = KeyedTable(clients.sparkSession, f"{output}/status", ["loan_id"])
     if table.exists and table.notes["as_of"] != as_of.isoformat():
         raise ValueError(f"the statuses in {table.path} are as of {table.notes['as_of']}, not {as_of}")
 
-    def newest(versions: DataFrame) -> DataFrame:
-        return latest_rows(versions, ["loan_id"], updates.VERSION_ORDER)
-
-    def merge(versions: DataFrame) -> None:
-        assessed = lookup_join(assess_loans(parse_dates(versions), as_of), client_listings(clients), ["client_uuid"])
-        statuses = assessed.select(
+    def statuses(versions: DataFrame) -> DataFrame:
+        assessed = assess_loans(parse_dates(versions), as_of)
+        return lookup_join(assessed, client_listings(clients), ["client_uuid"]).select(
             "loan_id",
             "client_uuid",
             F.col("total_outstanding").alias("balance"),
@@ -105,11 +103,16 @@ def track_loan_status(
             *updates.VERSION_ORDER,
             F.col("listings").isNotNull().alias("has_client"),
         )
-        table.merge(statuses, newest, as_of=as_of.isoformat())
+
+    def newest(versions: DataFrame) -> DataFrame:
+        return latest_rows(versions, table.keys, updates.VERSION_ORDER)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        table.merge(statuses(batch), newest, as_of=as_of.isoformat())
 
     if not table.exists:
-        merge(updates.export_versions(repayments))
-    return start_batches(arriving_updates, lambda batch, _: merge(batch), output, interval)
+        table.replace(statuses(updates.export_versions(repayments)).distinct(), as_of=as_of.isoformat())
+    return start_batches(arriving_updates, apply, output, interval)
 
 
 def loan_status_report(spark: SparkSession, output: str) -> DataFrame:

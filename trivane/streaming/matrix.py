@@ -11,6 +11,9 @@ from trivane.operators.matrix.profile import pairwise_correlation
 from trivane.sources.store import StoredTable
 from trivane.streaming.runner import configured_writer, start_batches
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS = 4
+
 
 def score_arrivals(
     arriving_matrix: DataFrame, model_path: str, output: str, components: int = 3, interval: str | None = None
@@ -26,10 +29,17 @@ def score_arrivals(
 
 def track_correlations(arriving_matrix: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Publish ``<output>/correlations`` after each batch; the state is a few moments per pair of variables."""
-    table = StoredTable(arriving_matrix.sparkSession, f"{output}/correlations")
+    spark = arriving_matrix.sparkSession
+    table = StoredTable(spark, f"{output}/correlations")
 
     def apply(figures: DataFrame, batch_no: int) -> None:
         table.replace(figures, batch_no=batch_no)
 
     figures = pairwise_correlation(arriving_matrix, arriving_matrix.columns[1:])
-    return start_batches(figures, apply, output, interval, output_mode="complete")
+    # A stream copies the settings when it starts, and would keep a state store per shuffle partition.
+    partitions = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, _STATE_PARTITIONS)
+    try:
+        return start_batches(figures, apply, output, interval, output_mode="complete")
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, partitions)

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trivane.session import short_lived_work_folders
 from trivane.sources.store import StoredTable
 
 
@@ -31,7 +32,11 @@ def start_batches(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    return configured_writer(stream, output, interval).outputMode(output_mode).foreachBatch(apply).start()
+    def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with short_lived_work_folders(batch.sparkSession):
+            apply(batch, batch_no)
+
+    return configured_writer(stream, output, interval).outputMode(output_mode).foreachBatch(apply_and_tidy).start()
 
 
 def is_new(batch_no: int, table: StoredTable) -> bool:
