@@ -4,11 +4,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests.compare import assert_same_rows, connect
 from trivane.functions.network import ValueNetwork, initial_parameters
 from trivane.jobs import experience as jobs
-from trivane.operators.experience import binned, dqn, frames, networks
+from trivane.operators.experience import binned, dqn, frames, networks, regression
 from trivane.plans import experience as plans
 from trivane.plans.experience_sql import FRAMES, TRAINING_PROGRESS_SQL
 from trivane.sources.progress import Progress
@@ -147,6 +148,22 @@ def test_binned_values_and_losses_by_hand(frame):
     assert_same_rows(losses, [(1, 0.0), (2, 2 / 3), (3, 2 / 3)])
 
 
+def test_a_regressor_backs_values_up_through_the_best_action(frame):
+    rows = [logged(0, HERE, THERE), logged(1, HERE, done=True, action=1), logged(2, THERE, done=True, reward=2.0)]
+    log = frame("pole_frames", [*rows, logged(3, THERE, done=True, action=1, reward=4.0), rows[0], logged(4, None)])
+    model = regression.fit_regressor_q(log, DecisionTreeRegressor(), rounds=2, discount=0.5)
+    expected = [(1, 0, 3.0, 1.0, 0), (1, 1, 3.0, 1.0, 0), (1, 2, 2.0, 4.0, 1), (1, 3, 2.0, 4.0, 1)]
+    assert_same_rows(regression.score_with_regressor(log, model), expected)
+
+
+def test_regression_trees_value_the_last_frames_of_episodes_lowest(spark, data_dir):
+    sound = f"WITH {FRAMES} SELECT run_id, frame_no, outcome.done FROM frames WHERE sound"
+    table = plans.pole_tree_q(spark, data_dir).toPandas().merge(connect(data_dir).sql(sound).df(), how="outer")
+    best = table[["q_left", "q_right"]].max(axis=1)
+    assert table.notna().all().all()
+    assert best[table.done].mean() < 2 < 4 < best[~table.done].mean() < 5
+
+
 def test_the_fitted_policy_sees_failures_coming_in_held_out_frames(spark, data_dir, small_data_dir, output):
     trained = jobs.fit_pole_policy(plans.read_frames(spark, data_dir), output)
     held_out = binned.score_frames(plans.read_frames(spark, small_data_dir), published(spark, f"{output}/model"))

@@ -91,6 +91,14 @@ def test_ranked_individuals(spark, data_dir, districts):
     assert_same_rows(plans.rank_individuals(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("k", [None, 2, 10])
+def test_ties_are_ranked_by_name_with_and_without_a_limit(frame, k):
+    rows = [("b", 1, 0.5), ("a", 1, 0.5), ("c", 1, None), ("d", 1, 0.9), ("e", 2, 0.1)]
+    ranked = diagnostics.rank_individuals(frame("name string, component int, cos2 double", rows), "name", k, ["cos2"])
+    expected = [(2, 1, "e"), *[(1, rank, name) for rank, name in enumerate("dab"[:k], 1)]]
+    assert_same_rows(ranked.select("component", "rank_no", "name"), expected)
+
+
 def test_biplot(spark, data_dir, districts):
     points = [("district", name, row) for name, row in zip(districts.complete.index, districts.scores)]
     points += [("variable", name, row) for name, row in zip(VARIABLES, districts.axes * districts.values**0.5)]

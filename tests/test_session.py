@@ -22,7 +22,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_the_configured_folder_is_used():
     cluster = session_like("yarn", "hdfs:///shared/")
     assert shared_folder(cluster) == "hdfs:///shared"
-    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_only_a_local_session_falls_back_on_a_temporary_folder(tmp_path, monkeypatch):

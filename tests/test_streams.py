@@ -87,6 +87,22 @@ def test_episode_monitor(spark, small_data_dir, replay, output):
     assert_matches_sql(published(spark, f"{output}/sessions"), streams_sql.EPISODE_SESSIONS_SQL, small_data_dir)
 
 
+def test_a_session_is_announced_once_the_watermark_has_passed_it(spark, frame, tmp_path, output):
+    def at(minutes):
+        return dt.datetime(2021, 3, 1) + dt.timedelta(minutes=minutes)
+
+    def deliver(*steps):
+        rows = [(step_id, at(minutes), episode, 1, 0, 2.0, 1, done) for step_id, episode, minutes, done in steps]
+        frame("agent_steps", rows).write.mode("append").parquet(str(tmp_path / "inbox"))
+        stream = read_arrivals(spark, str(tmp_path / "inbox"), "agent_steps")
+        experience.announce_episodes(stream, output, "1 hour", goal=2).awaitTermination()
+        return spark.read.parquet(f"{output}/closed")
+
+    assert deliver((1, 1, 0, False), (3, 1, 60, True)).count() == 0
+    closed = deliver((2, 1, 30, False), (3, 1, 60, True), (4, 1, 91, False), (5, 2, 500, False))
+    assert_same_rows(closed, [(1, at(0), at(60), 3, 6.0, True, True), (1, at(91), at(91), 1, 2.0, False, False)])
+
+
 @pytest.mark.parametrize("table", ["transitions", "counted"])
 def test_transition_model(spark, small_data_dir, replay, output, table):
     replay("agent_steps", lambda stream: experience.track_transitions(stream, output), table)

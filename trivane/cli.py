@@ -62,6 +62,7 @@ JOBS: tuple[Callable, ...] = (
     matrix_streams.score_arrivals,
     matrix_streams.track_correlations,
     experience_streams.monitor_episodes,
+    experience_streams.announce_episodes,
     experience_streams.track_transitions,
     experience_streams.collect_frames,
 )

@@ -34,11 +34,7 @@ def case_when(branches: Sequence[tuple[Column, Any]], default: Any = None) -> Co
 
 def holds(condition: Column) -> Column:
     """A two-valued condition: false where SQL would say null."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
+    return condition.eqNullSafe(True)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trivane.functions.cleaning import or_zero
 from trivane.operators.loans import checks, dashboard, reports, sketches, updates
 from trivane.operators.loans.book import EXPORT_DATE, enrich_loans, parse_and_check_dates
 from trivane.operators.loans.portfolio import VOLUME, Portfolio
@@ -129,7 +128,7 @@ def refresh_origination(delivery: DataFrame, clients: DataFrame, output: str) ->
 
     renamed = {name: f"{name}_change" for name in VOLUME}
     result = report.read().join(changes.withColumnsRenamed(renamed), "start_month", "left")
-    return result.withColumns({name: or_zero(name) for name in renamed.values()})
+    return result.withColumns({name: F.zeroifnull(name) for name in renamed.values()})
 
 
 def _stored_loans(spark: SparkSession, output: str) -> KeyedTable:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trivane.functions.actions import TIE
-from trivane.functions.cleaning import holds, or_zero
+from trivane.functions.cleaning import holds
 from trivane.operators.relational import lookup_join, with_group_aggregates
 
 DISCOUNT = 0.9
@@ -26,7 +26,7 @@ _SUM_TOLERANCE = 1e-6
 def clean_outcomes(rows: DataFrame) -> DataFrame:
     """Make a null reward 0, and drop the next state of a row that ends the episode."""
     following = F.when(~F.col("done"), F.col("next_state_id"))
-    return rows.withColumns({"reward": or_zero("reward"), "next_state_id": following})
+    return rows.withColumns({"reward": F.zeroifnull("reward"), "next_state_id": following})
 
 
 def possible_outcomes(transitions: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def best_values(q: DataFrame, score: str) -> DataFrame:
 def with_next_values(rows: DataFrame, values: DataFrame) -> DataFrame:
     """Attach the columns of ``values`` for each row's ``next_state_id``, as 0 where there are none."""
     joined = lookup_join(rows, values.withColumnRenamed("state_id", "next_state_id"), ["next_state_id"])
-    return joined.withColumns({name: or_zero(name) for name in values.columns if name != "state_id"})
+    return joined.withColumns({name: F.zeroifnull(name) for name in values.columns if name != "state_id"})
 
 
 def q_values(model: DataFrame, values: DataFrame, discount: float = DISCOUNT) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trivane.functions.actions import TIE, action_list
-from trivane.functions.cleaning import or_zero
 from trivane.operators.decisions.backup import Backup
 from trivane.operators.decisions.model import DISCOUNT, follow_policy, greedy_policy, q_values
 from trivane.operators.relational import melt_long
@@ -175,7 +174,7 @@ def _starting_values(backup: Backup, initial: DataFrame | None) -> DataFrame:
     if initial is None:
         return backup.states().withColumn("state_value", F.lit(0.0))
     given = backup.adopt(materialize(initial.select("state_id", "state_value")))
-    return backup.states().join(given, "state_id", "left").withColumn("state_value", or_zero("state_value"))
+    return backup.states().join(given, "state_id", "left").withColumn("state_value", F.zeroifnull("state_value"))
 
 
 def _sweeps_to_try(changes: list[float], tolerance: float) -> int:

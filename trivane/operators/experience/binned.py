@@ -12,12 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trivane.functions.cleaning import holds, or_zero
+from trivane.functions.cleaning import holds
 from trivane.operators.decisions.model import PAIR, q_values
 from trivane.operators.decisions.solvers import iteration_trace
-from trivane.operators.experience.frames import ACTIONS, FRAME, distinct_frames, is_sound
+from trivane.operators.experience.frames import ACTION_VALUES, FRAME, distinct_frames, greedy_push, is_sound
 from trivane.operators.experience.learning import LEARNING_DISCOUNT
-from trivane.operators.experience.networks import greedy_push
 from trivane.operators.experience.steps import OUTCOME, as_model, with_estimates
 from trivane.operators.relational import grouped_total, lookup_join, nested_aggregate, weighted_mean
 from trivane.session import materialize
@@ -29,8 +28,6 @@ ROUNDS = 40
 # either side. The ranges of position and angle end just inside the limits at which an episode fails.
 BINS = ((-2.3, 2.3, 3), (-0.5, 0.5, 1), (-0.19, 0.19, 8), (-1.6, 1.6, 8))
 
-_VALUE_NAMES = ("q_left", "q_right")
-
 Bins = Sequence[tuple[float, float, int]]
 
 
@@ -67,8 +64,8 @@ def fit_binned_q(
     trace = iteration_trace(as_model(estimates), discount, tolerance=0, max_sweeps=rounds - 1)
     q = q_values(as_model(estimates), trace.filter(F.col("sweep_no") == rounds - 1), discount)
     values = [
-        F.round(or_zero(F.max(F.when(F.col("action_no") == action, F.col("q_value")))), 9).alias(name)
-        for action, name in zip(ACTIONS, _VALUE_NAMES)
+        F.round(F.zeroifnull(F.max(F.when(F.col("action_no") == action, F.col("q_value")))), 9).alias(name)
+        for action, name in ACTION_VALUES.items()
     ]
     model = q.groupBy(F.col("state_id").alias("cell_no")).agg(*values)
     return model, _round_losses(estimates, trace, rounds, discount)
@@ -78,15 +75,15 @@ def score_frames(frames: DataFrame, model: DataFrame, bins: Bins = BINS) -> Data
     """Each sound frame's action values under a binned model, and whether the frame ended in failure."""
     failed = holds(F.col("outcome.done") & (F.col("outcome.step_count") < EPISODE_STEPS)).alias("failed")
     cells = frames.filter(is_sound()).select(*FRAME, cell_of("observation", bins).alias("cell_no"), failed)
-    valued = lookup_join(distinct_frames(cells), model, ["cell_no"]).fillna(0.0, list(_VALUE_NAMES))
-    return valued.select(*FRAME, *_VALUE_NAMES, greedy_push().alias("greedy_action"), "failed")
+    valued = lookup_join(distinct_frames(cells), model, ["cell_no"]).fillna(0.0, list(ACTION_VALUES.values()))
+    return valued.select(*FRAME, *ACTION_VALUES.values(), greedy_push().alias("greedy_action"), "failed")
 
 
 def _round_losses(estimates: DataFrame, trace: DataFrame, rounds: int, discount: float) -> DataFrame:
     """A round's fit is the mean of the targets per cell and action, so its loss is their variance there."""
     before = trace.selectExpr("sweep_no + 1 AS round_no", "state_id AS next_state_id", "state_value")
     each_round = estimates.withColumn("round_no", F.explode(F.sequence(F.lit(1), F.lit(rounds))))
-    visits, reward, ahead = F.col("visits"), F.col("mean_reward"), discount * or_zero("state_value")
+    visits, reward, ahead = F.col("visits"), F.col("mean_reward"), discount * F.zeroifnull("state_value")
     squared_target = F.col("squared_reward") / visits + 2 * reward * ahead + ahead * ahead
     variance = weighted_mean(squared_target, visits) - weighted_mean(reward + ahead, visits) ** 2
     return nested_aggregate(

@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trivane.functions.cleaning import holds, or_zero
+from trivane.functions.cleaning import holds
 from trivane.functions.network import ValueNetwork, initial_parameters, layer_spans
 from trivane.functions.vectors import to_matrix
 from trivane.operators.experience.frames import (
-    ACTIONS,
+    ACTION_VALUES,
     BATCH_FRAMES,
     BUFFER_FRAMES,
     FRAME,
@@ -68,7 +68,7 @@ class DqnSettings:
 
     @property
     def sizes(self) -> tuple[int, ...]:
-        return READINGS, *self.hidden_units, len(ACTIONS)
+        return READINGS, *self.hidden_units, len(ACTION_VALUES)
 
     @property
     def buffer_batches(self) -> int:
@@ -122,7 +122,7 @@ def _frames_until_goal(frames: DataFrame, settings: DqnSettings) -> DataFrame:
     return distinct_frames(kept).select(
         *FRAME,
         batch_number(settings.batch_frames * settings.buffer_batches).alias("segment_no"),
-        or_zero(steps).alias("step_count"),
+        F.zeroifnull(steps).alias("step_count"),
         F.when(is_sound(), F.concat("observation", "outcome.observation", facts)).alias("experience"),
     )
 

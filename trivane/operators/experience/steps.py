@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trivane.functions.cleaning import holds, or_zero
+from trivane.functions.cleaning import holds
 from trivane.operators.decisions.model import MODEL_COLUMNS, PAIR, clean_outcomes, possible_outcomes
 from trivane.operators.ordered import running_sums
 from trivane.operators.relational import grouped_total, lookup_join, with_group_aggregates
@@ -25,6 +25,12 @@ def usable_steps(steps: DataFrame) -> DataFrame:
     return clean_outcomes(distinct_steps(steps.filter(F.col("done") | F.col("next_state_id").isNotNull())))
 
 
+def score_totals() -> list[Column]:
+    """Aggregates over steps: their number, their undiscounted reward, and whether one of them is done."""
+    score = F.sum(F.zeroifnull("reward"))
+    return [F.count("*").alias("step_total"), score.alias("score"), F.bool_or("done").alias("finished")]
+
+
 def step_counter(steps: DataFrame) -> DataFrame:
     """Number each episode's steps from 1, and flag those that were logged after its end."""
     ends = F.col("done").cast("int")
@@ -38,7 +44,7 @@ def episode_returns(steps: DataFrame) -> DataFrame:
     endings = steps.filter("done").groupBy("episode_id").agg(F.min("step_id").alias("last_step_id"))
     played = lookup_join(distinct_steps(steps), endings, ["episode_id"]).filter(_is_played())
     return played.groupBy("episode_id").agg(
-        *_totals(),
+        *score_totals(),
         F.min_by("state_id", "step_id").alias("first_state_id"),
         F.max_by("state_id", "step_id").alias("last_state_id"),
     )
@@ -72,7 +78,7 @@ def episode_sessions(steps: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, g
         )
     )
     placed = lookup_join(distinct_steps(slotted), sessions, ["episode_id", "slot_no"], "inner")
-    scored = placed.filter(_is_played()).groupBy("episode_id", "session_start", "session_end").agg(*_totals())
+    scored = placed.filter(_is_played()).groupBy("episode_id", "session_start", "session_end").agg(*score_totals())
     return scored.withColumn("at_goal", F.col("step_total") > goal)
 
 
@@ -116,8 +122,3 @@ def model_log_mismatch(steps: DataFrame, transitions: DataFrame) -> DataFrame:
 
 def _is_played() -> Column:
     return ~holds(F.col("step_id") > F.col("last_step_id"))
-
-
-def _totals() -> list[Column]:
-    score = F.sum(or_zero("reward"))
-    return [F.count("*").alias("step_total"), score.alias("score"), F.bool_or("done").alias("finished")]

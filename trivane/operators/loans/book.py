@@ -14,7 +14,6 @@ from trivane.functions.cleaning import (
     is_given,
     level_order,
     missing_as_null,
-    or_zero,
     parse_date,
     recode_category,
 )
@@ -79,7 +78,7 @@ def effective_payments(loans: DataFrame) -> DataFrame:
     """Count unknown payments, and those on a deleted record, as 0."""
     stands = F.col("deleted_date").isNull()
     payments = ("paid_principal", "paid_interest")
-    return loans.withColumns({name: or_zero(F.when(stands, F.col(name))) for name in payments})
+    return loans.withColumns({name: F.zeroifnull(F.when(stands, F.col(name))) for name in payments})
 
 
 def outstanding_balance(loans: DataFrame) -> DataFrame:

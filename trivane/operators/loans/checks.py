@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trivane.functions.cleaning import holds, or_zero
+from trivane.functions.cleaning import holds
 from trivane.operators.loans.book import AMOUNT_TYPE, clean_clients, identified, parse_and_check_dates
 from trivane.operators.relational import complete_levels, grouped_total, lookup_join
 
@@ -45,6 +45,6 @@ def failing_loans(repayments: DataFrame, clients: DataFrame) -> DataFrame:
 
 def check_summary(failing: DataFrame) -> DataFrame:
     """Failed rows and their principal per check, even at zero, from :func:`failing_loans`."""
-    amount = or_zero("current_principal").cast(AMOUNT_TYPE)
+    amount = F.zeroifnull("current_principal").cast(AMOUNT_TYPE)
     counted = failing.select("check_name", F.lit(1).alias("failed_rows"), amount.alias("amount"))
     return complete_levels(counted, [], [{"check_name": name} for name in CHECKS], ["failed_rows", "amount"])

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trivane.functions.cleaning import level_order
@@ -111,22 +111,18 @@ def _figures(portfolio: Portfolio, source: _Source, requests: Sequence[Request])
     """Run a report once and give it one row per request that it serves."""
     if source.by_dimension:
         report = source.report(portfolio, list(dict.fromkeys(request.graph for request in requests)))
-        cells = [(F.col("dimension"), measure) for measure in dict.fromkeys(request.measure for request in requests)]
+        cells = dict.fromkeys(("dimension", request.measure) for request in requests)
     else:
         report = source.report(portfolio)
-        cells = [(F.lit(request.graph), request.measure) for request in requests]
-
-    def optional(name: str | None, data_type: str) -> Column:
-        return (F.col(name) if name in report.columns else F.lit(None)).cast(data_type)
-
-    figures = [
-        F.struct(graph.alias("graph"), F.lit(measure).alias("measure"), F.col(measure).cast("double").alias("figure"))
-        for graph, measure in cells
-    ]
-    return report.select(
-        F.lit(source.view_name).alias("view_name"),
-        optional("start_month", "date").alias("start_month"),
-        optional(source.segment, "string").alias("segment"),
-        optional("account_status", "string").alias("account_status"),
-        F.inline(F.array(*figures)),
+        cells = dict.fromkeys((f"'{request.graph}'", request.measure) for request in requests)
+    month, segment, status = (
+        name if name in report.columns else "NULL" for name in ("start_month", source.segment, "account_status")
+    )
+    figures = ", ".join(f"{graph}, '{measure}', double({measure})" for graph, measure in cells)
+    return report.selectExpr(
+        f"'{source.view_name}' AS view_name",
+        f"date({month}) AS start_month",
+        f"string({segment}) AS segment",
+        f"string({status}) AS account_status",
+        f"stack({len(cells)}, {figures}) AS (graph, measure, figure)",
     ).select(*Request._fields, "start_month", "segment", "account_status", "figure")

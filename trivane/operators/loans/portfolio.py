@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trivane.functions.cleaning import case_when, or_zero
+from trivane.functions.cleaning import case_when
 from trivane.functions.loans import annual_rate, loan_duration
 from trivane.operators.loans.book import (
     EXPORT_DATE,
@@ -41,7 +41,7 @@ _SEGMENT = ("dimension", "segment")
 
 def with_measures(loans: DataFrame) -> DataFrame:
     """Add each loan's share of the ``MEASURES``. An unknown rate or term counts as 0 and keeps its weight."""
-    amount, rate, days = or_zero("current_principal"), or_zero(100 * annual_rate()), or_zero(loan_duration())
+    amount, rate, days = map(F.zeroifnull, (F.col("current_principal"), 100 * annual_rate(), loan_duration()))
     weight = F.col("amount").cast("double")
     plain = loans.withColumns({"amount": amount, "loans": F.lit(1), "rate_sum": rate, "day_sum": days})
     return plain.withColumns({f"weighted_{name}": weight * F.col(name) for name in ("rate_sum", "day_sum")})

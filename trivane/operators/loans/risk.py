@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trivane.functions.cleaning import holds, or_zero, percent, ratio
+from trivane.functions.cleaning import holds, percent, ratio
 from trivane.functions.loans import LATE, account_status
 from trivane.operators.loans.book import assess_loans, client_listings, parse_dates
 from trivane.operators.loans.portfolio import VOLUME, Portfolio, times_listings, with_measures
@@ -82,7 +82,7 @@ def client_exposure(portfolio: Portfolio) -> DataFrame:
 def client_profiles(portfolio: Portfolio) -> DataFrame:
     """Each client's borrowing and repayment behaviour, as the ``PROFILE_VARIABLES``."""
     loans = portfolio.loans.withColumns(
-        {"reschedules": or_zero("times_rescheduled"), "late_loans": (F.col("account_status") == LATE).cast("int")}
+        {"reschedules": F.zeroifnull("times_rescheduled"), "late_loans": (F.col("account_status") == LATE).cast("int")}
     )
     summed = ["amount", "day_sum", "reschedules", "late_loans"]
     means = [ratio(F.col(total), F.col("loans")).alias(name) for total, name in zip(summed, PROFILE_VARIABLES[1:])]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trivane.functions.cleaning import column, holds, quoted
 from trivane.functions.vectors import double_literal
 from trivane.operators.matrix.pca import PcaModel, complete_rows, pca_scores, project
+from trivane.operators.ordered import sorted_sums
 from trivane.operators.relational import melt_long, nested_aggregate, top_k
 from trivane.sources.tables import local_frame
 
@@ -69,22 +70,25 @@ def individual_diagnostics(
 
 
 def rank_individuals(
-    diagnostics: DataFrame, key: str, k: int, measures: Sequence[str] = ("cos2", "contrib")
+    diagnostics: DataFrame, key: str, k: int | None = None, measures: Sequence[str] = ("cos2", "contrib")
 ) -> DataFrame:
-    """The ``k`` rows of :func:`individual_diagnostics` with the highest figure per component and measure.
+    """Rank :func:`individual_diagnostics` from the highest figure per component and measure, up to rank ``k``.
 
-    Sorting all rows is spared by a first pass that hashes them into ``k`` buckets. At least ``k`` rows
-    reach the lowest of the buckets' maxima, so no row below that can rank, and few are above it.
+    With a ``k``, sorting all rows is spared by a first pass that hashes them into ``k`` buckets. At least
+    ``k`` rows reach the lowest of the buckets' maxima, so no row below that can rank, and few are above it.
     """
     groups, figure = ["component", "measure"], F.col("figure")
     figures = melt_long(diagnostics, [key, "component"], {name: name for name in measures}, "measure", "figure")
     known = figures.filter(figure.isNotNull())
+    order, columns = [figure.desc(), column(key)], [*groups, "rank_no", column(key), figure]
+    if k is None:
+        return sorted_sums(known, groups, order, rank_no=F.lit(1)).select(*columns)
     bucketed = known.withColumn("bucket", F.pmod(F.hash(figure), F.lit(k)))
     bar = {"bar": F.when(F.count("*") == k, F.min(figure))}
     bars = nested_aggregate(bucketed, groups, ["bucket"], {"figure": F.max(figure)}, bar)
     # There is one bar per component and measure, however many rows there are.
     contenders = known.join(F.broadcast(bars), groups).filter(~holds(figure < F.col("bar")))
-    return top_k(contenders, groups, [figure.desc(), column(key)], k).select(*groups, "rank_no", column(key), figure)
+    return top_k(contenders, groups, order, k).select(*columns)
 
 
 def biplot_table(rows: DataFrame, key: str, model: PcaModel, components: int, kind: str = "individual") -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trivane.functions.cleaning import column, or_zero, percent, ratio
+from trivane.functions.cleaning import column, percent, quoted, ratio
 
 
 def named(expressions: Mapping[str, Column]) -> list[Column]:
@@ -34,7 +34,7 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
 
 def grouped_total(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], count: str | None = None) -> DataFrame:
     """Sum ``measures`` per group, 0 where all are null; ``count`` names a column for the number of rows."""
-    totals = [or_zero(F.sum(name)).alias(name) for name in measures]
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in map(quoted, measures)]
     return rows.groupBy(*keys).agg(*totals, *([F.count("*").alias(count)] if count else []))
 
 
@@ -56,7 +56,7 @@ def distinct_count(rows: DataFrame, keys: Sequence[str], item: str, name: str) -
 
 def weighted_mean(value: Column, weight: Column) -> Column:
     """An aggregate in which a row without a value adds nothing but keeps its weight."""
-    return ratio(or_zero(F.sum(weight * value)), F.sum(weight))
+    return ratio(F.zeroifnull(F.sum(weight * value)), F.sum(weight))
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from trivane.functions.actions import EPSILON_FRAMES
 from trivane.jobs import experience as jobs
-from trivane.operators.experience import frames, learning, networks, steps
+from trivane.operators.experience import frames, learning, networks, regression, steps
 from trivane.plans.decisions import read_checkpoint, read_transitions
 from trivane.session import work_folder
 from trivane.sources.tables import read_table
@@ -106,6 +107,13 @@ def pole_fitted_q(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.fit_pole_policy(read_frames(spark, data_dir), work_folder(spark, "pole-policy"))
 
 
+def pole_tree_q(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound frame's action values five steps ahead, from fitted Q iteration with regression trees."""
+    log = read_frames(spark, data_dir)
+    model = regression.fit_regressor_q(log, DecisionTreeRegressor(maxDepth=7, maxBins=128, seed=frames.SEED), rounds=5)
+    return regression.score_with_regressor(log, model)
+
+
 def pole_dqn_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of a value network trained for each run from its replayed frames."""
     return jobs.train_pole_networks(read_frames(spark, data_dir), work_folder(spark, "pole-networks"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trivane.operators.decisions.model import PAIR
@@ -12,7 +13,7 @@ from trivane.operators.experience.steps import GOAL_STEPS, OUTCOME, SESSION_GAP_
 from trivane.operators.relational import grouped_total
 from trivane.session import materialize
 from trivane.sources.keyed import KeyedTable
-from trivane.streaming.runner import is_new, start_batches
+from trivane.streaming.runner import configured_writer, is_new, start_batches
 
 
 def monitor_episodes(
@@ -40,6 +41,33 @@ def monitor_episodes(
     return start_batches(needed, apply, output, interval)
 
 
+def announce_episodes(
+    arriving_steps: DataFrame,
+    output: str,
+    max_delay: str,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    goal: int = GOAL_STEPS,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append each session to the Parquet folder ``<output>/closed`` once it has fallen silent for good.
+
+    This lighter relative of :func:`monitor_episodes` is for feeds whose steps are never later than
+    ``max_delay``, such as ``2 hours``; later ones are dropped. It keeps no steps, only the totals of the
+    open sessions, so steps that are logged after an episode's end count too.
+    """
+    instant = F.timestamp_seconds(F.expr("logged_at - TIMESTAMP_NTZ '1970-01-01 00:00:00'").cast("decimal(18,6)"))
+    timed = arriving_steps.withColumn("instant", instant).withWatermark("instant", max_delay)
+    session = F.session_window("instant", f"{gap_seconds} seconds")
+    sessions = (
+        timed.dropDuplicates(["step_id", "instant"])
+        .groupBy("episode_id", session)
+        .agg(F.min("logged_at").alias("session_start"), F.max("logged_at").alias("session_end"), *steps.score_totals())
+        .withColumn("at_goal", F.col("step_total") > goal)
+        .drop("session_window")
+    )
+    return configured_writer(sessions, output, interval).format("parquet").start(f"{output}/closed")
+
+
 def track_transitions(arriving_steps: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep an estimated transition table in ``<output>/transitions``.
 

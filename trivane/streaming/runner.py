@@ -1,8 +1,8 @@
 """Starting streams whose batches update stored tables exactly once.
 
-No bound on lateness is known for any input, so these jobs use no watermark, which would drop late
-rows. What they must remember lives in stored tables, of which a batch rewrites only the parts that it
-touches, or in Spark's state store if it is small.
+A watermark drops the rows that are later than it allows, so a job has none unless its caller states a
+bound on lateness. What the jobs must remember lives in stored tables, of which a batch rewrites only the
+parts that it touches, or in Spark's state store if it is small.
 
 After a stop, Spark hands the last batch over again. A table that could be harmed by that notes the
 batch number with each commit; :func:`is_new` tells whether the table still needs a batch.
