@@ -23,6 +23,11 @@ def test_a_batch_job_reads_csv_and_takes_parameters(spark, tmp_path, output, cap
     assert "|4.0        |→" in capsys.readouterr().out
 
 
+def test_the_wrong_table_is_refused(spark, small_data_dir, output):
+    with pytest.raises(ValueError, match="lacks the columns"):
+        run(spark, "plan-from-logs", "--steps", f"{small_data_dir}/mdp_transitions.parquet", "--output", output)
+
+
 def test_a_stream_catches_up_and_stops(spark, small_data_dir, output):
     run(spark, "track-correlations", "--arriving-matrix", f"{small_data_dir}/district_matrix.*", "--output", output)
     assert published(spark, f"{output}/correlations").count() == 36

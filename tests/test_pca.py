@@ -32,7 +32,8 @@ def districts(data_dir):
 
 @pytest.fixture(scope="module")
 def embeddings(data_dir):
-    return np.array([row[0] for row in connect(data_dir).sql("SELECT embedding FROM embeddings").fetchall()])
+    full = "len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64"
+    return np.array(connect(data_dir).sql(f"SELECT embedding FROM embeddings WHERE {full}").fetchall())[:, 0]
 
 
 def individual_figures(districts):

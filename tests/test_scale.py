@@ -47,7 +47,7 @@ def test_a_sweep_costs_one_shuffle_and_reads_cached_links(spark, small_data_dir)
         (loans.total_origination, {"client_uuid", "start_date", "current_principal"}),
         (loans.new_vs_existing, {"client_uuid", "start_date"}),
         (experience.step_counter, {"step_id", "episode_id", "done"}),
-        (experience.replay_sample, {"run_id", "frame_no", "episode_id", "action_no"}),
+        (experience.replay_sample, {"run_id", "frame_no", "episode_id", "action_no", "newest"}),
     ],
 )
 def test_scans_read_only_the_columns_that_a_query_needs(spark, small_data_dir, query, columns):

@@ -80,6 +80,7 @@ def test_a_writer_removes_only_what_it_wrote_itself(spark, frame, output):
     publish(frame(PAIRS, [(0, 0)]), output)
     table = StoredTable(spark, output)
     (inherited,) = table.locations()
+    os.mkdir(f"{output}/unrelated")
     written = []
     for amount in range(3):
         table.replace(frame(PAIRS, [(1, amount)]))

@@ -6,6 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from trivane.jobs import decisions, experience, loans, matrix
 from trivane.session import build_session, release_work_folders
 from trivane.sources.csv import csv_scan
 from trivane.sources.schemas import SCHEMAS
-from trivane.sources.tables import read_arrivals
+from trivane.sources.tables import parquet_scan, read_arrivals
 from trivane.streaming import experience as experience_streams
 from trivane.streaming import loans as loan_streams
 from trivane.streaming import matrix as matrix_streams
@@ -103,7 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trivane", description="Run one of the library's jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        text = inspect.getdoc(job)
+        text = re.sub(r":func:|`", "", inspect.getdoc(job))
         command = commands.add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of the stored inputs")
@@ -152,4 +153,4 @@ def _read_input(spark: SparkSession, name: str, path: str, file_format: str) ->
     if name.startswith("arriving_"):
         return read_arrivals(spark, path, _TABLES[name])
     schema = SCHEMAS[_TABLES[name]] if name in _TABLES else None
-    return csv_scan(spark, path, schema) if file_format == "csv" else spark.read.load(path, "parquet", schema)
+    return csv_scan(spark, path, schema) if file_format == "csv" else parquet_scan(spark, path, schema)

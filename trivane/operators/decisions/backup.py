@@ -5,8 +5,8 @@ not change between sweeps is done once:
 
 * Outcomes are merged into one *link* per state and successor, with the actions side by side as
   columns, so that a sweep is a single aggregation with a single shuffle.
-* Links are stored, partitioned by successor and cached; lost ones are read again. A sweep
-  leaves its values in the same layout, so the join of the next one moves nothing.
+* Links are stored, partitioned by successor and cached; lost ones are read again. A sweep leaves its
+  values in the same layout, so the join of the next one moves nothing.
 * The links to a hub, a state that more than a partition's share of outcomes lead to, are salted over
   all partitions, and the hub's value is copied to each.
 """
@@ -19,6 +19,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trivane.operators.decisions.model import PAIR
 from trivane.session import materialize, sibling_session
 
 # Further actions go to further rows, at the price of a second aggregation per sweep.
@@ -55,7 +56,7 @@ class Backup:
         self.hubs = self._find_hubs(rows)
         self._join_keys = ["target", "salt"] if self.hubs else ["target"]
         # Starting from a stored copy keeps the links' plan, which every sweep repeats, short.
-        self.links = materialize(self._build_links(lowest or 0)).repartition(*self._join_keys).persist()
+        self.links = materialize(self._build_links(lowest or 0), self.session).repartition(*self._join_keys).persist()
 
     def __enter__(self) -> Backup:
         return self
@@ -63,10 +64,6 @@ class Backup:
     def __exit__(self, *_) -> None:
         self.links.unpersist()
 
-    def adopt(self, stored: DataFrame) -> DataFrame:
-        """Reopen a materialized DataFrame in this backup's session."""
-        return self.session.read.schema(stored.schema).parquet(*stored.inputFiles())
-
     def states(self) -> DataFrame:
         return self.links.filter(F.col("state_id") == F.col("target")).select("state_id").distinct()
 
@@ -102,11 +99,10 @@ class Backup:
 
     def _build_links(self, lowest_action: int) -> DataFrame:
         """Every state also links to itself: that link holds its rewards and hands on its own columns."""
-        model = self.adopt(self.model)
-        onward = model.dropna(subset="next_state_id").selectExpr(
-            "state_id", "action_no", "next_state_id AS target", f"{self.discount}D * prob AS weight", "0D AS reward"
+        onward = self.model.dropna(subset="next_state_id").selectExpr(
+            *PAIR, "next_state_id AS target", f"{self.discount}D * prob AS weight", "0D AS reward"
         )
-        own = model.selectExpr("state_id", "action_no", "state_id AS target", "0D AS weight", "prob * reward AS reward")
+        own = self.model.selectExpr(*PAIR, "state_id AS target", "0D AS weight", "prob * reward AS reward")
         place = f"(bigint(action_no) - {lowest_action})"
         lanes = [
             F.expr(f"sum(if({place} % {self._lanes} = {lane}, {name}, NULL)) AS {name}_{lane}")

@@ -2,7 +2,7 @@
 
 A transition table has rows ``(state_id, action_no, next_state_id, prob, reward, done)``. A *model* is
 such a table after :func:`normalize_transitions`. A *policy* lists the ``(state_id, action_no)`` pairs
-that it mixes equally.
+that it mixes equally. Windows here span only the actions of one state, never its outcomes or visitors.
 """
 
 from __future__ import annotations

@@ -173,7 +173,7 @@ def _settle_values(
 def _starting_values(backup: Backup, initial: DataFrame | None) -> DataFrame:
     if initial is None:
         return backup.states().withColumn("state_value", F.lit(0.0))
-    given = backup.adopt(materialize(initial.select("state_id", "state_value")))
+    given = materialize(initial.select("state_id", "state_value"), backup.session)
     return backup.states().join(given, "state_id", "left").withColumn("state_value", F.zeroifnull("state_value"))
 
 

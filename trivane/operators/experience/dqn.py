@@ -117,7 +117,7 @@ def train_networks(frames: DataFrame, settings: DqnSettings, progress: Progress
 def _frames_until_goal(frames: DataFrame, settings: DqnSettings) -> DataFrame:
     batch_no, steps = batch_number(settings.batch_frames), F.col("outcome.step_count")
     stops = frames.filter(steps > settings.goal_steps).groupBy("run_id").agg(F.min(batch_no).alias("last_batch"))
-    kept = lookup_join(frames, stops, ["run_id"]).filter(~holds(batch_no > F.col("last_batch")))
+    kept = lookup_join(frames, materialize(stops), ["run_id"]).filter(~holds(batch_no > F.col("last_batch")))
     facts = F.array(*[F.col(name).cast("double") for name in ("action_no", "outcome.reward", "outcome.done")])
     return distinct_frames(kept).select(
         *FRAME,
@@ -128,6 +128,7 @@ def _frames_until_goal(frames: DataFrame, settings: DqnSettings) -> DataFrame:
 
 
 def _staged_segments(lessons: DataFrame, max_stages: int) -> DataFrame:
+    """Deal each run's segments, a row for a whole buffer's worth of frames, into consecutive stages."""
     in_order = Window.partitionBy("run_id").orderBy("segment_no")
     stage_no = (F.ntile(max_stages).over(in_order) - 1).cast("bigint")
     return lessons.select(*_SEGMENT).distinct().withColumn("stage_no", stage_no)

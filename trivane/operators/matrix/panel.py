@@ -108,6 +108,7 @@ def indicator_coverage(panel: DataFrame, countries: DataFrame) -> DataFrame:
     )
     located = attach_entities(reporting, countries).filter(F.col("region").isNotNull())
     totals = grouped_total(located, ["region", "indicator_name"], list(years), count="countries")
+    # By now a region has one row per indicator, so these windows are small.
     sized = totals.withColumn("countries", F.max("countries").over(Window.partitionBy("region")))
     indicators = sized.filter(name.isNotNull())
     long = melt_long(indicators, ["region", "indicator_name", "countries"], years, "year_no", "reported")

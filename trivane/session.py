@@ -89,14 +89,15 @@ def release_work_folders(spark: SparkSession) -> None:
     Folder(spark, shared_folder(spark)).remove(_SCRATCH_NAME)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
-    The copy is Parquet, so later plans prune its columns and know its true size.
+    The copy is Parquet, so later plans prune its columns and know its true size: a join broadcasts it if
+    it is small, without first shuffling the other side. ``reader`` reads it back in another session.
     """
     path = work_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -14,6 +14,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -80,9 +81,9 @@ class StoredTable:
         return [f"{self.path}/{folder}" for part in wanted for folder in self._folders.get(part, [])]
 
     def superseded(self) -> list[str]:
-        """Folders that the current version does not use; a retention job may delete them."""
-        unused = set(Folder(self.spark, self.path).names()) - self._roots() - {"_versions"}
-        return [f"{self.path}/{name}" for name in sorted(unused)]
+        """Data folders that the current version does not use; they may be deleted while no job is writing."""
+        roots = {name for name in Folder(self.spark, self.path).names() if re.fullmatch(r"\d{8}-[0-9a-f]{8}", name)}
+        return [f"{self.path}/{name}" for name in sorted(roots - self._roots())]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         if not self.exists:

@@ -18,6 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def parquet_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read Parquet files of unknown origin. A declared column that they lack is an error, not all nulls."""
+    found = spark.read.parquet(path)
+    if schema is None:
+        return found
+    missing = [name for name in StructType.fromDDL(schema).names if name not in found.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_arrivals(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive under ``path`` with the declared schema of table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -80,7 +80,9 @@ def track_transitions(arriving_steps: DataFrame, output: str, interval: str | No
     def apply(batch: DataFrame, batch_no: int) -> None:
         if not is_new(batch_no, counted):
             return
-        fresh = materialize(batch.join(counted.read_near(batch), "step_id", "left_anti")) if counted.exists else batch
+        fresh = batch
+        if counted.exists:
+            fresh = materialize(batch.join(counted.read_matching(batch), "step_id", "left_anti"))
         if is_new(batch_no, model):
             counts = steps.outcome_counts(fresh)
             if model.exists:

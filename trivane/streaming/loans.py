@@ -58,11 +58,12 @@ def track_new_clients(
     def apply(batch: DataFrame, batch_no: int) -> None:
         if not is_new(batch_no, activity):
             return
-        seen = reports.active_months(Portfolio.from_exports(batch, clients))
-        stored = activity.read() if activity.exists else seen.limit(0)
-        fresh = materialize(seen.join(stored, seen.columns, "left_anti"))
+        seen = materialize(reports.active_months(Portfolio.from_exports(batch, clients)))
+        known = seen.limit(0)
+        if activity.exists:
+            known = materialize(activity.read().join(seen, "client_uuid", "left_semi"))
+        fresh = seen.join(known, seen.columns, "left_anti")
         if is_new(batch_no, counts):
-            known = stored.join(fresh, "client_uuid", "left_semi")
             withdrawn = reports.count_newcomers(known).withColumns({name: -F.col(name) for name in _CLIENT_COUNTS})
             changes = reports.count_newcomers(known.unionByName(fresh)).unionByName(withdrawn)
             counts.merge(changes, lambda months: grouped_total(months, _MONTH, _CLIENT_COUNTS), batch_no=batch_no)
