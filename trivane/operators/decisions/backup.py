@@ -71,12 +71,14 @@ class Backup:
         """A function that backs up a table with one row for each of the :meth:`states`.
 
         Each of the ``gains`` is SQL for what a link adds to an action's value, in terms of ``{reward}``,
-        the discounted probability ``{weight}`` and the successor's columns. The result has an array of
-        that name per state, with null for the actions it lacks, and the state's own ``carried`` columns.
+        the discounted probability ``{weight}`` and the successor's columns. Per state, the result has
+        an array of that name with null for the actions it lacks, its maximum as ``best_<name>``, and the
+        state's own ``carried`` columns. Spark builds the array only if it is used.
         """
         lanes = [{"reward": f"reward_{lane}", "weight": f"weight_{lane}"} for lane in range(self._lanes)]
         sums = {name: [f"sum({gain.format(**lane)})" for lane in lanes] for name, gain in gains.items()}
         totals = [F.expr(f"array({', '.join(per_lane)}) AS {name}") for name, per_lane in sums.items()]
+        totals += [F.expr(f"greatest({', '.join(per_lane)}, NULL) AS best_{name}") for name, per_lane in sums.items()]
         totals += [F.expr(f"max(if(state_id = target, {name}, NULL)) AS {name}") for name in carried]
         keys = [F.col(key) for key in self._keys]
 
@@ -124,5 +126,6 @@ def _partition_count(rows: int, cores: int) -> int:
 
 def _join_action_groups(groups: DataFrame, arrays: Sequence[str], carried: Sequence[str]) -> DataFrame:
     gathered = F.collect_list(F.struct(*arrays)).alias("_groups")
-    states = groups.groupBy("state_id").agg(gathered, *[F.max(name).alias(name) for name in carried])
-    return states.select("state_id", *[F.flatten(f"_groups.{name}").alias(name) for name in arrays], *carried)
+    scalars = [*[f"best_{name}" for name in arrays], *carried]
+    states = groups.groupBy("state_id").agg(gathered, *[F.max(name).alias(name) for name in scalars])
+    return states.select("state_id", *[F.flatten(f"_groups.{name}").alias(name) for name in arrays], *scalars)

@@ -2,19 +2,19 @@
 
 A transition table has rows ``(state_id, action_no, next_state_id, prob, reward, done)``. A *model* is
 such a table after :func:`normalize_transitions`. A *policy* lists the ``(state_id, action_no)`` pairs
-that it mixes equally. Windows here span only the actions of one state, never its outcomes or visitors.
+that it mixes equally.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trivane.functions.actions import TIE
 from trivane.functions.cleaning import holds
-from trivane.operators.relational import lookup_join, with_group_aggregates
+from trivane.operators.relational import lookup_join, named, with_group_aggregates
 
 DISCOUNT = 0.9
 PAIR = ["state_id", "action_no"]
@@ -80,14 +80,14 @@ def q_values(model: DataFrame, values: DataFrame, discount: float = DISCOUNT) ->
     return outcomes.groupBy(*PAIR).agg(F.sum(gain).alias("q_value"))
 
 
-def is_best(score: str, keys: Sequence[str] = ("state_id",)) -> Column:
-    """Whether a row, one per item of its group, ties with the group's highest score or no row has one."""
-    highest = F.max(score).over(Window.partitionBy(*keys))
-    return highest.isNull() | holds(F.col(score) >= highest - TIE)
+def ties_with(score: str, highest: str) -> Column:
+    """Whether a score ties with the highest of its group, or the group has no score at all."""
+    return F.col(highest).isNull() | holds(F.col(score) >= F.col(highest) - TIE)
 
 
 def best_rows(rows: DataFrame, score: str, keys: Sequence[str] = ("state_id",)) -> DataFrame:
-    return rows.withColumn("_is_best", is_best(score, keys)).filter("_is_best").drop("_is_best")
+    compared = with_group_aggregates(rows, keys, _highest=F.max(score))
+    return compared.filter(ties_with(score, "_highest")).drop("_highest")
 
 
 def argmax_ties(rows: DataFrame, keys: Sequence[str], item: str, score: str, name: str) -> DataFrame:
@@ -112,8 +112,10 @@ def follow_policy(transitions: DataFrame, policy: DataFrame) -> DataFrame:
     """A model whose only action is to follow ``policy``; a state that it does not list mixes all actions."""
     outcomes = possible_outcomes(transitions)
     listed = policy.select(*PAIR, F.lit(1).alias("listed")).distinct()
-    used = best_rows(outcomes.groupBy(*PAIR).agg(F.sum("prob").alias("mass")).join(listed, PAIR, "left"), "listed")
-    shares = used.select(*PAIR, (F.col("mass") * F.count("*").over(Window.partitionBy("state_id"))).alias("mass"))
+    actions = outcomes.groupBy(*PAIR).agg(F.sum("prob").alias("mass")).join(listed, PAIR, "left")
+    counted = with_group_aggregates(actions, ["state_id"], chosen=F.sum("listed"), offered=F.count("*"))
+    used = counted.filter(F.col("listed").isNotNull() | F.col("chosen").isNull())
+    shares = used.select(*PAIR, (F.col("mass") * F.coalesce("chosen", "offered")).alias("mass"))
     mixed = {"action_no": F.lit(0), "prob": F.col("prob") / F.col("mass")}
     return lookup_join(outcomes, shares, PAIR, "inner").withColumns(mixed).select(*MODEL_COLUMNS)
 
@@ -121,10 +123,8 @@ def follow_policy(transitions: DataFrame, policy: DataFrame) -> DataFrame:
 def policy_improvement(model: DataFrame, checkpoint: DataFrame, discount: float = DISCOUNT) -> DataFrame:
     """An agent's saved actions per state beside those that one look ahead from its values prefers."""
     q = q_values(model, best_values(checkpoint, "q_online"), discount).join(checkpoint, PAIR, "left")
-    chosen = {
-        "old_actions": F.when(is_best("q_online"), F.col("action_no")),
-        "new_actions": F.when(is_best("q_value"), F.col("action_no")),
-    }
-    states = q.withColumns(chosen).groupBy("state_id")
-    compared = states.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in chosen])
+    rated = with_group_aggregates(q, ["state_id"], old_best=F.max("q_online"), new_best=F.max("q_value"))
+    choices = {"old_actions": ties_with("q_online", "old_best"), "new_actions": ties_with("q_value", "new_best")}
+    lists = {name: F.sort_array(F.collect_list(F.when(chosen, F.col("action_no")))) for name, chosen in choices.items()}
+    compared = rated.groupBy("state_id").agg(*named(lists))
     return compared.withColumn("changed", F.col("old_actions") != F.col("new_actions"))

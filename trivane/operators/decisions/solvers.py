@@ -192,7 +192,7 @@ def _draft_sweeps(
     observations, history = [Observation() for _ in numbers], []
     sweep = backup.sweeper({"q": _GAIN}, ["state_value"])
     for number, observation in zip(numbers, observations):
-        values = sweep(values).selectExpr("state_id", "array_max(q) AS state_value", "state_value AS basis", *history)
+        values = sweep(values).selectExpr("state_id", "best_q AS state_value", "state_value AS basis", *history)
         values = values.observe(observation, largest_change)
         if keep_all:
             history.append(f"after_{number}")
@@ -216,13 +216,13 @@ def _improve_policy(
     while not settled and rounds < max_rounds:
         if rounds:
             values = table.read().filter(F.col("round_no") == rounds)
-            in_policy = f"basis_q[i] >= array_max(basis_q) - {TIE}"
+            in_policy = f"basis_x >= best_basis_q - {TIE}"
         else:
             values, in_policy = backup.states().selectExpr("*", "0D AS state_value", "0D AS basis"), "x IS NOT NULL"
         rounds += 1
-        chosen = f"filter(q, (x, i) -> {in_policy})"
+        chosen = f"array_compact(zip_with(q, basis_q, (x, basis_x) -> if({in_policy}, x, NULL)))"
         evaluated = f"aggregate({chosen}, 0D, (total, x) -> total + x) / size({chosen}) AS state_value"
-        changed = f"size(filter(q, (x, i) -> ({in_policy}) != (x >= array_max(q) - {TIE}))) > 0 AS changed"
+        changed = f"array_max(zip_with(q, basis_q, (x, basis_x) -> ({in_policy}) != (x >= best_q - {TIE}))) AS changed"
         for _ in range(sweeps - 1):
             values = sweep(values).selectExpr("state_id", evaluated, "basis")
         values = sweep(values).selectExpr(
