@@ -75,6 +75,23 @@ def test_value_iteration_resumes_and_reports_its_limit(frame, output, commits):
     assert [len(notes["changes"]) for notes in commits.to("progress")] == [sweeps - 2, sweeps]
 
 
+def test_a_run_survives_losing_all_cached_and_shuffled_data(spark, frame, monkeypatch):
+    draft, services, lost = StoredTable.draft, spark._jsc.sc().env(), []
+
+    def draft_after_a_loss(table, rows):
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        for rdd_id in list(spark._jsc.getPersistentRDDs()):
+            services.blockManager().master().removeRdd(rdd_id, True)
+            lost.append(rdd_id)
+        return draft(table, rows)
+
+    monkeypatch.setattr(StoredTable, "draft", draft_after_a_loss)
+    sweeps = solvers.SWEEPS_PER_JOB + 2
+    solution = solvers.value_iteration(model.normalize_transitions(frame("mdp_transitions", LOOP)), max_sweeps=sweeps)
+    assert lost
+    assert_same_rows(solution.with_policy(), solved_rows(LOOP, max_sweeps=sweeps)[0])
+
+
 def test_other_inputs_do_not_resume_and_may_bring_starting_values(frame, output):
     jobs.solve_by_values(frame("mdp_transitions", LOOP), output, max_sweeps=2)
     start = {2: 50.0, 99: 1.0}

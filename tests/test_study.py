@@ -147,9 +147,12 @@ def test_approximate_quartiles_are_close_in_rank(spark, data_dir):
             assert (own <= row[name]).sum() >= (fraction - 0.001) * len(own) - 1
 
 
-def test_exact_quartiles_of_large_tied_tiny_and_empty_variables(spark):
+@pytest.mark.parametrize("tasks_per_sketch", [profile.TASKS_PER_SKETCH, 2])
+def test_exact_quartiles_of_large_tied_tiny_and_empty_variables(spark, monkeypatch, tasks_per_sketch):
+    monkeypatch.setattr(profile, "TASKS_PER_SKETCH", tasks_per_sketch)
     rows = spark.range(0, 30_002, numPartitions=6).selectExpr(
         "exp(10 * sin(id)) AS smooth",
+        "sqrt(id) AS sorted",
         "double(if(id % 3 = 0, 5, id % 11)) AS tied",
         "double(if(id < 15001, 0, 100)) AS split",
         "if(id < 4, double(id * id), double('NaN')) AS tiny",
@@ -162,6 +165,10 @@ def test_exact_quartiles_of_large_tied_tiny_and_empty_variables(spark):
     assert_same_rows(profile.column_summary(rows, rows.columns), expected, 1e-12)
 
 
+def test_an_empty_table_still_lists_its_variables(frame):
+    assert_same_rows(profile.column_summary(frame("x double", []), ["x"]), [("x", 0, 0, *[None] * 6)])
+
+
 def test_variance_ignores_a_large_offset_and_needs_two_values(frame):
     rows = frame("x double, y double", [(1e9 + 1, 3.0), (1e9 + 2, None), (1e9 + 3, math.nan)])
     assert_same_rows(profile.column_moments(rows, ["x", "y"]), [("x", 1e9 + 2, 1.0), ("y", 3.0, None)])

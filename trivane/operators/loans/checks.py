@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trivane.functions.cleaning import holds
 from trivane.operators.loans.book import AMOUNT_TYPE, clean_clients, identified, parse_and_check_dates
 from trivane.operators.relational import complete_levels, grouped_total, lookup_join
+from trivane.session import materialize
 
 CHECKS = (
     "repeated_loan",
@@ -23,7 +24,7 @@ CHECKS = (
 
 def failing_loans(repayments: DataFrame, clients: DataFrame) -> DataFrame:
     """The repayment rows as they are, once for each ``check_name`` that they fail."""
-    repeats = grouped_total(repayments, ["loan_id"], [], count="copies").filter(F.col("copies") > 1)
+    repeats = materialize(grouped_total(repayments, ["loan_id"], [], count="copies").filter(F.col("copies") > 1))
     listed = identified(clean_clients(clients)).groupBy("client_uuid")
     matches = listed.agg(F.count("*").alias("listings"), F.count("company_size").alias("sized_listings"))
     principal = F.col("current_principal")

@@ -23,6 +23,8 @@ _SKETCH_ACCURACY = 2000
 _BRACKET_MARGIN = 2 / _SKETCH_ACCURACY
 _MIN_BRACKETED = 4 * _SKETCH_ACCURACY
 
+TASKS_PER_SKETCH = 1000
+
 
 class Scaling(NamedTuple):
     variable: str
@@ -64,16 +66,9 @@ def column_summary(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     each quartile. The second pass moves every value outside the brackets onto the edge of one, which
     changes no rank inside them, so that under 1% of the values are left to shuffle and sort.
     """
-    fractions = [f"{fraction + side * _BRACKET_MARGIN}D" for fraction in QUARTILES.values() for side in (-1, 1)]
-    outline = _per_variable(
-        rows,
-        variables,
-        lambda v: f"""
-            count({v}) AS observed, count(*) - count({v}) AS missing, min({v}) AS minimum, avg({v}) AS mean,
-            max({v}) AS maximum, percentile_approx({v}, array({", ".join(fractions)}), {_SKETCH_ACCURACY}) AS edges""",
-    )
-    found = outline.collect()
-    snapped = {own.variable: _snap(column(own.variable), own.edges) for own in found if own.observed >= _MIN_BRACKETED}
+    outline = _outline(rows, variables)
+    found = outline.collect() or [(name, 0, 0, None, None, None, []) for name in variables]
+    snapped = {name: _snap(column(name), edges) for name, observed, *_, edges in found if observed >= _MIN_BRACKETED}
     values = finite_values(rows, variables).withColumns(snapped)
     cells = melt_long(values, [], {name: name for name in variables}, "variable", "value").dropna()
     counts = grouped_total(cells, ["variable", "value"], [], count="copies")
@@ -115,14 +110,42 @@ def pairwise_correlation(rows: DataFrame, variables: Sequence[str]) -> DataFrame
     return by_pair.agg(*named(figures)).select(first.alias("variable_a"), second.alias("variable_b"), *figures)
 
 
-def _per_variable(rows: DataFrame, variables: Sequence[str], aggregates: Callable[[str], str]) -> DataFrame:
-    """One row per variable with its SQL ``aggregates``, from a single aggregation over all columns."""
+def _per_variable(
+    rows: DataFrame, variables: Sequence[str], aggregates: Callable[[str], str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group and variable with its SQL ``aggregates``, from a single aggregation over all columns."""
     figures = ", ".join(f"struct({aggregates(quoted(name))})" for name in variables)
-    totals = finite_values(rows, variables).agg(F.expr(f"array({figures})").alias("figures"))
+    totals = finite_values(rows, variables).groupBy(*keys).agg(F.expr(f"array({figures})").alias("figures"))
     label = F.lit(list(variables))[F.col("pos")]
     return totals.select(F.posexplode("figures")).select(label.alias("variable"), "col.*")
 
 
+def _outline(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Per variable: counts, extremes, mean, and the low and high ``edges`` of each quartile's bracket.
+
+    No task merges more than ``TASKS_PER_SKETCH`` sketches. A quartile of all rows lies among those of
+    the branches, so the widest of the branches' brackets holds it.
+    """
+    fractions = [f"{fraction + side * _BRACKET_MARGIN}D" for fraction in QUARTILES.values() for side in (-1, 1)]
+    branches = _per_variable(
+        rows.withColumn("_branch", F.floor(F.spark_partition_id() / TASKS_PER_SKETCH)),
+        variables,
+        lambda v: f"""
+            count({v}) AS observed, count(*) - count({v}) AS missing, min({v}) AS minimum, sum({v}) AS total,
+            max({v}) AS maximum, percentile_approx({v}, array({", ".join(fractions)}), {_SKETCH_ACCURACY}) AS edges""",
+        ["_branch"],
+    )
+    widest = [(F.max if place % 2 else F.min)(F.col("edges")[place]) for place in range(len(fractions))]
+    return branches.groupBy("variable").agg(
+        F.sum("observed").alias("observed"),
+        F.sum("missing").alias("missing"),
+        F.min("minimum").alias("minimum"),
+        ratio(F.sum("total"), F.sum("observed")).alias("mean"),
+        F.max("maximum").alias("maximum"),
+        F.array(*widest).alias("edges"),
+    )
+
+
 def _snap(value: Column, edges: Sequence[float]) -> Column:
     """Keep a value inside one of the ascending (low, high) brackets; move any other to a bracket's edge."""
     brackets = list(zip(edges[::2], edges[1::2]))
