@@ -146,6 +146,13 @@ def test_a_state_without_a_policy_mixes_all_its_actions(frame):
     assert_same_rows(solution.values, brute_force.solve(process, max_sweeps=3, policy=policy)[0].items())
 
 
+def test_huge_rewards_cost_no_state_its_best_action(frame):
+    rows = [(*row[:4], (row[4] or 0.1) * 1.234567e13, row[5]) for row in random_transitions([0, 1, 2]) * 3]
+    process = model.normalize_transitions(frame("mdp_transitions", rows).repartition(5))
+    policy = solvers.value_iteration(process, max_sweeps=2).with_policy().collect()
+    assert {row.state_id for row in policy if row.best_actions} == set(brute_force.table_process(rows))
+
+
 def test_an_empty_process_has_an_empty_solution(frame, output):
     assert jobs.solve_by_values(frame("mdp_transitions", [(1, 0, 1, 0.0, 1.0, False)]), output).collect() == []
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trivane.functions.actions import TIE
 from trivane.functions.cleaning import holds
 from trivane.operators.relational import lookup_join, named, with_group_aggregates
+from trivane.session import materialize
 
 DISCOUNT = 0.9
 PAIR = ["state_id", "action_no"]
@@ -86,6 +87,11 @@ def ties_with(score: str, highest: str) -> Column:
 
 
 def best_rows(rows: DataFrame, score: str, keys: Sequence[str] = ("state_id",)) -> DataFrame:
+    """The rows that tie for their group's highest score.
+
+    They are read twice, so a score that Spark sums must be stored first: two sums of the same large
+    numbers can differ by more than a tie allows.
+    """
     compared = with_group_aggregates(rows, keys, _highest=F.max(score))
     return compared.filter(ties_with(score, "_highest")).drop("_highest")
 
@@ -97,7 +103,7 @@ def argmax_ties(rows: DataFrame, keys: Sequence[str], item: str, score: str, nam
 
 
 def greedy_policy(q: DataFrame, score: str = "q_value", exits: DataFrame | None = None) -> DataFrame:
-    """Each state's ``best_q`` and array of ``best_actions``; the ``exits`` need no action and are left out."""
+    """Each state's ``best_q`` and array of ``best_actions`` in stored values, except for the ``exits``."""
     greedy = argmax_ties(q, ["state_id"], "action_no", score, "best_actions").withColumnRenamed(score, "best_q")
     return greedy if exits is None else greedy.join(exits, "state_id", "left_anti")
 
@@ -122,7 +128,7 @@ def follow_policy(transitions: DataFrame, policy: DataFrame) -> DataFrame:
 
 def policy_improvement(model: DataFrame, checkpoint: DataFrame, discount: float = DISCOUNT) -> DataFrame:
     """An agent's saved actions per state beside those that one look ahead from its values prefers."""
-    q = q_values(model, best_values(checkpoint, "q_online"), discount).join(checkpoint, PAIR, "left")
+    q = materialize(q_values(model, best_values(checkpoint, "q_online"), discount).join(checkpoint, PAIR, "left"))
     rated = with_group_aggregates(q, ["state_id"], old_best=F.max("q_online"), new_best=F.max("q_value"))
     choices = {"old_actions": ties_with("q_online", "old_best"), "new_actions": ties_with("q_value", "new_best")}
     lists = {name: F.sort_array(F.collect_list(F.when(chosen, F.col("action_no")))) for name, chosen in choices.items()}

@@ -44,7 +44,8 @@ class Solution:
 
     def with_policy(self) -> DataFrame:
         """The values with each state's ``best_actions``, joined by commas."""
-        return self.values.join(greedy_policy(self.q).select("state_id", action_list("best_actions")), "state_id")
+        greedy = greedy_policy(materialize(self.q))
+        return self.values.join(greedy.select("state_id", action_list("best_actions")), "state_id")
 
 
 def value_iteration(
