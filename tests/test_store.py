@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from trivane.operators.relational import grouped_total
+from trivane.sources.changelog import ChangeLog
 from trivane.sources.keyed import KeyedTable
 from trivane.sources.progress import Progress, StateTable
 from trivane.sources.store import StoredTable, publish, publish_all, published
@@ -12,6 +13,10 @@ from trivane.sources.store import StoredTable, publish, publish_all, published
 PAIRS = "id bigint, amount bigint"
 
 
+def summed(rows):
+    return grouped_total(rows, ["id"], ["amount"])
+
+
 def test_a_table_must_be_published_before_it_is_read(spark, output):
     with pytest.raises(FileNotFoundError):
         published(spark, output)
@@ -45,12 +50,10 @@ def test_changes_rewrite_only_the_parts_they_touch(spark, frame, output):
     table = KeyedTable(spark, output, ["id"], ids_per_range=10)
     table.replace(frame(PAIRS, [(1, 1), (2, 2), (11, 11), (-25, 25)]))
     untouched = table.locations(["1"])
-    table.upsert(frame(PAIRS, [(2, 200), (31, 31)]))
-    table.merge(frame(PAIRS, [(1, 5)]), lambda rows: grouped_total(rows, ["id"], ["amount"]))
-    table.append(frame(PAIRS, [(32, 32)]))
+    table.merge(frame(PAIRS, [(1, 5), (31, 31)]), summed)
     assert table.locations(["1"]) == untouched
-    assert_same_rows(published(spark, output), [(1, 6), (2, 200), (11, 11), (-25, 25), (31, 31), (32, 32)])
-    assert_same_rows(table.read_matching(frame(PAIRS, [(2, 0), (2, 0), (99, 0)])), [(2, 200)])
+    assert_same_rows(published(spark, output), [(1, 6), (2, 2), (11, 11), (-25, 25), (31, 31)])
+    assert_same_rows(table.read_matching(frame(PAIRS, [(2, 0), (2, 0), (99, 0)])), [(2, 2)])
 
 
 def test_rows_of_many_parts_are_gathered_into_few_files(spark, output):
@@ -58,13 +61,26 @@ def test_rows_of_many_parts_are_gathered_into_few_files(spark, output):
     assert (stored.count(), len(stored.inputFiles())) == (200, 20)
 
 
-def test_appends_are_compacted(spark, output, monkeypatch):
-    monkeypatch.setattr("trivane.sources.store.MAX_FOLDERS_PER_PART", 2)
+def test_a_change_log_merges_its_small_runs_and_leaves_the_large_one(spark, frame, output):
+    log = ChangeLog(spark, output, "id", summed)
+    log.add(frame(PAIRS, [(n, 1) for n in range(-50, 50)]))
+    (large,) = log.locations()
+    for rows in ([], *[[(n % 2, 10)] for n in range(5)]):
+        log.add(frame(PAIRS, rows))
+    assert (len(log.locations()), log.locations()[0]) == (2, large)
+    expected = {n: 1 for n in range(-50, 50)} | {0: 31, 1: 21}
+    assert_same_rows(ChangeLog(spark, output, "id", summed).current(), expected.items())
+    wanted = frame(PAIRS, [(-(2**63), 0), (-7, 0), (1, 0), (1, 0), (2**63 - 1, 0)])
+    assert_same_rows(log.matching(wanted), [(-7, 1), (1, 21)])
+    assert log.matching(frame(PAIRS, [])).collect() == []
+
+
+def test_a_reader_outlives_several_commits(spark, frame, output):
     table = StoredTable(spark, output)
-    for number in range(3):
-        table.append(spark.range(number, number + 1))
-    assert len(table.locations()) == 1
-    assert_same_rows(table.read(), [(0,), (1,), (2,)])
+    first = table.replace(frame(PAIRS, [(1, 0)]))
+    for amount in range(1, 4):
+        table.replace(frame(PAIRS, [(1, amount)]))
+    assert_same_rows(first, [(1, 0)])
 
 
 def test_a_merge_can_empty_a_part(spark, frame, output):
@@ -78,7 +94,7 @@ def test_a_merge_can_empty_a_part(spark, frame, output):
 
 def test_a_writer_removes_only_what_it_wrote_itself(spark, frame, output):
     publish(frame(PAIRS, [(0, 0)]), output)
-    table = StoredTable(spark, output)
+    table = StoredTable(spark, output, retention_seconds=0)
     (inherited,) = table.locations()
     os.mkdir(f"{output}/unrelated")
     written = []
@@ -100,10 +116,10 @@ def test_progress_belongs_to_one_input_and_its_settings(spark, frame, output):
         return StateTable(spark, Progress.of(output, frame(PAIRS, rows)), limit=limit, rate=rate)
 
     rows = [(1, None), (2, 5), (2, 5)]
-    state(rows).append(frame(PAIRS, [(7, 7)]), rounds=3)
+    state(rows).replace_parts(frame(PAIRS, [(7, 7)]), rounds=3)
     assert state(rows[::-1]).saved == {"rounds": 3}
     assert not state(rows, limit=2).saved
     assert not state(rows, rate=0.6).saved
     assert not state([(None, 1), *rows[1:]]).saved
-    state(rows[:1]).append(frame(PAIRS, [(8, 8)]))
+    state(rows[:1]).replace_parts(frame(PAIRS, [(8, 8)]))
     assert_same_rows(published(spark, output), [(8, 8)])

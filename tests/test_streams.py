@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,8 +15,9 @@ from trivane.operators.matrix.profile import pairwise_correlation
 from trivane.plans import experience_sql, loans_sql, streams, streams_sql
 from trivane.plans.loans import UPDATES_END, read_exports
 from trivane.sources.store import published
-from trivane.sources.tables import read_arrivals, read_table
+from trivane.sources.tables import read_arrivals, read_table, stream_table
 from trivane.streaming import experience, loans, matrix
+from trivane.streaming.runner import with_settings
 
 
 @pytest.fixture
@@ -50,9 +52,8 @@ def test_origination(spark, small_data_dir, replay, clients, output):
     assert_matches_sql(loans.origination_report(spark, output), streams_sql.ORIGINATION_WITH_RATE_SQL, small_data_dir)
 
 
-@pytest.mark.parametrize("table", ["counts", "activity"])
-def test_new_clients(spark, small_data_dir, replay, clients, output, table):
-    replay("fact_repayment", lambda stream: loans.track_new_clients(stream, clients, output), table)
+def test_new_clients(spark, small_data_dir, replay, clients, output):
+    replay("fact_repayment", lambda stream: loans.track_new_clients(stream, clients, output), "counts")
     assert_matches_sql(loans.new_clients_report(spark, output), loans_sql.NEW_VS_EXISTING_SQL, small_data_dir)
 
 
@@ -84,35 +85,32 @@ def test_pairs_without_enough_rows_or_variation(frame):
 
 def test_episode_monitor(spark, small_data_dir, replay, output):
     replay("agent_steps", lambda stream: experience.monitor_episodes(stream, output), "sessions")
-    assert_matches_sql(published(spark, f"{output}/sessions"), streams_sql.EPISODE_SESSIONS_SQL, small_data_dir)
+    assert_matches_sql(experience.sessions_report(spark, output), streams_sql.EPISODE_SESSIONS_SQL, small_data_dir)
 
 
-def test_a_session_is_announced_once_the_watermark_has_passed_it(spark, frame, tmp_path, output):
-    def at(minutes):
-        return dt.datetime(2021, 3, 1) + dt.timedelta(minutes=minutes)
-
-    def deliver(*steps):
-        rows = [(step_id, at(minutes), episode, 1, 0, 2.0, 1, done) for step_id, episode, minutes, done in steps]
-        frame("agent_steps", rows).write.mode("append").parquet(str(tmp_path / "inbox"))
-        stream = read_arrivals(spark, str(tmp_path / "inbox"), "agent_steps")
-        experience.announce_episodes(stream, output, "1 hour", goal=2).awaitTermination()
-        return spark.read.parquet(f"{output}/closed")
-
-    assert deliver((1, 1, 0, False), (3, 1, 60, True)).count() == 0
-    closed = deliver((2, 1, 30, False), (3, 1, 60, True), (4, 1, 91, False), (5, 2, 500, False))
-    assert_same_rows(closed, [(1, at(0), at(60), 3, 6.0, True, True), (1, at(91), at(91), 1, 2.0, False, False)])
-
-
-@pytest.mark.parametrize("table", ["transitions", "counted"])
-def test_transition_model(spark, small_data_dir, replay, output, table):
-    replay("agent_steps", lambda stream: experience.track_transitions(stream, output), table)
-    model = published(spark, f"{output}/transitions").drop("reward")
+def test_transition_model(spark, small_data_dir, replay, output):
+    replay("agent_steps", lambda stream: experience.track_transitions(stream, output), "transitions")
+    model = experience.transitions_report(spark, output)
     assert_matches_sql(model, experience_sql.ESTIMATED_TRANSITIONS_SQL, small_data_dir)
 
 
 def test_replay_buffer_evicts_old_frames(spark, small_data_dir, replay, output):
     replay("pole_frames", lambda stream: experience.collect_frames(stream, output, capacity=150), "status")
-    status = published(spark, f"{output}/status")
+    status = experience.buffer_report(spark, output)
     assert_matches_sql(status, streams_sql.REPLAY_BUFFER_STATUS_SQL.replace("100000", "150"), small_data_dir)
-    held = published(spark, f"{output}/buffer").groupBy("run_id").count()
+    held = experience.buffered_frames(spark, output).groupBy("run_id").count()
     assert_same_rows(held, status.select("run_id", "buffer_frames"))
+
+
+def test_tables_refuse_a_stream_with_another_checkpoint(spark, small_data_dir, clients, output):
+    stream = stream_table(spark, small_data_dir, "fact_repayment")
+    loans.track_origination(stream, clients, output).awaitTermination()
+    shutil.copytree(f"{output}/origination", f"{output}/restored/origination")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        loans.track_origination(stream, clients, f"{output}/restored").awaitTermination()
+
+
+def test_a_stream_with_its_own_settings_leaves_the_session_alone(spark, small_data_dir):
+    name = "spark.sql.shuffle.partitions"
+    stream = with_settings(stream_table(spark, small_data_dir, "district_matrix"), {name: "3"})
+    assert (stream.isStreaming, stream.sparkSession.conf.get(name), spark.conf.get(name)) == (True, "3", "8")

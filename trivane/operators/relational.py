@@ -70,6 +70,12 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ag
     return rows.groupBy(*keys).agg(latest, *named(aggregates)).select(*keys, "_latest.*", *aggregates)
 
 
+def latest_group(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """All rows of each key's highest ``version``, for keys with a bounded number of rows."""
+    age = F.rank().over(Window.partitionBy(key).orderBy(F.desc(version)))
+    return rows.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age")
+
+
 def first_seen(rows: DataFrame, entity: str, period: str) -> DataFrame:
     """Add ``first_period`` and ``is_first`` to a table with one row per entity and period."""
     earliest = rows.withColumn("first_period", F.min(period).over(Window.partitionBy(entity)))

@@ -53,18 +53,18 @@ def stream_episode_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, score and goal flag of each stretch of an episode between two silences."""
     output = work_folder(spark, "episodes")
     experience.monitor_episodes(stream_table(spark, data_dir, "agent_steps"), output).awaitTermination()
-    return published(spark, f"{output}/sessions")
+    return experience.sessions_report(spark, output)
 
 
 def stream_transition_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated transition table, kept current as steps arrive."""
     output = work_folder(spark, "transitions")
     experience.track_transitions(stream_table(spark, data_dir, "agent_steps"), output).awaitTermination()
-    return published(spark, f"{output}/transitions").drop("reward")
+    return experience.transitions_report(spark, output)
 
 
 def stream_replay_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run's bounded replay buffer holds, and whether it is warmed up and at its goal."""
     output = work_folder(spark, "replay")
     experience.collect_frames(stream_table(spark, data_dir, "pole_frames"), output).awaitTermination()
-    return published(spark, f"{output}/status")
+    return experience.buffer_report(spark, output)

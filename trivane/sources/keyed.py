@@ -21,9 +21,9 @@ _FEW_PARTS = 16
 class KeyedTable(StoredTable):
     """A table whose rows, one or several per key, are replaced together.
 
-    The first key is an integer id, and each range of ``ids_per_range`` ids lies in one part. Ids rise
-    with time and changes mostly concern recent ones, so a change touches few parts. A small table
-    passes ``None``, has a single part and may have keys of any type.
+    The first key is an integer id, and each range of ``ids_per_range`` ids lies in one part. A merge
+    rewrites the parts that it touches, which keeps reading cheap and suits a job that runs now and then;
+    a stream uses a ``ChangeLog``. A small table passes ``None``, has one part and may have keys of any type.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], ids_per_range: int | None = IDS_PER_RANGE):
@@ -31,29 +31,15 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, part)
         self.keys = list(keys)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the parts that ``rows`` fall into."""
-        return self.read(self._parts_of(rows))
-
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``."""
-        return self._compared(self.read_near(rows), rows, "left_semi")
+        return self._compared(self.read(self._parts_of(rows)), rows, "left_semi")
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         return super().replace(self._gathered(rows, self._parts_of(rows)), **notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        super().append(self._gathered(rows, self._parts_of(rows)), **notes)
-
-    def upsert(self, changes: DataFrame, **notes: Any) -> None:
-        """Put ``changes`` in the place of all stored rows that have one of their keys."""
-        self._rewrite(changes, lambda _: changes, notes)
-
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Replace the rows of the changed keys by ``resolve`` of those rows and the ``changes`` together."""
-        self._rewrite(changes, resolve, notes)
-
-    def _rewrite(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], notes: dict[str, Any]) -> None:
         touched = self._parts_of(changes)
         if self.locations(touched):
             matched, kept = (self._compared(self.read(touched), changes, how) for how in ("left_semi", "left_anti"))

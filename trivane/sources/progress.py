@@ -56,7 +56,7 @@ class StateTable(StoredTable):
         limit: float = math.inf,
         **settings: Any,
     ):
-        super().__init__(spark, progress.path if progress else work_folder(spark, "state"), part)
+        super().__init__(spark, progress.path if progress else work_folder(spark, "state"), part, retention_seconds=0)
         self._run = json.dumps({"inputs": progress and progress.inputs, **settings}, sort_keys=True)
         self._limit = limit
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 from trivane.session import concurrently
 from trivane.sources.files import Folder
 
-MAX_FOLDERS_PER_PART = 64
+RETENTION_SECONDS = 6 * 3600.0
 
 _PART = "part"
 _WHOLE = ""
@@ -40,21 +41,28 @@ class Draft:
     schema: StructType
     folders: dict[str, list[str]]
 
+    def only(self, part: str) -> Draft:
+        return Draft(self.schema, {name: folders for name, folders in self.folders.items() if name == part})
+
 
 class StoredTable:
     """The latest version of the table at ``path`` when opened, plus the changes made through it.
 
     ``part`` splits the rows into parts that are read and replaced separately. Its values are a
     bounded set of integers or plain words, and never null. Each version carries ``notes``, small JSON
-    values that are committed together with the rows, such as the last batch applied.
+    values that are committed together with the rows, such as the last batch applied. Files that a
+    commit supersedes stay for ``retention_seconds``, and at least until the next commit, for readers under way.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, part: Column | None = None, retention_seconds: float = RETENTION_SECONDS
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.part = part
         self._log = Folder(spark, f"{self.path}/_versions")
-        self._written: set[str] = set()
+        self._retention_seconds = retention_seconds
+        self._written: dict[str, float] = {}
         versions = [name for name in self._log.names() if name.endswith(".json")]
         self._head = json.loads(self._log.read_text(versions[-1])) if versions else {}
         self._opened_at = self.version
@@ -88,9 +96,10 @@ class StoredTable:
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        schema = StructType.fromJson(self._head["schema"])
-        locations = self.locations(parts)
-        return self._load(locations, schema) if locations else self.spark.createDataFrame([], schema).limit(0)
+        return self._rows_in(self.locations(parts), StructType.fromJson(self._head["schema"]))
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        return self._rows_in([f"{self.path}/{name}" for held in draft.folders.values() for name in held], draft.schema)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -102,11 +111,6 @@ class StoredTable:
         draft = self.draft(rows)
         self.commit(draft, {*draft.folders, *emptied}, **notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows``; a part that many appends have scattered is gathered into the same new folder."""
-        scattered = [part for part, folders in self._folders.items() if len(folders) >= MAX_FOLDERS_PER_PART]
-        self.commit(self.draft(rows.unionByName(self.read(scattered)) if scattered else rows), scattered, **notes)
-
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Rewrite the table as ``resolve`` of its rows and the ``changes`` together."""
         self.replace(resolve(self.read().unionByName(changes) if self.exists else changes), **notes)
@@ -115,7 +119,7 @@ class StoredTable:
         """Write ``rows`` without showing them to readers yet."""
         root = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         location = f"{self.path}/{root}"
-        self._written.add(root)
+        self._written[root] = time.monotonic()
         if self.part is None:
             self._save(rows.write, location)
             return Draft(rows.schema, {_WHOLE: [root]})
@@ -139,6 +143,9 @@ class StoredTable:
     def _save(self, writer: DataFrameWriter, location: str) -> None:
         writer.parquet(location)
 
+    def _rows_in(self, locations: list[str], schema: StructType) -> DataFrame:
+        return self._load(locations, schema) if locations else self.spark.createDataFrame([], schema).limit(0)
+
     def _load(self, locations: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*locations)
 
@@ -150,10 +157,14 @@ class StoredTable:
         return {folder.partition("/")[0] for held in self._folders.values() for folder in held}
 
     def _tidy(self, in_use: set[str]) -> None:
-        """Remove what this object wrote and the last two versions no longer use, and nothing else."""
-        for root in self._written - in_use:
-            Folder(self.spark, self.path).remove(root)
-        self._written &= in_use
+        """Remove what this object wrote and no version has used for the retention time, and nothing else."""
+        now = time.monotonic()
+        for root, last_used in list(self._written.items()):
+            if root in in_use:
+                self._written[root] = now
+            elif now - last_used >= self._retention_seconds:
+                Folder(self.spark, self.path).remove(root)
+                del self._written[root]
         if self.version - 2 > self._opened_at:
             self._log.remove(f"{self.version - 2:08d}.json")
 

@@ -1,19 +1,24 @@
-"""Streams over arriving agent steps and pole-balancing frames."""
+"""Streams over arriving agent steps and pole-balancing frames.
+
+Files that a stream has superseded stay readable for ``retention_seconds``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trivane.operators.decisions.model import PAIR
 from trivane.operators.experience import frames, steps
 from trivane.operators.experience.frames import BUFFER_FRAMES, WARM_UP_FRAMES
 from trivane.operators.experience.steps import GOAL_STEPS, OUTCOME, SESSION_GAP_SECONDS
-from trivane.operators.relational import grouped_total
+from trivane.operators.relational import latest_group, latest_rows
 from trivane.session import materialize
-from trivane.sources.keyed import KeyedTable
-from trivane.streaming.runner import configured_writer, is_new, start_batches
+from trivane.sources.changelog import ChangeLog
+from trivane.sources.store import RETENTION_SECONDS, StoredTable
+from trivane.streaming.runner import STATE_ON_DISK, Delivery, start_batches, with_settings
 
 
 def monitor_episodes(
@@ -22,76 +27,56 @@ def monitor_episodes(
     gap_seconds: int = SESSION_GAP_SECONDS,
     goal: int = GOAL_STEPS,
     interval: str | None = None,
+    retention_seconds: float = RETENTION_SECONDS,
 ) -> StreamingQuery:
-    """Keep every episode's sessions, with length, score and goal flag, in ``<output>/sessions``.
+    """Keep every episode's sessions in ``<output>/sessions``; see :func:`sessions_report`.
 
     A late step can join two sessions or move an episode's end. So ``<output>/steps`` keeps the steps, and
-    a batch replaces all sessions of the episodes that it mentions.
+    a batch supersedes all sessions of the episodes that it mentions.
     """
     spark = arriving_steps.sparkSession
-    log = KeyedTable(spark, f"{output}/steps", ["episode_id"])
-    sessions = KeyedTable(spark, f"{output}/sessions", ["episode_id"])
+    log = ChangeLog(spark, f"{output}/steps", "episode_id", steps.distinct_steps, retention_seconds)
+    sessions = _sessions(spark, output, retention_seconds)
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        if is_new(batch_no, log):
-            log.append(batch, batch_no=batch_no)
-        sessions.upsert(materialize(steps.episode_sessions(log.read_matching(batch), gap_seconds, goal)))
+    def apply(batch: DataFrame, delivery: Delivery) -> None:
+        if delivery.is_new_to(log):
+            log.add(batch, **delivery.notes)
+        if delivery.is_new_to(sessions):
+            history = materialize(log.matching(batch)) if delivery.batch_no else batch
+            found = steps.episode_sessions(history, gap_seconds, goal)
+            sessions.add(_stamped(found, delivery), **delivery.notes)
 
     needed = arriving_steps.select("step_id", "logged_at", "episode_id", "reward", "done")
     return start_batches(needed, apply, output, interval)
 
 
-def announce_episodes(
-    arriving_steps: DataFrame,
-    output: str,
-    max_delay: str,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    goal: int = GOAL_STEPS,
-    interval: str | None = None,
+def sessions_report(spark: SparkSession, output: str) -> DataFrame:
+    """Length, score and goal flag of every session, as of the last batch."""
+    return _sessions(spark, output).current().drop("batch_no")
+
+
+def track_transitions(
+    arriving_steps: DataFrame, output: str, interval: str | None = None, retention_seconds: float = RETENTION_SECONDS
 ) -> StreamingQuery:
-    """Append each session to the Parquet folder ``<output>/closed`` once it has fallen silent for good.
+    """Keep the counts of all outcomes in ``<output>/transitions``; see :func:`transitions_report`.
 
-    This lighter relative of :func:`monitor_episodes` is for feeds whose steps are never later than
-    ``max_delay``, such as ``2 hours``; later ones are dropped. It keeps no steps, only the totals of the
-    open sessions, so steps that are logged after an episode's end count too.
-    """
-    instant = F.timestamp_seconds(F.expr("logged_at - TIMESTAMP_NTZ '1970-01-01 00:00:00'").cast("decimal(18,6)"))
-    timed = arriving_steps.withColumn("instant", instant).withWatermark("instant", max_delay)
-    session = F.session_window("instant", f"{gap_seconds} seconds")
-    sessions = (
-        timed.dropDuplicates(["step_id", "instant"])
-        .groupBy("episode_id", session)
-        .agg(F.min("logged_at").alias("session_start"), F.max("logged_at").alias("session_end"), *steps.score_totals())
-        .withColumn("at_goal", F.col("step_total") > goal)
-        .drop("session_window")
-    )
-    return configured_writer(sessions, output, interval).format("parquet").start(f"{output}/closed")
-
-
-def track_transitions(arriving_steps: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep an estimated transition table in ``<output>/transitions``.
-
-    ``<output>/counted`` holds the ids of the counted steps, so that a repeat is known however late it is.
+    The state store holds the counts and the ids of the counted steps, so that a repeat is known however late it is.
     """
-    spark = arriving_steps.sparkSession
-    counted = KeyedTable(spark, f"{output}/counted", ["step_id"])
-    model = KeyedTable(spark, f"{output}/transitions", PAIR)
-
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        if not is_new(batch_no, counted):
-            return
-        fresh = batch
-        if counted.exists:
-            fresh = materialize(batch.join(counted.read_matching(batch), "step_id", "left_anti"))
-        if is_new(batch_no, model):
-            counts = steps.outcome_counts(fresh)
-            if model.exists:
-                earlier = model.read_matching(fresh).select(*counts.columns)
-                counts = grouped_total(counts.unionByName(earlier), OUTCOME, ["reward", "visits"])
-            model.upsert(steps.with_estimates(materialize(counts)), batch_no=batch_no)
-        counted.append(fresh.select("step_id").distinct(), batch_no=batch_no)
-
-    return start_batches(arriving_steps, apply, output, interval)
+    model = _outcomes(arriving_steps.sparkSession, output, retention_seconds)
+
+    def apply(changed: DataFrame, delivery: Delivery) -> None:
+        # The state advances only if the batch is computed, so a replayed one must be computed too.
+        changed = materialize(changed)
+        if delivery.is_new_to(model):
+            model.add(changed, **delivery.notes)
+
+    counts = with_settings(steps.outcome_counts(arriving_steps), STATE_ON_DISK)
+    return start_batches(counts, apply, output, interval, output_mode="update")
+
+
+def transitions_report(spark: SparkSession, output: str) -> DataFrame:
+    """The estimated transition table, as of the last batch."""
+    return steps.with_estimates(_outcomes(spark, output).current()).drop("reward")
 
 
 def collect_frames(
@@ -101,17 +86,57 @@ def collect_frames(
     warm_up: int = WARM_UP_FRAMES,
     goal: int = GOAL_STEPS,
     interval: str | None = None,
+    retention_seconds: float = RETENTION_SECONDS,
 ) -> StreamingQuery:
-    """Keep each run's replay buffer in ``<output>/buffer`` and what it holds in ``<output>/status``.
+    """Keep each run's replay buffer and its status under ``output``; see :func:`buffer_report`.
 
-    Merging drops repeats and the frames that have fallen out, so a replayed batch changes nothing.
+    A batch appends its frames to ``<output>/buffer`` and reads back only the buffers of its own runs. Repeats and
+    frames that have fallen out are hidden at once, and leave the files when these are next merged.
     """
     spark = arriving_frames.sparkSession
-    buffer = KeyedTable(spark, f"{output}/buffer", ["run_id"], ids_per_range=64)
-    status = KeyedTable(spark, f"{output}/status", ["run_id"], ids_per_range=None)
+    buffer, status = _buffers(spark, output, capacity, retention_seconds), _statuses(spark, output, retention_seconds)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        buffer.merge(batch, lambda held: frames.replay_buffer(held, capacity))
-        status.upsert(frames.buffer_status(buffer.read_near(batch), warm_up, goal))
+    def apply(batch: DataFrame, delivery: Delivery) -> None:
+        if delivery.is_new_to(buffer):
+            buffer.add(batch, capacity=capacity, **delivery.notes)
+        if delivery.is_new_to(status):
+            held = buffer.matching(batch) if delivery.batch_no else buffer.current()
+            status.add(_stamped(frames.buffer_status(held, warm_up, goal), delivery), **delivery.notes)
 
     return start_batches(arriving_frames, apply, output, interval)
+
+
+def buffered_frames(spark: SparkSession, output: str) -> DataFrame:
+    """The frames in every run's replay buffer, once each, as of the last batch."""
+    return _buffers(spark, output, StoredTable(spark, f"{output}/buffer").notes.get("capacity")).current()
+
+
+def buffer_report(spark: SparkSession, output: str) -> DataFrame:
+    """What each run's buffer holds, and whether it is warmed up and at its goal, as of the last batch."""
+    return _statuses(spark, output).current().drop("batch_no")
+
+
+def _stamped(rows: DataFrame, delivery: Delivery) -> DataFrame:
+    return rows.withColumn("batch_no", F.lit(delivery.batch_no).cast("bigint"))
+
+
+def _sessions(spark: SparkSession, output: str, retention_seconds: float = RETENTION_SECONDS) -> ChangeLog:
+    newest = partial(latest_group, key="episode_id", version="batch_no")
+    return ChangeLog(spark, f"{output}/sessions", "episode_id", newest, retention_seconds)
+
+
+def _outcomes(spark: SparkSession, output: str, retention_seconds: float = RETENTION_SECONDS) -> ChangeLog:
+    most_visited = partial(latest_rows, keys=OUTCOME, order=["visits"])
+    return ChangeLog(spark, f"{output}/transitions", "state_id", most_visited, retention_seconds)
+
+
+def _buffers(
+    spark: SparkSession, output: str, capacity: int, retention_seconds: float = RETENTION_SECONDS
+) -> ChangeLog:
+    still_held = partial(frames.replay_buffer, capacity=capacity)
+    return ChangeLog(spark, f"{output}/buffer", "run_id", still_held, retention_seconds)
+
+
+def _statuses(spark: SparkSession, output: str, retention_seconds: float = RETENTION_SECONDS) -> ChangeLog:
+    newest = partial(latest_group, key="run_id", version="batch_no")
+    return ChangeLog(spark, f"{output}/status", "run_id", newest, retention_seconds)

@@ -1,38 +1,47 @@
-"""Streams that keep loan reports current. The client list is static."""
+"""Streams that keep loan reports current.
+
+The client list is static. Files that a stream has superseded stay readable for ``retention_seconds``.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trivane.functions.cleaning import ratio
+from trivane.functions.loans import start_month
 from trivane.operators.loans import reports, updates
-from trivane.operators.loans.book import assess_loans, client_listings, parse_dates
+from trivane.operators.loans.book import assess_loans, client_listings, identified, parse_dates
 from trivane.operators.loans.portfolio import VOLUME, Portfolio
 from trivane.operators.relational import grouped_total, latest_rows, lookup_join
 from trivane.session import materialize
-from trivane.sources.keyed import KeyedTable
-from trivane.sources.store import StoredTable, published
-from trivane.streaming.runner import is_new, start_batches
+from trivane.sources.changelog import ChangeLog
+from trivane.sources.store import RETENTION_SECONDS, StoredTable, published
+from trivane.streaming.runner import STATE_ON_DISK, Delivery, start_batches, with_settings
 
 _MONTH = ["start_month"]
 _CLIENT_COUNTS = ("new_clients", "existing_clients")
 
 
 def track_origination(
-    arriving_repayments: DataFrame, clients: DataFrame, output: str, interval: str | None = None
+    arriving_repayments: DataFrame,
+    clients: DataFrame,
+    output: str,
+    interval: str | None = None,
+    retention_seconds: float = RETENTION_SECONDS,
 ) -> StreamingQuery:
     """Add arriving loans to their months in ``<output>/origination``; see :func:`origination_report`."""
     measures = [*VOLUME, "weighted_rate_sum"]
-    report = StoredTable(clients.sparkSession, f"{output}/origination")
+    report = StoredTable(clients.sparkSession, f"{output}/origination", retention_seconds=retention_seconds)
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        if is_new(batch_no, report):
+    def apply(batch: DataFrame, delivery: Delivery) -> None:
+        if delivery.is_new_to(report):
             booked = Portfolio.from_exports(batch, clients).dated().totals(_MONTH, measures)
-            report.merge(booked, lambda months: grouped_total(months, _MONTH, measures), batch_no=batch_no)
+            report.merge(booked, lambda months: grouped_total(months, _MONTH, measures), **delivery.notes)
 
     return start_batches(arriving_repayments, apply, output, interval)
 
@@ -44,32 +53,40 @@ def origination_report(spark: SparkSession, output: str) -> DataFrame:
 
 
 def track_new_clients(
-    arriving_repayments: DataFrame, clients: DataFrame, output: str, interval: str | None = None
+    arriving_repayments: DataFrame,
+    clients: DataFrame,
+    output: str,
+    interval: str | None = None,
+    retention_seconds: float = RETENTION_SECONDS,
 ) -> StreamingQuery:
     """Keep the counts of new and returning clients in ``<output>/counts``; see :func:`new_clients_report`.
 
-    ``<output>/activity`` remembers the months in which each client has borrowed. A batch takes back what
-    its clients had added to the counts and adds them again with their further months, which also
-    corrects a first month that a late loan has moved.
+    The state store remembers each client's months, and the batch in which each of them first arrived. A batch
+    takes back what its clients had added to the counts and adds them again with their further months, which
+    also corrects a first month that a late loan has moved.
     """
-    spark = clients.sparkSession
-    counts, activity = StoredTable(spark, f"{output}/counts"), StoredTable(spark, f"{output}/activity")
-
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        if not is_new(batch_no, activity):
+    counts = StoredTable(clients.sparkSession, f"{output}/counts", retention_seconds=retention_seconds)
+    dated = parse_dates(arriving_repayments, ["start_date"]).select("client_uuid", start_month().alias("month"))
+    # A loan updates two keys: that of its month, and that without a month, which gathers all of them.
+    keyed = dated.dropna().withColumn("start_month", F.explode(F.array("month", F.lit(None))))
+    # The time is fixed for a batch, also when that is replayed.
+    groups = keyed.withColumn("batch_time", F.current_timestamp()).groupBy("client_uuid", *_MONTH)
+    state = groups.agg(F.collect_set("month").alias("months"), F.min("batch_time").alias("first_arrival"))
+    state = state.withColumn("is_fresh", F.col("first_arrival") == F.current_timestamp())
+
+    def apply(updated: DataFrame, delivery: Delivery) -> None:
+        # The state advances only if the batch is computed, so a replayed one must be computed too.
+        updated = materialize(updated)
+        if not delivery.is_new_to(counts):
             return
-        seen = materialize(reports.active_months(Portfolio.from_exports(batch, clients)))
-        known = seen.limit(0)
-        if activity.exists:
-            known = materialize(activity.read().join(seen, "client_uuid", "left_semi"))
-        fresh = seen.join(known, seen.columns, "left_anti")
-        if is_new(batch_no, counts):
-            withdrawn = reports.count_newcomers(known).withColumns({name: -F.col(name) for name in _CLIENT_COUNTS})
-            changes = reports.count_newcomers(known.unionByName(fresh)).unionByName(withdrawn)
-            counts.merge(changes, lambda months: grouped_total(months, _MONTH, _CLIENT_COUNTS), batch_no=batch_no)
-        activity.append(fresh, batch_no=batch_no)
+        histories = updated.filter(F.col("start_month").isNull()).join(identified(clients), "client_uuid", "left_semi")
+        after = histories.select("client_uuid", F.explode("months").alias("start_month"))
+        before = after.join(updated.filter("is_fresh"), after.columns, "left_anti")
+        withdrawn = reports.count_newcomers(before).withColumns({name: -F.col(name) for name in _CLIENT_COUNTS})
+        changes = reports.count_newcomers(after).unionByName(withdrawn)
+        counts.merge(changes, lambda months: grouped_total(months, _MONTH, _CLIENT_COUNTS), **delivery.notes)
 
-    return start_batches(arriving_repayments, apply, output, interval)
+    return start_batches(with_settings(state, STATE_ON_DISK), apply, output, interval, output_mode="update")
 
 
 def new_clients_report(spark: SparkSession, output: str) -> DataFrame:
@@ -84,13 +101,14 @@ def track_loan_status(
     output: str,
     as_of: dt.date,
     interval: str | None = None,
+    retention_seconds: float = RETENTION_SECONDS,
 ) -> StreamingQuery:
     """Start ``<output>/status`` from the export and merge updates into it; see :func:`loan_status_report`.
 
     The newest version of a loan wins, so late and replayed updates do no harm. A loan without a known
     client stays in the table, hidden, because an older update must not bring it back.
     """
-    table = KeyedTable(clients.sparkSession, f"{output}/status", ["loan_id"])
+    table = _statuses(clients.sparkSession, output, retention_seconds)
     if table.exists and table.notes["as_of"] != as_of.isoformat():
         raise ValueError(f"the statuses in {table.path} are as of {table.notes['as_of']}, not {as_of}")
 
@@ -105,17 +123,20 @@ def track_loan_status(
             F.col("listings").isNotNull().alias("has_client"),
         )
 
-    def newest(versions: DataFrame) -> DataFrame:
-        return latest_rows(versions, table.keys, updates.VERSION_ORDER)
-
-    def apply(batch: DataFrame, _: int) -> None:
-        table.merge(statuses(batch), newest, as_of=as_of.isoformat())
+    def apply(batch: DataFrame, delivery: Delivery) -> None:
+        if delivery.is_new_to(table):
+            table.add(statuses(batch), as_of=as_of.isoformat(), **delivery.notes)
 
     if not table.exists:
-        table.replace(statuses(updates.export_versions(repayments)).distinct(), as_of=as_of.isoformat())
+        table.add(statuses(updates.export_versions(repayments)), as_of=as_of.isoformat())
     return start_batches(arriving_updates, apply, output, interval)
 
 
 def loan_status_report(spark: SparkSession, output: str) -> DataFrame:
     """Balance and account status of every loan with a known client, as of the last batch."""
-    return published(spark, f"{output}/status").filter("has_client").drop("changed_at", "has_client")
+    return _statuses(spark, output).current().filter("has_client").drop("changed_at", "has_client")
+
+
+def _statuses(spark: SparkSession, output: str, retention_seconds: float = RETENTION_SECONDS) -> ChangeLog:
+    newest = partial(latest_rows, keys=["loan_id"], order=updates.VERSION_ORDER)
+    return ChangeLog(spark, f"{output}/status", "loan_id", newest, retention_seconds)

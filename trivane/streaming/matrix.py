@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from trivane.jobs.matrix import load_model
 from trivane.operators.matrix.pca import residual_scores
 from trivane.operators.matrix.profile import pairwise_correlation
-from trivane.sources.store import StoredTable
-from trivane.streaming.runner import configured_writer, start_batches
+from trivane.sources.store import RETENTION_SECONDS, StoredTable
+from trivane.streaming.runner import Delivery, configured_writer, start_batches, with_settings
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_STATE_PARTITIONS = 4
+# A stream keeps a state store per shuffle partition.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
 
 
 def score_arrivals(
@@ -27,19 +27,14 @@ def score_arrivals(
     return configured_writer(scores, output, interval).format("parquet").start(f"{output}/scores")
 
 
-def track_correlations(arriving_matrix: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def track_correlations(
+    arriving_matrix: DataFrame, output: str, interval: str | None = None, retention_seconds: float = RETENTION_SECONDS
+) -> StreamingQuery:
     """Publish ``<output>/correlations`` after each batch; the state is a few moments per pair of variables."""
-    spark = arriving_matrix.sparkSession
-    table = StoredTable(spark, f"{output}/correlations")
-
-    def apply(figures: DataFrame, batch_no: int) -> None:
-        table.replace(figures, batch_no=batch_no)
-
-    figures = pairwise_correlation(arriving_matrix, arriving_matrix.columns[1:])
-    # A stream copies the settings when it starts, and would keep a state store per shuffle partition.
-    partitions = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, _STATE_PARTITIONS)
-    try:
-        return start_batches(figures, apply, output, interval, output_mode="complete")
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, partitions)
+    table = StoredTable(arriving_matrix.sparkSession, f"{output}/correlations", retention_seconds=retention_seconds)
+
+    def apply(figures: DataFrame, delivery: Delivery) -> None:
+        table.replace(figures, **delivery.notes)
+
+    figures = with_settings(pairwise_correlation(arriving_matrix, arriving_matrix.columns[1:]), _FEW_STATE_STORES)
+    return start_batches(figures, apply, output, interval, output_mode="complete")

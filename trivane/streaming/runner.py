@@ -1,23 +1,64 @@
 """Starting streams whose batches update stored tables exactly once.
 
-A watermark drops the rows that are later than it allows, so a job has none unless its caller states a
-bound on lateness. What the jobs must remember lives in stored tables, of which a batch rewrites only the
-parts that it touches, or in Spark's state store if it is small.
+A watermark would drop the rows that are later than it allows, so the jobs have none. What they must remember
+lives in Spark's state store or in change logs, so that a batch costs what it brings and not what came before.
 
-After a stop, Spark hands the last batch over again. A table that could be harmed by that notes the
-batch number with each commit; :func:`is_new` tells whether the table still needs a batch.
+After a stop, Spark hands the last batch over again. Each table therefore notes the :class:`Delivery` that it
+has last taken in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trivane.session import short_lived_work_folders
+from trivane.session import short_lived_work_folders, sibling_session
+from trivane.sources.files import Folder
 from trivane.sources.store import StoredTable
 
+# For state that grows with the data: it lies on the executors' disks, and a batch uploads only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Which batch of which stream is being applied. A stream keeps its id for as long as it keeps its checkpoint."""
+
+    stream_id: str
+    batch_no: int
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        return asdict(self)
+
+    def is_new_to(self, table: StoredTable) -> bool:
+        """Whether the table still needs this batch. The batch numbers of another stream would say nothing."""
+        if table.notes.get("stream_id", self.stream_id) != self.stream_id:
+            raise RuntimeError(f"{table.path} was filled under another checkpoint; restore that or use a new output")
+        return self.batch_no > table.notes.get("batch_no", -1)
+
+
+def with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a session of its own, so that starting it with other settings disturbs no other job."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        return sibling_session(spark, settings).readStream.table(f"{database}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
 
 def configured_writer(stream: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
     """Keep offsets in ``<output>/checkpoint``; look for files every ``interval``, or else catch up and stop."""
@@ -27,17 +68,14 @@ def configured_writer(stream: DataFrame, output: str, interval: str | None) -> D
 
 def start_batches(
     stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, Delivery], None],
     output: str,
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        stream_id = json.loads(Folder(batch.sparkSession, f"{output}/checkpoint").read_text("metadata"))["id"]
         with short_lived_work_folders(batch.sparkSession):
-            apply(batch, batch_no)
+            apply(batch, Delivery(stream_id, batch_no))
 
     return configured_writer(stream, output, interval).outputMode(output_mode).foreachBatch(apply_and_tidy).start()
-
-
-def is_new(batch_no: int, table: StoredTable) -> bool:
-    return batch_no > table.notes.get("batch_no", -1)
