@@ -39,3 +39,20 @@ def test_a_file_that_does_not_fit_its_schema_fails(spark, tmp_path, text):
         csv_scan(spark, str(tmp_path), schema).collect()
     with pytest.raises(Exception, match="FAILED_READ_FILE|unreadable size: many"):
         cast_text(csv_scan_text(spark, str(tmp_path), schema), schema).collect()
+
+
+def test_one_file_is_split_among_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "10000"})
+    (tmp_path / "in.csv").write_text("name,size\n" + "".join(f'"a, {n}",{n}\n' for n in range(5000)))
+    rows = csv_scan(spark, str(tmp_path), "name string, size int")
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert_same_rows(rows, [(f"a, {n}", n) for n in range(5000)])
+
+
+@pytest.mark.parametrize("row", ['"two\nlines",b', 'a,"two\nlines"'])
+def test_a_line_break_in_a_field_fails_unless_it_is_expected(spark, tmp_path, row):
+    (tmp_path / "in.csv").write_text(f"first,second\n{row}\n")
+    schema = "first string, second string"
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_scan(spark, str(tmp_path), schema).select("first").collect()
+    assert "two\nlines" in tuple(csv_scan(spark, str(tmp_path), schema, multi_line=True).first())

@@ -21,11 +21,12 @@ from trivane.sources.store import StoredTable, publish, published
 log = logging.getLogger(__name__)
 
 
-def ingest_repayments(spark: SparkSession, repayments_csv: str, output: str, multi_line: bool = True) -> DataFrame:
+def ingest_repayments(spark: SparkSession, repayments_csv: str, output: str, multi_line: bool = False) -> DataFrame:
     """Read the repayment export into a typed table and set aside the rows with unreadable dates.
 
     One pass over the files publishes ``<output>/repayments`` with the parts ``accepted`` and
     ``quarantined``. A quarantined row names its ``bad_fields`` and keeps its ``original_text``.
+    A line break inside a field fails the job, unless ``multi_line`` has each file read by a single task.
     """
     schema = SCHEMAS["fact_repayment"]
     text = csv_scan_text(spark, repayments_csv, schema, multi_line)
@@ -42,15 +43,17 @@ def build_loan_book(
     output: str,
     as_of: dt.date = EXPORT_DATE,
     early_rule: str = "literal",
-    multi_line: bool = True,
+    multi_line_repayments: bool = False,
+    multi_line_clients: bool = True,
 ) -> DataFrame:
     """Clean and join the two exports, assess every loan on the report date and publish the loan book.
 
-    A row of ``<output>/loan_book`` names its unreadable dates in ``bad_fields``. The table's notes count
-    those rows and the loans that were left out for want of a client, in the pass that writes it.
+    A row of ``<output>/loan_book`` names its unreadable dates in ``bad_fields``. Loans that no client
+    matches go to ``<output>/loans_without_client``, and the book's notes count both kinds. By default only the
+    clients' fields may hold line breaks, so that a large repayment file is split among tasks.
     """
-    repayments = csv_scan(spark, repayments_csv, SCHEMAS["fact_repayment"], multi_line)
-    clients = csv_scan(spark, clients_csv, SCHEMAS["dim_client"], multi_line)
+    repayments = csv_scan(spark, repayments_csv, SCHEMAS["fact_repayment"], multi_line_repayments)
+    clients = csv_scan(spark, clients_csv, SCHEMAS["dim_client"], multi_line_clients)
     loans = enrich_loans(parse_and_check_dates(repayments), clients, as_of, early_rule, how="left")
     has_client, faults = F.col("company_type").isNotNull(), Observation()
     counted = loans.observe(
@@ -58,9 +61,11 @@ def build_loan_book(
         F.count("bad_fields").alias("rows_with_unreadable_dates"),
         F.count_if(~has_client).alias("rows_without_client"),
     )
-    table = StoredTable(spark, f"{output}/loan_book")
-    draft = table.draft(counted.filter(has_client))
-    table.commit(draft, table.parts, as_of=as_of.isoformat(), **faults.get)
+    table = StoredTable(spark, f"{output}/loan_book", F.when(has_client, "booked").otherwise("unmatched"))
+    draft = table.draft(counted)
+    unmatched = table.read_draft(draft.only("unmatched")).drop("company_type", "company_size", "size_order", "industry")
+    publish(unmatched, f"{output}/loans_without_client", as_of=as_of.isoformat())
+    table.commit(draft.only("booked"), table.parts, as_of=as_of.isoformat(), **faults.get)
     log.info("published the loan book: %s", table.notes)
     return table.read()
 

@@ -18,20 +18,22 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_STRICT = {"mode": "FAILFAST", "enforceSchema": False}
+# With column pruning, the parser would not notice a row that has too few or too many fields.
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read CSV files in which empty fields and ``NA`` are missing; without a schema, infer the types.
 
-    A header that differs from ``schema`` or a malformed row fails the read. Files whose fields hold
-    no line breaks can pass ``multi_line=False``, which lets Spark split a large file among tasks.
+    A header that differs from ``schema`` or a malformed row fails the read. A large file is split among
+    tasks, and a line break inside a field then leaves malformed rows. Files that have such fields need
+    ``multi_line``, with which each file is read by one task.
     """
     reader = spark.read.options(**_DIALECT, **_STRICT, multiLine=multi_line)
     return reader.csv(path, schema, inferSchema=schema is None, nullValue=MISSING_TEXT, emptyValue=MISSING_TEXT)
 
 
-def csv_scan_text(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
+def csv_scan_text(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
     """Like :func:`csv_scan`, but leave every field of ``schema`` as the text in the file."""
     text_schema = StructType([StructField(name, StringType()) for name in StructType.fromDDL(schema).names])
     return spark.read.options(**_DIALECT, **_STRICT, multiLine=multi_line).csv(path, text_schema)
