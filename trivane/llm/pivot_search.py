@@ -126,13 +126,13 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest inner products of each query (``vec_id``, ``vector``) with the vectors that have another id.
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, a query gets
-    fewer rows if the index has no more, and a score beyond 64 bits is clipped.
+    fewer rows if the index has no more, and a score beyond 64 bits is clipped. A repeated query counts once.
 
     Queries travel in blocks. Each first visits a page of its nearest pivot; the k-th score found there is the floor
     with which it visits the other pages, or skips their pivots altogether.
     """
     order = [F.desc("score"), F.col("vec_id")]
-    queries = queries.select("vec_id", "vector")
+    queries = queries.select("vec_id", "vector").distinct()
     at_home = _visit(index, queries.withColumn("floor", F.lit(_INT64.min)), k, at_home=True)
     first = materialize(top_k(at_home, ["query_id"], order, k, "rank"))
     floors = first.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
