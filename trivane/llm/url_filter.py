@@ -55,8 +55,12 @@ class UrlClassifier:
         """The log odds that a URL is unwanted. Its n-grams are scaled by the root of their number."""
         # One JSON literal, which is parsed while planning, is much cheaper to build than a literal per weight.
         weights = F.from_json(F.lit(json.dumps(self.weights[:-1].round(9).tolist())), "array<double>")
-        total = F.aggregate(features, F.lit(0.0), lambda so_far, feature: so_far + weights[feature])
-        return total * _feature_value(features) + float(self.weights[-1])
+
+        def total(table: Column) -> Column:
+            return F.aggregate(features, F.lit(0.0), lambda so_far, feature: so_far + table[feature])
+
+        # Spark evaluates local rows before it folds constants; bound like this, the text is not parsed per n-gram.
+        return F.transform(F.array(weights), total)[0] * _feature_value(features) + float(self.weights[-1])
 
 
 def url_host(url: Column) -> Column:
