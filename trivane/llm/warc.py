@@ -10,6 +10,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterator
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -102,7 +103,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for location in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            files, name = _open(location)
+            files, name = _open(quote(location, safe=":/@"))
             with files.open_input_file(name) as stream:
                 for records in _in_batches(read_archive(stream)):
                     yield pa.RecordBatch.from_pylist(records, schema)
