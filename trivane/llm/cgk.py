@@ -18,7 +18,9 @@ from trivane.llm.arrays import GOLDEN
 TABLES_PER_WALK = 8
 STEPS_PER_KEY = 3
 MAX_WALKS = 512
-_TRIALS = 300
+_TRIALS = 1000
+# The trials may miss only this part of what the recall allows, since they are a sample.
+_MISS_MARGIN = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,8 @@ class WalkHashes:
 def calibrated_hashes(width: int, length: int, edits: int, recall: float, seed: int) -> WalkHashes:
     """Add walks until the tables find the share ``recall`` of copies that have as many random edits as allowed.
 
-    The trial copies are of ``length`` random words and are probed with fewer windows than a search uses, so the
-    true recall is higher; it is higher still for copies with fewer edits. An unedited copy is always found.
+    The trial copies are of ``length`` random words. Copies with fewer edits are found more often, and an unedited
+    copy always.
     """
     random = np.random.default_rng([seed, width])
     originals = random.integers(1, 1 << 64, (_TRIALS, length), np.uint64)
@@ -72,7 +74,7 @@ def calibrated_hashes(width: int, length: int, edits: int, recall: float, seed:
     # A walk takes two steps per word on average; stopping earlier keeps nearly all walks inside their windows.
     steps = (3 * width + 1) // 2
     walks, missed = [], np.arange(_TRIALS)
-    while not walks or len(missed) > (1 - recall) * _TRIALS:
+    while not walks or len(missed) > _MISS_MARGIN * (1 - recall) * _TRIALS:
         if len(walks) == MAX_WALKS:
             raise ValueError(f"a recall of {recall} is out of reach for {edits} edits in {length} words")
         coins = random.integers(0, 1 << 64, (steps, 1), np.uint64) | 1
