@@ -22,6 +22,9 @@ _EXCERPT_CHARS = 512
 # A text is compressed in blocks; otherwise a long one soon matches itself instead of the dictionary.
 _BLOCK_BYTES = 4096
 _FRAME_OVERHEAD = 5
+# A negative level stores unmatched bytes as they are. Entropy coding would shorten a text with few different letters
+# just as well without any match, and so favour the wrong dictionaries.
+_LEVEL = -1
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 
 
@@ -31,14 +34,14 @@ class LanguageDictionaries:
 
     languages: list[str]
     contents: list[bytes]
-    level: int
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         settings = zstandard.ZstdCompressionParameters.from_level(
-            self.level,
+            _LEVEL,
             source_size=_BLOCK_BYTES,
             dict_size=max(map(len, self.contents)),
-            min_match=4,
+            min_match=5,
+            hash_log=17,
             write_content_size=0,
             format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         )
@@ -51,7 +54,7 @@ class LanguageDictionaries:
 
 
 def fit_dictionaries(
-    labelled: DataFrame, dictionary_bytes: int = 1 << 17, sample_rows: int = 1000, level: int = 3, seed: int = 0
+    labelled: DataFrame, dictionary_bytes: int = 1 << 17, sample_rows: int = 1000, seed: int = 0
 ) -> LanguageDictionaries:
     """Fill a raw-content dictionary per value of ``lang`` with excerpts of ``text``.
 
@@ -63,7 +66,7 @@ def fit_dictionaries(
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not counts:
-        return LanguageDictionaries([], [], level)
+        return LanguageDictionaries([], [])
 
     population = F.create_map(*[F.lit(value) for row in counts for value in row])[F.col("lang")]
     start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1)))
@@ -74,7 +77,7 @@ def fit_dictionaries(
         excerpts[language].append(_letters(excerpt))
     # Zstandard ignores a dictionary of under eight bytes.
     contents = [b" ".join(parts)[:dictionary_bytes].ljust(8) for parts in excerpts.values()]
-    return LanguageDictionaries(list(excerpts), contents, level)
+    return LanguageDictionaries(list(excerpts), contents)
 
 
 def identify_language(docs: DataFrame, model: LanguageDictionaries, min_margin: float = MIN_MARGIN) -> DataFrame:
