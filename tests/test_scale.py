@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from trivane.operators.decisions.backup import Backup
-from trivane.operators.decisions.model import normalize_transitions
 from trivane.operators.relational import with_group_aggregates
-from trivane.plans import decisions, experience, loans, matrix
+from trivane.plans import experience, loans, matrix
 
 
 def plan_of(rows):
@@ -30,14 +29,19 @@ def test_a_hot_key_is_split_although_an_aggregate_stands_on_either_side(spark, c
     assert "skew=true" in plan_of(below_top)
 
 
-def test_a_sweep_costs_one_shuffle_and_reads_cached_links(spark, small_data_dir):
-    with Backup(normalize_transitions(decisions.read_transitions(spark, small_data_dir)), 0.9) as backup:
-        sweep, plans = backup.sweeper({"q": "{reward} + {weight} * v"}, []), []
-        values = backup.states().selectExpr("*", "0D AS v")
+@pytest.mark.parametrize("next_state", ["id % 1500", "id % 2 * (id DIV 2)"], ids=["even", "with a hub"])
+def test_a_sweep_costs_one_shuffle_and_reads_cached_links(spark, next_state):
+    rows = spark.range(3000).selectExpr(
+        "id DIV 2 AS state_id", "0 AS action_no", f"{next_state} AS next_state_id", "0.5D AS prob", "1D AS reward"
+    )
+    with Backup(rows, 0.9, partitions=16) as backup:
+        sweep, plans = backup.sweeper("{reward} + {weight} * v", []), []
+        values = backup.spread(backup.states().selectExpr("*", "0D AS v"))
         for _ in range(3):
-            values = sweep(values).selectExpr("state_id", "array_max(q) AS v")
+            values = sweep(values).selectExpr(*backup.keys, "best_q AS v")
             plans.append(plan_of(values))
-    assert [plan.count("ENSURE_REQUIREMENTS") for plan in plans] == [2, 3, 4]
+    assert bool(backup.hubs) == ("DIV" in next_state)
+    assert [plan.count("ENSURE_REQUIREMENTS") - len(backup.hubs) for plan in plans] == [2, 3, 4]
     assert [plan.count("InMemoryTableScan") for plan in plans] == [2, 3, 4]
 
 

@@ -49,7 +49,7 @@ def test_awkward_processes_are_solved_exactly(frame, actions, hub_share):
     expected, sweeps = solved_rows(rows, discount=0.2, tolerance=1e-4)
     assert (solution.iterations, solution.converged) == (sweeps, True)
     assert_same_rows(solution.with_policy(), expected)
-    by_policies = solvers.policy_iteration(process, 0.2, 1e-4, evaluation_sweeps=3, partitions=4)
+    by_policies = solvers.policy_iteration(process, 0.2, 1e-4, partitions=4)
     assert by_policies.converged
     assert_same_rows(by_policies.values, solution.values, 1e-4)
 
@@ -60,7 +60,7 @@ def test_the_links_to_a_hub_are_spread_over_partitions(spark):
     )
     with Backup(rows, 0.9, partitions=16) as backup:
         sizes = backup.links.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()["count"]
-    assert backup.hubs == [0]
+    assert list(backup.hubs) == [0]
     assert sizes.max() < 0.2 * sizes.sum()
 
 
@@ -124,15 +124,25 @@ def test_policy_iteration_resumes_and_finds_the_optimum(spark, small_data_dir, o
         assert set(map(int, row.best_actions.split(","))) <= set(brute_force.ties(q[row.state_id], 2e-4))
 
 
-def test_the_trace_of_policy_iteration_round_by_round(frame, output):
+def test_each_traced_round_is_a_full_evaluation_and_the_first_without_a_change_is_the_last(frame, output):
     rows = random_transitions([0, 1, 2])
     process = brute_force.table_process(rows)
-    policy, values, expected = {state: sorted(actions) for state, actions in process.items()}, {}, []
-    for round_no in (1, 2, 3):
-        values, q, _ = brute_force.solve(process, 0.9, 0, solvers.SWEEPS_PER_JOB, policy, values)
-        before, policy = policy, {state: brute_force.ties(q[state]) for state in q}
+    before, policy, expected = None, {state: sorted(actions) for state, actions in process.items()}, []
+    while policy != before:
+        values, q, _ = brute_force.solve(process, 0.5, 1e-12, policy=policy)
+        before, policy, round_no = policy, {s: brute_force.ties(q[s]) for s in q}, len(expected) // len(q) + 1
         expected += [(round_no, state, values[state], policy[state] != before[state]) for state in q]
-    assert_same_rows(jobs.trace_policies(frame("mdp_transitions", rows), output, max_rounds=3), expected)
+    assert_same_rows(jobs.trace_policies(frame("mdp_transitions", rows), output, discount=0.5), expected, 1e-5)
+
+
+def test_improvement_and_regret_of_a_saved_policy_by_hand(frame, output):
+    transitions = frame("mdp_transitions", LOOP)
+    saved = frame("q_checkpoint", [(1, 0, 0.0, None), (1, 1, 1.0, None), (2, 0, 6.0, None), (3, 0, 4.0, None)])
+    improved = model.policy_improvement(model.normalize_transitions(transitions), saved)
+    assert_same_rows(improved, [(1, [1], [0], True), (2, [0], [0], False), (3, [0], [0], False)])
+    expected = [(1, 1.2 / 0.99, 0.4), (2, 2.1 / 0.99, 2.04), (3, 4.0, 4.0)]
+    regret = jobs.measure_regret(transitions, saved, output, discount=0.1)
+    assert_same_rows(regret, [(*row, row[1] - row[2]) for row in expected], 1e-5)
 
 
 def test_a_state_without_a_policy_mixes_all_its_actions(frame):

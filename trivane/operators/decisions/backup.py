@@ -7,16 +7,17 @@ not change between sweeps is done once:
   columns, so that a sweep is a single aggregation with a single shuffle.
 * Links are stored, partitioned by successor and cached; lost ones are read again. A sweep leaves its
   values in the same layout, so the join of the next one moves nothing.
-* The links to a hub, a state that more than a partition's share of outcomes lead to, are salted over
-  all partitions, and the hub's value is copied to each.
+* A hub, a state that more than a partition's share of outcomes lead to, exists in several *copies* among
+  which those outcomes are dealt. Every copy has the hub's own links and works out the same value in its
+  own partition, so hubs add no shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trivane.operators.decisions.model import PAIR
@@ -26,6 +27,7 @@ from trivane.session import materialize, sibling_session
 MAX_ACTIONS_PER_LINK = 8
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 2_000_000
+_COPIES_PER_SHARE = 4
 
 # Adaptive execution would replan a whole chain of sweeps after every stage. The other settings spare
 # work that grows with the length of the chain.
@@ -49,12 +51,13 @@ class Backup:
         rows, lowest, highest = self.model.agg(F.count("*"), F.min("action_no"), F.max("action_no")).collect()[0]
         action_span = highest - lowest + 1 if rows else 1
         self._lanes = min(action_span, MAX_ACTIONS_PER_LINK)
-        self._keys = ["state_id"] if action_span == self._lanes else ["state_id", "action_group"]
+        self._group = [] if action_span == self._lanes else ["action_group"]
         self._partitions = partitions or _partition_count(rows, spark.sparkContext.defaultParallelism)
         settings = {**_SWEEP_SETTINGS, "spark.sql.shuffle.partitions": str(self._partitions)}
         self.session = sibling_session(spark, settings)
         self.hubs = self._find_hubs(rows)
-        self._join_keys = ["target", "salt"] if self.hubs else ["target"]
+        self.keys = ["state_id", "copy"] if self.hubs else ["state_id"]
+        self._join_keys = ["target", "target_copy"][: len(self.keys)]
         # Starting from a stored copy keeps the links' plan, which every sweep repeats, short.
         self.links = materialize(self._build_links(lowest or 0), self.session).repartition(*self._join_keys).persist()
 
@@ -67,37 +70,59 @@ class Backup:
     def states(self) -> DataFrame:
         return self.links.filter(F.col("state_id") == F.col("target")).select("state_id").distinct()
 
-    def sweeper(self, gains: Mapping[str, str], carried: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-        """A function that backs up a table with one row for each of the :meth:`states`.
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows of a hub for each of its copies."""
+        if not self.hubs:
+            return rows
+        return rows.withColumn("copy", F.explode(F.sequence(F.lit(0), self._copies("state_id") - 1)))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Undo :meth:`spread`."""
+        return rows.filter(F.col("copy") == 0).drop("copy") if self.hubs else rows
 
-        Each of the ``gains`` is SQL for what a link adds to an action's value, in terms of ``{reward}``,
-        the discounted probability ``{weight}`` and the successor's columns. Per state, the result has
-        an array of that name with null for the actions it lacks, its maximum as ``best_<name>``, and the
-        state's own ``carried`` columns. Spark builds the array only if it is used.
+    def sweeper(self, gain: str, carried: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """A function that backs up a table with one row for each of the :meth:`states`, :meth:`spread` out.
+
+        ``gain`` is SQL for what a link adds to an action's value, in terms of ``{reward}``, the discounted
+        probability ``{weight}`` and the successor's columns. The result has the ``keys``, the highest action
+        value as ``best_q``, and the state's own ``carried`` columns.
         """
-        lanes = [{"reward": f"reward_{lane}", "weight": f"weight_{lane}"} for lane in range(self._lanes)]
-        sums = {name: [f"sum({gain.format(**lane)})" for lane in lanes] for name, gain in gains.items()}
-        totals = [F.expr(f"array({', '.join(per_lane)}) AS {name}") for name, per_lane in sums.items()]
-        totals += [F.expr(f"greatest({', '.join(per_lane)}, NULL) AS best_{name}") for name, per_lane in sums.items()]
+        gains = [gain.format(reward=f"reward_{lane}", weight=f"weight_{lane}") for lane in range(self._lanes)]
+        totals = [F.expr(f"greatest({', '.join(f'sum({term})' for term in gains)}, NULL) AS best_q")]
         totals += [F.expr(f"max(if(state_id = target, {name}, NULL)) AS {name}") for name in carried]
-        keys = [F.col(key) for key in self._keys]
+        keys = [F.col(key) for key in (*self.keys, *self._group)]
 
         def sweep(values: DataFrame) -> DataFrame:
-            successors = values.withColumnRenamed("state_id", "target")
-            if self.hubs:
-                last_salt = F.when(F.col("target").isin(self.hubs), self._partitions - 1).otherwise(0)
-                successors = successors.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+            successors = values.withColumnsRenamed(dict(zip(self.keys, self._join_keys)))
             backed_up = self.links.join(successors.hint("shuffle_hash"), self._join_keys).groupBy(*keys).agg(*totals)
-            return backed_up if len(keys) == 1 else _join_action_groups(backed_up, list(gains), carried)
+            if not self._group:
+                return backed_up
+            return backed_up.groupBy(*self.keys).agg(*[F.max(name).alias(name) for name in ("best_q", *carried)])
 
         return sweep
 
-    def _find_hubs(self, rows: int) -> list[int]:
-        """There are fewer hubs than partitions, since each has more than a partition's share of the rows."""
+    def _find_hubs(self, rows: int) -> dict[int, int]:
+        """The copies of each hub. There are fewer hubs than partitions, since each has over a partition's share.
+
+        A hub that also has very many outcomes of its own gets no more copies than repay repeating those.
+        """
         if self._partitions < 3:
-            return []
-        inflow = self.model.dropna(subset="next_state_id").groupBy("next_state_id").count()
-        return [hub for hub, _ in inflow.filter(F.col("count") > rows / self._partitions).collect()]
+            return {}
+        share = rows / self._partitions
+        inflows = self.model.dropna(subset="next_state_id").groupBy("next_state_id").count()
+        inflows = dict(inflows.filter(F.col("count") > share).collect())
+        if not inflows:
+            return {}
+        outflows = self.model.filter(F.col("state_id").isin(*inflows)).groupBy("state_id").count()
+        outflows = dict.fromkeys(inflows, 1) | dict(outflows.collect())
+        return {
+            hub: math.ceil(min(_COPIES_PER_SHARE * inflow / share, (inflow * self._partitions / outflows[hub]) ** 0.5))
+            for hub, inflow in inflows.items()
+        }
+
+    def _copies(self, state: str) -> Column:
+        listed = ", ".join(f"{hub}L, {copies}" for hub, copies in self.hubs.items())
+        return F.expr(f"coalesce(try_element_at(map({listed}), {state}), 1)")
 
     def _build_links(self, lowest_action: int) -> DataFrame:
         """Every state also links to itself: that link holds its rewards and hands on its own columns."""
@@ -112,20 +137,14 @@ class Backup:
             for name in ("reward", "weight")
         ]
         outcomes = onward.unionByName(own).withColumn("action_group", F.expr(f"{place} DIV {self._lanes}"))
-        links = outcomes.groupBy(*self._keys, "target").agg(*lanes)
+        links = outcomes.groupBy("state_id", *self._group, "target").agg(*lanes)
         if not self.hubs:
             return links
-        salt = F.when(F.col("target").isin(self.hubs), F.pmod(F.hash("state_id"), F.lit(self._partitions))).otherwise(0)
-        return links.withColumn("salt", salt)
+        dealt = F.pmod(F.hash("state_id", "copy"), self._copies("target"))
+        target_copy = F.when(F.col("target") == F.col("state_id"), F.col("copy")).otherwise(dealt)
+        return self.spread(links).withColumn("target_copy", target_copy)
 
 
 def _partition_count(rows: int, cores: int) -> int:
     """Enough partitions for each to fit in memory, and up to one per core while they stay worth a task."""
     return max(2, math.ceil(rows / MAX_PARTITION_ROWS), min(cores, math.ceil(rows / MIN_PARTITION_ROWS)))
-
-
-def _join_action_groups(groups: DataFrame, arrays: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    gathered = F.collect_list(F.struct(*arrays)).alias("_groups")
-    scalars = [*[f"best_{name}" for name in arrays], *carried]
-    states = groups.groupBy("state_id").agg(gathered, *[F.max(name).alias(name) for name in scalars])
-    return states.select("state_id", *[F.flatten(f"_groups.{name}").alias(name) for name in arrays], *scalars)

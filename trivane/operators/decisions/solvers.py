@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trivane.functions.actions import TIE, action_list
+from trivane.functions.actions import action_list
 from trivane.operators.decisions.backup import Backup
-from trivane.operators.decisions.model import DISCOUNT, follow_policy, greedy_policy, q_values
+from trivane.operators.decisions.model import DISCOUNT, PAIR, best_rows, follow_policy, greedy_policy, q_values
 from trivane.operators.relational import melt_long
 from trivane.session import materialize
 from trivane.sources.progress import Progress, StateTable
@@ -101,19 +101,17 @@ def policy_iteration(
     discount: float = DISCOUNT,
     tolerance: float = TOLERANCE,
     max_rounds: int = MAX_ROUNDS,
-    evaluation_sweeps: int = SWEEPS_PER_JOB,
     progress: Progress | None = None,
     partitions: int | None = None,
 ) -> Solution:
-    """Alternate evaluation and improvement, starting from equal use of all actions.
+    """Alternate evaluation and improvement, from equal use of all actions, until a round changes no action.
 
-    A round evaluates for ``evaluation_sweeps`` from the values of the round before (modified policy
-    iteration; Puterman and Shin, 1978), since sweeps spent on a policy about to be replaced are wasted.
-    The policy has settled when it does not change and its values move by less than ``tolerance``.
+    A round evaluates its policy to the ``tolerance``, starting from the values of the round before.
     """
-    with Backup(model, discount, partitions) as backup:
-        table = _improve_policy(backup, tolerance, max_rounds, evaluation_sweeps, progress, keep_all=False)
-    return _solution(backup, table)
+    model = materialize(model)
+    table = _improve_policy(model, discount, tolerance, max_rounds, progress, partitions, keep_all=False)
+    values = table.read().select("state_id", "state_value")
+    return Solution(values, q_values(model, values, discount), table.notes["rounds"], table.notes["settled"])
 
 
 def policy_iteration_trace(
@@ -121,13 +119,10 @@ def policy_iteration_trace(
     discount: float = DISCOUNT,
     tolerance: float = TOLERANCE,
     max_rounds: int = MAX_ROUNDS,
-    evaluation_sweeps: int = SWEEPS_PER_JOB,
     progress: Progress | None = None,
 ) -> DataFrame:
-    """The values after every round of policy iteration, and whether the round ``changed`` a state's actions."""
-    with Backup(model, discount) as backup:
-        table = _improve_policy(backup, tolerance, max_rounds, evaluation_sweeps, progress, keep_all=True)
-    return published(model.sparkSession, table.path).drop("basis")
+    """The values of every round's policy, and whether improving it ``changed`` a state's actions."""
+    return _improve_policy(materialize(model), discount, tolerance, max_rounds, progress, None, keep_all=True).read()
 
 
 def require_positive(**limits: int) -> None:
@@ -191,47 +186,50 @@ def _draft_sweeps(
     """Run the numbered sweeps in one job; return its uncommitted result and each sweep's largest change."""
     largest_change = F.expr("coalesce(max(abs(state_value - basis)), 0D) AS change")
     observations, history = [Observation() for _ in numbers], []
-    sweep = backup.sweeper({"q": _GAIN}, ["state_value"])
+    values, sweep = backup.spread(values), backup.sweeper(_GAIN, ["state_value"])
     for number, observation in zip(numbers, observations):
-        values = sweep(values).selectExpr("state_id", "best_q AS state_value", "state_value AS basis", *history)
+        values = sweep(values).selectExpr(*backup.keys, "best_q AS state_value", "state_value AS basis", *history)
         values = values.observe(observation, largest_change)
         if keep_all:
             history.append(f"after_{number}")
             values = values.selectExpr("*", f"state_value AS {history[-1]}")
-            sweep = backup.sweeper({"q": _GAIN}, ["state_value", *history])
+            sweep = backup.sweeper(_GAIN, ["state_value", *history])
+    values = backup.gather(values)
     if keep_all:
         values = melt_long(values, ["state_id"], dict(zip(history, numbers)), "sweep_no", "state_value")
     return table.draft(values), [observation.get["change"] for observation in observations]
 
 
 def _improve_policy(
-    backup: Backup, tolerance: float, max_rounds: int, sweeps: int, progress: Progress | None, keep_all: bool
+    model: DataFrame,
+    discount: float,
+    tolerance: float,
+    max_rounds: int,
+    progress: Progress | None,
+    partitions: int | None,
+    keep_all: bool,
 ) -> StateTable:
-    """The policy is held as its ``basis``, the values on which it is greedy, so the links never change."""
-    require_positive(max_rounds=max_rounds, evaluation_sweeps=sweeps)
-    settings = {"discount": backup.discount, "tolerance": tolerance, "sweeps": sweeps, "trace": keep_all}
-    table = StateTable(backup.session, progress, limit=max_rounds, **settings)
+    """A round sweeps a model whose only action is its policy. The next policy follows from the stored values."""
+    require_positive(max_rounds=max_rounds)
+    settings = {"discount": discount, "tolerance": tolerance, "trace": keep_all, "method": "policies"}
+    table = StateTable(model.sparkSession, progress, limit=max_rounds, **settings)
     rounds, settled = table.saved.get("rounds", 0), table.saved.get("settled", False)
-    sweep = backup.sweeper({"q": _GAIN, "basis_q": "{reward} + {weight} * basis"}, ["state_value", "basis"])
-    is_restless = F.col("changed") | (F.abs(F.col("state_value") - F.col("basis")) >= tolerance)
+
+    def greedy(values: DataFrame) -> DataFrame:
+        return materialize(best_rows(materialize(q_values(model, values, discount)), "q_value").select(*PAIR))
+
+    values = table.read().filter(F.col("round_no") == rounds) if rounds else None
+    policy = greedy(values) if rounds else model.select(*PAIR).distinct()
     while not settled and rounds < max_rounds:
-        if rounds:
-            values = table.read().filter(F.col("round_no") == rounds)
-            in_policy = f"basis_x >= best_basis_q - {TIE}"
-        else:
-            values, in_policy = backup.states().selectExpr("*", "0D AS state_value", "0D AS basis"), "x IS NOT NULL"
-        rounds += 1
-        chosen = f"array_compact(zip_with(q, basis_q, (x, basis_x) -> if({in_policy}, x, NULL)))"
-        evaluated = f"aggregate({chosen}, 0D, (total, x) -> total + x) / size({chosen}) AS state_value"
-        changed = f"array_max(zip_with(q, basis_q, (x, basis_x) -> ({in_policy}) != (x >= best_q - {TIE}))) AS changed"
-        for _ in range(sweeps - 1):
-            values = sweep(values).selectExpr("state_id", evaluated, "basis")
-        values = sweep(values).selectExpr(
-            f"{rounds} AS round_no", "state_id", evaluated, "state_value AS basis", changed
-        )
-        unrest = Observation()
-        draft = table.draft(values.observe(unrest, F.count_if(is_restless).alias("states")))
-        settled = unrest.get["states"] == 0
+        followed = follow_policy(model, policy)
+        values = value_iteration(followed, discount, tolerance, initial=values, partitions=partitions).values
+        rounds, before, policy = rounds + 1, policy, greedy(values)
+        listings = before.unionByName(policy).groupBy(*PAIR).count()
+        changes = listings.groupBy("state_id").agg((F.min("count") == 1).alias("changed"))
+        rows = values.join(changes, "state_id").selectExpr(f"{rounds} AS round_no", "*")
+        seen = Observation()
+        draft = table.draft(rows.observe(seen, F.count_if("changed").alias("changed")))
+        settled = seen.get["changed"] == 0
         table.commit(draft, () if keep_all else table.parts, rounds=rounds, settled=settled)
     log.info("policy iteration ran %d rounds; settled: %s", rounds, settled)
     return table
