@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trivane.functions.actions import action_list, first_arrow
-from trivane.operators.decisions import grid, solvers, tiles
+from trivane.operators.decisions import grid, grid_solvers, solvers
 from trivane.operators.decisions.grid import CELL, NOISE
+from trivane.operators.decisions.grid_solvers import EPISODE_ACTIONS, Scenario
 from trivane.operators.decisions.model import DISCOUNT, normalize_transitions, saved_policy
-from trivane.operators.decisions.solvers import MAX_ROUNDS, MAX_SWEEPS, TOLERANCE
+from trivane.operators.decisions.solvers import MAX_EVALUATION_SWEEPS, MAX_ROUNDS, MAX_SWEEPS, TOLERANCE
 from trivane.session import concurrently
 from trivane.sources.keyed import KeyedTable
 from trivane.sources.progress import Progress
@@ -30,17 +31,17 @@ def solve_grids_by_values(
     discount: float = DISCOUNT,
     tolerance: float = TOLERANCE,
     max_sweeps: int = MAX_SWEEPS,
+    default_reward: float = 0.0,
 ) -> DataFrame:
     """Solve every grid by value iteration and return each cell's value and arrow.
 
     Publishes the rounded ``<output>/policy`` and, as ``<output>/unconverged``, the grids that hit the limit.
     """
-    scenario, progress = tiles.Scenario(noise, discount), Progress.of(f"{output}/progress", edits)
-    solved = tiles.solve_by_values(edits, [scenario], tolerance, max_sweeps, progress=progress)
-    sweeps = F.col("steps").alias("sweeps")
-    unconverged = solved.filter(~F.col("converged")).select("grid_id", sweeps).distinct()
+    scenario, progress = Scenario(noise, discount, default_reward), Progress.of(f"{output}/progress", edits)
+    solved = grid_solvers.solve_by_values(edits, [scenario], tolerance, max_sweeps, progress=progress)
+    unconverged = solved.filter(~F.col("converged")).select("grid_id", "sweeps").distinct()
     publish_all(output, policy=grid.policy_table(solved), unconverged=unconverged)
-    return solved.select(*CELL, "state_value", first_arrow(F.col("best_actions")).alias("arrow"), sweeps)
+    return solved.select(*CELL, "state_value", first_arrow(F.col("best_actions")).alias("arrow"), "sweeps")
 
 
 def solve_grids_by_policies(
@@ -50,20 +51,84 @@ def solve_grids_by_policies(
     discount: float = DISCOUNT,
     tolerance: float = TOLERANCE,
     max_rounds: int = MAX_ROUNDS,
+    default_reward: float = 0.0,
 ) -> DataFrame:
     """Solve every grid by policy iteration and publish values and all best actions as ``<output>/policy``.
 
     ``<output>/grids`` gives each grid's rounds and whether its policy settled.
     """
-    scenario, progress = tiles.Scenario(noise, discount), Progress.of(f"{output}/progress", edits)
-    solved = tiles.solve_by_policies(edits, [scenario], tolerance, max_rounds, progress=progress)
+    scenario, progress = Scenario(noise, discount, default_reward), Progress.of(f"{output}/progress", edits)
+    solved = grid_solvers.solve_by_policies(edits, [scenario], tolerance, max_rounds, progress=progress)
     return publish_all(
         output,
         policy=solved.select(*CELL, "kind", "state_value", action_list("best_actions")),
-        grids=solved.selectExpr("grid_id", "steps AS rounds", "converged AS settled").distinct(),
+        grids=solved.selectExpr("grid_id", "rounds", "converged AS settled").distinct(),
     )["policy"]
 
 
+def replan_grids(
+    edits: DataFrame,
+    start_values: DataFrame,
+    output: str,
+    noise: float = NOISE,
+    discount: float = DISCOUNT,
+    tolerance: float = TOLERANCE,
+    max_sweeps: int = MAX_SWEEPS,
+) -> DataFrame:
+    """Solve edited grids from earlier values, and publish values, arrows and sweeps as ``<output>/policy``.
+
+    ``<output>/trace`` has every cell's value after each sweep of its grid.
+    """
+    scenario, progress = Scenario(noise, discount), Progress.of(f"{output}/progress", edits, start_values)
+    swept = grid_solvers.solve_from_values(edits, start_values, scenario, tolerance, max_sweeps, progress=progress)
+    policy = swept.cells().select(*CELL, "state_value", first_arrow(F.col("best_actions")).alias("arrow"), "sweeps")
+    return publish_all(output, policy=policy, trace=swept.trace().drop("variant_no"))["policy"]
+
+
+def tabulate_grid_actions(
+    edits: DataFrame, output: str, default_reward: float = 0.0, noise: float = NOISE, discount: float = DISCOUNT
+) -> DataFrame:
+    """Publish the solved grids' action values as ``<output>/action_values``, without and with a default reward.
+
+    For ``q_with_cost``, a move into a cell without a reward of its own pays ``default_reward``.
+    """
+    scenarios = {"q_value": Scenario(noise, discount), "q_with_cost": Scenario(noise, discount, default_reward)}
+    return publish(grid_solvers.action_values(edits, scenarios), f"{output}/action_values", scenarios=scenarios)
+
+
+def evaluate_grid_policy(
+    edits: DataFrame,
+    policy: DataFrame,
+    output: str,
+    noise: float = NOISE,
+    discount: float = DISCOUNT,
+    tolerance: float = TOLERANCE,
+    max_sweeps: int = MAX_EVALUATION_SWEEPS,
+) -> DataFrame:
+    """Publish as ``<output>/evaluation`` what a table of action shares is worth in every unblocked cell.
+
+    ``best_actions`` are those that do best against these values, and so would improve the policy.
+    """
+    scenario, progress = Scenario(noise, discount), Progress.of(f"{output}/progress", edits, policy)
+    evaluated = grid_solvers.evaluate_policy(edits, policy, scenario, tolerance, max_sweeps, progress=progress)
+    improved = grid_solvers.improve_policy(evaluated, scenario).filter(F.col("kind") != "blocked")
+    evaluation = improved.select(*CELL, "state_value", "converged", action_list("best_actions"))
+    return publish(evaluation, f"{output}/evaluation")
+
+
+def play_grid_policies(
+    edits: DataFrame,
+    starts: DataFrame,
+    output: str,
+    noise: float = NOISE,
+    discount: float = DISCOUNT,
+    max_actions: int = EPISODE_ACTIONS,
+) -> DataFrame:
+    """Solve every grid, and publish as ``<output>/outcomes`` how an episode from its start cell is expected to go."""
+    solved = grid_solvers.solve_by_values(edits, [Scenario(noise, discount)])
+    return publish(grid_solvers.policy_outcomes(solved, starts, noise, max_actions), f"{output}/outcomes")
+
+
 def score_route(edits: DataFrame, output: str, route: str, noise: float = NOISE) -> DataFrame:
     """Publish as ``<output>/route_scores`` what a list of moves, such as ``uurd``, yields from every cell."""
     transitions = grid.grid_transitions(grid.current_cells(edits), noise)

@@ -1,4 +1,4 @@
-"""Decision-process queries over ``grid_cells``, ``mdp_transitions`` and ``q_checkpoint``."""
+"""Decision-process queries over the floor grids, ``mdp_transitions`` and ``q_checkpoint``."""
 
 from __future__ import annotations
 
@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from trivane.functions.actions import action_list
 from trivane.jobs import decisions as jobs
-from trivane.operators.decisions import grid, model, solvers, tiles
-from trivane.session import work_folder
+from trivane.operators.decisions import grid, grid_solvers, model, solvers
+from trivane.session import materialize, work_folder
+from trivane.sources.store import publish
 from trivane.sources.tables import read_table
 
-SCENARIOS = [tiles.Scenario(noise, discount) for noise in (0.0, 0.2, 0.5) for discount in (0.5, 0.9)]
+SCENARIOS = [grid_solvers.Scenario(noise, discount) for noise in (0.0, 0.2, 0.5) for discount in (0.5, 0.9)]
 
 # A detour: three cells up, four to the right and three down again.
 ROUTE = "uuurrrrddd"
+STEP_REWARD = -0.04
 
 
 def read_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +53,14 @@ def grid_solve_by_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sensitive each grid's values and arrows are to noise and discount."""
-    percentages = [F.round(100 * F.col(name)).cast("int").alias(f"{name}_pct") for name in tiles.Scenario._fields]
-    swept = tiles.scenario_sweep(read_edits(spark, data_dir), SCENARIOS)
+    percentages = [F.round(100 * F.col(name)).cast("int").alias(f"{name}_pct") for name in ("noise", "discount")]
+    swept = grid_solvers.scenario_sweep(read_edits(spark, data_dir), SCENARIOS)
     return swept.select("grid_id", *percentages, "mean_value", "changed_cells")
 
 
 def policy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solved grids as they are displayed: values to two places, and arrows."""
-    return grid.policy_table(tiles.solve_by_values(read_edits(spark, data_dir)))
+    return grid.policy_table(grid_solvers.solve_by_values(read_edits(spark, data_dir)))
 
 
 def grid_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +68,37 @@ def grid_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_route(read_edits(spark, data_dir), work_folder(spark, "route"), ROUTE)
 
 
+def grid_q_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every solved grid's action values, without and with a step cost in the cells that have no reward of their own."""
+    return jobs.tabulate_grid_actions(read_edits(spark, data_dir), work_folder(spark, "grids"), STEP_REWARD)
+
+
+def grid_replan_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values and arrows of the grids as first laid out, beside those reached from there after all edits."""
+    edits, output = read_edits(spark, data_dir), work_folder(spark, "replan")
+    first = jobs.solve_grids_by_values(materialize(grid.original_cells(edits)), f"{output}/old")
+    old = publish(first.drop("sweeps"), f"{output}/old/values")
+    new = jobs.replan_grids(edits, old, f"{output}/new")
+    compared = old.toDF(*grid.CELL, "old_value", "old_arrow").join(
+        new.withColumnsRenamed({"state_value": "new_value", "arrow": "new_arrow"}), grid.CELL
+    )
+    return compared.select(*grid.CELL, "old_value", "new_value", "old_arrow", "new_arrow", "sweeps")
+
+
+def grid_policy_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the policy seen in the logged walks is truly worth in every cell, and which actions would improve it."""
+    policy = materialize(grid_solvers.logged_policy(read_table(spark, data_dir, "grid_walks")))
+    evaluation = jobs.evaluate_grid_policy(read_edits(spark, data_dir), policy, work_folder(spark, "evaluation"))
+    visited = evaluation.join(policy.groupBy(*grid.CELL).agg(F.sum("share").alias("visits")), grid.CELL, "left")
+    return visited.fillna({"visits": 0}).select(*grid.CELL, "visits", "state_value", "converged", "best_actions")
+
+
+def grid_policy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected score and length of an episode under each solved grid's policy, and the risk of a losing exit."""
+    inputs = read_edits(spark, data_dir), read_table(spark, data_dir, "grid_starts")
+    return jobs.play_grid_policies(*inputs, work_folder(spark, "outcomes"))
+
+
 def transition_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of the transition table, to be looked at before it is solved."""
     return model.transition_checks(read_transitions(spark, data_dir))
@@ -115,7 +148,7 @@ def policy_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_iteration_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values after every round of policy iteration, and the states in which the round changed the policy."""
+    """The values of every policy that policy iteration passes through, and where improving it changed an action."""
     return jobs.trace_policies(read_transitions(spark, data_dir), work_folder(spark, "trace"))
 
 

@@ -22,6 +22,12 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
     "grid_cells": """
         edit_id bigint, grid_id bigint, x int, y int, blocked boolean, reward double, exit_reward double""",
+    "grid_starts": "grid_id bigint, x int, y int",
+    "grid_walks": """
+        step_id bigint, grid_id bigint, episode_id bigint, x int, y int, action_no int,
+        reward double, next_x int, next_y int, done boolean""",
+    "cell_values": "grid_id bigint, x int, y int, state_value double",
+    "cell_policy": "grid_id bigint, x int, y int, action_no int, share double",
     "mdp_transitions": """
         state_id bigint, action_no int, next_state_id bigint, prob double, reward double, done boolean""",
     "agent_steps": """
