@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests.compare import assert_same_rows, connect
@@ -13,11 +14,11 @@ from trivane.operators.experience import binned, dqn, frames, networks, regressi
 from trivane.plans import experience as plans
 from trivane.plans.experience_sql import FRAMES, TRAINING_PROGRESS_SQL
 from trivane.sources.progress import Progress
-from trivane.sources.store import published
+from trivane.sources.store import StoredTable, published
 
 HERE, THERE = [0.0, 0.0, 0.0, 0.0], [0.0, 0.0, 0.2, 2.0]
 QUICK = dqn.DqnSettings(
-    hidden_units=(16,), learning_rate=0.02, batch_frames=10, warm_up_frames=50, buffer_frames=100, minibatch_frames=32
+    sizes=(4, 16, 2), learning_rate=0.02, batch_frames=10, warm_up_frames=50, buffer_frames=100, minibatch_frames=32
 )
 
 
@@ -86,16 +87,39 @@ def test_minibatches_are_uniform_distinct_and_repeatable(spark, data_dir):
             assert np.bincount(quarters) / len(own) == pytest.approx([0.25] * 4, abs=0.07)
 
 
-def test_the_gradient_agrees_with_finite_differences():
+@pytest.mark.parametrize("relu", [False, True])
+def test_the_gradient_agrees_with_finite_differences(relu):
     sizes, random = (4, 5, 3, 2), np.random.default_rng(9)
-    parameters = initial_parameters(sizes, 1)
+    parameters = initial_parameters(sizes, 1, relu)
     batch = random.normal(size=(6, 4)), random.integers(2, size=6), random.normal(size=6)
 
     def loss(at):
-        return ValueNetwork(sizes, at).loss_and_gradient(*batch)[0]
+        return ValueNetwork(sizes, at, relu).loss_and_gradient(*batch)[0]
 
     slopes = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(parameters))]
-    np.testing.assert_allclose(ValueNetwork(sizes, parameters).loss_and_gradient(*batch)[1], slopes, atol=1e-8)
+    np.testing.assert_allclose(ValueNetwork(sizes, parameters, relu).loss_and_gradient(*batch)[1], slopes, atol=1e-8)
+
+
+def test_scores_and_losses_of_saved_networks_by_hand(frame):
+    def units(name, scale):
+        hidden = name, 1, 0, 0.0, [0.0, 0.0, 0.0, 1.0]
+        return [hidden, (name, 2, 0, 0.5, [0.0]), (name, 2, 1, 0.0, [scale])]
+
+    saved = frame("q_network", units("online", 1.0) + units("target", 10.0))
+    online, target = (networks.load_network(saved, name) for name in ("online", "target"))
+    rows = [logged(0, HERE, THERE), logged(50_000, THERE, done=True), logged(7, [1.0])]
+    log, spin = frame("pole_frames", [*rows, rows[0]]), math.tanh(2)
+    scores = [(1, 0, 0.5, 0.0, 0, 0.5, 0.75), (1, 50_000, 0.5, spin, 1, 0.3, 0.15)]
+    assert_same_rows(networks.score_actions(log, online), scores)
+    errors = np.array([1 + 0.99 * 10 * spin - 0.5, 0.5])
+    assert_same_rows(networks.td_loss(log, online, target), [(1, 2, 0.5, np.mean(errors**2), errors.mean())])
+
+
+def test_a_buffer_is_warmed_up_from_its_5001st_frame(spark):
+    outcome = "(false AS done, 1 AS step_count) AS outcome"
+    log = spark.range(10_001).selectExpr("id % 2 AS run_id", "id AS frame_no", outcome)
+    status = frames.buffer_status(frames.replay_buffer(log.union(log)))
+    assert_same_rows(status.select("buffer_frames", "warmed_up"), [(5001, True), (5000, False)])
 
 
 def test_missing_and_misshapen_networks_are_rejected(frame):
@@ -106,19 +130,34 @@ def test_missing_and_misshapen_networks_are_rejected(frame):
         networks.load_network(units, "target")
 
 
-@pytest.mark.parametrize("max_stages", [16, 2], ids=["in order", "side by side"])
-def test_a_trained_network_plays_unseen_observations_well(guessing_game, max_stages):
-    training = dqn.train_networks(guessing_game, replace(QUICK, max_stages=max_stages))
+def test_a_trained_network_plays_unseen_observations_well(guessing_game):
+    training = dqn.train_networks(guessing_game, QUICK)
     unseen = np.random.default_rng(10).normal(size=(500, 4))
     for name in ("online", "target"):
         network = networks.load_network(training.networks.filter("run_id = 1"), name)
         assert (network(unseen).argmax(axis=1) == (unseen[:, 0] > 0)).mean() > 0.9
     expected = [(1, n, min(100, 10 * n + 10), 0 if n < 5 else 10) for n in range(40)] + [(1, 40, 90, 10), (-2, 6, 0, 0)]
-    assert_same_rows(training.curve.select("run_id", "batch_no", "replay_frames", "updates"), expected)
+    assert_same_rows(training.report.select("run_id", "batch_no", "replay_frames", "updates"), expected)
+
+
+def test_a_run_of_many_segments_gets_the_weights_of_a_plain_loop(guessing_game):
+    settings = replace(QUICK, buffer_frames=20, warm_up_frames=19, minibatches=2)
+    log = guessing_game.filter("run_id = 1 AND frame_no < 360 AND frame_no != 125")
+    rows = {row.frame_no: row for row in log.orderBy("frame_no").collect()}
+    learner = settings.new_learner()
+    for batch_no in range(36):
+        buffer = [row for frame_no, row in rows.items() if batch_no - 1 <= frame_no // 10 <= batch_no]
+        if len(buffer) > 19:
+            replay = np.array([[*r.observation, *r.outcome[0], r.action_no, r.outcome.reward, 1] for r in buffer])
+            for draw in np.random.default_rng([settings.seed, 1, batch_no]).integers(0, len(buffer), (2, 32)):
+                settings.learn(learner, replay[draw])
+    trained = networks.load_network(dqn.train_networks(log, settings).networks, "online")
+    weights = np.concatenate([layer.ravel() for layer in trained.layers])
+    np.testing.assert_allclose(weights, learner[: len(weights)], atol=1e-9)
 
 
 def test_resumed_training_gives_the_same_network(guessing_game, output, commits):
-    settings, progress = replace(QUICK, max_stages=2), Progress.of(output, guessing_game)
+    settings, progress = replace(QUICK, buffer_frames=250), Progress.of(output, guessing_game)
     commits.stop_at("output", after=1)
     with pytest.raises(InterruptedError):
         dqn.train_networks(guessing_game, settings, progress)
@@ -129,15 +168,29 @@ def test_resumed_training_gives_the_same_network(guessing_game, output, commits)
     assert_same_rows(resumed.networks.selectExpr(*columns), shuffled.networks.selectExpr(*columns))
 
 
-def test_each_logged_run_is_trained_until_its_goal(spark, data_dir, output):
-    curve = jobs.train_pole_networks(plans.read_frames(spark, data_dir), output)
-    until_stop = f"""SELECT run_id, batch_no, coalesce(best_steps, 0), at_goal, if(batch_no < 50, 0, 10)
-        FROM ({TRAINING_PROGRESS_SQL})
+def test_each_logged_run_is_trained_until_its_goal_and_scored_by_its_own_network(spark, data_dir, output):
+    log = plans.read_frames(spark, data_dir)
+    curve = jobs.train_pole_networks(log, output, warm_up_frames=500)
+    until_stop = f"""SELECT run_id, batch_no, coalesce(best_steps, 0), at_goal, 10 * (500 < (
+            SELECT count(DISTINCT frame_no) FROM pole_frames
+            WHERE run_id = progress.run_id AND frame_no // 100 BETWEEN batch_no - 999 AND batch_no))::INT
+        FROM ({TRAINING_PROGRESS_SQL}) progress
         QUALIFY batch_no <= coalesce(max(batch_no) FILTER (stop_here) OVER (PARTITION BY run_id), batch_no)"""
     expected = connect(data_dir).sql(until_stop).fetchall()
     assert_same_rows(curve.select("run_id", "batch_no", "best_steps", "at_goal", "updates"), expected)
     assert all(math.isfinite(row.loss) for row in curve.filter("updates > 0").collect())
-    assert published(spark, f"{output}/networks").count() == 260 * len({row[0] for row in expected})
+    units = published(spark, f"{output}/networks")
+    assert units.count() == 260 * len({row[0] for row in expected})
+
+    scorable = frames.distinct_frames(log.filter(frames.is_scorable())).drop("outcome", "logged_at").toPandas()
+    scores = jobs.score_pole_runs(log, output).toPandas().merge(scorable, how="outer", validate="1:1")
+    assert scores.trained_batches.max() >= 10
+    assert (scores.agrees == (scores.greedy_action == scores.action_no)).all()
+    for run_id, own in scores.groupby("run_id"):
+        q = networks.load_network(units.filter(f"run_id = {run_id}"), "online")(np.stack(own.observation))
+        np.testing.assert_allclose(own[["q_left", "q_right"]], q)
+        assert set(own.trained_batches) == {sum(row[0] == run_id and row[4] > 0 for row in expected)}
+        assert own.trained_batches.max() < 10 or q[np.arange(len(q)), own.action_no].mean() > 2
 
 
 def test_binned_values_and_losses_by_hand(frame):
@@ -148,20 +201,33 @@ def test_binned_values_and_losses_by_hand(frame):
     assert_same_rows(losses, [(1, 0.0), (2, 2 / 3), (3, 2 / 3)])
 
 
-def test_a_regressor_backs_values_up_through_the_best_action(frame):
+def test_regressors_back_values_up_through_blended_targets_until_they_settle(frame):
     rows = [logged(0, HERE, THERE), logged(1, HERE, done=True, action=1), logged(2, THERE, done=True, reward=2.0)]
     log = frame("pole_frames", [*rows, logged(3, THERE, done=True, action=1, reward=4.0), rows[0], logged(4, None)])
-    model = regression.fit_regressor_q(log, DecisionTreeRegressor(), rounds=2, discount=0.5)
-    expected = [(1, 0, 3.0, 1.0, 0), (1, 1, 3.0, 1.0, 0), (1, 2, 2.0, 4.0, 1), (1, 3, 2.0, 4.0, 1)]
-    assert_same_rows(regression.score_with_regressor(log, model), expected)
-
-
-def test_regression_trees_value_the_last_frames_of_episodes_lowest(spark, data_dir):
-    sound = f"WITH {FRAMES} SELECT run_id, frame_no, outcome.done FROM frames WHERE sound"
-    table = plans.pole_tree_q(spark, data_dir).toPandas().merge(connect(data_dir).sql(sound).df(), how="outer")
-    best = table[["q_left", "q_right"]].max(axis=1)
-    assert table.notna().all().all()
-    assert best[table.done].mean() < 2 < 4 < best[~table.done].mean() < 5
+    for target_rate, value, settled in ((0.5, 2.0, False), (1.0, 3.0, True)):
+        fit = regression.fit_regressor_q(log, DecisionTreeRegressor(), 0.5, target_rate, max_rounds=2)
+        expected = [(1, 0, value, 1.0, 0), (1, 1, value, 1.0, 0), (1, 2, 2.0, 4.0, 1), (1, 3, 2.0, 4.0, 1)]
+        assert_same_rows(regression.score_with_regressor(log, fit.model), expected)
+        assert (fit.losses, fit.settled) == ([0.0, 0.0], settled)
+
+
+def test_trees_can_be_fitted_to_a_log_without_sound_frames(frame, output):
+    assert jobs.fit_pole_trees(frame("pole_frames", [logged(0, None)]), output).collect() == []
+
+
+def test_regression_trees_learn_a_policy_that_holds_on_held_out_frames(spark, data_dir, small_data_dir, output):
+    jobs.fit_pole_trees(plans.read_frames(spark, data_dir), output, tolerance=0.05)
+    notes = StoredTable(spark, f"{output}/losses").notes
+    model = PipelineModel.load(f"{output}/{notes['model']}")
+    sound = f"WITH {FRAMES} SELECT run_id, frame_no, action_no, outcome.done FROM frames WHERE sound"
+    table = regression.score_with_regressor(plans.read_frames(spark, small_data_dir), model).toPandas()
+    table = table.merge(connect(small_data_dir).sql(sound).df(), how="outer", validate="1:1")
+    taken = table.q_right.where(table.action_no == 1, table.q_left)
+    assert notes["settled"] and table.notna().all().all()
+    assert 5 < taken[~table.done].mean() < 100
+    assert taken[table.done].mean() < taken[~table.done].mean() / 2
+    assert 0.1 < table.greedy_action.mean() < 0.9
+    assert (table.q_left == table.q_right).mean() < 0.1
 
 
 def test_the_fitted_policy_sees_failures_coming_in_held_out_frames(spark, data_dir, small_data_dir, output):

@@ -43,6 +43,10 @@ JOBS: tuple[Callable, ...] = (
     decisions.merge_grid_edits,
     decisions.solve_grids_by_values,
     decisions.solve_grids_by_policies,
+    decisions.replan_grids,
+    decisions.tabulate_grid_actions,
+    decisions.evaluate_grid_policy,
+    decisions.play_grid_policies,
     decisions.score_route,
     decisions.solve_by_values,
     decisions.solve_by_policies,
@@ -56,14 +60,17 @@ JOBS: tuple[Callable, ...] = (
     experience.evaluate_agent,
     experience.train_and_test,
     experience.fit_pole_policy,
+    experience.fit_pole_trees,
     experience.train_pole_networks,
+    experience.score_pole_runs,
+    experience.train_grid_networks,
+    experience.evaluate_grid_networks,
     loan_streams.track_origination,
     loan_streams.track_new_clients,
     loan_streams.track_loan_status,
     matrix_streams.score_arrivals,
     matrix_streams.track_correlations,
     experience_streams.monitor_episodes,
-    experience_streams.announce_episodes,
     experience_streams.track_transitions,
     experience_streams.collect_frames,
 )
@@ -77,6 +84,10 @@ _TABLES = {
     "countries": "country_meta",
     "embeddings": "embeddings",
     "edits": "grid_cells",
+    "starts": "grid_starts",
+    "walks": "grid_walks",
+    "start_values": "cell_values",
+    "policy": "cell_policy",
     "transitions": "mdp_transitions",
     "initial_values": "state_values",
     "checkpoint": "q_checkpoint",
@@ -89,6 +100,9 @@ _TABLES = {
     "arriving_frames": "pole_frames",
 }
 
+# The inputs whose fields may hold line breaks. A CSV file of any other is split among tasks.
+_FREE_TEXT_INPUTS = ("clients", "panel", "countries", "matrix")
+
 _OPTION_KINDS = {
     "DataFrame": {"metavar": "PATH"},
     "str": {},
@@ -153,4 +167,6 @@ def _read_input(spark: SparkSession, name: str, path: str, file_format: str) ->
     if name.startswith("arriving_"):
         return read_arrivals(spark, path, _TABLES[name])
     schema = SCHEMAS[_TABLES[name]] if name in _TABLES else None
-    return csv_scan(spark, path, schema) if file_format == "csv" else parquet_scan(spark, path, schema)
+    if file_format == "csv":
+        return csv_scan(spark, path, schema, multi_line=name in _FREE_TEXT_INPUTS)
+    return parquet_scan(spark, path, schema)

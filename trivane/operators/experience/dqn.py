@@ -1,23 +1,19 @@
 """Deep Q-learning (Mnih et al., 2015) on logged frames, one network per run.
 
-A run is cut into *segments* as long as the replay buffer. Training on a segment needs only its frames
-and those of the one before, so a task's input is bounded however long the run is. Segments are trained
-in *stages*, each starting from the learner that the stage before has stored. A run with no more segments
-than stages is trained strictly in order. In a longer one, the segments of a stage train side by side
-and their learners are averaged (iterative parameter mixing; McDonald, Hall and Mann, 2010).
+A run's segments are as long as the replay buffer, so training on one needs only its frames and those of the
+segment before it.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trivane.functions.cleaning import holds
-from trivane.functions.network import ValueNetwork, initial_parameters, layer_spans
 from trivane.functions.vectors import to_matrix
 from trivane.operators.experience.frames import (
     ACTION_VALUES,
@@ -30,88 +26,51 @@ from trivane.operators.experience.frames import (
     SEED,
     WARM_UP_FRAMES,
     batch_number,
-    distinct_frames,
     is_sound,
 )
+from trivane.operators.experience.learners import Learning, Training, train_in_stages
 from trivane.operators.experience.learning import LEARNING_DISCOUNT, TARGET_RATE
 from trivane.operators.experience.steps import GOAL_STEPS
-from trivane.operators.relational import lookup_join, nested_aggregate, weighted_mean, with_group_aggregates
+from trivane.operators.relational import lookup_join
 from trivane.session import materialize
-from trivane.sources.progress import Progress, StateTable
+from trivane.sources.progress import Progress
 
-# Adam's decay of the first and second moments, and its guard against division by zero.
-_BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
-
-_SEGMENT = ["run_id", "segment_no"]
-_SEGMENTS_PER_TASK = 16
-_RESULT_SCHEMA = """
-    run_id bigint, stage_no bigint, learner array<double>,
-    batches array<struct<batch_no: bigint, replay_frames: bigint, best_steps: bigint, updates: bigint, loss: double>>"""
+_BATCH_FIELDS = """
+    batch_no: bigint, buffer_frames: bigint, replay_frames: bigint, warmed_up: boolean,
+    best_steps: bigint, updates: bigint, loss: double, at_goal: boolean"""
 
 
 @dataclass(frozen=True)
-class DqnSettings:
-    """Warm-up is counted in frame numbers, so frames that were collected but lost count towards it."""
+class DqnSettings(Learning):
+    """A batch trains only if its buffer holds more than ``warm_up_frames`` logged frames, faulty ones included."""
 
-    hidden_units: tuple[int, ...] = (64, 64)
+    sizes: tuple[int, ...] = (READINGS, 64, 64, len(ACTION_VALUES))
+    relu: bool = False
     learning_rate: float = 0.05
     discount: float = LEARNING_DISCOUNT
     target_rate: float = TARGET_RATE
+    seed: int = SEED
     batch_frames: int = BATCH_FRAMES
     warm_up_frames: int = WARM_UP_FRAMES
     buffer_frames: int = BUFFER_FRAMES
     minibatch_frames: int = MINIBATCH_FRAMES
     minibatches: int = MINIBATCHES
     goal_steps: int = GOAL_STEPS
-    seed: int = SEED
-    max_stages: int = 16
-
-    @property
-    def sizes(self) -> tuple[int, ...]:
-        return READINGS, *self.hidden_units, len(ACTION_VALUES)
 
     @property
     def buffer_batches(self) -> int:
         return self.buffer_frames // self.batch_frames
 
 
-@dataclass(frozen=True)
-class Training:
-    """``networks`` has a row per run and unit of the online and target network; ``curve`` one per batch."""
-
-    networks: DataFrame
-    curve: DataFrame
-
-
 def train_networks(frames: DataFrame, settings: DqnSettings, progress: Progress | None = None) -> Training:
-    """Replay each run batch by batch, up to the first batch with an episode beyond the goal."""
-    spark = frames.sparkSession
-    lessons = materialize(_frames_until_goal(frames, settings))
-    plan = materialize(_staged_segments(lessons, settings.max_stages))
-    stage_sizes = dict(plan.groupBy("stage_no").count().collect()) or {0: 0}
-    table = StateTable(spark, progress, F.col("stage_no"), **asdict(settings))
-
-    def train(segment: pa.Table, start: pa.Table) -> pa.Table:
-        return _train_segment(segment, start.to_pylist()[0], settings)
-
-    replayed = lessons.withColumn("segment_no", F.explode(F.array("segment_no", F.col("segment_no") + 1)))
-    for stage_no in range(table.saved.get("stages", 0), len(stage_sizes)):
-        due = plan.filter(F.col("stage_no") == stage_no)
-        if stage_no:
-            starts = lookup_join(due, _mixed_learners(table.read([str(stage_no - 1)])), ["run_id"])
-        else:
-            starts = due.withColumn("learner", F.lit(None).cast("array<double>"))
-        # Training costs far more than its input's size suggests, so Spark is not left to size the tasks.
-        tasks = max(spark.sparkContext.defaultParallelism, stage_sizes[stage_no] // _SEGMENTS_PER_TASK)
-        segments = replayed.join(due, _SEGMENT, "left_semi").repartition(tasks, *_SEGMENT).groupBy(*_SEGMENT)
-        paired = segments.cogroup(starts.repartition(tasks, *_SEGMENT).groupBy(*_SEGMENT))
-        table.replace_parts(paired.applyInArrow(train, _RESULT_SCHEMA), stages=stage_no + 1)
-
-    results = table.read()
-    last = with_group_aggregates(results, ["run_id"], last_stage=F.max("stage_no"))
-    learners = _mixed_learners(last.filter(F.col("stage_no") == F.col("last_stage")))
-    curve = results.select("run_id", F.inline("batches"))
-    return Training(_units(learners, settings), curve.withColumn("at_goal", F.col("best_steps") > settings.goal_steps))
+    """Replay each run batch by batch, up to the first batch with an episode beyond the goal.
+
+    The report has a row per batch. Minibatches are drawn from ``replay_frames``, the sound frames of the buffer.
+    """
+    lessons = _frames_until_goal(frames, settings)
+    replayed = lessons.distinct().withColumn("segment_no", F.explode(F.array("segment_no", F.col("segment_no") + 1)))
+    segments = lessons.select("run_id", "segment_no")
+    return train_in_stages(replayed, segments, _train_segment, _BATCH_FIELDS, settings, progress)
 
 
 def _frames_until_goal(frames: DataFrame, settings: DqnSettings) -> DataFrame:
@@ -119,7 +78,7 @@ def _frames_until_goal(frames: DataFrame, settings: DqnSettings) -> DataFrame:
     stops = frames.filter(steps > settings.goal_steps).groupBy("run_id").agg(F.min(batch_no).alias("last_batch"))
     kept = lookup_join(frames, materialize(stops), ["run_id"]).filter(~holds(batch_no > F.col("last_batch")))
     facts = F.array(*[F.col(name).cast("double") for name in ("action_no", "outcome.reward", "outcome.done")])
-    return distinct_frames(kept).select(
+    return kept.select(
         *FRAME,
         batch_number(settings.batch_frames * settings.buffer_batches).alias("segment_no"),
         F.zeroifnull(steps).alias("step_count"),
@@ -127,88 +86,33 @@ def _frames_until_goal(frames: DataFrame, settings: DqnSettings) -> DataFrame:
     )
 
 
-def _staged_segments(lessons: DataFrame, max_stages: int) -> DataFrame:
-    """Deal each run's segments, a row for a whole buffer's worth of frames, into consecutive stages."""
-    in_order = Window.partitionBy("run_id").orderBy("segment_no")
-    stage_no = (F.ntile(max_stages).over(in_order) - 1).cast("bigint")
-    return lessons.select(*_SEGMENT).distinct().withColumn("stage_no", stage_no)
-
-
-def _train_segment(segment: pa.Table, start: dict, settings: DqnSettings) -> pa.Table:
-    """A learner is a flat array: online and target parameters, Adam's two moments and the update count."""
-    if start["learner"] is None:
-        first = initial_parameters(settings.sizes, settings.seed)
-        learner = np.concatenate([first, first, np.zeros(2 * len(first) + 1)])
-    else:
-        learner = np.array(start["learner"])
+def _train_segment(learner: np.ndarray, segment: pa.Table, settings: DqnSettings) -> list[dict]:
     segment = segment.sort_by("frame_no")
+    run_id, segment_no = (segment[name][0].as_py() for name in ("run_id", "segment_no"))
     batch_of, step_counts = segment["frame_no"].to_numpy() // settings.batch_frames, segment["step_count"].to_numpy()
     sound_batch_of = batch_of[segment["experience"].is_valid().to_numpy()]
     experience = to_matrix(segment["experience"].drop_null()) if len(sound_batch_of) else None
 
     batches = []
-    for batch_no in np.unique(batch_of[batch_of >= start["segment_no"] * settings.buffer_batches]).tolist():
+    for batch_no in np.unique(batch_of[batch_of >= segment_no * settings.buffer_batches]).tolist():
         buffered = batch_no + 1 - settings.buffer_batches, batch_no + 1
-        oldest, end = np.searchsorted(sound_batch_of, buffered)
-        losses = []
-        if (batch_no + 1) * settings.batch_frames > settings.warm_up_frames and end > oldest:
-            random = np.random.default_rng([settings.seed, start["run_id"] % 2**64, batch_no])
+        buffered_steps = step_counts[slice(*np.searchsorted(batch_of, buffered))]
+        oldest, end = np.searchsorted(sound_batch_of, buffered).tolist()
+        warmed_up, best_steps, losses = len(buffered_steps) > settings.warm_up_frames, int(buffered_steps.max()), []
+        if warmed_up and end > oldest:
+            random = np.random.default_rng([settings.seed, run_id % 2**64, batch_no])
             draws = random.integers(oldest, end, (settings.minibatches, settings.minibatch_frames))
-            losses = [_learn(learner, experience[minibatch], settings) for minibatch in draws]
+            losses = [settings.learn(learner, experience[minibatch]) for minibatch in draws]
         batches.append(
             {
                 "batch_no": batch_no,
-                "replay_frames": int(end - oldest),
-                "best_steps": int(step_counts[slice(*np.searchsorted(batch_of, buffered))].max()),
+                "buffer_frames": len(buffered_steps),
+                "replay_frames": end - oldest,
+                "warmed_up": warmed_up,
+                "best_steps": best_steps,
                 "updates": len(losses),
                 "loss": float(np.mean(losses)) if losses else None,
+                "at_goal": best_steps > settings.goal_steps,
             }
         )
-    batch_type = pa.struct([(name, pa.float64() if name == "loss" else pa.int64()) for name in batches[0]])
-    identity = {name: [start[name]] for name in ("run_id", "stage_no")}
-    return pa.table({**identity, "learner": [learner], "batches": pa.array([batches], pa.list_(batch_type))})
-
-
-def _learn(learner: np.ndarray, minibatch: np.ndarray, settings: DqnSettings) -> float:
-    """One Adam step on the temporal-difference loss and one soft target update, in place."""
-    online, target, mean, square = learner[:-1].reshape(4, -1)
-    before, after, facts = np.hsplit(minibatch, [READINGS, 2 * READINGS])
-    actions, rewards, done = facts.T
-    targets = rewards + settings.discount * (1 - done) * ValueNetwork(settings.sizes, target)(after).max(axis=1)
-    loss, gradient = ValueNetwork(settings.sizes, online).loss_and_gradient(before, actions.astype(int), targets)
-    learner[-1] += 1
-    mean += (1 - _BETA_1) * (gradient - mean)
-    square += (1 - _BETA_2) * (gradient**2 - square)
-    spread = np.sqrt(square / (1 - _BETA_2 ** learner[-1])) + _EPSILON
-    online -= settings.learning_rate / (1 - _BETA_1 ** learner[-1]) * mean / spread
-    target += settings.target_rate * (online - target)
-    return loss
-
-
-def _mixed_learners(results: DataFrame) -> DataFrame:
-    """One learner per run: that of its only segment, or the mean of several weighted by their batches."""
-    counted = with_group_aggregates(results, ["run_id"], segments=F.count("*")).withColumn("weight", F.size("batches"))
-    numbers = counted.filter(F.col("segments") > 1).select("run_id", "weight", F.posexplode("learner"))
-    mixed = nested_aggregate(
-        numbers,
-        ["run_id"],
-        ["pos"],
-        {"mean": weighted_mean(F.col("col"), F.col("weight"))},
-        {"learner": F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]},
-    )
-    return counted.filter(F.col("segments") == 1).select("run_id", "learner").unionByName(mixed)
-
-
-def _units(learners: DataFrame, settings: DqnSettings) -> DataFrame:
-    """Both networks of each learner in the layout of saved networks, one row per unit."""
-    parameters = sum(units * (inputs + 1) for _, inputs, units in layer_spans(settings.sizes))
-    layers = [
-        f"('{name}', {layer_no}, {base + offset}, {inputs}, {units})"
-        for name, base in (("online", 0), ("target", parameters))
-        for layer_no, (offset, inputs, units) in enumerate(layer_spans(settings.sizes), 1)
-    ]
-    first = "start + unit_no * (inputs + 1)"
-    unit = f"(unit_no, learner[{first} + inputs], slice(learner, {first} + 1, inputs))"
-    each_layer = f"inline(array({', '.join(layers)})) AS (network, layer_no, start, inputs, units)"
-    each_unit = f"inline(transform(sequence(0, units - 1), unit_no -> {unit})) AS (unit_no, bias, weights)"
-    return learners.selectExpr("run_id", "learner", each_layer).selectExpr("run_id", "network", "layer_no", each_unit)
+    return batches

@@ -1,4 +1,4 @@
-"""Fitted Q iteration on continuous observations with any MLlib regressor.
+"""Fitted Q iteration on continuous observations, with one MLlib regressor of any kind per action.
 
 This needs no bins to be chosen in advance, unlike :mod:`trivane.operators.experience.binned`, but every
 round trains on all frames.
@@ -6,49 +6,89 @@ round trains on all frames.
 
 from __future__ import annotations
 
-from pyspark.ml import PredictionModel, Predictor
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.ml import PipelineModel, Predictor, Transformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trivane.operators.decisions.solvers import require_positive
 from trivane.operators.experience.frames import ACTION_VALUES, FRAME, greedy_push, sound_frames
 from trivane.operators.experience.learning import LEARNING_DISCOUNT
-from trivane.session import materialize, short_lived_work_folders
+from trivane.operators.relational import named
+from trivane.session import concurrently
+from trivane.sources.progress import StateTable
+
+# A round is a whole fit rather than one gradient step, so the targets can follow much faster than a network's.
+REFIT_TARGET_RATE = 0.9
+RELATIVE_TOLERANCE = 0.01
+MAX_REFITS = 300
+
+
+@dataclass(frozen=True)
+class RegressorFit:
+    """``model`` turns a vector column ``features`` into ``q_left`` and ``q_right``; ``losses`` has one per round."""
+
+    model: PipelineModel
+    losses: list[float]
+    settled: bool
 
 
 def fit_regressor_q(
-    frames: DataFrame, regressor: Predictor, rounds: int, discount: float = LEARNING_DISCOUNT
-) -> PredictionModel:
-    """Fit the readings and the action to the reward plus the discounted best value under the previous fit.
+    frames: DataFrame,
+    regressor: Predictor,
+    discount: float = LEARNING_DISCOUNT,
+    target_rate: float = REFIT_TARGET_RATE,
+    tolerance: float = RELATIVE_TOLERANCE,
+    max_rounds: int = MAX_REFITS,
+) -> RegressorFit:
+    """Fit each action's value to the reward plus the discounted best target value of the next observation.
 
-    After ``rounds`` fits, the model values that many steps ahead.
+    After every fit the target values move the share ``target_rate`` of the way to the fitted ones. The values have
+    settled when the targets that a fit implies differ from it, on average, by at most ``tolerance`` of their size.
+    An action that was never taken is worth 0.
     """
-    require_positive(rounds=rounds)
-    sound, model = materialize(sound_frames(frames).select("observation", "action_no", "outcome")), None
-    for _ in range(rounds):
-        rows, target = sound, F.col("outcome.reward")
-        if model is not None:
-            rows = _with_action_values(sound, "outcome.observation", model)
-            target += F.when(~F.col("outcome.done"), discount * F.greatest(*ACTION_VALUES.values())).otherwise(0)
-        features = _features("observation", F.col("action_no")).alias(regressor.getFeaturesCol())
-        with short_lived_work_folders(frames.sparkSession):
-            model = regressor.fit(materialize(rows.select(features, target.alias(regressor.getLabelCol()))))
-    return model
-
-
-def score_with_regressor(frames: DataFrame, model: PredictionModel) -> DataFrame:
+    require_positive(max_rounds=max_rounds)
+    spark, label = frames.sparkSession, F.col("label")
+    targets = {name: f"target_{name}" for name in ACTION_VALUES.values()}
+    start = sound_frames(frames).select("observation", "action_no", "outcome", F.col("outcome.reward").alias("label"))
+    table = StateTable(spark, None)
+    rows = table.replace(start.withColumns(dict.fromkeys(targets.values(), F.lit(0.0))))
+    taken = {action for (action,) in rows.select("action_no").distinct().collect()}
+
+    def fit(lessons: DataFrame, action: int) -> Transformer:
+        if action not in taken:
+            return SQLTransformer(statement=f"SELECT *, 0D AS {ACTION_VALUES[action]} FROM __THIS__")
+        own = regressor.copy().setFeaturesCol("features").setLabelCol("label").setPredictionCol(ACTION_VALUES[action])
+        return own.fit(lessons.filter(F.col("action_no") == action))
+
+    reward, onward = F.col("outcome.reward"), F.when(F.col("outcome.done"), 0.0).otherwise(discount)
+    blended = {old: F.col(old) + target_rate * (F.col(new) - F.col(old)) for new, old in targets.items()}
+    implied = reward + onward * F.greatest(*targets)
+    measures = {"loss": (label - F.col("fitted")) ** 2, "drift": implied - F.col("fitted"), "size": F.abs(implied)}
+    losses, settled = [], False
+    while not settled and len(losses) < max_rounds:
+        lessons = rows.withColumn("features", array_to_vector(F.col("observation")))
+        model = PipelineModel(concurrently(spark, *[partial(fit, lessons, action) for action in ACTION_VALUES]))
+        here = model.transform(lessons).select(*rows.columns, F.array(*targets)[F.col("action_no")].alias("fitted"))
+        seen = Observation()
+        ahead = _with_action_values(here, "outcome.observation", model)
+        ahead = ahead.observe(seen, *named({name: F.zeroifnull(F.avg(term)) for name, term in measures.items()}))
+        relabelled = ahead.withColumns(blended).withColumn("label", reward + onward * F.greatest(*targets.values()))
+        rows = table.replace(relabelled.select(*rows.columns))
+        losses.append(seen.get["loss"])
+        settled = abs(seen.get["drift"]) <= tolerance * seen.get["size"]
+    return RegressorFit(model, losses, settled)
+
+
+def score_with_regressor(frames: DataFrame, model: PipelineModel) -> DataFrame:
     """Each sound frame's action values and greedy action."""
     valued = _with_action_values(sound_frames(frames), "observation", model)
     return valued.select(*FRAME, *ACTION_VALUES.values(), greedy_push().alias("greedy_action"))
 
 
-def _features(observation: str, action: Column) -> Column:
-    return array_to_vector(F.array_append(F.col(observation).cast("array<double>"), action.cast("double")))
-
-
-def _with_action_values(rows: DataFrame, observation: str, model: PredictionModel) -> DataFrame:
-    for action, name in ACTION_VALUES.items():
-        asked = rows.withColumn(model.getFeaturesCol(), _features(observation, F.lit(action)))
-        rows = model.transform(asked).withColumnRenamed(model.getPredictionCol(), name)
-    return rows.drop(model.getFeaturesCol())
+def _with_action_values(rows: DataFrame, observation: str, model: PipelineModel) -> DataFrame:
+    return model.transform(rows.withColumn("features", array_to_vector(F.col(observation))))

@@ -1,13 +1,12 @@
-"""Queries on logged experience: ``agent_steps`` and ``pole_frames``, with saved values and networks."""
+"""Queries on logged experience: ``agent_steps``, ``pole_frames`` and ``grid_walks``, with saved values and networks."""
 
 from __future__ import annotations
 
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from trivane.functions.actions import EPSILON_FRAMES
 from trivane.jobs import experience as jobs
-from trivane.operators.experience import frames, learning, networks, regression, steps
+from trivane.operators.experience import frames, learning, networks, steps
 from trivane.plans.decisions import read_checkpoint, read_transitions
 from trivane.session import work_folder
 from trivane.sources.tables import read_table
@@ -108,12 +107,25 @@ def pole_fitted_q(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pole_tree_q(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sound frame's action values five steps ahead, from fitted Q iteration with regression trees."""
-    log = read_frames(spark, data_dir)
-    model = regression.fit_regressor_q(log, DecisionTreeRegressor(maxDepth=7, maxBins=128, seed=frames.SEED), rounds=5)
-    return regression.score_with_regressor(log, model)
+    """Every sound frame's action values, from fitted Q iteration with a regression tree per action."""
+    return jobs.fit_pole_trees(read_frames(spark, data_dir), work_folder(spark, "pole-trees"))
 
 
 def pole_dqn_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of a value network trained for each run from its replayed frames."""
     return jobs.train_pole_networks(read_frames(spark, data_dir), work_folder(spark, "pole-networks"))
+
+
+def pole_run_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frame's action values under its own run's trained network, and whether that would have acted as logged."""
+    log, output = read_frames(spark, data_dir), work_folder(spark, "pole-networks")
+    jobs.train_pole_networks(log, output)
+    return jobs.score_pole_runs(log, output)
+
+
+def grid_dqn_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions of a network trained per grid on its logged walks, and their true value beside the optimum."""
+    output = work_folder(spark, "grid-networks")
+    walks, edits, starts = (read_table(spark, data_dir, name) for name in ("grid_walks", "grid_cells", "grid_starts"))
+    jobs.train_grid_networks(walks, output)
+    return jobs.evaluate_grid_networks(edits, starts, output)
