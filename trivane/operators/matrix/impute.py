@@ -12,23 +12,24 @@ The result is exact. A table with too many patterns for this is refilled row by
 
 from __future__ import annotations
 
+import base64
 import logging
 import math
-import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trivane.functions.cleaning import quoted
-from trivane.functions.vectors import as_vector, finite_tests, from_matrix, map_vectors, to_matrix
+from trivane.functions.vectors import as_vector, finite_tests, map_vectors
 from trivane.operators.matrix.moments import merged_moments, partial_moments, vector_moments
 from trivane.operators.matrix.pca import principal_axes, require_variation
 from trivane.operators.matrix.profile import column_scaling
 from trivane.sources.progress import Progress, StateTable
+from trivane.sources.store import Draft
 from trivane.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,6 @@ TOLERANCE = 1e-6
 # Patterns times squared width. Twelve variables stay below this whatever their gaps are.
 MAX_PATTERN_CELLS = 600_000
 _PATTERN_BITS = 62
-_SECONDS_BETWEEN_SAVES = 5
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def impute_pca(
 
     Without ``ncp``, :func:`estimate_ncp`'s rule chooses it; 0 fills with column means. The method
     ``regularized`` shrinks each component by the noise that the discarded ones indicate. Filled values
-    are not clipped. Given a ``progress``, a stopped run resumes after its last saved round.
+    are not clipped. Given a ``progress``, a stopped run resumes after its last finished round.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, not {method!r}")
@@ -184,14 +184,15 @@ class _PatternCompletion:
         level = np.where(observed, self.level, fit.mean + (self.level - fit.mean) @ fit.rebuild)
         return replace(self, level=level, slope=np.where(observed[:, None], self.slope, self.slope @ fit.rebuild))
 
-    def state(self) -> DataFrame:
-        slope = from_matrix(self.slope.reshape(len(self.codes), -1))
-        maps = pa.table({"pattern": self.codes, "level": from_matrix(self.level), "slope": slope})
-        return self.rows.sparkSession.createDataFrame(maps).coalesce(1)
+    def saved(self, table: StateTable, state: Convergence) -> _PatternCompletion:
+        """The maps are bounded and go into the table's notes, so that saving a round takes no Spark job."""
+        maps = base64.b64encode(self.level.tobytes() + self.slope.tobytes()).decode()
+        table.commit(Draft(StructType(), {}), table.parts, maps=maps, **asdict(state))
+        return self
 
-    def restored(self, state: DataFrame) -> _PatternCompletion:
-        maps = state.toArrow().sort_by("pattern")
-        return replace(self, level=to_matrix(maps["level"]), slope=to_matrix(maps["slope"]).reshape(self.slope.shape))
+    def restored(self, table: StateTable) -> _PatternCompletion:
+        level, slope = np.split(np.frombuffer(base64.b64decode(table.saved["maps"])), [self.level.size])
+        return replace(self, level=level.reshape(self.level.shape), slope=slope.reshape(self.slope.shape))
 
     def filled(self) -> DataFrame:
         codes, anchor, level, slope = self.codes, self.anchor, self.level, self.slope
@@ -244,11 +245,11 @@ class _RowCompletion:
 
         return replace(self, rows=self.rows.withColumn("_filled", map_vectors(self._given_and_completed(), refill)))
 
-    def state(self) -> DataFrame:
-        return self.rows
+    def saved(self, table: StateTable, state: Convergence) -> _RowCompletion:
+        return replace(self, rows=table.replace(self.rows, **asdict(state)))
 
-    def restored(self, state: DataFrame) -> _RowCompletion:
-        return replace(self, rows=state)
+    def restored(self, table: StateTable) -> _RowCompletion:
+        return replace(self, rows=table.read())
 
     def filled(self) -> DataFrame:
         return self.rows
@@ -286,29 +287,22 @@ def _converge(
     tolerance: float = TOLERANCE,
     progress: Progress | None = None,
 ) -> tuple[_Completion, Convergence]:
-    """Run rounds until the residuals settle.
+    """Run rounds until the residuals settle. Given a ``progress``, every round is saved as it ends.
 
-    Rounds over rows are each saved. Rounds over patterns take far less time than a save, so they are
-    saved every few seconds and on the way out, also when that is an interruption.
+    Rounds over rows are stored in any case, to cut their lineage.
     """
     settings = {"variables": list(completion.variables), "ncp": ncp, "method": method, "tolerance": tolerance}
     table = StateTable(completion.rows.sparkSession, progress, limit=max_rounds, by_row=completion.by_row, **settings)
-    state = Convergence(**table.saved)
+    state = Convergence(**{name: value for name, value in table.saved.items() if name != "maps"})
     if state.rounds:
-        completion = completion.restored(table.read())
-    saved, saved_at = state, time.monotonic()
-    try:
-        while not state.converged and state.rounds < max_rounds:
-            fit = _Fit.of(*completion.mean_and_covariance(), ncp, method)
-            rss = completion.rss(fit)
-            settled = state.rss is not None and abs(rss - state.rss) < tolerance * state.rss
-            completion, state = completion.refilled(fit), Convergence(state.rounds + 1, rss, settled)
-            if completion.by_row or (progress and time.monotonic() - saved_at > _SECONDS_BETWEEN_SAVES):
-                stored = table.replace(completion.state(), **asdict(state))
-                completion, saved, saved_at = completion.restored(stored), state, time.monotonic()
-    finally:
-        if progress and not completion.by_row and saved != state:
-            table.replace(completion.state(), **asdict(state))
+        completion = completion.restored(table)
+    while not state.converged and state.rounds < max_rounds:
+        fit = _Fit.of(*completion.mean_and_covariance(), ncp, method)
+        rss = completion.rss(fit)
+        settled = state.rss is not None and abs(rss - state.rss) < tolerance * state.rss
+        completion, state = completion.refilled(fit), Convergence(state.rounds + 1, rss, settled)
+        if progress or completion.by_row:
+            completion = completion.saved(table, state)
     return completion, state
 
 

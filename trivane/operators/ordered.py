@@ -33,6 +33,8 @@ def _sums_by_block(rows: DataFrame, keys: Sequence[str], names: Sequence[str], l
         return rows.withColumns({name: F.sum(name).over(_so_far(keys, ["_position"])) for name in names})
     blocked = rows.withColumn("_block", F.shiftright("_position", _BLOCK_BITS))
     totals = grouped_total(blocked, [*keys, "_block"], names).withColumnRenamed("_block", "_position")
+    if levels == _BLOCK_LEVELS:
+        totals = materialize(totals)
     own = {f"_own{levels}_{name}": F.col(name) for name in names}
     earlier = _sums_by_block(totals.withColumns(own), keys, names, levels - 1).select(
         *keys,
