@@ -173,6 +173,30 @@ def test_the_dashboard_has_48_requests_and_rejects_others(spark, portfolio, outp
         jobs.serve_request(spark, output, "interest", "overall", "amount")
 
 
+def test_every_request_on_its_own_gives_its_part_of_the_dashboard(portfolio):
+    figures = dashboard.dashboard_figures(portfolio).collect()
+    for request in dashboard.REQUESTS:
+        own = [row for row in figures if row[:3] == request]
+        assert own
+        assert_same_rows(dashboard.portfolio_report(portfolio, *request), own)
+
+
+def test_status_mix_rule_impact_cohorts_and_exposure_by_hand(portfolio):
+    mix = [("Early", 1000, 2), ("On time", 2000, 3), ("Late", 4500, 3)]
+    assert_same_rows(reports.status_overall(portfolio), [(*row, row[1] / 75, row[2] / 0.08) for row in mix])
+    impact = [
+        ("Early", "Early", 1, 500),
+        ("Early", "On time", 1, 500),
+        ("Late", "Late", 3, 4500),
+        ("On time", "Early", 1, 500),
+        ("On time", "On time", 2, 1500),
+    ]
+    assert_same_rows(risk.early_rule_impact(portfolio), impact)
+    cohorts = [(JANUARY, JANUARY, 2, 5000, 100.0), (JANUARY, MAY, 2, 1000, 100.0), (MAY, MAY, 1, 1500, 100.0)]
+    assert_same_rows(risk.client_cohorts(portfolio), cohorts)
+    assert_same_rows(risk.client_exposure(portfolio), [("b", 2, 1515, 1, 75.0, 75.0), ("c", 1, 505, 2, 25.0, 100.0)])
+
+
 def test_published_figures_answer_requests_and_outlive_a_stopped_refresh(spark, exports, portfolio, output, commits):
     figures = jobs.refresh_dashboard(*exports, output)
     assert_same_rows(figures.select(*dashboard.Request._fields).distinct(), dashboard.REQUESTS)
@@ -224,6 +248,7 @@ def test_the_loan_book_reports_what_it_could_not_use(spark, tmp_path, output):
     assert_same_rows(rebuilt.select("loan_id", "bad_fields").dropna(), [(2, "start_date,paid_date")] * 2)
     notes = {"as_of": "2019-06-01", "rows_with_unreadable_dates": 2, "rows_without_client": 1}
     assert StoredTable(spark, f"{output}/loan_book").notes == notes
+    assert_same_rows(published(spark, f"{output}/loans_without_client").select("loan_id", "client_uuid"), [(3, " a")])
 
     clients_csv.write_text("client_uuid,company_type,industry\na,,Food\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -108,3 +108,13 @@ def test_a_trained_agent_gets_most_of_the_way_from_random_to_optimal(spark, data
     uniform, optimal = (sum(brute_force.solve(process, policy=policy)[0].values()) for policy in (process, None))
     assert (sum(tested.values()) - uniform) / (optimal - uniform) > 0.6
     assert 0 < published(spark, f"{output}/training_error").first().mean_absolute_error < 2
+
+
+def test_a_plan_from_logs_by_hand_resumes_after_a_stop(frame, output, commits):
+    log = frame("agent_steps", [*LOG, step(13, 3, state=5, following=5)])
+    commits.stop_at("progress", after=1)
+    with pytest.raises(InterruptedError):
+        jobs.plan_from_logs(log, output, discount=0.5)
+    plan = jobs.plan_from_logs(log, output, discount=0.5)
+    assert_same_rows(plan, [(1, 2, 2.0, "0"), (2, 1, 0.0, "0"), (3, 1, 2.0, "0"), (5, 1, 2 - 0.5**17, "0")])
+    assert [notes["rounds"] for notes in commits.to("progress")] == [10, 18]

@@ -181,3 +181,17 @@ def test_standardising_keeps_incomplete_rows_and_saves_its_scales(spark, frame,
     assert_same_rows(published(spark, f"{output}/scaling"), [("x", 3, 3.0, 2.0)])
     with pytest.raises(ValueError, match="two distinct values"):
         jobs.standardize_matrix(frame(schema, [("a", 0.1), ("b", 0.1), ("c", None)]), output)
+
+
+def test_coverage_by_hand(frame):
+    countries = frame("country_meta", [("Ala", "North", None), ("Cyr", "North", None), ("Bor", None, None)])
+    coverage = panel.indicator_coverage(frame("indicator_panel", PANEL_ROWS), countries)
+    expected = [
+        ("North", "School places", 2016, 2, 2, 0.0, 1),
+        ("North", "GDP per head", 2016, 2, 1, 50.0, 2),
+        ("North", "GDP per head", 2019, 2, 1, 50.0, 1),
+        ("North", "School places", 2019, 2, 1, 50.0, 2),
+        ("North", "GDP per head", 2020, 2, 0, 100.0, 1),
+        ("North", "School places", 2020, 2, 0, 100.0, 2),
+    ]
+    assert_same_rows(coverage.filter("year_no NOT IN (2017, 2018)"), expected)
