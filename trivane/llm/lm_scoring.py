@@ -113,6 +113,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score_common(texts: pa.Array) -> pa.Array:
         return _partial_scores(texts, common, chain, log_unigram)
 
+    # The placeholder keeps the row from becoming empty if the text was its only column.
     scored = pack(docs.withColumn("n_tokens", F.lit(0)), part=F.arrow_udf(score_common, _PARTIAL_SCORE)("text"))
     numbered = {"row": F.col("row").dropFields("text"), "row_no": F.monotonically_increasing_id()}
     scored = materialize(scored.withColumns(numbered))

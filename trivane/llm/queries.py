@@ -62,10 +62,11 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to shuffled shards, and tell from those where each is and would be with one more shard."""
     path = work_folder(spark, "shards")
     write_shards(corpus_table(spark, data_dir, "documents"), path, SHARDS)
+    text = F.coalesce("text", F.lit(""))
     return read_shards(spark, path).select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        (F.octet_length(text).cast("bigint") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
         "shard",
         "slot",
