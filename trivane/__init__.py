@@ -1,4 +1,4 @@
-"""Loan-portfolio reporting, principal component studies and decision analytics on Spark."""
+"""Loan-portfolio reporting, component studies, decision analytics and corpus preparation on Spark."""
 
 import sys
 
