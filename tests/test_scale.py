@@ -50,7 +50,7 @@ def test_a_sweep_costs_one_shuffle_and_reads_cached_links(spark, next_state):
     [
         (loans.total_origination, {"client_uuid", "start_date", "current_principal"}),
         (loans.new_vs_existing, {"client_uuid", "start_date"}),
-        (experience.step_counter, {"step_id", "episode_id", "done"}),
+        (experience.step_counter, {"step_id", "episode_id", "done", "_position", "step_count", "ends_so_far"}),
         (experience.replay_sample, {"run_id", "frame_no", "episode_id", "action_no", "newest"}),
     ],
 )

@@ -7,6 +7,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_same_rows, connect
 from trivane.jobs import experience as jobs
+from trivane.operators.decisions.solvers import iteration_trace
 from trivane.operators.experience import learning, steps
 from trivane.plans import experience as plans
 from trivane.sources.store import StoredTable, published
@@ -118,3 +119,15 @@ def test_a_plan_from_logs_by_hand_resumes_after_a_stop(frame, output, commits):
     plan = jobs.plan_from_logs(log, output, discount=0.5)
     assert_same_rows(plan, [(1, 2, 2.0, "0"), (2, 1, 0.0, "0"), (3, 1, 2.0, "0"), (5, 1, 2 - 0.5**17, "0")])
     assert [notes["rounds"] for notes in commits.to("progress")] == [10, 18]
+
+
+def test_splitting_a_hub_changes_neither_fitted_values_nor_a_trace(frame, monkeypatch):
+    rows = [step(n, n, state=n % 9, action=n % 2, reward=n / 7, following=n % 3 and 4) for n in range(60)]
+    log, results = frame("agent_steps", rows), []
+    model = steps.as_model(steps.estimate_transitions(log))
+    for partitions in (2, 4):
+        monkeypatch.setattr("trivane.operators.decisions.backup._partition_count", lambda *_, n=partitions: n)
+        fitted = learning.fitted_q_iteration(log, rounds=3, target_rate=0.5)
+        results.append((fitted.collect(), iteration_trace(model, max_sweeps=3).collect()))
+    for whole, split in zip(*results):
+        assert_same_rows(split, whole)
