@@ -81,10 +81,14 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and the fewest word edits in one of them."""
+    """Whether each document holds benchmark items, how many, and the fewest word edits in one of them.
+
+    Rows that share an id count as one document here.
+    """
     docs = corpus_table(spark, data_dir, "documents")
     leaks = find_leaks(docs, corpus_table(spark, data_dir, "benchmark")).groupBy("doc_id")
-    leaks = leaks.agg(F.count("*").alias("items_found"), F.min("edit_distance").alias("edit_distance"))
+    items_found = F.size(F.collect_set(F.struct("item_id"))).cast("bigint")
+    leaks = leaks.agg(items_found.alias("items_found"), F.min("edit_distance").alias("edit_distance"))
     return lookup_join(docs.select("doc_id"), leaks, ["doc_id"]).select(
         "doc_id",
         F.col("items_found").isNotNull().alias("contaminated"),
