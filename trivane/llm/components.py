@@ -2,34 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trivane.operators.relational import lookup_join
 from trivane.session import materialize
 
+# A graph that has shrunk to this many links, 8 MB of them, is not worth further shuffles.
+LINKS_PER_TASK = 500_000
+
 
-def merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+def merge_labels(labels: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Rewrite the ``label`` column so that labels connected by ``links`` (``left``, ``right``) become the least.
 
     In each round every label moves to the least of itself and its neighbours, and the links follow. Labels that are
-    unrelated to the shape of the graph make it shrink by a steady factor. Nothing gathers a label's neighbours in
-    one place, so a component may have any size.
+    unrelated to the shape of the graph make it shrink by a steady factor. No round gathers a label's neighbours in
+    one place, so a component may have any size. Once at most ``links_per_task`` are left, one task runs the rest.
     """
-    links = materialize(links)
-    if links.isEmpty():
-        return labels
-    steps = []
-    while not steps or not links.isEmpty():
+    links, steps = materialize(links), []
+    while (remaining := links.count()) > links_per_task:
         ends = links.select(F.greatest("left", "right").alias("old"), F.least("left", "right").alias("new"))
         steps.append(materialize(ends.groupBy("old").agg(F.min("new").alias("new"))))
         moved = _move(_move(links, "left", steps[-1]), "right", steps[-1]).filter(F.col("left") != F.col("right"))
         links = materialize(moved.distinct())
+    if remaining:
+        steps.append(materialize(links.coalesce(1).mapInArrow(_contract_fully, "old bigint, new bigint")))
     for step in steps:
         labels = _move(labels, "label", step)
-    return materialize(labels)
+    return materialize(labels) if steps else labels
 
 
 def _move(rows: DataFrame, name: str, step: DataFrame) -> DataFrame:
     moved = lookup_join(rows, step.withColumnRenamed("old", name), [name])
     return moved.withColumn(name, F.coalesce("new", name)).drop("new")
+
+
+def _contract_fully(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = pa.Table.from_batches(list(batches))
+    labels, ends = np.unique([links["left"].to_numpy(), links["right"].to_numpy()], return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(labels))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = labels != labels[roots]
+    yield pa.record_batch({"old": labels[moved], "new": labels[roots[moved]]})

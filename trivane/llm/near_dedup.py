@@ -31,8 +31,9 @@ from trivane.llm.words import as_bytes, chunk_slices, chunks
 from trivane.operators.relational import lookup_join, top_k
 from trivane.session import materialize
 
+_MEMBER = ["bucket", "node", "total", "shareable", "repeats", "slack"]
 _ROUNDING = 1e-9
-_FIRST_LEADERS, _MAX_LEADERS = 2, 512
+_FIRST_LEADERS, _LATER_LEADERS = 2, 512
 
 
 @dataclass(frozen=True)
@@ -138,62 +139,70 @@ def _in_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
 def _rare_shingle_buckets(bodies: DataFrame, similarity: Similarity) -> DataFrame:
     """Put each node in a ``bucket`` per shingle that could be the rarest which it shares with a linked node.
 
-    Only that shingle and the commoner ones can then be shared, which gives the least ``slack`` that the node has
-    towards such a partner.
+    Only that shingle and the commoner ones can then be shared. They are ``shareable`` in number, weigh ``repeats``
+    more than that out of the text's ``total``, and so give the least ``slack`` towards such a partner.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunk_slices(batch["text"]):
                 found = similarity.shingles(as_bytes(batch["text"][rows]))
-                nodes = batch["node"][rows].take(found.texts)
-                yield pa.record_batch({"node": nodes, "bucket": found.hashes, "share": found.shares()})
+                nodes, totals = batch["node"][rows].take(found.texts), found.totals()[found.texts]
+                yield pa.record_batch({"node": nodes, "bucket": found.hashes, "weight": found.counts, "total": totals})
 
-    shingles = materialize(bodies.mapInArrow(list_shingles, "node bigint, bucket bigint, share double"))
+    shingles = materialize(bodies.mapInArrow(list_shingles, "node bigint, bucket bigint, weight bigint, total double"))
     repeated = shingles.groupBy("bucket").count().filter(F.col("count") > 1)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-    slack = 1 / F.sum("share").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1
-    slacks = lookup_join(shingles, repeated, ["bucket"], "inner").select("bucket", "node", slack.alias("slack"))
-    return materialize(slacks.filter(F.col("slack") <= similarity.max_slack))
+    shareable = F.row_number().over(commonest_first)
+    weight = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    bounds = {"shareable": shareable, "repeats": weight - shareable, "slack": F.col("total") / weight - 1}
+    members = lookup_join(shingles, repeated, ["bucket"], "inner").withColumns(bounds).select(*_MEMBER)
+    return materialize(members.filter(F.col("slack") <= similarity.max_slack))
 
 
 def _settle(members: DataFrame, labels: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
     """Merge the classes of all linked nodes that share a bucket.
 
     In each round the members with the least slack lead: they meet every member of another class that the slacks
-    allow, and then leave the bucket. The number of leaders grows, which keeps the rounds few.
+    allow, and then leave the bucket. Nearly all merges happen in the first round, so later ones take more leaders.
     """
     count = _FIRST_LEADERS
     while not (members := materialize(_with_possible_partners(members, labels, similarity))).isEmpty():
         leaders = materialize(top_k(members, ["bucket", "at_home"], [F.col("slack"), F.col("node")], count))
-        meeting = leaders.select("bucket", "node", "label", "slack").toDF("bucket", "leader", "right", "leader_slack")
-        pairs = members.withColumnRenamed("label", "left").join(meeting, "bucket")
-        allowed = (F.col("left") != F.col("right")) & (F.col("slack") + F.col("leader_slack") <= similarity.max_slack)
-        pairs = pairs.filter(allowed).select("node", "leader", "left", "right")
+        meeting = pack(leaders, bucket=F.col("bucket")).withColumnRenamed("row", "other")
+        overlap = F.least("shareable", "other.shareable")
+        slacks = sum(F.col(f"{side}total") / (overlap + F.col(f"{side}repeats")) - 1 for side in ("", "other."))
+        allowed = (F.col("label") != F.col("other.label")) & (slacks <= similarity.max_slack)
+        pairs = members.join(meeting, "bucket").filter(allowed)
+        pairs = pairs.selectExpr("node", "other.node AS leader", "label AS left", "other.label AS right")
         labels = merge_labels(labels, _verified(pairs, bodies, similarity))
-        members = members.join(leaders, ["bucket", "node"], "left_anti")
-        count = min(8 * count, _MAX_LEADERS)
+        # A bucket is done once all its strangers have led, since the members that are left form one class.
+        unfinished = leaders.filter(~F.col("at_home") & (F.col("rank_no") == count)).select("bucket")
+        if unfinished.isEmpty():
+            break
+        members = members.join(unfinished, "bucket").join(leaders, ["bucket", "node"], "left_anti")
+        count = _LATER_LEADERS
     return labels
 
 
 def _with_possible_partners(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members whose slack allows a link to another class in their bucket.
+    """The members of buckets with several classes, unless their slack rules out every partner there.
 
-    ``at_home`` marks the class of the member with the least slack. Leaders are drawn both from it and from the
-    rest, so that a few strangers among very many copies are dealt with at once.
+    A partner has at least the least slack in the bucket. It also has the slack that comes from sharing no more than
+    the member can, were it the shortest and most repetitive text there; that rules out copies with too many edits.
+    ``at_home`` marks the class with the least slack. Leaders are drawn both from it and from the rest, so that a few
+    strangers among very many copies are dealt with at once.
     """
-    labelled = members.select("bucket", "node", "slack").join(labels, "node")
-    classes = labelled.groupBy("bucket", "label").agg(F.min("slack").alias("slack"))
-    best_two = top_k(classes, ["bucket"], [F.col("slack"), F.col("label")], 2).groupBy("bucket")
-    contested = best_two.agg(
-        F.min_by("label", "rank_no").alias("home"),
-        F.min("slack").alias("home_slack"),
-        F.max(F.when(F.col("rank_no") == 2, F.col("slack"))).alias("rival_slack"),
-    ).filter(F.col("home_slack") + F.col("rival_slack") <= similarity.max_slack)
-    at_home = F.col("label") == F.col("home")
-    partner_slack = F.when(at_home, F.col("rival_slack")).otherwise(F.col("home_slack"))
+    labelled = members.select(*_MEMBER).join(labels, "node")
+    buckets = labelled.groupBy("bucket").agg(
+        (F.min("label") != F.max("label")).alias("mixed"),
+        F.min(F.struct("slack", "label")).alias("home"),
+        F.min("total").alias("least_total"),
+        F.max(F.col("repeats") / F.col("total")).alias("most_repeated"),
+    )
+    largest_share = F.col("most_repeated") + F.col("shareable") / F.col("least_total")
     return (
-        lookup_join(labelled, contested, ["bucket"], "inner")
-        .filter(F.col("slack") + partner_slack <= similarity.max_slack)
-        .select("bucket", "node", "slack", "label", at_home.alias("at_home"))
+        lookup_join(labelled, buckets.filter("mixed"), ["bucket"], "inner")
+        .filter(F.col("slack") + F.greatest("home.slack", 1 / largest_share - 1) <= similarity.max_slack)
+        .select(*_MEMBER, "label", (F.col("label") == F.col("home.label")).alias("at_home"))
     )

@@ -54,9 +54,9 @@ class Shingles:
         rows = slice(self.bounds[text], self.bounds[text + 1])
         return self.hashes[rows], self.counts[rows]
 
-    def shares(self) -> np.ndarray:
-        """Each shingle's share of the weight of its text."""
-        return self.counts / np.bincount(self.texts, self.counts)[self.texts]
+    def totals(self) -> np.ndarray:
+        """The weight of each text."""
+        return np.bincount(self.texts, self.counts, len(self)).astype(np.float64)
 
 
 def signatures(shingles: Shingles, registers: int, seed: int) -> np.ndarray:
