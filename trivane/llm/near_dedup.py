@@ -109,7 +109,8 @@ def _labelled_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     members = materialize(lookup_join(members, shared.filter(F.col("size") > 1), ["bucket"], "inner"))
     candidates = materialize(texts.join(members, "node", "left_semi").select("node", "digest", "doc_id"))
-    bodies = lookup_join(docs, candidates, ["digest", "doc_id"], "inner").select("node", "text")
+    # Hashing the thin side spares sorting all texts.
+    bodies = lookup_join(docs, candidates.hint("shuffle_hash"), ["digest", "doc_id"], "inner").select("node", "text")
     bodies = materialize(bodies.distinct())
 
     labels = candidates.select("node", F.col("node").alias("label"))
