@@ -38,11 +38,11 @@ _FIRST_LEADERS, _LATER_LEADERS = 2, 512
 
 @dataclass(frozen=True)
 class Similarity:
-    """The link rule and the banding. With the defaults, a pair at the threshold shares no band once in 14,000."""
+    """The link rule and the banding. By default, a pair at the threshold shares no band once in eight million."""
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 24
+    bands: int = 40
     registers_per_band: int = 5
     seed: int = 0
 
