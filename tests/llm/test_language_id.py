@@ -43,6 +43,13 @@ def test_whole_texts_decide_and_narrow_margins_are_rejected(frame, model):
     assert_same_rows(found, [(0, "cc", True), (1, "bb", False), (2, "bb", False), (3, "und", False), (4, "aa", True)])
 
 
+@pytest.mark.parametrize("repeats", [1, 500])
+def test_two_words_are_enough_however_often_they_repeat(frame, model, repeats):
+    rows = [(lang, f"{prose(2, -n, lang)} " * repeats) for lang in SYLLABLES for n in range(1, 41)]
+    found = identify_language(frame(LABELLED, rows), model).collect()
+    assert sum(row.accepted and row.lang_pred == row.lang for row in found) > 0.95 * len(rows)
+
+
 def test_odd_rows(odd_docs, model):
     rows = assert_extras_kept(identify_language(odd_docs, model))
     assert [(row.lang_pred, row.score) for row in rows if not (row.text or "").strip()] == [("und", 0.0)] * 4

@@ -24,7 +24,13 @@ _BLOCK_BYTES = 4096
 _FRAME_OVERHEAD = 5
 # A negative level stores unmatched bytes as they are. Entropy coding would shorten a text with few different letters
 # just as well without any match, and so favour the wrong dictionaries.
-_LEVEL = -1
+_QUICK = {"level": -1, "min_match": 5, "hash_log": 17}
+# A lead of fewer bytes than this may be no more than the cost of one match, so the text gets a thorough search.
+_CLEAR_LEAD_BYTES = 8
+_THOROUGH = {"level": 6, "min_match": 4}
+# Zstandard seeks no match in a block's last bytes, and stores a block raw unless it saves several. A tail that
+# compresses well makes every match in a text of a word or two count.
+_TAIL = bytes(32)
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 
 
@@ -35,15 +41,14 @@ class LanguageDictionaries:
     languages: list[str]
     contents: list[bytes]
 
-    def compressors(self) -> list[zstandard.ZstdCompressor]:
+    def compressors(self, level: int, **search: int) -> list[zstandard.ZstdCompressor]:
         settings = zstandard.ZstdCompressionParameters.from_level(
-            _LEVEL,
+            level,
             source_size=_BLOCK_BYTES,
             dict_size=max(map(len, self.contents)),
-            min_match=5,
-            hash_log=17,
             write_content_size=0,
             format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+            **search,
         )
         compressors = []
         for content in self.contents:
@@ -84,14 +89,15 @@ def identify_language(docs: DataFrame, model: LanguageDictionaries, min_margin:
     """Add ``lang_pred``, ``score`` and ``accepted``, judged from the whole ``text`` alone and without a shuffle.
 
     ``score`` is the margin: the share of bytes that the best dictionary saves over the second best, or 1 if only one
-    language is known. A prediction is accepted if that reaches ``min_margin``. A tie, which is usual for a text of a
-    word or two, goes to the more frequent language and scores 0. A text that is null or has no letter is ``und``,
-    scores 0 and is rejected; so is every text if the model knows no language.
+    language is known. A prediction is accepted if that reaches ``min_margin``. Where a quick compression shows no
+    clear leader, as for short or repetitive texts, a thorough one of the text's different words decides. A tie goes
+    to the more frequent language and scores 0. A text that is null or has no letter is ``und``, scores 0 and is
+    rejected; so is every text if the model knows no language.
     """
 
     def classify(texts: pa.Array) -> pa.Array:
-        compressors = model.compressors()
-        sizes = np.array([_compressed_sizes(text, compressors) for chunk in chunks(texts) for text in chunk])
+        quick, thorough = model.compressors(**_QUICK), model.compressors(**_THOROUGH)
+        sizes = np.array([_deciding_sizes(text, quick, thorough) for chunk in chunks(texts) for text in chunk])
         ranked = np.sort(np.column_stack([sizes, np.full(len(sizes), np.inf)]), axis=1)
         best = pa.array(model.languages).take(sizes.argmin(axis=1))
         return pa.StructArray.from_arrays([best, pa.array(1 - ranked[:, 0] / ranked[:, 1])], ["language", "margin"])
@@ -123,8 +129,18 @@ def _letters(text: bytes) -> bytes:
     return fold_unicode(text).translate(AT_WHITESPACE, _NOT_LETTERS)
 
 
-def _compressed_sizes(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
+def _deciding_sizes(
+    text: bytes, quick: list[zstandard.ZstdCompressor], thorough: list[zstandard.ZstdCompressor]
+) -> list[int]:
     letters = _letters(text)
+    sizes = _compressed_sizes(letters, quick)
+    clearly_worse = min(sizes) + _CLEAR_LEAD_BYTES
+    if sum(size < clearly_worse for size in sizes) == 1:
+        return sizes
+    return _compressed_sizes(b" ".join([b"", *dict.fromkeys(letters.split()), _TAIL]), thorough)
+
+
+def _compressed_sizes(letters: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
     blocks = [letters[start : start + _BLOCK_BYTES] for start in range(0, len(letters), _BLOCK_BYTES)]
     overhead = _FRAME_OVERHEAD * len(blocks)
     return [max(1, sum(map(len, map(compressor.compress, blocks))) - overhead) for compressor in compressors]
