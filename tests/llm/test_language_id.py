@@ -1,3 +1,5 @@
+import random
+import string
 import zlib
 
 import pytest
@@ -50,6 +52,14 @@ def test_two_words_are_enough_however_often_they_repeat(frame, model, repeats):
     assert sum(row.accepted and row.lang_pred == row.lang for row in found) > 0.95 * len(rows)
 
 
+def test_random_letters_are_rejected(spark, frame, data_dir):
+    # The words are made up for the test, and belong to no language.
+    pick = random.Random(0)
+    texts = [" ".join("".join(pick.choices(string.ascii_lowercase, k=6)) for _ in range(50)) for _ in range(200)]
+    model = fit_dictionaries(corpus_table(spark, data_dir, "documents"))
+    assert keep_identified(frame(TEXTS, list(enumerate(texts))), model).count() < 0.05 * len(texts)
+
+
 def test_odd_rows(odd_docs, model):
     rows = assert_extras_kept(identify_language(odd_docs, model))
     assert [(row.lang_pred, row.score) for row in rows if not (row.text or "").strip()] == [("und", 0.0)] * 4

@@ -16,7 +16,7 @@ from trivane.llm.words import AT_WHITESPACE, chunks, fold_unicode
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
-MIN_MARGIN = 0.01
+MIN_MARGIN = 0.02
 
 _EXCERPT_CHARS = 512
 # A text is compressed in blocks; otherwise a long one soon matches itself instead of the dictionary.
