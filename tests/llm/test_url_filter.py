@@ -6,8 +6,8 @@ import numpy as np
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_extras_kept, with_clashing_columns, words
 from trivane.llm.lbfgs import minimize
-from trivane.llm.queries import URL_RULES, corpus_table, url_verdicts
-from trivane.llm.url_filter import UrlClassifier, judge_urls, label_by_host_terms, train_url_classifier
+from trivane.llm.queries import URL_RULES, corpus_table
+from trivane.llm.url_filter import UrlClassifier, judge_urls, train_url_classifier
 
 PAGES = "page_id bigint, url string"
 LABELLED = "url string, blocked boolean"
@@ -51,15 +51,9 @@ def test_the_classifier_judges_unseen_sites(frame):
     assert np.mean([(row.verdict == "block") == row.blocked for row in judged]) > 0.97
 
 
-def test_the_query_blocks_unwanted_hosts_without_python_or_a_shuffle(spark, data_dir):
-    verdicts = url_verdicts(spark, data_dir)
+def test_judging_needs_neither_python_nor_a_shuffle(spark, data_dir):
+    verdicts = judge_urls(corpus_table(spark, data_dir, "pages"), BLOCKS_EVERYTHING, URL_RULES)
     assert not re.search("Python|Arrow|Exchange", verdicts._jdf.queryExecution().executedPlan().toString())
-    pages = corpus_table(spark, data_dir, "pages")
-    urls, labels = dict(pages.select("page_id", "url").collect()), dict(label_by_host_terms(pages).collect())
-    rows = verdicts.collect()
-    assert len(rows) == len(urls)
-    unruled = {(row.verdict, labels[urls[row.page_id]]) for row in rows if row.rule is None}
-    assert unruled == {("allow", False), ("block", True)}
 
 
 def test_without_labels_everything_is_allowed(frame):

@@ -13,7 +13,7 @@ from trivane.llm.mixing import Recipe, plan_mix, repeating_weights
 from trivane.llm.near_dedup import near_duplicate_classes
 from trivane.llm.pivot_search import build_index, quantize, search
 from trivane.llm.sharding import read_shards, shard_of, write_shards
-from trivane.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, label_by_host_terms, train_url_classifier
+from trivane.llm.url_filter import ALLOW, BLOCK, Rule
 from trivane.llm.warc import read_warc, resolve_revisits, write_warc
 from trivane.operators.relational import lookup_join
 from trivane.session import materialize, work_folder
@@ -97,12 +97,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by the rules or else by a classifier trained on a labelled sample of the crawl."""
-    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, train_url_classifier(label_by_host_terms(pages)), URL_RULES).drop("url")
-
-
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and describe each one's record and full payload from what the archives give back."""
     path = work_folder(spark, "archives")

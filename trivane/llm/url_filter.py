@@ -6,7 +6,6 @@ Parsing, features, gradients and scores are all SQL expressions; no Python runs
 from __future__ import annotations
 
 import json
-import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,10 +20,6 @@ from trivane.llm.rows import bounded_sample, pack, unpack
 from trivane.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
-# Words that mark a host as advertising, gambling, pornography, pill selling, spam or tracking.
-UNWANTED_HOST_TERMS = (
-    "ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "tracker", "viagra", "xxx",
-)
 NGRAM_SIZES = (3, 4, 5)
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 
@@ -37,6 +32,12 @@ class Rule:
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, verdict: str, name: str) -> Rule:
+        """The rule for a ``name`` such as ``example.org/docs/``, or for a bare host."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host.lower(), f"/{path}")
+
     @property
     def name(self) -> str:
         return self.host + self.path
@@ -74,12 +75,6 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, 2)
 
 
-def label_by_host_terms(pages: DataFrame, terms: Sequence[str] = UNWANTED_HOST_TERMS) -> DataFrame:
-    """Training rows for a crawl that nobody has labelled: a ``url`` is ``blocked`` if its host has one of the words."""
-    pattern = f"(?<![a-z])({'|'.join(map(re.escape, terms))})(?![a-z])"
-    return pages.select("url", url_host(F.col("url")).rlike(pattern).alias("blocked"))
-
-
 def train_url_classifier(
     labelled: DataFrame,
     rows_per_label: int = 1000,
