@@ -6,6 +6,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_same_rows, connect
 from trivane.jobs import matrix as jobs
+from trivane.operators import quantiles
 from trivane.operators.matrix import panel, profile
 from trivane.plans import matrix as plans
 from trivane.plans.matrix import VARIABLES
@@ -147,9 +148,9 @@ def test_approximate_quartiles_are_close_in_rank(spark, data_dir):
             assert (own <= row[name]).sum() >= (fraction - 0.001) * len(own) - 1
 
 
-@pytest.mark.parametrize("tasks_per_sketch", [profile.TASKS_PER_SKETCH, 2])
+@pytest.mark.parametrize("tasks_per_sketch", [quantiles.TASKS_PER_SKETCH, 2])
 def test_exact_quartiles_of_large_tied_tiny_and_empty_variables(spark, monkeypatch, tasks_per_sketch):
-    monkeypatch.setattr(profile, "TASKS_PER_SKETCH", tasks_per_sketch)
+    monkeypatch.setattr(quantiles, "TASKS_PER_SKETCH", tasks_per_sketch)
     rows = spark.range(0, 30_002, numPartitions=6).selectExpr(
         "exp(10 * sin(id)) AS smooth",
         "sqrt(id) AS sorted",

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trivane.functions.loans import annual_rate, loan_duration
 from trivane.operators.loans.book import identified
 from trivane.operators.loans.portfolio import Portfolio
-from trivane.operators.relational import grouped_total
+from trivane.operators.quantiles import approx_quantiles, sketch_branch
+from trivane.operators.relational import grouped_total, nested_aggregate
 
 # A sketch keeps the 2**14 smallest hashes: 128 KiB, exact up to that many clients and with a standard
 # error of 0.8% beyond. Unlike HyperLogLog's running estimate, it does not depend on the row order.
 SKETCH_BITS = 14
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-_RATE_POINTS = 250
-_RATE_ACCURACY = 1000
 
 
 def monthly_client_sketches(portfolio: Portfolio) -> DataFrame:
     """Per start month, the exact number of loans and a mergeable sketch of their clients."""
-    months = portfolio.dated().per_client(["start_month"], ["loans"]).groupBy("start_month")
-    return months.agg(F.sum("loans").alias("loans"), F.theta_sketch_agg("client_uuid", SKETCH_BITS).alias("clients"))
+    return nested_aggregate(
+        portfolio.dated().per_client(["start_month"], ["loans"]).withColumn("branch", sketch_branch()),
+        ["start_month"],
+        ["branch"],
+        {"loans": F.sum("loans"), "clients": F.theta_sketch_agg("client_uuid", SKETCH_BITS)},
+        {"loans": F.sum("loans"), "clients": F.theta_union_agg("clients", SKETCH_BITS)},
+    )
 
 
 def active_clients(sketches: DataFrame) -> DataFrame:
@@ -33,26 +37,15 @@ def active_clients(sketches: DataFrame) -> DataFrame:
     return by_period.agg(F.sum("loans").alias("loans"), estimate.alias("client_estimate"))
 
 
-def rate_quartiles(portfolio: Portfolio) -> DataFrame:
-    """Quartiles of the annual rate in percent per industry, within 0.3% of the loans in rank.
+def rate_quartiles(portfolio: Portfolio, rank_error: float = 0.003) -> DataFrame:
+    """Quartiles of the annual rate in percent per industry, within the share ``rank_error`` of the loans in rank.
 
-    A loan counts once per listing of its client, but Spark's quantile sketch takes no weights. So loans
-    with the same weight share a sketch, and the sketches are merged as evenly spaced weighted points.
+    A loan counts once per listing of its client.
     """
     priced = (F.col("current_principal") > 0) & (loan_duration() > 0) & F.col("current_interest").isNotNull()
     rates = portfolio.loans.filter(priced).select("client_uuid", (100 * annual_rate()).alias("rate"))
     with_industry = identified(portfolio.clients).filter(F.col("industry").isNotNull())
     industries = grouped_total(with_industry, ["client_uuid", "industry"], [], count="listings")
-    fractions = F.expr(f"array({', '.join(f'{(step + 0.5) / _RATE_POINTS}D' for step in range(_RATE_POINTS))})")
-    points = (
-        rates.join(industries, "client_uuid")
-        .groupBy("industry", "listings")
-        .agg(F.sum("listings").alias("weight"), F.percentile_approx("rate", fractions, _RATE_ACCURACY).alias("rates"))
-        .select("industry", "weight", F.posexplode("rates").alias("point_no", "rate"))
-    )
-    industry = Window.partitionBy("industry")
-    ranked = points.withColumn("share", F.sum("weight").over(industry.orderBy("rate")) / F.sum("weight").over(industry))
-    return ranked.groupBy("industry").agg(
-        F.sum(F.when(F.col("point_no") == 0, F.col("weight"))).alias("loans"),
-        *[F.min(F.when(F.col("share") >= fraction, F.col("rate"))).alias(name) for name, fraction in QUARTILES.items()],
-    )
+    listed = rates.join(industries, "client_uuid")
+    spread = approx_quantiles(listed, ["industry"], "rate", QUARTILES, rank_error, copies="listings")
+    return spread.select("industry", F.col("observed").alias("loans"), *QUARTILES)

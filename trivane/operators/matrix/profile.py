@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trivane.functions.cleaning import case_when, column, finite, quoted, ratio
 from trivane.operators.matrix.pca import require_variation
 from trivane.operators.ordered import sorted_sums
+from trivane.operators.quantiles import approx_quantiles, sketch_branch
 from trivane.operators.relational import grouped_total, melt_long, named
 from trivane.sources.tables import local_frame
 
@@ -23,8 +24,6 @@ _SKETCH_ACCURACY = 2000
 _BRACKET_MARGIN = 2 / _SKETCH_ACCURACY
 _MIN_BRACKETED = 4 * _SKETCH_ACCURACY
 
-TASKS_PER_SKETCH = 1000
-
 
 class Scaling(NamedTuple):
     variable: str
@@ -81,17 +80,10 @@ def column_summary(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group of finite values: exact count, extremes and mean, and quartiles within 0.05% in rank."""
-    groups = rows.groupBy(*keys).agg(
-        F.count(value).alias("observed"),
-        F.min(value).alias("minimum"),
-        F.avg(value).alias("mean"),
-        F.max(value).alias("maximum"),
-        F.percentile_approx(value, list(QUARTILES.values()), _SKETCH_ACCURACY).alias("quartiles"),
-    )
-    spread = groups.withColumns({name: F.col("quartiles")[position] for position, name in enumerate(QUARTILES)})
-    return spread.select(*keys, "observed", "minimum", "q1", "median", "mean", "q3", "maximum")
+def approx_summary(rows: DataFrame, keys: Sequence[str], value: str, rank_error: float = 0.001) -> DataFrame:
+    """Per group of finite values: exact count, extremes and mean, and quartiles within ``rank_error`` in rank."""
+    summary = approx_quantiles(rows, keys, value, QUARTILES, rank_error)
+    return summary.select(*keys, "observed", "minimum", "q1", "median", "mean", "q3", "maximum")
 
 
 def pairwise_correlation(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
@@ -123,12 +115,12 @@ def _per_variable(
 def _outline(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Per variable: counts, extremes, mean, and the low and high ``edges`` of each quartile's bracket.
 
-    No task merges more than ``TASKS_PER_SKETCH`` sketches. A quartile of all rows lies among those of
+    Each branch of tasks merges its own sketches. A quartile of all rows lies among those of
     the branches, so the widest of the branches' brackets holds it.
     """
     fractions = [f"{fraction + side * _BRACKET_MARGIN}D" for fraction in QUARTILES.values() for side in (-1, 1)]
     branches = _per_variable(
-        rows.withColumn("_branch", F.floor(F.spark_partition_id() / TASKS_PER_SKETCH)),
+        rows.withColumn("_branch", sketch_branch()),
         variables,
         lambda v: f"""
             count({v}) AS observed, count(*) - count({v}) AS missing, min({v}) AS minimum, sum({v}) AS total,
