@@ -1,7 +1,7 @@
 import pytest
 
 from trivane import cli
-from trivane.sources.store import published
+from trivane.sources.store import publish, published
 
 
 def run(spark, *words):
@@ -23,6 +23,14 @@ def test_a_batch_job_reads_csv_and_takes_parameters(spark, tmp_path, output, cap
     assert "|4.0        |→" in capsys.readouterr().out
 
 
+def test_a_job_reads_what_another_has_published(spark, frame, tmp_path, output):
+    publish(frame("grid_cells", [(1, 1, 0, 0, False, None, 8.0)]), str(tmp_path / "edits"))
+    run(spark, "merge-grid-edits", "--edits", str(tmp_path / "edits"), "--output", output)
+    assert published(spark, f"{output}/cells").count() == 1
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        run(spark, "plan-from-logs", "--steps", str(tmp_path / "edits"), "--output", output)
+
+
 def test_the_wrong_table_is_refused(spark, small_data_dir, output):
     with pytest.raises(ValueError, match="lacks the columns"):
         run(spark, "plan-from-logs", "--steps", f"{small_data_dir}/mdp_transitions.parquet", "--output", output)

@@ -11,11 +11,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from trivane.jobs import decisions, experience, loans, matrix
 from trivane.session import build_session, release_work_folders
 from trivane.sources.csv import csv_scan
 from trivane.sources.schemas import SCHEMAS
+from trivane.sources.store import StoredTable
 from trivane.sources.tables import parquet_scan, read_arrivals
 from trivane.streaming import experience as experience_streams
 from trivane.streaming import loans as loan_streams
@@ -114,10 +116,10 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="trivane", description="Run one of the library's jobs on Spark.")
+def build_parser(jobs: Sequence[Callable] = JOBS, program: str = "trivane") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one of the library's jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         text = re.sub(r":func:|`", "", inspect.getdoc(job))
         command = commands.add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -144,11 +146,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS, program: str = "trivane") -> None:
+    options = build_parser(jobs, program).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trivane").setLevel(logging.INFO)
-    spark = build_session(f"trivane {options.job.__name__}")
+    spark = build_session(f"{program} {options.job.__name__}")
     try:
         run(spark, options)
     finally:
@@ -167,6 +169,13 @@ def _read_input(spark: SparkSession, name: str, path: str, file_format: str) ->
     if name.startswith("arriving_"):
         return read_arrivals(spark, path, _TABLES[name])
     schema = SCHEMAS[_TABLES[name]] if name in _TABLES else None
+    if (table := StoredTable(spark, path)).exists:
+        return table.read() if schema is None else _conform(table.read(), StructType.fromDDL(schema))
     if file_format == "csv":
         return csv_scan(spark, path, schema, multi_line=name in _FREE_TEXT_INPUTS)
     return parquet_scan(spark, path, schema)
+
+
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Selecting first makes a missing column an error; ``to`` alone would fill it with nulls."""
+    return rows.select(*schema.names).to(schema)
