@@ -93,8 +93,7 @@ def train_language_model(
     common = CommonTokens(pd.Index(listed["token"].to_numpy()), listed_counts, symbols)
 
     mass = total + 0.5 * (distinct + 1)
-    own_masses = listed_counts[:symbols] + 0.5
-    unigram = np.append(own_masses, mass - own_masses.sum()) / mass
+    unigram = symbol_unigram(common, mass)
     chain = HiddenMarkovModel.untrained(states, unigram, seed)
     pieces = materialize(_as_pieces(texts, common, piece_tokens))
     for _ in range(rounds):
@@ -102,6 +101,12 @@ def train_language_model(
     return LanguageModel(common, counts.filter(F.col("count") < least_common), total, mass, unigram, chain)
 
 
+def symbol_unigram(common: CommonTokens, mass: float) -> np.ndarray:
+    """The unigram probability of each token that has a symbol of its own, and last that of all others together."""
+    own_masses = common.counts[: common.symbols] + 0.5
+    return np.append(own_masses, mass - own_masses.sum()) / mass
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace the ``text`` of every row by its scores, which cover the whole text in one forward recursion.
 
