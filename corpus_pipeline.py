@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trivane.cli import main
 from trivane.llm.decontamination import decontaminate
 from trivane.llm.language_id import fit_dictionaries, keep_identified
 from trivane.llm.mixing import mix_sources
 from trivane.llm.near_dedup import drop_near_duplicates
 from trivane.llm.queries import MIX, SHARDS, corpus_table
+from trivane.llm.rows import row_hash
 from trivane.llm.sharding import read_shards, write_shards
 from trivane.session import materialize, work_folder
+from trivane.sources.progress import Progress, StateTable
+from trivane.sources.tables import local_frame
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_corpus(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Publish each stage's result as ``<output>/<stage>``, and return how many rows each has.
+
+    ``tables`` is the folder of input tables. While those are unchanged, a rerun skips the stages that are finished.
+    """
+    docs, benchmark = corpus_table(spark, tables, "documents"), corpus_table(spark, tables, "benchmark")
+    progress = Progress.of(output, *[rows.select(row_hash(rows).alias("row")) for rows in (docs, benchmark)])
+    counts, basis = [], []
+    for name, stage in STAGES:
+        table = StateTable(spark, progress.within(name), columns=docs.columns, basis=basis)
+        if not table.saved:
+            table.replace(stage(spark, docs, tables), stage=name)
+        docs, basis = table.read(), table.locations()
+        counts.append((name, docs.count()))
+    return local_frame(spark, counts, "stage string, rows bigint")
+
+
+if __name__ == "__main__":
+    main(jobs=[build_corpus], program="corpus_pipeline.py")
