@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, assert_extras_kept, prose
 from trivane.session import materialize
+from trivane.sources.store import published
 
 ITEM = prose(30, "item")
 
@@ -52,3 +53,21 @@ def test_odd_rows_run_through(spark, tables, odd_docs):
 def test_an_empty_table_runs_through(spark, tables, no_docs):
     result = corpus_pipeline.run(spark, tables(no_docs))
     assert (result.columns, result.collect()) == ([*no_docs.columns, "shard", "slot"], [])
+
+
+def test_a_stopped_build_resumes_unless_its_input_changed(spark, tables, odd_docs, output, commits, monkeypatch):
+    stages = [
+        ("with_text", lambda spark, docs, folder: docs.filter("text IS NOT NULL")),
+        ("with_id", lambda spark, docs, folder: docs.filter("doc_id IS NOT NULL")),
+    ]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    folder = tables(odd_docs)
+    commits.stop_at("with_id")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build_corpus(spark, folder, output)
+    assert corpus_pipeline.build_corpus(spark, folder, output).collect() == [("with_text", 9), ("with_id", 8)]
+    assert len(commits.to("with_text")) == 1
+
+    odd_docs.write.parquet(f"{folder}/documents.parquet", mode="append")
+    corpus_pipeline.build_corpus(spark, folder, output)
+    assert published(spark, f"{output}/with_id").count() == 16
