@@ -59,6 +59,12 @@ def test_a_huge_group_of_repeated_rows_is_spread_over_buckets(spark, output):
     assert max(sizes) < 450
 
 
+def test_the_number_of_tasks_follows_the_size_of_the_corpus(spark, configure, output):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    write_shards(spark.range(400).selectExpr("id AS doc_id", "'' AS text"), output, shards=1, bucket_bytes=1280)
+    assert len(spark.read.parquet(f"{output}/rows").inputFiles()) == 5
+
+
 def test_odd_rows_are_all_kept_and_shards_are_not_overwritten(spark, odd_docs, output):
     write_shards(odd_docs.selectExpr("*", "'stale' AS shard", "'stale' AS SLOT"), output)
     rows = assert_extras_kept(read_shards(spark, output))

@@ -20,6 +20,7 @@ from trivane.llm.rows import pack, row_hash, unpack
 
 # What a row is assumed to take in memory besides its text.
 _ROW_OVERHEAD_BYTES = 128
+_BUCKETS_PER_TASK = 8
 _MAX_BROADCAST_BUCKETS = 4_000_000
 
 
@@ -57,7 +58,8 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 0, bu
 
     place = F.arrow_udf(scatter, "struct<shard: int, bucket: int, position: bigint>").asNondeterministic()
     scattered = pack(docs, place=place(_shard_key(F.col("doc_id"), seed), row_hash(docs, seed)))
-    scattered = scattered.select("place.*", "row")
+    tasks = _task_count(docs.sparkSession, int(buckets.sum()))
+    scattered = scattered.select("place.*", "row").repartition(tasks, "shard", "bucket")
     shuffled = scattered.groupBy("shard", "bucket").applyInArrow(_shuffle_bucket, scattered.schema)
     writer = shuffled.sortWithinPartitions("shard", "bucket", "position").write.option("compression", "zstd")
     # Without rows a partitioned table has no file, and so would lose its schema.
@@ -77,6 +79,12 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return unpack(placed, shard=F.col("shard"), slot=F.col("first_slot") + F.col("position"))
 
 
+def _task_count(spark: SparkSession, buckets: int) -> int:
+    """The session's number of shuffle partitions, raised until a task gets only a few buckets."""
+    usual = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(usual, -(-buckets // _BUCKETS_PER_TASK))
+
+
 def _shard_key(doc_id: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), doc_id.cast("bigint"))
 
