@@ -30,18 +30,21 @@ def test_clusters_ties_and_a_hot_vector_over_many_pages(frame):
     rows = list(zip(random.permutation(2102).tolist(), [*vectors, *[[50, 50, -50, 9]] * 700, [0] * 4, [1, 0, 0, 0]]))
     queries = [*rows[:-2:30], *rows[-2:], (-1, [-5, 2, 0, 1, 99])]
     index = build_index(frame(VECTORS, rows), page_rows=100)
-    assert index.page_counts.max() >= 7
-    assert_same_rows(search(index, frame(VECTORS, queries + queries[:1]), k=7), brute_force(rows, queries, 7))
+    assert index.directory.page_counts.max() >= 7
+    repeated, expected = frame(VECTORS, queries + queries[:1]), brute_force(rows, queries, 7)
+    assert_same_rows(search(index, repeated, k=7), expected)
+    # So little room makes every page a shelf, and deals the queries into several lanes.
+    assert_same_rows(search(index, repeated, k=7, task_bytes=1500), expected)
 
 
 def test_a_scan_stops_long_before_the_end_of_its_page(frame):
     angles = np.linspace(0, 3, 8000)
     rows = list(enumerate((1e6 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(int).tolist()))
     index = build_index(frame(VECTORS, rows), page_rows=10_000, max_pivots=1)
-    page = np.frombuffer(index.pages.first().vectors, index.geometry.record)
+    page = np.frombuffer(index.pages.first().vectors, index.directory.geometry.record)
     queries = page[::1000].copy()
     queries["floor"] = -(2**63)
-    best, products = scan_page(index.geometry, page, queries, 3)
+    best, products = scan_page(index.directory.geometry, page, queries, 3)
     expected = brute_force(rows, [rows[n] for n in queries["id"]], 3)
     assert best[:, 1:].tolist() == [[vec_id, score] for _, _, vec_id, score in expected]
     assert products < 0.1 * len(queries) * len(page)

@@ -19,17 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trivane.functions.cleaning import holds, is_finite
-from trivane.llm.arrays import ragged_range
+from trivane.llm.arrays import bounds_of, ragged_range
 from trivane.llm.rows import bounded_sample
 from trivane.operators.relational import top_k
 from trivane.session import materialize
 
 ANNULUS_ROWS = 256
+TASK_BYTES = 64 << 20
 _QUERIES_PER_BLOCK = 1024
+_SHELVES_PER_ROUTER = 8
 _MIN_PIVOTS = 8
 _KMEANS_ROUNDS = 5
 _ROUNDING = 1e-6
 _INT64 = np.iinfo(np.int64)
+_NO_HITS = np.empty((0, 3), np.int64)
 
 
 @dataclass(frozen=True)
@@ -64,15 +67,33 @@ class Geometry:
 
 
 @dataclass(frozen=True)
-class PivotIndex:
-    """``pages`` holds a pivot's vectors in bounded lots, each sorted by distance. The arrays have a value per pivot."""
+class Directory:
+    """Per pivot: its number of pages, of about ``page_rows`` vectors, and the radii between which those lie."""
 
     geometry: Geometry
-    pages: DataFrame
+    page_rows: int
     page_counts: np.ndarray
     inner_radii: np.ndarray
     outer_radii: np.ndarray
 
+    def pivots_for(self, queries: np.ndarray, at_home: bool) -> tuple[np.ndarray, np.ndarray]:
+        """As queries × pivots: the distances, and which pivot is nearest or else which are within a query's radius."""
+        directions = queries["vector"] / np.maximum(_lengths(queries["vector"]), 1)[:, None]
+        distances = self.geometry.distances(np.pad(directions, [(0, 0), (0, 1)]))
+        distances[:, self.page_counts == 0] = np.inf
+        if at_home:
+            return distances, distances.argmin(axis=1)[:, None] == np.arange(len(self.page_counts))
+        gaps = np.maximum(self.inner_radii - distances, distances - self.outer_radii)
+        return distances, gaps <= self.geometry.radii(queries)[:, None]
+
+
+@dataclass(frozen=True)
+class PivotIndex:
+    """``pages`` holds a pivot's vectors in bounded lots, each sorted by distance."""
+
+    directory: Directory
+    pages: DataFrame
+
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and, as ``vector``, the floor of ``scale`` times each component of ``embedding``.
@@ -119,26 +140,30 @@ def build_index(
 
     paged = keyed.withColumn("page", F.pmod(F.xxhash64("vec_id"), F.lit(page_counts)[F.col("pivot")]))
     pages = paged.groupBy("pivot", "page").applyInArrow(as_page, "pivot bigint, page bigint, vectors binary")
-    return PivotIndex(geometry, materialize(pages), page_counts, extents[:, 1], extents[:, 2])
+    return PivotIndex(Directory(geometry, page_rows, page_counts, extents[:, 1], extents[:, 2]), materialize(pages))
 
 
-def search(index: PivotIndex, queries: DataFrame, k: int = 5) -> DataFrame:
+def search(index: PivotIndex, queries: DataFrame, k: int = 5, task_bytes: int = TASK_BYTES) -> DataFrame:
     """The ``k`` highest inner products of each query (``vec_id``, ``vector``) with the vectors that have another id.
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, a query gets
     fewer rows if the index has no more, and a score beyond 64 bits is clipped. A repeated query counts once.
 
-    Queries travel in blocks. Each first visits a page of its nearest pivot; the k-th score found there is the floor
-    with which it visits the other pages, or skips their pivots altogether.
+    A query first visits a page of its nearest pivot. The k-th score found there is the floor with which it searches
+    the index, skipping the pivots and annuli that cannot reach it. A task holds about ``task_bytes`` of pages at most,
+    and as many of queries.
     """
-    order = [F.desc("score"), F.col("vec_id")]
-    queries = queries.select("vec_id", "vector").distinct()
-    at_home = _visit(index, queries.withColumn("floor", F.lit(_INT64.min)), k, at_home=True)
-    first = materialize(top_k(at_home, ["query_id"], order, k, "rank"))
-    floors = first.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    if k < 1:
+        raise ValueError("k must be positive")
+    queries = materialize(queries.select("vec_id", "vector").distinct())
+    lanes = 1 + queries.count() * index.directory.geometry.record.itemsize // task_bytes
+    nearby = _visit(index, queries.withColumn("floor", F.lit(_INT64.min)), k, lanes, task_bytes, at_home=True)
+    kth_score = F.when(F.count("*") >= k, F.min("score")).alias("score")
+    floors = nearby.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
     bounded = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", F.lit(_INT64.min)))
-    found = first.drop("rank").unionByName(_visit(index, bounded, k, at_home=False))
-    return top_k(found, ["query_id"], order, k, "rank").select("query_id", "rank", "vec_id", "score")
+    found = _visit(index, bounded, k, lanes, task_bytes, at_home=False)
+    ranked = top_k(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def scan_page(geometry: Geometry, page: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, int]:
@@ -146,7 +171,7 @@ def scan_page(geometry: Geometry, page: np.ndarray, queries: np.ndarray, k: int)
     firsts = np.arange(0, len(page), ANNULUS_ROWS)
     inner, outer = page["distance"][firsts], np.maximum.reduceat(page["distance"], firsts)
     gaps = np.maximum(inner - queries["distance"][:, None], queries["distance"][:, None] - outer)
-    queries, best, products = queries.copy(), np.empty((0, 3), np.int64), 0
+    queries, best, products = queries.copy(), _NO_HITS, 0
     for next_annuli in np.argsort(gaps, axis=1).T:
         searching = np.flatnonzero(gaps[np.arange(len(queries)), next_annuli] <= geometry.radii(queries))
         if not len(searching):
@@ -159,46 +184,77 @@ def scan_page(geometry: Geometry, page: np.ndarray, queries: np.ndarray, k: int)
             hit, member = np.nonzero((scores >= asking["floor"][:, None]) & (asking["id"][:, None] != members["id"]))
             found.append(np.column_stack([places[hit], members["id"][member], scores[hit, member]]))
             products += scores.size
-        best = np.vstack(found)
-        best = best[np.lexsort((best[:, 1], ~best[:, 2], best[:, 0]))]
-        ranks = np.arange(len(best)) - np.searchsorted(best[:, 0], best[:, 0])
-        queries["floor"][best[ranks == k - 1, 0]] = best[ranks == k - 1, 2]
-        best = best[ranks < k]
+        best = _keep_best(found, queries, k)
     return best, products
 
 
-def _visit(index: PivotIndex, queries: DataFrame, k: int, at_home: bool) -> DataFrame:
-    """Scan each query's home page, or else all other pages that its floor does not rule out."""
-    geometry, page_counts, inner, outer = index.geometry, index.page_counts, index.inner_radii, index.outer_radii
+def _keep_best(found: list[np.ndarray], queries: np.ndarray, k: int) -> np.ndarray:
+    """Each query's best ``k`` hits. A query that has so many raises its floor to the last one's score."""
+    hits = np.vstack(found)
+    hits = hits[np.lexsort((hits[:, 1], ~hits[:, 2], hits[:, 0]))]
+    ranks = np.arange(len(hits)) - np.searchsorted(hits[:, 0], hits[:, 0])
+    queries["floor"][hits[ranks == k - 1, 0]] = hits[ranks == k - 1, 2]
+    return hits[ranks < k]
+
+
+def _visit(index: PivotIndex, queries: DataFrame, k: int, lanes: int, task_bytes: int, at_home: bool) -> DataFrame:
+    """Scan the first page of each query's nearest pivot, or else all pages that its floor does not rule out.
+
+    Consecutive pages form a shelf, the queries are dealt into ``lanes``, and a task takes one shelf and one lane.
+    So a query is sent once per shelf that it needs, and not per page, and its floor keeps rising along the shelf.
+    """
+    directory, geometry = index.directory, index.directory.geometry
+    first_pages = bounds_of(np.minimum(directory.page_counts, 1) if at_home else directory.page_counts)
+    pages_per_core = int(first_pages[-1]) * lanes // queries.sparkSession.sparkContext.defaultParallelism
+    shelf_pages = max(1, min(pages_per_core, task_bytes // (directory.page_rows * geometry.record.itemsize)))
+    starts = np.arange(0, first_pages[-1], shelf_pages)
+    first_pivots = np.searchsorted(first_pages, starts, side="right") - 1
+    end_pivots = np.searchsorted(first_pages, starts + shelf_pages)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, _QUERIES_PER_BLOCK):
-                rows = batch.slice(first, _QUERIES_PER_BLOCK)
-                block = geometry.records(rows)
-                block["floor"] = rows["floor"].to_numpy()
-                directions = block["vector"] / np.maximum(_lengths(block["vector"]), 1)[:, None]
-                distances = geometry.distances(np.pad(directions, [(0, 0), (0, 1)]))
-                homes = np.where(page_counts > 0, distances, np.inf).argmin(axis=1)
-                in_reach = np.maximum(inner - distances, distances - outer) <= geometry.radii(block)[:, None]
-                for pivot in np.flatnonzero(page_counts):
-                    block["distance"] = distances[:, pivot]
-                    home, pages = homes == pivot, page_counts[pivot]
-                    for chosen, start, end in [(home, 0, 1)] if at_home else [(home, 1, pages), (~home, 0, pages)]:
-                        if start < end and len(sent := block[chosen & in_reach[:, pivot]]):
-                            values = {"pivot": pivot, "start": start, "last": end - 1, "queries": sent.tobytes()}
-                            yield pa.RecordBatch.from_pylist([values])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in zip(batch["vectors"], batch["queries"]):
-                page, block = (np.frombuffer(cell.as_buffer(), geometry.record) for cell in packed)
-                best, _ = scan_page(geometry, page, block, k)
-                yield pa.record_batch({"query_id": block["id"][best[:, 0]], "vec_id": best[:, 1], "score": best[:, 2]})
-
-    routed = queries.mapInArrow(route, "pivot bigint, start bigint, last bigint, queries binary")
-    visits = routed.withColumn("page", F.explode(F.sequence("start", "last"))).join(index.pages, ["pivot", "page"])
-    return visits.select("vectors", "queries").mapInArrow(scan, "query_id bigint, vec_id bigint, score bigint")
+        for rows in (rows for batch in batches for rows in _blocks(batch)):
+            block = geometry.records(rows)
+            block["floor"] = rows["floor"].to_numpy()
+            _, wanted = directory.pivots_for(block, at_home)
+            own_lanes = rows["lane"].to_numpy()
+            for shelf, (first, end) in enumerate(zip(first_pivots, end_pivots)):
+                going = wanted[:, first:end].any(axis=1)
+                for lane in np.unique(own_lanes[going]).tolist():
+                    sent = block[going & (own_lanes == lane)].tobytes()
+                    yield pa.RecordBatch.from_pylist([{"shelf": shelf, "lane": lane, "queries": sent}])
+
+    def scan(shelf: pa.Table, arrivals: pa.Table) -> pa.Table:
+        arrived = np.frombuffer(b"".join(arrivals["queries"].to_pylist()), geometry.record)
+        found = np.vstack([_NO_HITS, *(_scan_shelf(directory, shelf, block, k, at_home) for block in _blocks(arrived))])
+        return pa.table(list(found.T), ["query_id", "vec_id", "score"])
+
+    # Routing multiplies a lane by the number of shelves, so more of those call for more tasks per lane.
+    pieces = 1 + len(starts) // _SHELVES_PER_ROUTER
+    dealt = queries.withColumn("lane", F.pmod(F.xxhash64("vec_id"), F.lit(lanes)))
+    dealt = dealt.repartition(lanes * pieces, "lane", F.pmod(F.hash("vec_id"), F.lit(pieces)))
+    routed = dealt.sortWithinPartitions("lane").mapInArrow(route, "shelf bigint, lane bigint, queries binary")
+    pages = index.pages.filter(F.col("page") == 0) if at_home else index.pages
+    shelved = pages.withColumn("shelf", F.floor((F.lit(first_pages)[F.col("pivot")] + F.col("page")) / shelf_pages))
+    shelved = shelved.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(lanes - 1))))
+    meetings = shelved.groupBy("shelf", "lane").cogroup(routed.groupBy("shelf", "lane"))
+    return meetings.applyInArrow(scan, "query_id bigint, vec_id bigint, score bigint")
+
+
+def _scan_shelf(directory: Directory, shelf: pa.Table, queries: np.ndarray, k: int, at_home: bool) -> np.ndarray:
+    """Each query's best ``k`` on a shelf, as rows of its id, the vector's id and the score."""
+    queries, best = queries.copy(), _NO_HITS
+    distances, wanted = directory.pivots_for(queries, at_home)
+    for pivot, packed in zip(shelf["pivot"].to_pylist(), shelf["vectors"]):
+        places = np.flatnonzero(wanted[:, pivot])
+        queries["distance"] = distances[:, pivot]
+        page = np.frombuffer(packed.as_buffer(), directory.geometry.record)
+        hits, _ = scan_page(directory.geometry, page, queries[places], k)
+        best = _keep_best([best, np.column_stack([places[hits[:, 0]], hits[:, 1:]])], queries, k)
+    return np.column_stack([queries["id"][best[:, 0]], best[:, 1:]])
+
+
+def _blocks[Rows: (pa.RecordBatch, np.ndarray)](queries: Rows) -> Iterator[Rows]:
+    return (queries[first : first + _QUERIES_PER_BLOCK] for first in range(0, len(queries), _QUERIES_PER_BLOCK))
 
 
 def _fit_pivots(points: np.ndarray, count: int, reach: float) -> Geometry:
