@@ -66,6 +66,27 @@ def test_joined_counts_give_the_same_scores_as_counts_sent_to_the_tasks(frame):
     assert_same_rows(*results)
 
 
+@pytest.mark.parametrize("max_symbols", [0, 2])
+def test_joined_symbols_give_the_same_scores_as_symbols_sent_to_the_tasks(frame, max_symbols):
+    texts = ["a b " * 20, "c d e " * 5 + "once", "f g " * 4 + "a twice twice", None]
+    docs, unseen = frame(TEXTS, list(enumerate(texts))), frame(TEXTS, list(enumerate([*texts, "c new f once a"])))
+    settings = {"states": 3, "rounds": 2, "piece_tokens": 7}
+    sent = train_language_model(docs, **settings)
+    joined = train_language_model(docs.repartition(3), max_symbols=max_symbols, **settings)
+    assert_same_rows(score_texts(unseen.repartition(5), joined), score_texts(unseen, sent).collect())
+    others = np.array([row.emissions for row in joined.other_symbols.collect()])
+    # Seven words and the end mark occur four times or more.
+    assert (joined.common.symbols, len(others)) == (max_symbols, 8 - max_symbols)
+    np.testing.assert_allclose(joined.chain.emissions.sum(axis=1) + others.sum(axis=0), 1)
+
+
+def test_every_word_of_a_large_vocabulary_is_a_symbol(frame):
+    docs = frame(TEXTS, [(n, " ".join(f"w{n % 70}x{word}" for word in range(1000))) for n in range(280)])
+    model = train_language_model(docs, states=1, rounds=1)
+    assert model.common.symbols == 70_001
+    np.testing.assert_allclose(model.chain.emissions[0, 1:-1], 4 / model.train_tokens, rtol=1e-3)
+
+
 def test_odd_rows(odd_docs):
     texts = [row[1] for row in odd_documents()]
     rows = assert_extras_kept(score_texts(odd_docs, train_language_model(odd_docs, rounds=1)))

@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from trivane.llm.arrays import bounds_of, ragged_range
+from trivane.llm.arrays import bounds_of, ragged_range, scramble
 
 # At first a state lasts about fifty tokens, so that states can specialise in languages and topics.
 _FIRST_STAYING_CHANCE = 0.98
@@ -38,26 +38,27 @@ class Interleaved:
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """Probabilities of the first state, of moves (from × to) and of emissions (states × symbols)."""
+    """Probabilities of the first state, of moves (from × to) and of emissions (states × symbols).
+
+    The recursions read only the symbols that occur, so ``emissions`` may hold just a part of a large vocabulary.
+    """
 
     first: np.ndarray
     moves: np.ndarray
     emissions: np.ndarray
 
     @classmethod
-    def untrained(cls, states: int, unigram: np.ndarray, seed: int) -> HiddenMarkovModel:
-        """States that each distort the ``unigram`` probabilities of the symbols at random."""
-        noise = np.random.default_rng(seed).exponential(size=(states, len(unigram)))
+    def untrained(cls, emissions: np.ndarray) -> HiddenMarkovModel:
+        """Long-lasting states that are equally likely to come first."""
+        states = len(emissions)
         moves = _FIRST_STAYING_CHANCE * np.eye(states) + (1 - _FIRST_STAYING_CHANCE) / states
-        return cls(np.full(states, 1 / states), moves, _normalized(unigram * noise))
+        return cls(np.full(states, 1 / states), moves, emissions)
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, unigram: np.ndarray) -> HiddenMarkovModel:
-        """The maximisation step, for counts laid out as by ``expected_counts``. Weak priors keep out zeros."""
-        states = counts.shape[1]
-        first, moves, emissions = counts[0], counts[1 : 1 + states], counts[1 + states :].T
-        emissions = np.ascontiguousarray(emissions + _PRIOR_TOKENS_PER_SYMBOL * len(unigram) * unigram)
-        return cls(_normalized(first + _PRIOR_MOVES), _normalized(moves + _PRIOR_MOVES), _normalized(emissions))
+    def from_counts(cls, counts: np.ndarray, emissions: np.ndarray) -> HiddenMarkovModel:
+        """The maximisation step for the states, from counts laid out as by ``expected_counts``, with a weak prior."""
+        first, moves = counts[0], counts[1 : 1 + len(emissions)]
+        return cls(_normalized(first + _PRIOR_MOVES), _normalized(moves + _PRIOR_MOVES), emissions)
 
     @property
     def counts_shape(self) -> tuple[int, int]:
@@ -68,13 +69,14 @@ class HiddenMarkovModel:
         """The exact log probability of each sequence, summed over all paths of states."""
         return batch.sum_per_sequence(np.log10(self._forward(batch)))
 
-    def expected_counts(self, batch: Interleaved) -> np.ndarray:
-        """The expectation step of Baum-Welch.
+    def expected_counts(self, batch: Interleaved, counts: np.ndarray | None = None) -> np.ndarray:
+        """The expectation step of Baum-Welch, added in place to ``counts`` if those are given.
 
         The result has a column per state, and rows for being first, for being reached from each state, and for
         emitting each symbol.
         """
-        states, symbols = self.emissions.shape
+        states = len(self.first)
+        counts = np.zeros(self.counts_shape) if counts is None else counts
         beliefs = np.empty((states, len(batch.symbols)))
         scales = self._forward(batch, beliefs)
         moves = np.zeros((states, states))
@@ -86,8 +88,11 @@ class HiddenMarkovModel:
             moves += continuing @ evidence.T
             backward = self.moves @ evidence
             continuing *= backward
-        emissions = [np.bincount(batch.symbols, belief, symbols) for belief in beliefs]
-        return np.vstack([beliefs[:, batch.steps[0]].sum(axis=1), moves * self.moves, np.transpose(emissions)])
+        counts[0] += beliefs[:, batch.steps[0]].sum(axis=1)
+        counts[1 : 1 + states] += moves * self.moves
+        for emitted, belief in zip(counts[1 + states :].T, beliefs):
+            np.add.at(emitted, batch.symbols, belief)
+        return counts
 
     def _forward(self, batch: Interleaved, beliefs: np.ndarray | None = None) -> np.ndarray:
         """Each symbol's probability given those before it. Dividing by it keeps any length from underflowing."""
@@ -103,5 +108,17 @@ class HiddenMarkovModel:
         return scales
 
 
+def first_weights(tokens: np.ndarray, unigram: np.ndarray, states: int, seed: int) -> np.ndarray:
+    """Each state's random distortion of the ``unigram`` probabilities; a token's does not depend on the others."""
+    salts = np.random.default_rng(seed).integers(0, 1 << 64, (states, 1), np.uint64)
+    draws = ((scramble(tokens.view(np.uint64) ^ salts) >> 12) + 0.5) / 2.0**52
+    return -np.log(draws) * unigram
+
+
+def prior_tokens(symbols: int) -> float:
+    """How many tokens, spread as the unigrams are, to add to each state's counts to keep out zeros."""
+    return _PRIOR_TOKENS_PER_SYMBOL * symbols
+
+
 def _normalized(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)

@@ -1,35 +1,48 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus.
 
 A text's tokens are its whitespace-separated words with A-Z lower-cased, then one end mark; null counts as empty.
-Tokens are identified by 64-bit hashes. The states emit each common token as a symbol of its own, and all others
-through one symbol for rare tokens, which these share in proportion to their counts plus one half. Tokens never seen
-count as one more rare token, so the probabilities of all next tokens sum to 1.
+Tokens are identified by 64-bit hashes. The states emit every token that was seen often enough as a symbol of its own,
+and all others through one symbol for rare tokens, which these share in proportion to their counts plus one half.
+Tokens never seen count as one more rare token, so the probabilities of all next tokens sum to 1.
+
+The emissions of the commonest tokens travel to the tasks. The others stay a table, from which each *block* of texts
+is joined with those of the tokens that it holds, so the vocabulary may have any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trivane.llm.arrays import slices_within
-from trivane.llm.hmm import HiddenMarkovModel, Interleaved
+from trivane.llm.arrays import bounds_of, ragged_range, slices_within
+from trivane.llm.hmm import HiddenMarkovModel, Interleaved, first_weights, prior_tokens
 from trivane.llm.rows import pack, unpack
 from trivane.llm.words import Words, chunks, split_words
 from trivane.operators.relational import lookup_join
-from trivane.session import materialize
+from trivane.session import materialize, short_lived_work_folders, sibling_session
+from trivane.sources.progress import StateTable
 
 _END_MARK = 0
+_RARE_MARK = 1
 _CHUNKS_PER_COUNT = 48
 _TOKENS_PER_RECURSION = 1 << 18
-_MAX_SYMBOLS = (1 << 16) - 1
-_PARTIAL_SCORE = "struct<n_tokens: bigint, log_counts: double, gain: double, unlisted: array<bigint>>"
+_TOKENS_PER_BLOCK = 1 << 22
+# What a sequence counts for besides its tokens, which bounds the rows of a block too.
+_SEQUENCE_OVERHEAD = 16
+_PARTIAL_SCORE = (
+    "struct<n_tokens: bigint, log_counts: double, gain: double, "
+    "block: bigint, symbols: binary, unlisted: array<bigint>>"
+)
+# Without this, the shuffle files of all passes over the texts stay on disk until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -45,14 +58,16 @@ class CommonTokens:
         return self.tokens.get_indexer(hashes.view(np.int64))
 
     def symbols_of(self, ranks: np.ndarray) -> np.ndarray:
-        return np.minimum(ranks.view(np.uint64), self.symbols).astype(np.uint16)
+        return np.minimum(ranks.view(np.uint64), self.symbols).astype(np.uint32)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``common`` travels to the tasks; ``other_counts`` (``token``, ``count``) grows with the corpus and stays a table.
 
-    A token's unigram probability is its count plus one half, over ``mass``. ``unigram`` has those of the symbols.
+    A token's unigram probability is its count plus one half, over ``mass``. ``unigram`` and ``chain`` cover the common
+    symbols and the rare one. ``other_symbols`` (``token``, ``count``, ``emissions``) has the remaining symbols, if
+    there are any; every common token is then a symbol.
     """
 
     common: CommonTokens
@@ -61,13 +76,14 @@ class LanguageModel:
     mass: float
     unigram: np.ndarray
     chain: HiddenMarkovModel
+    other_symbols: DataFrame | None = None
 
 
 def train_language_model(
     docs: DataFrame,
     states: int = 8,
     rounds: int = 6,
-    max_symbols: int = 1 << 14,
+    max_symbols: int = 1 << 18,
     min_symbol_count: int = 4,
     max_common_tokens: int = 1 << 19,
     piece_tokens: int = 256,
@@ -76,35 +92,52 @@ def train_language_model(
     """Count the tokens of all texts, then run ``rounds`` of Baum-Welch over all of them. Repeated rows count again.
 
     Texts are trained on in pieces of ``piece_tokens``, which bounds a task's memory however long they are. Each task
-    sums the expected counts of its pieces, and Spark adds up the tasks' sums. ``max_common_tokens`` bounds the counts
-    that are sent to the tasks rather than joined. Without training texts, every token is unknown and has probability 1.
+    sums the expected counts of its pieces, and Spark adds up the tasks' sums. Every token seen ``min_symbol_count``
+    times is a symbol. ``max_symbols`` and ``max_common_tokens`` bound the emissions and the counts that are sent to the
+    tasks rather than joined, and do not change the model. Without training texts, every token is unknown and has
+    probability 1.
     """
-    if not 0 <= max_symbols <= min(_MAX_SYMBOLS, max_common_tokens):
-        raise ValueError(f"max_symbols must not exceed {_MAX_SYMBOLS} or max_common_tokens")
-    texts = docs.select("text")
+    if min(max_symbols, max_common_tokens) < 0:
+        raise ValueError("max_symbols and max_common_tokens must not be negative")
+    spark, texts, count = docs.sparkSession, docs.select("text"), F.col("count")
     partial_counts = texts.mapInArrow(_count_tokens, "token bigint, count bigint")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    total, distinct, least_common = _count_profile(counts, max_common_tokens)
+    vocabulary = counts.filter(count >= min_symbol_count)
+    all_symbols, symbol_mass = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum(count + 0.5))).first()
+    limit = min(max_symbols, max_common_tokens) if all_symbols > max_symbols else max_common_tokens
+    total, distinct, least_common = _count_profile(counts, limit)
 
-    listed = counts.filter(F.col("count") >= least_common).toArrow()
+    listed = counts.filter(count >= least_common).toArrow()
     listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
     listed_counts = listed["count"].to_numpy()
-    symbols = min(max_symbols, int(np.sum(listed_counts >= min_symbol_count)))
+    symbols = int(np.sum(listed_counts >= min_symbol_count))
     common = CommonTokens(pd.Index(listed["token"].to_numpy()), listed_counts, symbols)
 
     mass = total + 0.5 * (distinct + 1)
-    unigram = symbol_unigram(common, mass)
-    chain = HiddenMarkovModel.untrained(states, unigram, seed)
-    pieces = materialize(_as_pieces(texts, common, piece_tokens))
-    for _ in range(rounds):
-        chain = HiddenMarkovModel.from_counts(_expected_counts(pieces, chain), unigram)
-    return LanguageModel(common, counts.filter(F.col("count") < least_common), total, mass, unigram, chain)
-
-
-def symbol_unigram(common: CommonTokens, mass: float) -> np.ndarray:
-    """The unigram probability of each token that has a symbol of its own, and last that of all others together."""
+    unigram = symbol_unigram(common, mass, (mass - symbol_mass) / mass)
+    others = vocabulary.filter(count < least_common) if all_symbols > symbols else None
+    emissions, others = _first_emissions(common, others, unigram, mass, states, seed)
+    chain = HiddenMarkovModel.untrained(emissions)
+    model = LanguageModel(common, counts.filter(count < least_common), total, mass, unigram, chain, others)
+
+    latest, needs = StateTable(spark, None), None
+    with short_lived_work_folders(spark):
+        pieces = materialize(_as_pieces(texts, model, piece_tokens), sibling_session(spark, _RELEASE_SHUFFLES))
+        if others is not None:
+            needs = materialize(lookup_join(_unlisted_tokens(pieces), vocabulary, ["token"], "left_semi"))
+        for _ in range(rounds):
+            expected = _expected_counts(pieces, needs, model)
+            if others is not None:
+                latest.replace(expected, symbols=all_symbols)
+                expected = latest.read()
+            model = _maximized(model, expected, prior_tokens(all_symbols + 1))
+    return model
+
+
+def symbol_unigram(common: CommonTokens, mass: float, rare: float | None = None) -> np.ndarray:
+    """The unigram probability of each common symbol, and last that of the ``rare`` one: by default, all the rest."""
     own_masses = common.counts[: common.symbols] + 0.5
-    return np.append(own_masses, mass - own_masses.sum()) / mass
+    return np.append(own_masses / mass, (mass - own_masses.sum()) / mass if rare is None else rare)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -114,9 +147,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``n_tokens`` counts them, and ``n_known`` those seen in training. A null or empty text is just the end mark.
     """
     common, chain, log_unigram = model.common, model.chain, np.log10(model.unigram)
+    is_whole = model.other_symbols is None
 
-    def score_common(texts: pa.Array) -> pa.Array:
-        return _partial_scores(texts, common, chain, log_unigram)
+    def score_common(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        blocks = _Blocks()
+        for texts in columns:
+            yield _partial_scores(texts, common, chain if is_whole else None, log_unigram, blocks)
 
     # The placeholder keeps the row from becoming empty if the text was its only column.
     scored = pack(docs.withColumn("n_tokens", F.lit(0)), part=F.arrow_udf(score_common, _PARTIAL_SCORE)("text"))
@@ -129,12 +165,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unknown = F.size("part.unlisted") - F.zeroifnull("found")
     log_counts = F.col("part.log_counts") + F.zeroifnull("found_log_counts") + unknown * float(np.log10(0.5))
     base_score = log_counts - F.col("part.n_tokens") * float(np.log10(model.mass))
+    if is_whole:
+        scored = scored.withColumn("gain", F.col("part.gain"))
+    else:
+        scored = scored.join(_joined_gains(scored, model), "row_no")
     return unpack(
         scored.join(found, "row_no", "left"),
         n_tokens=F.col("part.n_tokens"),
         n_known=F.col("part.n_tokens") - unknown,
         base_score=base_score,
-        score=F.least(base_score + F.col("part.gain"), F.lit(0.0)),
+        score=F.least(base_score + F.col("gain"), F.lit(0.0)),
     )
 
 
@@ -163,21 +203,48 @@ def _count_profile(counts: DataFrame, limit: int) -> tuple[int, int, int]:
     return total, distinct, least_common
 
 
-def _as_pieces(texts: DataFrame, common: CommonTokens, piece_tokens: int) -> DataFrame:
-    """The texts as 16-bit symbols, so that the rounds need not read and split them again."""
+class _Blocks:
+    """Numbers the blocks of about ``_TOKENS_PER_BLOCK`` into which the sequences of one task fall."""
+
+    def __init__(self) -> None:
+        self._first, self._used = TaskContext.get().partitionId() << 32, 0
+
+    def of(self, lengths: np.ndarray) -> np.ndarray:
+        bounds = self._used + bounds_of(lengths + _SEQUENCE_OVERHEAD)
+        self._used = bounds[-1]
+        return self._first + bounds[:-1] // _TOKENS_PER_BLOCK
+
+
+def _as_pieces(texts: DataFrame, model: LanguageModel, piece_tokens: int) -> DataFrame:
+    """The texts as symbols, so that they are read and split only once, and the ``unlisted`` tokens to look up."""
+    common, has_others = model.common, model.other_symbols is not None
     known = CommonTokens(common.tokens[: common.symbols], common.counts[: common.symbols], common.symbols)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = _Blocks()
         for words in _tokenized(batch["text"] for batch in batches):
-            sequences = np.split(known.symbols_of(known.ranks(words.hashes)), words.bounds[1:-1])
-            pieces = [
-                sequence[first : first + piece_tokens].tobytes()
-                for sequence in sequences
-                for first in range(0, len(sequence), piece_tokens)
-            ]
-            yield pa.record_batch({"symbols": pa.array(pieces, pa.binary())})
+            owners, numbers = ragged_range(-(-np.diff(words.bounds) // piece_tokens))
+            bounds = np.append(words.bounds[owners] + numbers * piece_tokens, len(words.hashes))
+            ranks = known.ranks(words.hashes)
+            symbols = _as_binary(np.split(known.symbols_of(ranks), bounds[1:-1]))
+            unlisted = _chosen_tokens(Words(words.hashes, bounds), (ranks < 0) & has_others)
+            yield pa.record_batch({"block": blocks.of(np.diff(bounds)), "symbols": symbols, "unlisted": unlisted})
+
+    return texts.mapInArrow(encode, "block bigint, symbols binary, unlisted array<bigint>")
 
-    return texts.mapInArrow(encode, "symbols binary")
+
+def _chosen_tokens(words: Words, chosen: np.ndarray) -> pa.Array:
+    places = np.flatnonzero(chosen)
+    offsets = np.searchsorted(places, words.bounds).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, words.hashes[places].view(np.int64))
+
+
+def _as_binary(sequences: list[np.ndarray]) -> pa.Array:
+    return pa.array([sequence.tobytes() for sequence in sequences], pa.binary())
+
+
+def _sequences(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(sequence, np.uint32) for sequence in rows["symbols"].to_pylist()]
 
 
 def _interleaved(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, Interleaved]]:
@@ -188,31 +255,137 @@ def _interleaved(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, Inte
         yield order[rows], Interleaved([sequences[place] for place in order[rows]])
 
 
-def _expected_counts(pieces: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
-    names = [f"state_{state}" for state in range(chain.counts_shape[1])]
+def _state_names(states: int) -> list[str]:
+    return [f"state_{state}" for state in range(states)]
 
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(chain.counts_shape)
+
+def _state_schema(keys: str, states: int) -> str:
+    return ", ".join([keys, *(f"{name} double" for name in _state_names(states))])
+
+
+def _first_emissions(
+    common: CommonTokens, others: DataFrame | None, unigram: np.ndarray, mass: float, states: int, seed: int
+) -> tuple[np.ndarray, DataFrame | None]:
+    def distort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, group in _interleaved([np.frombuffer(piece, np.uint16) for piece in batch["symbols"].to_pylist()]):
-                sums += chain.expected_counts(group)
-        events = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([events, *sums[events].T], ["event", *names])
+            tokens, counts = batch["token"].to_numpy(), batch["count"].to_numpy()
+            weights = first_weights(tokens, (counts + 0.5) / mass, states, seed)
+            yield pa.record_batch([tokens, counts, *weights], ["token", "count", *_state_names(states)])
+
+    if others is not None:
+        others = others.mapInArrow(distort, _state_schema("token bigint, count bigint", states))
+    listed = np.append(common.tokens[: common.symbols], _RARE_MARK)
+    return _emissions(first_weights(listed, unigram, states, seed), others)
+
+
+def _emissions(weights: np.ndarray, others: DataFrame | None) -> tuple[np.ndarray, DataFrame | None]:
+    """Scale each state's ``weights`` and its column of ``others`` so that together they sum to 1."""
+    names, totals = _state_names(len(weights)), weights.sum(axis=1)
+    if others is not None:
+        totals = totals + others.agg(*map(F.sum, names)).first()
+        shares = [F.col(name) / total for name, total in zip(names, totals.tolist())]
+        others = others.select("token", "count", F.array(*shares).alias("emissions"))
+    return np.ascontiguousarray(weights / totals[:, None]), others
+
+
+def _unlisted_tokens(sequences: DataFrame) -> DataFrame:
+    return sequences.select("block", F.explode("unlisted").alias("token")).distinct()
+
+
+def _per_block(
+    sequences: DataFrame, symbols: DataFrame, apply: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    symbols = symbols.withColumnRenamed("block", "needed_by")
+    return sequences.groupBy("block").cogroup(symbols.groupBy("needed_by")).applyInArrow(apply, schema)
+
+
+def _widened(chain: HiddenMarkovModel, block: pa.Table, joined: pa.Table) -> tuple[HiddenMarkovModel, list[np.ndarray]]:
+    """The chain and the block's sequences, with the ``joined`` symbols numbered on from the rare one."""
+    states, width = chain.emissions.shape
+    sequences = _sequences(block)
+    symbols = np.concatenate(sequences)
+    unlisted = block["unlisted"].combine_chunks().flatten().to_numpy()
+    # A token that was not joined has the place -1, and so stays rare.
+    symbols[symbols == width - 1] = width + pd.Index(joined["token"].to_numpy()).get_indexer(unlisted)
+    emissions = joined["emissions"].combine_chunks().flatten().to_numpy().reshape(-1, states)
+    widened = replace(chain, emissions=np.ascontiguousarray(np.hstack([chain.emissions, emissions.T])))
+    return widened, np.split(symbols, bounds_of([len(sequence) for sequence in sequences])[1:-1])
+
+
+def _expected_counts(pieces: DataFrame, needs: DataFrame | None, model: LanguageModel) -> DataFrame:
+    """The counts per state of each ``event``: a row of the chain's counts, or a token if it is ``joined``."""
+    chain, (listed_events, states) = model.chain, model.chain.counts_shape
+    names, schema = _state_names(states), _state_schema("joined boolean, event bigint", states)
+
+    def summed(local: HiddenMarkovModel, batches: Iterable[list[np.ndarray]], tokens: np.ndarray) -> pa.RecordBatch:
+        sums = np.zeros(local.counts_shape, order="F")
+        for sequences in batches:
+            for _, group in _interleaved(sequences):
+                local.expected_counts(group, sums)
+        rows = np.flatnonzero(sums.any(axis=1))
+        events = np.append(np.arange(listed_events), tokens)[rows]
+        return pa.record_batch([rows >= listed_events, events, *sums[rows].T], ["joined", "event", *names])
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield summed(chain, map(_sequences, batches), np.empty(0, np.int64))
+
+    def expect_block(block: pa.Table, joined: pa.Table) -> pa.Table:
+        local, sequences = _widened(chain, block, joined)
+        return pa.Table.from_batches([summed(local, [sequences], joined["token"].to_numpy())])
+
+    if needs is None:
+        partial = pieces.select("symbols").mapInArrow(expect, schema)
+    else:
+        symbols = lookup_join(needs, model.other_symbols.drop("count"), ["token"], "inner")
+        partial = _per_block(pieces, symbols, expect_block, schema)
+    return partial.groupBy("joined", "event").agg(*[F.sum(name).alias(name) for name in names])
+
+
+def _maximized(model: LanguageModel, expected: DataFrame, prior: float) -> LanguageModel:
+    """The model that fits the ``expected`` counts, to which each state adds ``prior`` tokens spread as the unigrams."""
+    names, others = _state_names(len(model.chain.first)), None
+    if model.other_symbols is not None:
+        # Every occurrence of a token is shared out among the states, so their counts add up to its own.
+        count = F.rint(sum(map(F.col, names))).cast("bigint")
+        weights = [(F.col(name) + prior * (count + 0.5) / model.mass).alias(name) for name in names]
+        others = expected.filter("joined").select(F.col("event").alias("token"), count.alias("count"), *weights)
+    listed = expected.filter(~F.col("joined")).toArrow()
+    counts = np.zeros(model.chain.counts_shape)
+    counts[listed["event"].to_numpy()] = np.column_stack([listed[name].to_numpy() for name in names])
+    emissions, others = _emissions(counts[1 + len(names) :].T + prior * model.unigram, others)
+    return replace(model, chain=HiddenMarkovModel.from_counts(counts, emissions), other_symbols=others)
+
+
+def _gains(sequences: list[np.ndarray], chain: HiddenMarkovModel, log_unigram: np.ndarray) -> np.ndarray:
+    """How far the hidden Markov model's log probability of each sequence exceeds that of the unigram model.
+
+    A rare token takes the same share of its symbol in both models, so this depends on the symbols alone.
+    """
+    gains = np.empty(len(sequences))
+    for places, group in _interleaved(sequences):
+        gains[places] = chain.log10_likelihoods(group) - group.sum_per_sequence(log_unigram[group.symbols])
+    return gains
+
+
+def _joined_gains(scored: DataFrame, model: LanguageModel) -> DataFrame:
+    chain, unigram, mass = model.chain, model.unigram, model.mass
+
+    def score_block(block: pa.Table, joined: pa.Table) -> pa.Table:
+        local, sequences = _widened(chain, block, joined)
+        log_unigram = np.log10(np.append(unigram, (joined["count"].to_numpy() + 0.5) / mass))
+        return pa.table({"row_no": block["row_no"], "gain": _gains(sequences, local, log_unigram)})
 
-    partial = pieces.mapInArrow(expect, ", ".join(["event bigint", *(f"{name} double" for name in names)]))
-    summed = partial.groupBy("event").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
-    counts = np.zeros(chain.counts_shape)
-    counts[summed["event"].to_numpy()] = np.column_stack([summed[name].to_numpy() for name in names])
-    return counts
+    texts = scored.select("row_no", "part.block", "part.symbols", "part.unlisted")
+    symbols = lookup_join(_unlisted_tokens(texts), model.other_symbols, ["token"], "inner")
+    return _per_block(texts, symbols, score_block, "row_no bigint, gain double")
 
 
 def _partial_scores(
-    texts: pa.Array, common: CommonTokens, chain: HiddenMarkovModel, log_unigram: np.ndarray
+    texts: pa.Array, common: CommonTokens, chain: HiddenMarkovModel | None, log_unigram: np.ndarray, blocks: _Blocks
 ) -> pa.Array:
     """What a task can tell of each text, and the ``unlisted`` tokens whose counts it lacks.
 
-    A rare token takes the same share of its symbol in both models, so the ``gain`` of the hidden Markov model over
-    the unigram model depends on the symbols alone.
+    Given a ``chain`` that has all symbols, that includes the ``gain``; otherwise the ``symbols`` are kept for later.
     """
     log_count_by_rank = np.append(np.log10(common.counts + 0.5), 0.0)
     sequences, log_counts, unlisted = [], [], []
@@ -220,14 +393,13 @@ def _partial_scores(
         ranks = common.ranks(words.hashes)
         sequences += np.split(common.symbols_of(ranks), words.bounds[1:-1])
         log_counts.append(np.add.reduceat(log_count_by_rank[ranks], words.bounds[:-1]))
-        missing = np.flatnonzero(ranks < 0)
-        offsets = np.searchsorted(missing, words.bounds).astype(np.int32)
-        unlisted.append(pa.ListArray.from_arrays(offsets, words.hashes[missing].view(np.int64)))
-    gains = np.empty(len(sequences))
-    for places, group in _interleaved(sequences):
-        gains[places] = chain.log10_likelihoods(group) - group.sum_per_sequence(log_unigram[group.symbols])
+        unlisted.append(_chosen_tokens(words, ranks < 0))
+    if chain is None:
+        gains, symbols = pa.nulls(len(sequences), pa.float64()), _as_binary(sequences)
+    else:
+        gains, symbols = _gains(sequences, chain, log_unigram), pa.nulls(len(sequences), pa.binary())
     lengths = np.array([len(sequence) for sequence in sequences])
     return pa.StructArray.from_arrays(
-        [lengths, np.concatenate(log_counts), gains, pa.concat_arrays(unlisted)],
-        ["n_tokens", "log_counts", "gain", "unlisted"],
+        [lengths, np.concatenate(log_counts), gains, blocks.of(lengths), symbols, pa.concat_arrays(unlisted)],
+        ["n_tokens", "log_counts", "gain", "block", "symbols", "unlisted"],
     )

@@ -43,29 +43,36 @@ def save_language_model(spark: SparkSession, model: LanguageModel, path: str) ->
     emissions = pa.array(own_emissions + [None] * (len(common.counts) - common.symbols), pa.list_(pa.float64()))
     columns = [common.tokens.to_numpy(), common.counts, np.arange(len(common.counts)), emissions]
     listed = spark.createDataFrame(pa.table(columns, ["token", "count", "rank", "emissions"]))
+    others = model.other_counts
+    if model.other_symbols is not None:
+        others = others.join(model.other_symbols.drop("count"), "token", "left")
     return publish(
-        listed.unionByName(model.other_counts, allowMissingColumns=True),
+        listed.unionByName(others, allowMissingColumns=True),
         path,
         train_tokens=model.train_tokens,
         mass=model.mass,
         first=chain.first.tolist(),
         moves=chain.moves.tolist(),
         rare_emissions=rare_emissions,
+        rare_unigram=float(model.unigram[-1]),
     )
 
 
 def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
-    """Only the common tokens, whose number training has bounded, are fetched; the other counts stay a table."""
+    """Only the common tokens, whose number training has bounded, are fetched; the others stay a table."""
     table = StoredTable(spark, path)
     tokens, notes = table.read(), table.notes
     listed = tokens.filter(F.col("rank").isNotNull()).toArrow().sort_by("rank")
     emissions = [*listed["emissions"].drop_null().to_pylist(), notes["rare_emissions"]]
     common = CommonTokens(pd.Index(listed["token"].to_numpy()), listed["count"].to_numpy(), len(emissions) - 1)
+    others = tokens.filter(F.col("rank").isNull())
+    other_symbols = others.filter(F.col("emissions").isNotNull()).select("token", "count", "emissions")
     return LanguageModel(
         common,
-        tokens.filter(F.col("rank").isNull()).select("token", "count"),
+        others.select("token", "count"),
         notes["train_tokens"],
         notes["mass"],
-        symbol_unigram(common, notes["mass"]),
+        symbol_unigram(common, notes["mass"], notes.get("rare_unigram")),
         HiddenMarkovModel(np.array(notes["first"]), np.array(notes["moves"]), np.column_stack(emissions)),
+        None if other_symbols.isEmpty() else other_symbols,
     )
