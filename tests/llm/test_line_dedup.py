@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -11,11 +12,15 @@ from trivane.llm.suffix_array import rank_suffixes, suffix_array
 
 
 def brute_force(rows, min_chars):
-    """Remember, for every line, the shortest long enough run that starts there."""
+    """Remember, for every line, the shortest long enough run that starts there, and the line if boilerplate."""
+    counts = Counter(line for _, text in rows for line in text.split("\n"))
     seen, result = set(), []
     for doc_id, text in sorted(rows):
         lines, deleted = text.split("\n"), set()
         for first in range(len(lines)):
+            if counts[lines[first]] >= 10 and len(lines[first].split()) > 1:
+                deleted |= {first} if lines[first] in seen else set()
+                seen.add(lines[first])
             for end in range(first + 1, len(lines) + 1):
                 run = tuple(lines[first:end])
                 if sum(len(line) + 1 for line in run) >= min_chars:
@@ -60,6 +65,14 @@ def test_maximal_runs_by_hand(frame):
     }
 
 
+def test_short_boilerplate_goes_and_chance_repeats_stay(frame):
+    # The footer is made up for the test.
+    kept = [[f"own{n}", "As.", f"more{n}", *(["Not often."] if n else []), f"last{n}"] for n in range(10)]
+    rows = [(n, "\n".join([*lines, "All rights reserved."])) for n, lines in enumerate(kept)]
+    expected = [(*rows[0], 0), *((n, "\n".join(kept[n]), 1) for n in range(1, 10))]
+    assert_same_rows(dedup_lines(frame(TEXTS, rows[::-1])).drop("removed_runs"), expected)
+
+
 def test_the_query_matches_brute_force(spark, small_data_dir):
     expected = brute_force(corpus_table(spark, small_data_dir, "documents").select("doc_id", "text").collect(), 30)
     assert any(removed for _, _, removed in expected)

@@ -72,9 +72,9 @@ def score_documents(documents: DataFrame, model: str, output: str) -> DataFrame:
     return publish(score_texts(documents, models.load_language_model(documents.sparkSession, model)), output)
 
 
-def remove_repeated_lines(documents: DataFrame, output: str, min_chars: int = 30) -> DataFrame:
-    """Delete the runs of lines that the corpus has already shown."""
-    return publish(dedup_lines(documents, min_chars), output)
+def remove_repeated_lines(documents: DataFrame, output: str, min_chars: int = 30, min_copies: int = 10) -> DataFrame:
+    """Delete the runs of lines, and the short boilerplate lines, that the corpus has already shown."""
+    return publish(dedup_lines(documents, min_chars, min_copies), output)
 
 
 def remove_near_duplicates(

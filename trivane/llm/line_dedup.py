@@ -12,12 +12,15 @@ from trivane.operators.relational import lookup_join, named, with_group_aggregat
 from trivane.session import materialize
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = 30, min_copies: int = 10) -> DataFrame:
     """Delete from ``text`` every run of whole lines, of ``min_chars`` or more, that also starts earlier in the corpus.
 
-    Lines end at a line feed, which counts as one of their characters, and are compared exactly. So a short line is
-    deleted only as part of a longer repeat, and the first occurrence of a line always stays. The corpus is in the
-    order of ``doc_id``, null last, and a run may repeat one earlier in its own document.
+    A shorter line of several words that occurs ``min_copies`` times or more is boilerplate, and its later copies go
+    too. Any other short line may repeat by chance, and is deleted only as part of a longer repeat.
+
+    Lines end at a line feed, which counts as one of their characters, and are compared exactly. The first occurrence
+    of a line always stays. The corpus is in the order of ``doc_id``, null last, and a run may repeat one earlier in
+    its own document.
 
     Every row is returned, with ``removed_lines`` and the maximal ``removed_runs`` (first and last line, from 0).
     A null text stays null, and a text that is deleted entirely becomes empty. Rows that agree in id and text are one
@@ -25,8 +28,11 @@ def dedup_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """
     if min_chars < 1:
         raise ValueError("min_chars must be positive")
-    lines = _recurring_lines(docs, min_chars)
-    copies = lines.join(_later_copies(lines), "position")
+    if min_copies < 2:
+        raise ValueError("min_copies must be at least 2")
+    lines = _recurring_lines(docs, min_chars, min_copies)
+    boilerplate = lines.filter("is_later_boilerplate").withColumn("run_lines", F.lit(1))
+    copies = lines.join(_later_copies(lines), "position").unionByName(boilerplate)
     covered = F.sequence("line_no", F.col("line_no") + F.col("run_lines") - 1)
     deletions = copies.groupBy(*_identity()).agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(covered)))).alias("deleted")
@@ -52,15 +58,19 @@ def _identity() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
 
 
-def _recurring_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _recurring_lines(docs: DataFrame, min_chars: int, min_copies: int) -> DataFrame:
     """The lines that occur more than once, at their ``position`` in the corpus; no repeat can cross another line.
 
     ``length`` is the number of recurring lines in a row from here on, and ``run_lines`` how many of them it takes to
-    reach ``min_chars``, or null if they fall short.
+    reach ``min_chars``, or null if they fall short. ``is_later_boilerplate`` marks the lines that go by themselves.
     """
-    described = F.transform(
-        F.split("text", "\n"), lambda line: F.struct(digest(line).alias("symbol"), (F.length(line) + 1).alias("chars"))
-    )
+
+    def describe(line: Column) -> Column:
+        chars = F.length(line) + 1
+        is_short_phrase = (chars < min_chars) & line.rlike(r"(?U)\S\s+\S")
+        return F.struct(digest(line).alias("symbol"), chars.alias("chars"), is_short_phrase.alias("is_short_phrase"))
+
+    described = F.transform(F.split("text", "\n"), describe)
     sequences = docs.filter(F.col("text").isNotNull()).select(*named({**_identity(), "lines": described})).distinct()
     # One position is left free after each document.
     room = F.size("lines") + 1
@@ -68,7 +78,10 @@ def _recurring_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     placed = materialize(placed.select(*_identity(), (F.col("end") - room).alias("start"), "lines"))
     lines = placed.select(*_identity(), "start", F.posexplode("lines").alias("line_no", "line"))
     lines = lines.select(*_identity(), "start", "line_no", "line.*")
-    recurring = lookup_join(lines, lines.groupBy("symbol").count().filter(F.col("count") > 1), ["symbol"], "inner")
+    position = F.col("start") + F.col("line_no")
+    first_phrase = F.min(F.when(F.col("is_short_phrase"), position)).alias("first_phrase")
+    counts = lines.groupBy("symbol").agg(F.count("*").alias("count"), first_phrase)
+    recurring = lookup_join(lines.drop("is_short_phrase"), counts.filter(F.col("count") > 1), ["symbol"], "inner")
 
     in_document = Window.partitionBy("start").orderBy("line_no")
     stretches = recurring.withColumns(
@@ -80,7 +93,8 @@ def _recurring_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     stretch = Window.partitionBy("start", "stretch")
     run = stretch.orderBy("offset").rangeBetween(Window.currentRow, min_chars - 1)
     measures = {
-        "position": F.col("start") + F.col("line_no"),
+        "position": position,
+        "is_later_boilerplate": (F.col("count") >= min_copies) & (position > F.col("first_phrase")),
         "length": F.max("line_no").over(stretch) - F.col("line_no") + 1,
         "run_lines": F.when(F.sum("chars").over(run) >= min_chars, F.count("*").over(run).cast("int")),
     }
