@@ -66,6 +66,16 @@ def test_recall_at_the_most_edits_and_exact_distances(frame):
     assert len(found) >= 0.99 * len(expected)
 
 
+def test_recall_where_a_document_opens_with_an_item_that_lacks_its_first_words(frame):
+    items = [words(5 + number % 60, number) for number in range(300)]
+    texts = [item[len(item) // 5 :] + words(30 * (number % 2), number, "bb") for number, item in enumerate(items)]
+    expected = {(number, number, *closest_stretch(*pair)) for number, pair in enumerate(zip(items, texts))}
+    docs, benchmark = (frame(s, list(enumerate(map(" ".join, rows)))) for s, rows in ((TEXTS, texts), (ITEMS, items)))
+    found = set(map(tuple, find_leaks(docs, benchmark).collect()))
+    assert found <= expected
+    assert len(found) >= 0.99 * len(expected)
+
+
 @pytest.mark.parametrize("bytes_per_pass", [1 << 20, 700], ids=["one pass", "several passes"])
 def test_what_counts_as_a_leak(frame, bytes_per_pass):
     item, long_item = words(20, "item", "cc"), words(200, "long")

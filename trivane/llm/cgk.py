@@ -63,18 +63,23 @@ class WalkHashes:
 def calibrated_hashes(width: int, length: int, edits: int, recall: float, seed: int) -> WalkHashes:
     """Add walks until the tables find the share ``recall`` of copies that have as many random edits as allowed.
 
-    The trial copies are of ``length`` random words. Copies with fewer edits are found more often, and an unedited
+    The trial copies are of ``length`` random words. Those of a second set, which must reach the recall by itself, spend
+    some of their edits on losing their first words. Copies with fewer edits are found more often, and an unedited
     copy always.
     """
     random = np.random.default_rng([seed, width])
     originals = random.integers(1, 1 << 64, (_TRIALS, length), np.uint64)
     lead = (edits + 1) // 2
     room = lead + length + edits
-    copies = np.stack([_edited(original, edits, lead, room, random) for original in originals])
+    copies = [_edited(original, edits, lead, room, random) for original in originals]
+    (cutting,) = random.spawn(1)
+    for original, cut in zip(originals, cutting.integers(min(edits, 1), edits + 1, _TRIALS)):
+        copies.append(_edited(original[cut:], edits - cut, lead + cut, room, cutting))
+    originals, copies = np.tile(originals, (2, 1)), np.stack(copies)
     # A walk takes two steps per word on average; stopping earlier keeps nearly all walks inside their windows.
     steps = (3 * width + 1) // 2
-    walks, missed = [], np.arange(_TRIALS)
-    while not walks or len(missed) > _MISS_MARGIN * (1 - recall) * _TRIALS:
+    walks, missed = [], np.arange(len(copies))
+    while not walks or np.bincount(missed // _TRIALS, minlength=1).max() > _MISS_MARGIN * (1 - recall) * _TRIALS:
         if len(walks) == MAX_WALKS:
             raise ValueError(f"a recall of {recall} is out of reach for {edits} edits in {length} words")
         coins = random.integers(0, 1 << 64, (steps, 1), np.uint64) | 1

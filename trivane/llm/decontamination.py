@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trivane.llm.arrays import GOLDEN, ragged_range
+from trivane.llm.arrays import GOLDEN, ragged_range, scramble
 from trivane.llm.cgk import WalkHashes, best_match, calibrated_hashes
 from trivane.llm.words import AT_PUNCTUATION, Words, chunks, fold_unicode, split_words
 from trivane.session import materialize
@@ -141,6 +141,10 @@ class _BenchmarkIndex:
         for number, passage in enumerate(self.passages):
             by_width[int(_WINDOW_WIDTHS[_WINDOW_WIDTHS <= len(passage.words)][-1])][number] = passage
         self.size_classes = [_SizeClass.of(width, members, settings) for width, members in by_width.items()]
+        # Neutral words to put before each text. A copy that opens a text and lacks its first words is matched by
+        # windows that begin before the text, and this is as far back as any window can begin.
+        reach = max((size_class.span - size_class.min_pairs - 1 for size_class in self.size_classes), default=0)
+        self.padding = scramble(np.arange(reach))
         # A bit per size class, in the slot of every word pair that occurs in one of its passages.
         self.slot_bits = len(words.hashes).bit_length() + 4
         self.pair_classes = np.zeros(1 << self.slot_bits, np.uint16)
@@ -159,20 +163,27 @@ class _BenchmarkIndex:
     def _search(self, words: Words) -> list[list[tuple]]:
         classes = self.pair_classes[self._pair_slots(words.hashes)]
         known = np.flatnonzero(classes)
+        padded, lead = self._padded(words), len(self.padding)
+        places = known + lead * (words.text_at(known) + 1)
         candidates = defaultdict(list)
         for bit, size_class in enumerate(self.size_classes):
-            starts = size_class.windows(words, known[classes[known] & (1 << bit) != 0])
-            for text, number, start in size_class.collisions(words, starts):
-                candidates[text, number].append(start)
+            starts = size_class.windows(padded, places[classes[known] & (1 << bit) != 0])
+            for text, number, start in size_class.collisions(padded, starts):
+                candidates[text, number].append(max(start - lead - int(padded.bounds[text]), 0))
 
         closest = [{} for _ in words.bounds[1:]]
         for (text, number), starts in candidates.items():
             passage, (first, end) = self.passages[number], words.bounds[text : text + 2].tolist()
-            match = _verify(passage, words.hashes[first:end], [start - first for start in starts])
+            match = _verify(passage, words.hashes[first:end], starts)
             if match[0] <= passage.max_edits:
                 closest[text][passage.item_id] = min(match, closest[text].get(passage.item_id, match))
         return [[(item_id, *match) for item_id, match in found.items()] for found in closest]
 
+    def _padded(self, words: Words) -> Words:
+        texts, lead = len(words.bounds) - 1, len(self.padding)
+        hashes = np.insert(words.hashes, np.repeat(words.bounds[:-1], lead), np.tile(self.padding, texts))
+        return Words(hashes, words.bounds + lead * np.arange(texts + 1))
+
     def _pair_slots(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes[:-1] * GOLDEN + hashes[1:]) >> (64 - self.slot_bits)).view(np.int64)
 
