@@ -6,6 +6,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_same_rows, connect
 from trivane.operators.experience import grid_dqn
+from trivane.operators.experience.networks import load_network
 from trivane.plans import experience as plans
 
 USABLE_STEPS_SQL = """
@@ -52,3 +53,19 @@ def test_training_reports_every_grid_and_ignores_the_order_of_the_log(frame):
     in_segments = replace(settings, min_updates=5, segment_rows=4)
     first, second = (grid_dqn.train_networks(log, in_segments).networks for log in (walks, walks.repartition(5)))
     assert_same_rows(first, second)
+
+
+def test_a_grid_of_several_segments_learns_all_outcomes_and_reports_the_error_of_the_saved_network(frame):
+    # Made-up walks: every action ends the episode with a reward of 1 three times in four, and else slips at a cost.
+    outcomes = [(1.0, True)] * 3 + [(-1.0, False)]
+    steps = [(x, 0, a, reward, x, 0, done) for x in range(8) for a in range(4) for reward, done in outcomes]
+    settings = replace(grid_dqn.GridDqnSettings(), sizes=(80, 16, 4), segment_rows=32)
+    training = grid_dqn.train_networks(frame("grid_walks", [(n, 1, 1, *s) for n, s in enumerate(steps)]), settings)
+    phases = 2 * np.pi * np.outer(range(8), grid_dqn.WAVES[0])
+    inputs = np.hstack([np.sin(phases), np.cos(phases)])
+    online, target = (load_network(training.networks, name) for name in ("online", "target"))
+    online.relu = target.relu = settings.relu
+    values, ahead = online(inputs), settings.discount * target(inputs).max(axis=1)
+    errors = np.array([reward + (not done) * ahead[x] - values[x, a] for x, _, a, reward, _, _, done in steps])
+    assert training.report.first().mean_absolute_error == pytest.approx(np.abs(errors).mean())
+    assert np.abs(errors.reshape(-1, len(outcomes)).mean(axis=1)).max() < 0.15
