@@ -8,6 +8,8 @@ from tests.compare import assert_same_rows, connect
 from trivane.operators.experience import grid_dqn
 from trivane.operators.experience.networks import load_network
 from trivane.plans import experience as plans
+from trivane.sources.progress import Progress
+from trivane.sources.store import published
 
 USABLE_STEPS_SQL = """
 SELECT grid_id, count(DISTINCT step_id) FROM grid_walks
@@ -69,3 +71,28 @@ def test_a_grid_of_several_segments_learns_all_outcomes_and_reports_the_error_of
     errors = np.array([reward + (not done) * ahead[x] - values[x, a] for x, _, a, reward, _, _, done in steps])
     assert training.report.first().mean_absolute_error == pytest.approx(np.abs(errors).mean())
     assert np.abs(errors.reshape(-1, len(outcomes)).mean(axis=1)).max() < 0.15
+
+
+@pytest.mark.parametrize("relu", [True, False])
+def test_replaying_repeated_cells_once_equals_learning_from_every_step(relu):
+    settings, random = replace(grid_dqn.GridDqnSettings(), relu=relu), np.random.default_rng(3)
+    inputs, cells = random.normal(size=(9, settings.sizes[0])), random.integers(9, size=(50, 2))
+    facts = np.column_stack([random.integers(4, size=50), random.normal(size=50), random.random(50) < 0.2])
+    experience = np.hstack([inputs[cells[:, 0]], inputs[cells[:, 1]], facts])
+    plain, replayed = settings.new_learner(), settings.new_learner()
+    for minibatches, paces in zip(random.integers(50, size=(2, 20, 64)), random.random((2, 20))):
+        settings.replay(replayed, inputs, np.hstack([cells, facts]), minibatches, paces)
+        for minibatch, pace in zip(minibatches, paces):
+            settings.learn(plain, experience[minibatch], pace)
+    np.testing.assert_allclose(replayed, plain, atol=1e-10)
+
+
+def test_turns_share_stages_and_small_grids_are_spread_over_them(spark, frame, output):
+    # Made-up walks: one grid has two segments, which take twenty turns, and six others have one.
+    steps = [(g, 1, x, 0, a, 1.0, None, None, True) for g in range(7) for x in range(1 if g else 2) for a in range(4)]
+    walks = frame("grid_walks", [(n, *step) for n, step in enumerate(steps)])
+    settings = grid_dqn.GridDqnSettings(sizes=(80, 4, 4), warm_up_steps=0, min_updates=10, segment_rows=4)
+    training = grid_dqn.train_networks(walks, settings, Progress.of(output, walks))
+    grids_per_stage = published(spark, output).groupBy("stage_no").count().collect()
+    assert len(grids_per_stage) == 3 and sum(grids > 1 for _, grids in grids_per_stage) > 1
+    assert_same_rows(training.networks.groupBy("grid_id").count(), [(g, 16) for g in range(7)])
