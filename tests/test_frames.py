@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests.compare import assert_same_rows, connect
+from tests.costs import parquet_writes
 from trivane.functions.network import ValueNetwork, initial_parameters
 from trivane.jobs import experience as jobs
 from trivane.operators.experience import binned, dqn, frames, networks, regression
@@ -211,6 +212,23 @@ def test_regressors_back_values_up_through_blended_targets_until_they_settle(fra
         assert (fit.losses, fit.settled) == ([0.0, 0.0], settled)
 
 
+def test_trees_on_frames_binned_once_equal_those_of_separate_fits(frame):
+    # Made-up frames with random readings and rewards.
+    random = np.random.default_rng(5)
+    rows = [
+        logged(n, *readings.tolist(), done=n % 7 == 0, action=n % 2, reward=float(readings[0].sum()))
+        for n, readings in enumerate(random.normal(size=(600, 2, 4)))
+    ]
+    log, tree = frame("pole_frames", rows), DecisionTreeRegressor(maxDepth=3, maxBins=8)
+    with parquet_writes() as writes:
+        shared = regression.fit_regressor_q(log, tree, tolerance=0, max_rounds=6)
+    # Any further setting, even at its default, has MLlib fit every tree by itself.
+    separate = regression.fit_regressor_q(log, tree.copy().setMinInfoGain(0.0), tolerance=0, max_rounds=6)
+    assert shared.losses == pytest.approx(separate.losses, rel=1e-9)
+    assert_same_rows(*(regression.score_with_regressor(log, fit.model) for fit in (shared, separate)))
+    assert sum(write.rows >= len(rows) for write in writes) == 1
+
+
 def test_trees_can_be_fitted_to_a_log_without_sound_frames(frame, output):
     assert jobs.fit_pole_trees(frame("pole_frames", [logged(0, None)]), output).collect() == []
 

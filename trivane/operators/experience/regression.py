@@ -1,11 +1,13 @@
 """Fitted Q iteration on continuous observations, with one MLlib regressor of any kind per action.
 
 This needs no bins to be chosen in advance, unlike :mod:`trivane.operators.experience.binned`, but every
-round trains on all frames.
+round trains on all frames. Plain regression trees share their binned frames between the rounds, as
+:mod:`trivane.operators.experience.trees` describes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from trivane.operators.decisions.solvers import require_positive
 from trivane.operators.experience.frames import ACTION_VALUES, FRAME, greedy_push, sound_frames
 from trivane.operators.experience.learning import LEARNING_DISCOUNT
+from trivane.operators.experience.trees import TreeRounds, is_plain_tree
 from trivane.operators.relational import named
 from trivane.session import concurrently
 from trivane.sources.progress import StateTable
@@ -52,6 +55,12 @@ def fit_regressor_q(
     An action that was never taken is worth 0.
     """
     require_positive(max_rounds=max_rounds)
+    if is_plain_tree(regressor):
+        with TreeRounds(sound_frames(frames), regressor, discount, target_rate) as rounds:
+            losses, settled = _until_settled(rounds.refit, tolerance, max_rounds)
+        trees = rounds.models()
+        return RegressorFit(PipelineModel([trees.get(n) or _worth_nothing(n) for n in ACTION_VALUES]), losses, settled)
+
     spark, label = frames.sparkSession, F.col("label")
     targets = {name: f"target_{name}" for name in ACTION_VALUES.values()}
     start = sound_frames(frames).select("observation", "action_no", "outcome", F.col("outcome.reward").alias("label"))
@@ -61,7 +70,7 @@ def fit_regressor_q(
 
     def fit(lessons: DataFrame, action: int) -> Transformer:
         if action not in taken:
-            return SQLTransformer(statement=f"SELECT *, 0D AS {ACTION_VALUES[action]} FROM __THIS__")
+            return _worth_nothing(action)
         own = regressor.copy().setFeaturesCol("features").setLabelCol("label").setPredictionCol(ACTION_VALUES[action])
         return own.fit(lessons.filter(F.col("action_no") == action))
 
@@ -69,8 +78,10 @@ def fit_regressor_q(
     blended = {old: F.col(old) + target_rate * (F.col(new) - F.col(old)) for new, old in targets.items()}
     implied = reward + onward * F.greatest(*targets)
     measures = {"loss": (label - F.col("fitted")) ** 2, "drift": implied - F.col("fitted"), "size": F.abs(implied)}
-    losses, settled = [], False
-    while not settled and len(losses) < max_rounds:
+    model = None
+
+    def refit() -> Mapping[str, float]:
+        nonlocal rows, model
         lessons = rows.withColumn("features", array_to_vector(F.col("observation")))
         model = PipelineModel(concurrently(spark, *[partial(fit, lessons, action) for action in ACTION_VALUES]))
         here = model.transform(lessons).select(*rows.columns, F.array(*targets)[F.col("action_no")].alias("fitted"))
@@ -79,8 +90,9 @@ def fit_regressor_q(
         ahead = ahead.observe(seen, *named({name: F.zeroifnull(F.avg(term)) for name, term in measures.items()}))
         relabelled = ahead.withColumns(blended).withColumn("label", reward + onward * F.greatest(*targets.values()))
         rows = table.replace(relabelled.select(*rows.columns))
-        losses.append(seen.get["loss"])
-        settled = abs(seen.get["drift"]) <= tolerance * seen.get["size"]
+        return seen.get
+
+    losses, settled = _until_settled(refit, tolerance, max_rounds)
     return RegressorFit(model, losses, settled)
 
 
@@ -90,5 +102,20 @@ def score_with_regressor(frames: DataFrame, model: PipelineModel) -> DataFrame:
     return valued.select(*FRAME, *ACTION_VALUES.values(), greedy_push().alias("greedy_action"))
 
 
+def _until_settled(
+    refit: Callable[[], Mapping[str, float]], tolerance: float, max_rounds: int
+) -> tuple[list[float], bool]:
+    losses, settled = [], False
+    while not settled and len(losses) < max_rounds:
+        means = refit()
+        losses.append(means["loss"])
+        settled = abs(means["drift"]) <= tolerance * means["size"]
+    return losses, settled
+
+
+def _worth_nothing(action: int) -> Transformer:
+    return SQLTransformer(statement=f"SELECT *, 0D AS {ACTION_VALUES[action]} FROM __THIS__")
+
+
 def _with_action_values(rows: DataFrame, observation: str, model: PipelineModel) -> DataFrame:
     return model.transform(rows.withColumn("features", array_to_vector(F.col(observation))))
