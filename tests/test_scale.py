@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trivane.operators.decisions.backup import Backup
+from trivane.operators.loans import book
 from trivane.operators.relational import with_group_aggregates
 from trivane.plans import experience, loans, matrix
 
@@ -59,6 +60,14 @@ def test_scans_read_only_the_columns_that_a_query_needs(spark, small_data_dir, q
     assert set(re.findall(r"(\w+)#", ",".join(scans))) == columns
 
 
+def test_loans_meet_their_clients_without_being_sorted(spark, frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    repayments = frame("fact_repayment", [(n, "a", *[None] * 10) for n in range(5)])
+    enriched = book.enrich_loans(book.parse_dates(repayments), frame("dim_client", [("a", None, None, None)] * 2))
+    assert len(enriched.collect()) == 10
+    assert "Sort" not in plan_of(enriched)
+
+
 @pytest.mark.parametrize("query", [loans.loan_terms, matrix.pca_individual_diagnostics, matrix.biplot_table])
 def test_per_row_results_need_no_shuffle(spark, small_data_dir, query):
     assert "Exchange" not in plan_of(query(spark, small_data_dir))

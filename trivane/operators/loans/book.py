@@ -105,9 +105,11 @@ def enrich_loans(
 ) -> DataFrame:
     """The loan book: an assessed row for each matching pair of a loan, with parsed dates, and a client row.
 
-    Both sides reach the join without an earlier shuffle, so adaptive execution can split a hot client.
+    Both sides reach the join without an earlier shuffle, so adaptive execution can split a hot client. The loans
+    stream past a hash table of their partition's clients, so a task holds none of them, however many a client has.
     """
-    return assess_loans(loans, as_of, early_rule).join(identified(clean_clients(clients)), "client_uuid", how)
+    listed = identified(clean_clients(clients)).hint("shuffle_hash")
+    return assess_loans(loans, as_of, early_rule).join(listed, "client_uuid", how)
 
 
 def loan_terms(repayments: DataFrame) -> DataFrame:
