@@ -4,6 +4,7 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows, connect
+from tests.costs import parquet_writes
 from trivane.jobs import decisions as jobs
 from trivane.operators.decisions import model, solvers
 from trivane.operators.decisions.backup import Backup
@@ -124,6 +125,14 @@ def test_policy_iteration_resumes_and_finds_the_optimum(spark, small_data_dir, o
         assert set(map(int, row.best_actions.split(","))) <= set(brute_force.ties(q[row.state_id], 2e-4))
 
 
+def test_further_rounds_of_policy_iteration_do_not_store_the_model_again(frame):
+    process = model.normalize_transitions(frame("mdp_transitions", random_transitions([0, 1, 2])))
+    with parquet_writes() as writes:
+        solution = solvers.policy_iteration(process, 0.1, 1e-3, partitions=3)
+    assert solution.iterations > 1
+    assert sum(write.rows > solution.values.count() for write in writes) == 1
+
+
 def test_each_traced_round_is_a_full_evaluation_and_the_first_without_a_change_is_the_last(frame, output):
     rows = random_transitions([0, 1, 2])
     process = brute_force.table_process(rows)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from trivane.functions.actions import action_list
 from trivane.operators.decisions.backup import Backup
-from trivane.operators.decisions.model import DISCOUNT, PAIR, best_rows, follow_policy, greedy_policy, q_values
+from trivane.operators.decisions.blocks import StateBlocks
+from trivane.operators.decisions.model import DISCOUNT, follow_policy, greedy_policy, q_values
 from trivane.operators.relational import melt_long
 from trivane.session import materialize
 from trivane.sources.progress import Progress, StateTable
@@ -214,22 +216,39 @@ def _improve_policy(
     settings = {"discount": discount, "tolerance": tolerance, "trace": keep_all, "method": "policies"}
     table = StateTable(model.sparkSession, progress, limit=max_rounds, **settings)
     rounds, settled = table.saved.get("rounds", 0), table.saved.get("settled", False)
-
-    def greedy(values: DataFrame) -> DataFrame:
-        return materialize(best_rows(materialize(q_values(model, values, discount)), "q_value").select(*PAIR))
-
-    values = table.read().filter(F.col("round_no") == rounds) if rounds else None
-    policy = greedy(values) if rounds else model.select(*PAIR).distinct()
-    while not settled and rounds < max_rounds:
-        followed = follow_policy(model, policy)
-        values = value_iteration(followed, discount, tolerance, initial=values, partitions=partitions).values
-        rounds, before, policy = rounds + 1, policy, greedy(values)
-        listings = before.unionByName(policy).groupBy(*PAIR).count()
-        changes = listings.groupBy("state_id").agg((F.min("count") == 1).alias("changed"))
-        rows = values.join(changes, "state_id").selectExpr(f"{rounds} AS round_no", "*")
-        seen = Observation()
-        draft = table.draft(rows.observe(seen, F.count_if("changed").alias("changed")))
-        settled = seen.get["changed"] == 0
-        table.commit(draft, () if keep_all else table.parts, rounds=rounds, settled=settled)
+    if settled or rounds == max_rounds:
+        return table
+    with StateBlocks(model, discount, partitions) as blocks:
+        messages = blocks.messages(table.read().filter(F.col("round_no") == rounds) if rounds else None)
+        while not settled and rounds < max_rounds:
+            basis = messages if rounds else messages.limit(0)
+            with blocks.sweeper(basis) as sweep:
+                rounds, messages = rounds + 1, _evaluated(sweep, messages, tolerance)
+            rows = blocks.values(messages, basis).selectExpr(f"{rounds} AS round_no", "*")
+            seen = Observation()
+            draft = table.draft(rows.observe(seen, F.count_if("changed").alias("changed")))
+            settled = seen.get["changed"] == 0
+            table.commit(draft, () if keep_all else table.parts, rounds=rounds, settled=settled)
     log.info("policy iteration ran %d rounds; settled: %s", rounds, settled)
     return table
+
+
+def _evaluated(sweep: Callable[[DataFrame], DataFrame], messages: DataFrame, tolerance: float) -> DataFrame:
+    """The stored messages after the first sweep that changes no value by ``tolerance`` or more."""
+    table, changes = StateTable(messages.sparkSession, None), []
+    largest_change = F.expr("coalesce(max(change), 0D) AS change")
+
+    def attempt(swept: DataFrame, count: int) -> tuple[Draft, list[float]]:
+        observations = [Observation() for _ in range(count)]
+        for observation in observations:
+            swept = sweep(swept).observe(observation, largest_change)
+        return table.draft(swept), [observation.get["change"] for observation in observations]
+
+    while len(changes) < MAX_SWEEPS and not (changes and changes[-1] < tolerance):
+        draft, found = attempt(messages, min(_sweeps_to_try(changes, tolerance), MAX_SWEEPS - len(changes)))
+        needed = next((count for count, change in enumerate(found, 1) if change < tolerance), len(found))
+        if needed < len(found):
+            draft, found = attempt(messages, needed)
+        table.commit(draft, table.parts)
+        messages, changes = table.read(), [*changes, *found]
+    return messages
