@@ -144,6 +144,19 @@ def test_each_traced_round_is_a_full_evaluation_and_the_first_without_a_change_i
     assert_same_rows(jobs.trace_policies(frame("mdp_transitions", rows), output, discount=0.5), expected, 1e-5)
 
 
+def test_a_policy_trace_stores_its_states_once_per_round_also_when_continued(frame, output):
+    # Made-up states with ids too large for a double. Staying pays 1 for ever, and leaving for no known state pays 0.
+    states = [sign * (2**62 + n) for sign in (-1, 1) for n in range(10)]
+    rows = [row for s in states for row in ((s, 0, s, 1.0, 1.0, False), (s, 1, s + 99, 1.0, 0.0, False))]
+    transitions = frame("mdp_transitions", rows)
+    with parquet_writes() as writes:
+        jobs.trace_policies(transitions, output, discount=0.1, max_rounds=1)
+        trace = jobs.trace_policies(transitions, output, discount=0.1)
+    assert_same_rows(trace, [row for s in states for row in ((1, s, 0.5 / 0.95, True), (2, s, 1 / 0.9, False))], 1e-5)
+    # The values that the second run starts from are stored once more.
+    assert sum("state_value" in write.columns for write in writes) == 3
+
+
 def test_improvement_and_regret_of_a_saved_policy_by_hand(frame, output):
     transitions = frame("mdp_transitions", LOOP)
     saved = frame("q_checkpoint", [(1, 0, 0.0, None), (1, 1, 1.0, None), (2, 0, 6.0, None), (3, 0, 4.0, None)])
