@@ -4,12 +4,13 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import TEXTS, assert_extras_kept, odd_documents, tokens
 from trivane.llm.hmm import HiddenMarkovModel, Interleaved
-from trivane.llm.lm_scoring import score_texts, train_language_model
+from trivane.llm.lm_scoring import _as_binary, _sequences, score_texts, train_language_model
 from trivane.llm.queries import corpus_table, language_model_scores
 
 
@@ -80,6 +81,15 @@ def test_joined_symbols_give_the_same_scores_as_symbols_sent_to_the_tasks(frame,
     np.testing.assert_allclose(joined.chain.emissions.sum(axis=1) + others.sum(axis=0), 1)
 
 
+def test_stored_symbols_come_back_whole_and_compress_better_than_plain_integers():
+    random = np.random.default_rng(2)
+    sequences = [np.array([2**32 - 2], np.uint32), *random.integers(1 << 16, size=(100, 256), dtype=np.uint32)]
+    stored = _as_binary(sequences)
+    assert list(map(list, _sequences(pa.table({"symbols": stored})))) == list(map(list, sequences))
+    packed, plain = (len(pa.compress(b"".join(parts), "lz4")) for parts in (stored.to_pylist(), sequences))
+    assert packed < 0.7 * plain
+
+
 def test_every_word_of_a_large_vocabulary_is_a_symbol(frame):
     docs = frame(TEXTS, [(n, " ".join(f"w{n % 70}x{word}" for word in range(1000))) for n in range(280)])
     model = train_language_model(docs, states=1, rounds=1)
