@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 from typing import NamedTuple
 from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.dataset as ds
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Write(NamedTuple):
@@ -30,3 +32,25 @@ def parquet_writes() -> Iterator[list[Write]]:
 
     with patch.object(DataFrameWriter, "parquet", listed):
         yield writes
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Afterwards holds the size of every shuffle that was made inside the block and lay on disk after a write."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs())
+    totals, sizes, write = Counter(), {}, DataFrameWriter.parquet
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def measured(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        for file in files() - earlier:
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    earlier = files()
+    with patch.object(DataFrameWriter, "parquet", measured):
+        yield totals
+    for file, size in sizes.items():
+        totals[file.name.split("_")[1]] += size

@@ -1,10 +1,11 @@
+import math
 import random
 
 import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows, connect
-from tests.costs import parquet_writes
+from tests.costs import parquet_writes, shuffled_bytes
 from trivane.jobs import decisions as jobs
 from trivane.operators.decisions import model, solvers
 from trivane.operators.decisions.backup import Backup
@@ -157,6 +158,19 @@ def test_a_policy_trace_stores_its_states_once_per_round_also_when_continued(fra
     assert sum("state_value" in write.columns for write in writes) == 3
 
 
+def test_the_sweeps_of_a_policy_trace_do_not_shuffle_the_values_of_all_states(spark):
+    states = 20_000
+    ring = spark.range(states).selectExpr(
+        "id AS state_id", "0 AS action_no", f"(id + 1) % {states} AS next_state_id", "1D AS prob", "sin(id) AS reward"
+    )
+    with shuffled_bytes(spark) as shuffles:
+        trace = solvers.policy_iteration_trace(ring.selectExpr("*", "false AS done"), discount=0.6)
+    # Sweep 24 is the first whose change, 0.6 ** 23, is below the tolerance.
+    values = [sum(0.6**n * math.sin((state + n) % states) for n in range(24)) for state in range(states)]
+    assert [row.state_value for row in sorted(trace.collect())] == pytest.approx(values, rel=0, abs=1e-12)
+    assert 0 < sum(size > 4 * states for size in shuffles.values()) < 8
+
+
 def test_improvement_and_regret_of_a_saved_policy_by_hand(frame, output):
     transitions = frame("mdp_transitions", LOOP)
     saved = frame("q_checkpoint", [(1, 0, 0.0, None), (1, 1, 1.0, None), (2, 0, 6.0, None), (3, 0, 4.0, None)])

@@ -1,21 +1,28 @@
 """A model laid out for evaluating one policy after another.
 
 The states are cut into *blocks*, ranges of ids with about equally many outcomes, and each block's outcomes are packed
-into one row of arrays. Which values a block needs of which other block is worked out once. A sweep then shuffles only
-*messages*: one row per two blocks, with the bare values in that agreed order. No new policy moves the model again.
+into one row of arrays. Which values a block needs of which other block is worked out once. Blocks and their values then
+stay cached side by side, and a sweep shuffles only *messages*: one per two blocks, with the bits that flipped in those
+values, in the agreed order. No new policy moves the model again.
+
+Sweeps run on RDDs because these keep their partitioning through a Python function, whereas a DataFrame would shuffle
+every block's own values back to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import partial
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from types import SimpleNamespace
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +31,7 @@ from trivane.functions.actions import TIE
 from trivane.operators.decisions.backup import partitions_for, require_discount, sweep_session
 from trivane.operators.decisions.model import PAIR, possible_outcomes
 from trivane.session import materialize
+from trivane.sources.progress import StateTable
 
 # A link leads from one of a block's pairs of state and action to a slot among the values that the block needs.
 # ``offsets`` has the first slot of every block's message, and ``picks`` the states to send to each of the ``readers``.
@@ -35,11 +43,22 @@ _ARRAYS = {
     **dict.fromkeys(["offsets", "readers", "first_picks", "picks"], np.int32),
 }
 _BLOCK = "block int, arrays array<binary>"
-_MESSAGE = "block int, sender int, values binary, change double"
+_SLOTS = "block int, slots binary"
+_PACKED_VALUES = "states binary, values binary, changed binary"
+# Bounds the lineage of the values, and so the work that the loss of an executor repeats.
+_SWEEPS_PER_STORE = 40
+
+
+class _Values(NamedTuple):
+    """A block's ``slots``, which still lack what others have in their ``outbox``, and its sweeps' largest changes."""
+
+    slots: np.ndarray
+    outbox: tuple[tuple[int, tuple[int, bytes]], ...] = ()
+    changes: tuple[float, ...] = ()
 
 
 class StateBlocks:
-    """A context manager that holds the cached blocks of a stored model. Messages belong to its ``session``."""
+    """A context manager that holds the cached blocks of a stored model, with one policy and its values so far."""
 
     def __init__(self, model: DataFrame, discount: float, partitions: int | None = None):
         require_discount(discount)
@@ -52,69 +71,107 @@ class StateBlocks:
 
         home, target = self._block_of("state_id"), F.col("next_state_id")
         merged = outcomes.groupBy(*PAIR, target).agg(F.sum("prob").alias("prob"), F.expr("sum(prob * reward) AS paid"))
-        requests = outcomes.select(self._block_of("next_state_id").alias("block"), home.alias("reader"), target)
-        requests = requests.filter(target.isNotNull() & (F.col("block") != F.col("reader"))).distinct()
-        bounds = np.array(self._bounds, np.int64)
+        requests = outcomes.select(self._block_of("next_state_id").alias("owner"), home.alias("reader"), target)
+        requests = requests.filter(target.isNotNull() & (F.col("owner") != F.col("reader"))).distinct()
+        bounds, fields = np.array(self._bounds, np.int64), to_arrow_schema(StructType.fromDDL(_BLOCK))
 
         def pack(own: pa.Table, asked: pa.Table) -> pa.Table:
-            return _packed(own, asked, bounds, discount)
+            return _packed(own, asked, bounds, discount) if len(own) else fields.empty_table()
 
-        packed = self._per_block(self._placed(merged.withColumn("block", home)), requests, pack, _BLOCK)
-        self._blocks = self._cached(materialize(packed, self.session))
+        owned = self._grouped(merged.withColumn("block", home), "block")
+        packed = materialize(owned.cogroup(self._grouped(requests, "owner")).applyInArrow(pack, _BLOCK))
+        self._cache: list[RDD] = []
+        self._blocks = self._cached(self._placed(packed.rdd.map(lambda row: (row.block, _arrays(*row)))))
 
     def __enter__(self) -> StateBlocks:
         return self
 
     def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
+        self._keep_only()
 
-    def messages(self, values: DataFrame | None) -> DataFrame:
-        """The messages that tell each state's ``state_value``, or else 0."""
-        given = self.session.range(0).selectExpr("id AS state_id", "0D AS state_value")
+    def start_from(self, values: DataFrame | None) -> None:
+        """Give each state its ``state_value``, or else 0."""
+        given = []
         if values is not None:
-            given = materialize(values.select(*given.columns), self.session)
-        placed = given.withColumn("block", self._block_of("state_id"))
-        return materialize(self._per_block(self._blocks, placed, _first_messages, _MESSAGE))
-
-    @contextmanager
-    def sweeper(self, basis: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-        """A function from messages to those one sweep later, which tell their sender's largest ``change``.
-
-        Its policy mixes the actions that are best under the messages ``basis``, or all actions if there are none.
-        """
-        followed = self._cached(self._per_block(self._blocks, basis, _followed, _BLOCK))
-        try:
-            yield partial(self._per_block, followed, apply=_swept, schema=_MESSAGE)
-        finally:
-            followed.unpersist()
-
-    def values(self, messages: DataFrame, basis: DataFrame) -> DataFrame:
-        """Each state's ``state_value``, and whether its best actions have ``changed`` from those under ``basis``."""
-        both = messages.withColumn("is_basis", F.lit(False)).unionByName(basis.withColumn("is_basis", F.lit(True)))
-        return self._per_block(self._blocks, both, _compared, "state_id bigint, state_value double, changed boolean")
+            rows = materialize(values.select("state_id", "state_value"), self.session)
+            per_block = self._grouped(rows.withColumn("block", self._block_of("state_id")), "block")
+            packed = per_block.applyInArrow(_packed_values, "block int, states binary, values binary")
+            given.append(self._placed(packed.rdd.map(lambda row: (row.block, row[1:]))))
+        self._values = self._cached(_per_block(_first_values, self._blocks, *given))
+        self._table = StateTable(self.session, None)
+
+    def follow(self, best_only: bool) -> None:
+        """From now on mix the actions that are best under the present values, or all actions."""
+        # The policy is worked out again from these values if its cache is lost, so later ones go to another table.
+        self._store()
+        self._table = StateTable(self.session, None)
+        self._policy = self._cached(_per_block(partial(_followed, best_only=best_only), self._blocks, self._values))
+        self._keep_only(self._blocks, self._policy)
+
+    def sweep(self, count: int, tolerance: float) -> list[float]:
+        """Make ``count`` sweeps, or those up to the first whose largest change is below ``tolerance``; return these."""
+        if self._unstored + count > _SWEEPS_PER_STORE:
+            self._store()
+        swept = [self._values]
+        for _ in range(count):
+            swept.append(self._cached(self._exchanged(_swept, swept[-1], self._policy)))
+        per_block = swept[-1].map(lambda held: held[1].changes[-count:]).collect()
+        changes = np.max([np.zeros(count), *per_block], axis=0).tolist()
+        needed = next((number for number, change in enumerate(changes, 1) if change < tolerance), count)
+        self._values, self._unstored = swept[needed], self._unstored + needed
+        self._keep_only(self._blocks, self._policy, self._values)
+        return changes[:needed]
+
+    def values(self) -> DataFrame:
+        """Each state's ``state_value``, and whether its best actions have ``changed`` from those that it follows."""
+        compared = self._exchanged(_compared, self._values, self._blocks, self._policy).values()
+        packed = self.session.createDataFrame(compared, _PACKED_VALUES)
+        return packed.mapInArrow(_state_rows, "state_id bigint, state_value double, changed boolean")
+
+    def _store(self) -> None:
+        slots = self._exchanged(_received, self._values, self._blocks).mapValues(np.ndarray.tobytes)
+        stored = self._table.replace(self.session.createDataFrame(slots, _SLOTS))
+        self._values = self._placed(stored.rdd.map(lambda row: (row.block, _Values(np.frombuffer(row.slots)))))
+        self._unstored = 0
+
+    def _exchanged(self, apply: Callable[..., Any], values: RDD, *layouts: RDD) -> RDD:
+        """Call ``apply`` with each block's ``layouts``, its ``values`` and the messages to it."""
+        return _per_block(apply, *layouts, values, self._placed(values.flatMap(lambda held: held[1].outbox)))
 
     def _block_of(self, state: str) -> Column:
         bounds = F.lit(self._bounds).cast("array<bigint>")
         return F.size(F.filter(bounds, lambda bound: bound <= F.col(state)))
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._count, "block")
+    def _grouped(self, rows: DataFrame, block: str) -> GroupedData:
+        return rows.repartitionById(self._count, block).groupBy(block)
+
+    def _placed(self, items: RDD) -> RDD:
+        return items.partitionBy(self._count)
+
+    def _cached(self, items: RDD) -> RDD:
+        self._cache.append(items.persist(StorageLevel.MEMORY_AND_DISK))
+        return items
+
+    def _keep_only(self, *kept: RDD) -> None:
+        for items in self._cache:
+            if items not in kept:
+                items.unpersist()
+        self._cache = list(kept)
 
-    def _cached(self, blocks: DataFrame) -> DataFrame:
-        return self._placed(blocks).sortWithinPartitions("block").persist()
 
-    def _per_block(
-        self, blocks: DataFrame, rows: DataFrame, apply: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Call ``apply`` with every block that has states, and with the ``rows`` for it."""
-        fields = StructType.fromDDL(schema)
-        arrow_fields = to_arrow_schema(fields)
+def _per_block(apply: Callable[..., Any], *placed: RDD) -> RDD:
+    """Call ``apply`` with the items of every block that has states, in the order of the RDDs; the first holds blocks.
 
-        def apply_to_states(own: pa.Table, given: pa.Table) -> pa.Table:
-            return apply(own, given) if len(own) else arrow_fields.empty_table()
+    The RDDs are partitioned alike, so their union moves nothing.
+    """
 
-        sent = self._placed(rows).withColumnRenamed("block", "sent_to").groupBy("sent_to")
-        return blocks.groupBy("block").cogroup(sent).applyInArrow(apply_to_states, fields)
+    def apply_to_states(items: Iterable[tuple[int, Any]]) -> Iterator[tuple[int, Any]]:
+        gathered = defaultdict(list)
+        for number, item in items:
+            gathered[number].append(item)
+        return ((number, apply(*own)) for number, own in gathered.items() if isinstance(own[0], SimpleNamespace))
+
+    return reduce(RDD.union, placed).mapPartitions(apply_to_states, preservesPartitioning=True)
 
 
 def _row(block: int, arrays: dict[str, np.ndarray]) -> pa.Table:
@@ -122,9 +179,9 @@ def _row(block: int, arrays: dict[str, np.ndarray]) -> pa.Table:
     return pa.table({"block": pa.array([block], pa.int32()), "arrays": [packed]})
 
 
-def _arrays(row: pa.Table) -> SimpleNamespace:
-    arrays = [np.frombuffer(packed.as_buffer(), kind) for packed, kind in zip(row["arrays"][0], _ARRAYS.values())]
-    return SimpleNamespace(number=row["block"][0].as_py(), **dict(zip(_ARRAYS, arrays)))
+def _arrays(number: int, row: list[bytes]) -> SimpleNamespace:
+    arrays = [np.frombuffer(packed, kind) for packed, kind in zip(row, _ARRAYS.values())]
+    return SimpleNamespace(number=number, **dict(zip(_ARRAYS, arrays)))
 
 
 def _packed(outcomes: pa.Table, requests: pa.Table, bounds: np.ndarray, discount: float) -> pa.Table:
@@ -136,9 +193,7 @@ def _packed(outcomes: pa.Table, requests: pa.Table, bounds: np.ndarray, discount
     onward, targets = outcomes["next_state_id"].is_valid().to_numpy(), outcomes["next_state_id"].drop_null().to_numpy()
     needed = np.union1d(states, targets)
     offsets = np.r_[0, np.searchsorted(needed, bounds), len(needed)]
-    kept = needed[offsets[number] : offsets[number + 1]]
-    reader = np.r_[requests["reader"].to_numpy(), np.full(len(kept), number)]
-    wanted = np.r_[requests["next_state_id"].to_numpy(), kept]
+    reader, wanted = requests["reader"].to_numpy(), requests["next_state_id"].to_numpy()
     order = np.lexsort([wanted, reader])
     readers, first_picks = np.unique(reader[order], return_index=True)
     arrays = {
@@ -157,19 +212,32 @@ def _packed(outcomes: pa.Table, requests: pa.Table, bounds: np.ndarray, discount
     return _row(number, arrays)
 
 
-def _sent(block: SimpleNamespace, values: np.ndarray, change: float) -> pa.Table:
-    # An id that is no state has the place -1, and so the value 0.
-    parts = np.split(np.append(values, 0.0)[block.picks], block.first_picks[1:])
-    senders, changes = np.full(len(parts), block.number, np.int32), np.full(len(parts), change)
-    contents = [part.tobytes() for part in parts]
-    return pa.table({"block": block.readers, "sender": senders, "values": contents, "change": changes})
+def _packed_values(rows: pa.Table) -> pa.Table:
+    states, values = (rows[name].to_numpy().tobytes() for name in ("state_id", "state_value"))
+    return pa.table({"block": rows["block"][:1], "states": [states], "values": [values]})
+
+
+def _updated(block: SimpleNamespace, slots: np.ndarray, values: np.ndarray, changes: tuple[float, ...]) -> _Values:
+    """Put the block's own ``values`` into its ``slots``, and tell its readers which bits that flips.
 
+    The high bytes of a settling value stay as they are, so the flips compress well when sent byte plane by byte plane.
+    """
+    # An id that is no state has the place -1, and so keeps the value 0.
+    flips = np.append(values.view(np.int64) ^ slots[block.own_slots].view(np.int64), 0)
+    slots[block.own_slots] = values
+    outbox = tuple(
+        (reader, (block.number, zlib.compress(flips[picks].view(np.uint8).reshape(-1, 8).tobytes("F"), 1)))
+        for reader, picks in zip(block.readers.tolist(), np.split(block.picks, block.first_picks[1:]))
+    )
+    return _Values(slots, outbox, changes)
 
-def _received(block: SimpleNamespace, messages: pa.Table) -> np.ndarray:
-    slots = np.zeros(block.offsets[-1])
-    for sender, values in zip(messages["sender"].to_pylist(), messages["values"]):
-        slots[block.offsets[sender] : block.offsets[sender + 1]] = np.frombuffer(values.as_buffer())
-    return slots
+
+def _received(block: SimpleNamespace, held: _Values, *messages: tuple[int, bytes]) -> np.ndarray:
+    bits = held.slots.view(np.int64).copy()
+    for sender, flips in messages:
+        planes = np.frombuffer(zlib.decompress(flips), np.uint8).reshape(8, -1)
+        bits[block.offsets[sender] : block.offsets[sender + 1]] ^= planes.ravel("F").view(np.int64)
+    return bits.view(np.float64)
 
 
 def _action_values(block: SimpleNamespace, slots: np.ndarray) -> np.ndarray:
@@ -177,46 +245,49 @@ def _action_values(block: SimpleNamespace, slots: np.ndarray) -> np.ndarray:
     return block.pair_reward + ahead
 
 
-def _best_pairs(block: SimpleNamespace, messages: pa.Table) -> np.ndarray:
-    if not len(messages):
-        return np.ones(len(block.pair_state), bool)
-    q = _action_values(block, _received(block, messages))
+def _best_pairs(block: SimpleNamespace, slots: np.ndarray) -> np.ndarray:
+    q = _action_values(block, slots)
     highest = np.maximum.reduceat(q, np.flatnonzero(np.diff(block.pair_state, prepend=-1)))
     return (q >= highest[block.pair_state] - TIE) | np.isnan(q)
 
 
-def _first_messages(row: pa.Table, values: pa.Table) -> pa.Table:
-    block = _arrays(row)
-    places = pd.Index(values["state_id"].to_numpy()).get_indexer(block.states)
-    return _sent(block, np.append(values["state_value"].to_numpy(), 0.0)[places], 0.0)
+def _first_values(block: SimpleNamespace, given: tuple[bytes, bytes] = (b"", b"")) -> _Values:
+    places = pd.Index(np.frombuffer(given[0], np.int64)).get_indexer(block.states)
+    return _updated(block, np.zeros(block.offsets[-1]), np.append(np.frombuffer(given[1]), 0.0)[places], ())
 
 
-def _followed(row: pa.Table, basis: pa.Table) -> pa.Table:
-    """The block with one action per state, which is to follow the policy, and without what a sweep does not read."""
-    block = _arrays(row)
-    chosen = _best_pairs(block, basis)
+def _followed(block: SimpleNamespace, stored: _Values, best_only: bool) -> SimpleNamespace:
+    """The block with one action per state, which is to mix the ``chosen`` pairs, and without what no sweep reads."""
+    chosen = _best_pairs(block, stored.slots) if best_only else np.ones(len(block.pair_state), bool)
     shares, used = chosen / np.bincount(block.pair_state, chosen)[block.pair_state], chosen[block.link_pair]
     mixed = {
-        "states": [],
-        "pair_state": [],
+        "states": None,
+        "pair_state": None,
         "pair_reward": np.bincount(block.pair_state[chosen], shares[chosen] * block.pair_reward[chosen]),
         "link_pair": block.pair_state[block.link_pair[used]],
         "link_slot": block.link_slot[used],
         "link_weight": block.link_weight[used] * shares[block.link_pair[used]],
     }
-    return _row(block.number, vars(block) | mixed)
+    return SimpleNamespace(**vars(block) | mixed, chosen=chosen)
+
+
+def _swept(policy: SimpleNamespace, held: _Values, *messages: tuple[int, bytes]) -> _Values:
+    slots = _received(policy, held, *messages)
+    values = _action_values(policy, slots)
+    change = float(np.abs(values - slots[policy.own_slots]).max())
+    return _updated(policy, slots, values, (*held.changes, change))
 
 
-def _swept(row: pa.Table, messages: pa.Table) -> pa.Table:
-    block = _arrays(row)
-    slots = _received(block, messages)
-    values = _action_values(block, slots)
-    return _sent(block, values, np.abs(values - slots[block.own_slots]).max())
+def _compared(
+    block: SimpleNamespace, policy: SimpleNamespace, held: _Values, *messages: tuple[int, bytes]
+) -> tuple[bytes, bytes, bytes]:
+    slots = _received(block, held, *messages)
+    changed = np.bincount(block.pair_state, _best_pairs(block, slots) != policy.chosen) > 0
+    return block.states.tobytes(), slots[block.own_slots].tobytes(), changed.tobytes()
 
 
-def _compared(row: pa.Table, messages: pa.Table) -> pa.Table:
-    block, is_basis = _arrays(row), messages["is_basis"].to_numpy()
-    latest = messages.filter(~is_basis)
-    differs = _best_pairs(block, latest) != _best_pairs(block, messages.filter(is_basis))
-    values, changed = _received(block, latest)[block.own_slots], np.bincount(block.pair_state, differs) > 0
-    return pa.table({"state_id": block.states, "state_value": values, "changed": changed})
+def _state_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            arrays = [np.frombuffer(packed.as_buffer(), kind) for packed, kind in zip(row, (np.int64, float, bool))]
+            yield pa.record_batch(arrays, ["state_id", "state_value", "changed"])

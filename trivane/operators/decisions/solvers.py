@@ -3,13 +3,13 @@
 Several sweeps are chained into one Spark job, whose result is stored: that cuts the lineage, survives
 the loss of executors and, given a ``progress``, lets a stopped run resume. Each sweep reports its
 largest change as an observed metric, so the stopping rule holds to the sweep at no extra pass.
+Policy iteration makes many more sweeps, and leaves their caching and storing to ``StateBlocks``.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -219,12 +219,12 @@ def _improve_policy(
     if settled or rounds == max_rounds:
         return table
     with StateBlocks(model, discount, partitions) as blocks:
-        messages = blocks.messages(table.read().filter(F.col("round_no") == rounds) if rounds else None)
+        blocks.start_from(table.read().filter(F.col("round_no") == rounds) if rounds else None)
         while not settled and rounds < max_rounds:
-            basis = messages if rounds else messages.limit(0)
-            with blocks.sweeper(basis) as sweep:
-                rounds, messages = rounds + 1, _evaluated(sweep, messages, tolerance)
-            rows = blocks.values(messages, basis).selectExpr(f"{rounds} AS round_no", "*")
+            blocks.follow(best_only=rounds > 0)
+            _evaluate(blocks, tolerance)
+            rounds += 1
+            rows = blocks.values().selectExpr(f"{rounds} AS round_no", "*")
             seen = Observation()
             draft = table.draft(rows.observe(seen, F.count_if("changed").alias("changed")))
             settled = seen.get["changed"] == 0
@@ -233,22 +233,9 @@ def _improve_policy(
     return table
 
 
-def _evaluated(sweep: Callable[[DataFrame], DataFrame], messages: DataFrame, tolerance: float) -> DataFrame:
-    """The stored messages after the first sweep that changes no value by ``tolerance`` or more."""
-    table, changes = StateTable(messages.sparkSession, None), []
-    largest_change = F.expr("coalesce(max(change), 0D) AS change")
-
-    def attempt(swept: DataFrame, count: int) -> tuple[Draft, list[float]]:
-        observations = [Observation() for _ in range(count)]
-        for observation in observations:
-            swept = sweep(swept).observe(observation, largest_change)
-        return table.draft(swept), [observation.get["change"] for observation in observations]
-
-    while len(changes) < MAX_SWEEPS and not (changes and changes[-1] < tolerance):
-        draft, found = attempt(messages, min(_sweeps_to_try(changes, tolerance), MAX_SWEEPS - len(changes)))
-        needed = next((count for count, change in enumerate(found, 1) if change < tolerance), len(found))
-        if needed < len(found):
-            draft, found = attempt(messages, needed)
-        table.commit(draft, table.parts)
-        messages, changes = table.read(), [*changes, *found]
-    return messages
+def _evaluate(blocks: StateBlocks, tolerance: float) -> None:
+    """Go on up to the first sweep that changes no value by ``tolerance`` or more."""
+    # Late rounds need few sweeps, and two tell how many.
+    changes = blocks.sweep(2, tolerance)
+    while len(changes) < MAX_SWEEPS and not changes[-1] < tolerance:
+        changes += blocks.sweep(min(_sweeps_to_try(changes, tolerance), MAX_SWEEPS - len(changes)), tolerance)
