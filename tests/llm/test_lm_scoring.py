@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.costs import shuffled_bytes
 from tests.llm.corpus import TEXTS, assert_extras_kept, odd_documents, tokens
 from trivane.llm.hmm import HiddenMarkovModel, Interleaved
 from trivane.llm.lm_scoring import _as_binary, _sequences, score_texts, train_language_model
@@ -81,6 +82,19 @@ def test_joined_symbols_give_the_same_scores_as_symbols_sent_to_the_tasks(frame,
     np.testing.assert_allclose(joined.chain.emissions.sum(axis=1) + others.sum(axis=0), 1)
 
 
+def test_training_with_joined_symbols_does_not_shuffle_the_texts(spark, frame, monkeypatch):
+    # Shuffle files must stay on disk to be measured.
+    monkeypatch.setattr("trivane.llm.lm_scoring._RELEASE_SHUFFLES", {})
+    words = np.random.default_rng(4).integers(50, size=(100, 2000))
+    docs = frame(TEXTS, [(n, " ".join(f"w{word}" for word in text)) for n, text in enumerate(words)])
+    tables = spark.catalog.listTables()
+    with shuffled_bytes(spark) as shuffles:
+        model = train_language_model(docs, states=2, rounds=2, max_symbols=0)
+    assert model.other_symbols.count() == 51
+    assert 0 < shuffles.total() < words.size
+    assert spark.catalog.listTables() == tables
+
+
 def test_stored_symbols_come_back_whole_and_compress_better_than_plain_integers():
     random = np.random.default_rng(2)
     sequences = [np.array([2**32 - 2], np.uint32), *random.integers(1 << 16, size=(100, 256), dtype=np.uint32)]

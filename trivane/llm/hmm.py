@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -82,7 +83,8 @@ class HiddenMarkovModel:
         moves = np.zeros((states, states))
         backward = np.ones((states, 0))
         for step, before in zip(batch.steps[:0:-1], batch.steps[-2::-1]):
-            evidence = self.emissions.take(batch.symbols[step], axis=1) / scales[step]
+            evidence = self._emissions_of(batch.symbols[step])
+            evidence /= scales[step]
             evidence[:, : backward.shape[1]] *= backward
             continuing = beliefs[:, before.start : before.start + evidence.shape[1]]
             moves += continuing @ evidence.T
@@ -94,12 +96,20 @@ class HiddenMarkovModel:
             np.add.at(emitted, batch.symbols, belief)
         return counts
 
+    @cached_property
+    def _by_symbol(self) -> np.ndarray:
+        """A symbol's emissions side by side, so that fetching them takes one visit to memory, not one per state."""
+        return np.ascontiguousarray(self.emissions.T)
+
+    def _emissions_of(self, symbols: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(self._by_symbol.take(symbols, axis=0).T)
+
     def _forward(self, batch: Interleaved, beliefs: np.ndarray | None = None) -> np.ndarray:
         """Each symbol's probability given those before it. Dividing by it keeps any length from underflowing."""
         scales = np.empty(len(batch.symbols))
         predicted = self.first[:, None]
         for step in batch.steps:
-            belief = self.emissions.take(batch.symbols[step], axis=1)
+            belief = self._emissions_of(batch.symbols[step])
             belief *= predicted[:, : belief.shape[1]]
             belief /= np.add.reduce(belief, out=scales[step])
             if beliefs is not None:
